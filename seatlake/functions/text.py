@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """Write a string as a literal for use in SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def blank_to_null(text: Column | str) -> Column:
     """Trimmed text, or null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))

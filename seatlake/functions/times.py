@@ -26,11 +26,14 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + micros * MICROSECOND
 
 
+def sql_timestamp(moment: datetime | None) -> str:
+    """SQL for a time that depends on no zone setting; None gives a typed null."""
+    return "CAST(NULL AS TIMESTAMP)" if moment is None else f"timestamp_micros({to_micros(moment)})"
+
+
 def timestamp(moment: datetime | None) -> Column:
-    """A timestamp literal that does not depend on the machine's zone; None gives a typed null."""
-    if moment is None:
-        return F.expr("CAST(NULL AS TIMESTAMP)")
-    return F.timestamp_micros(F.lit(to_micros(moment)))
+    """`sql_timestamp` as a column."""
+    return F.expr(sql_timestamp(moment))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

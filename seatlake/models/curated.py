@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from seatlake.functions.times import latest_stamp, minutes_between, timestamp
 from seatlake.operators.joins import broadcast_if_few, lookup
 
+# SQL conditions for the orders that hold a seat, and for those that gave theirs back.
+SOLD = "order_status IN ('Booked', 'Finished')"
+CANCELLED = "order_status IN ('Cancelled', 'Refunded')"
+
 
 def customer_dimension(stg_customer: DataFrame, stg_customer_group: DataFrame) -> DataFrame:
     """Customers with their group's attributes. Contact data stops at staging."""

@@ -25,7 +25,8 @@ class Increment:
 
     A run takes the rows whose `column` lies in its window of the name `window`, and with
     `keep_nulls` also those without a value. `narrow(start, *inputs)` may drop input rows that
-    cannot lead to such a row, where Spark cannot see that for itself.
+    cannot lead to such a row, where Spark cannot see that for itself. Unless the model is known to
+    give `one_row_per_key`, the merge checks that first.
     """
 
     column: str
@@ -34,6 +35,7 @@ class Increment:
     combine: Combine = upsert
     on_schema_change: str = FAIL
     narrow: Callable[..., Sequence[DataFrame]] | None = None
+    one_row_per_key: bool = False
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,11 @@ class Model:
         definition = repr((self.revision, self.inputs, self.key, self.schema.simpleString()))
         return hashlib.sha256(definition.encode()).hexdigest()[:16]
 
+    @property
+    def notes(self) -> dict[str, str]:
+        """What every version of the table records about its definition."""
+        return {"description": self.description, "fingerprint": self.fingerprint}
+
     def layout(self, slicing: Slicing) -> Layout:
         """By date and key if the model has a date, else undivided."""
         mark = self.increment.column if self.increment else None
@@ -132,7 +139,7 @@ _MODELS = (
         derive=staging.current_trips,
         date_column="trip_start_date",
         stamped=True,
-        increment=Increment("trip_start_ts", window="operations"),
+        increment=Increment("trip_start_ts", window="operations", one_row_per_key=True),
     ),
     Model(
         "stg_order",
@@ -144,7 +151,7 @@ _MODELS = (
         derive=staging.orders_with_trip_start,
         date_column="order_trip_start_date",
         stamped=True,
-        increment=Increment("order_trip_start_ts", window="operations", keep_nulls=True),
+        increment=Increment("order_trip_start_ts", window="operations", keep_nulls=True, one_row_per_key=True),
     ),
     Model(
         "dim_customer",
@@ -178,6 +185,7 @@ _MODELS = (
             window="fact",
             combine=partial(upsert_keeping_known, overwrite=["updated_at"]),
             narrow=curated.fact_inputs_since,
+            one_row_per_key=True,
         ),
         compacted=True,
     ),
@@ -190,7 +198,9 @@ _MODELS = (
         inputs=("fct_orders", "dim_customer", "dim_airplane"),
         derive=marts.orders_mart,
         date_column="order_trip_start_date",
-        increment=Increment("updated_at", window="mart", on_schema_change=SYNC_ALL_COLUMNS),
+        increment=Increment(
+            "updated_at", window="mart", on_schema_change=SYNC_ALL_COLUMNS, one_row_per_key=True
+        ),
         compacted=True,
     ),
 )

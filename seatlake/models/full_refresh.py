@@ -33,13 +33,17 @@ class FreshModels:
             self._frames[name] = self._fact() if name == "fct_orders" else self._derive(MODELS[name])
         return self._frames[name]
 
+    def orders(self) -> DataFrame:
+        """`stg_order` without the trip's start, for jobs that would join the trips for nothing."""
+        return staging.current_orders(self["raw_order"])
+
     def _derive(self, model: Model) -> DataFrame:
         return model.rows([self[name] for name in model.inputs], self._run_ts)
 
     def _fact(self) -> DataFrame:
         """Staging and fact see the same trips here, so one join to them serves both."""
         model = MODELS["fct_orders"]
-        orders = staging.current_orders(self["raw_order"]).withColumn("updated_at", timestamp(self._run_ts))
+        orders = self.orders().withColumn("updated_at", timestamp(self._run_ts))
         fact = staging.with_order_trip_start(curated.order_fact(orders, self["stg_trip"]))
         return enforce_schema(fact, model.schema, model.table)
 
@@ -54,8 +58,7 @@ def replace_model(
 ) -> Version:
     """Replace a model's table, in its layout and with its description and statistics."""
     table = warehouse.table(model.table)
-    about = {"description": model.description, "fingerprint": model.fingerprint}
-    version = table.overwrite(rows, model.layout(warehouse.slicing), {**about, **(notes or {})})
+    version = table.overwrite(rows, model.layout(warehouse.slicing), notes or model.notes)
     return table.compact() if model.compacted else version
 
 

@@ -7,11 +7,13 @@ The `*_records` functions clean every record that has a readable id, and keep `r
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.functions.keys import natural_key
+from seatlake.functions.parsing import Reader
 from seatlake.functions.text import blank_to_null, digits_only, lower_trimmed, title_trimmed, upper_trimmed
 from seatlake.operators.joins import lookup
 from seatlake.operators.records import LANDING_ORDER, newest
@@ -20,52 +22,53 @@ from seatlake.sources.raw import AIRPLANE, AIRPLANE_MODEL, CUSTOMER, CUSTOMER_GR
 Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def _typed(raw: DataFrame, feed: Feed, pick: Pick | None) -> DataFrame:
-    """The feed's records with a readable id, with ids, figures, prices and times read."""
-    records = (
-        raw.select(*LANDING_ORDER, *feed.columns)
-        .withColumn(feed.key, feed.readers[feed.key](feed.key))
-        .where(F.isnotnull(feed.key))
-    )
-    if pick:
-        records = pick(records, [feed.key])
-    return records.withColumns({name: read(name) for name, read in feed.readers.items() if name != feed.key})
+@cache
+def _cleaned(column: str, clean: Reader) -> Column:
+    """Building an expression takes many calls to the JVM, and every run needs the same ones."""
+    return clean(column)
 
 
-def _with_model_key(records: DataFrame) -> DataFrame:
-    names = {"manufacturer": upper_trimmed("manufacturer"), "model": upper_trimmed("model")}
-    return records.withColumns(names).withColumn("model_key", natural_key("manufacturer", "model"))
+def _records(
+    raw: DataFrame, feed: Feed, pick: Pick | None, keyed_only: bool = True, **text_rules: Reader
+) -> DataFrame:
+    """The feed's records, with ids, figures, prices and times read and `text_rules` applied."""
+    rules = {name: _cleaned(name, clean) for name, clean in {**feed.readers, **text_rules}.items()}
+    records = raw.selectExpr(*LANDING_ORDER, *feed.columns)
+    if feed.key:
+        records = records.withColumn(feed.key, rules.pop(feed.key))
+        if keyed_only:
+            records = records.where(f"{feed.key} IS NOT NULL")
+    if pick:
+        records = pick(records, [feed.key])
+    return records.withColumns(rules)
 
 
 def customer_records(raw_customer: DataFrame, pick: Pick | None = None) -> DataFrame:
     """Customers with a lower-case email and a phone number of digits only."""
-    cleaned = {
-        "name": blank_to_null("name"),
-        "email": lower_trimmed("email"),
-        "phone_number": digits_only("phone_number"),
-    }
-    records = _typed(raw_customer, CUSTOMER, pick).withColumns(cleaned)
-    return records.withColumnRenamed("name", "customer_name")
+    rules = {"name": blank_to_null, "email": lower_trimmed, "phone_number": digits_only}
+    return _records(raw_customer, CUSTOMER, pick, **rules).withColumnRenamed("name", "customer_name")
 
 
 def customer_group_records(raw_customer_group: DataFrame, pick: Pick | None = None) -> DataFrame:
     """Groups with trimmed text, blanks as nulls and the case as it was sent."""
-    cleaned = {name: blank_to_null(name) for name in ("name", "type", "registry_number")}
-    records = _typed(raw_customer_group, CUSTOMER_GROUP, pick).withColumns(cleaned)
+    rules = dict.fromkeys(("name", "type", "registry_number"), blank_to_null)
+    records = _records(raw_customer_group, CUSTOMER_GROUP, pick, **rules)
     return records.withColumnsRenamed({name: f"customer_group_{name}" for name in ("id", "name", "type")})
 
 
 def trip_records(raw_trip: DataFrame, pick: Pick | None = None) -> DataFrame:
     """Trips with title-cased cities and times read from epoch milliseconds or ISO text."""
-    cleaned = {name: title_trimmed(name) for name in ("origin_city", "destination_city")}
-    records = _typed(raw_trip, TRIP, pick).withColumns(cleaned)
+    records = _records(raw_trip, TRIP, pick, origin_city=title_trimmed, destination_city=title_trimmed)
     return records.withColumnsRenamed({"start_timestamp": "trip_start_ts", "end_timestamp": "trip_end_ts"})
 
 
-def order_records(raw_order: DataFrame, pick: Pick | None = None) -> DataFrame:
-    """Orders with a title-cased status, an upper-cased seat and a price in cents."""
-    cleaned = {"status": title_trimmed("status"), "seat_no": upper_trimmed("seat_no")}
-    return _typed(raw_order, ORDER, pick).withColumns(cleaned).withColumnRenamed("status", "order_status")
+def order_records(raw_order: DataFrame, pick: Pick | None = None, keyed_only: bool = True) -> DataFrame:
+    """Orders with a title-cased status, an upper-cased seat and a price in cents.
+
+    Without `keyed_only`, records with an unreadable id stay, with a null one.
+    """
+    records = _records(raw_order, ORDER, pick, keyed_only, status=title_trimmed, seat_no=upper_trimmed)
+    return records.withColumnRenamed("status", "order_status")
 
 
 def current_customers(raw_customer: DataFrame) -> DataFrame:
@@ -78,22 +81,21 @@ def current_customer_groups(raw_customer_group: DataFrame) -> DataFrame:
     return customer_group_records(raw_customer_group, newest).drop(*LANDING_ORDER)
 
 
-def current_airplanes(raw_airplane: DataFrame) -> DataFrame:
-    """One row per airplane, from its newest record, with the key of its model."""
-    airplanes = _typed(raw_airplane, AIRPLANE, newest).withColumnRenamed("airplane_model", "model")
-    return _with_model_key(airplanes).drop(*LANDING_ORDER)
+def _with_model_key(records: DataFrame) -> DataFrame:
+    return records.withColumn("model_key", natural_key("manufacturer", "model"))
 
 
-def airplane_model_records(raw_airplane_model: DataFrame) -> DataFrame:
-    """Catalog entries with typed figures. The catalog has no id, so the names make the key."""
-    figures = {name: read(name) for name, read in AIRPLANE_MODEL.readers.items()}
-    records = _with_model_key(raw_airplane_model.select(*LANDING_ORDER, *AIRPLANE_MODEL.columns))
-    return records.withColumns({**figures, "engine_type": upper_trimmed("engine_type")})
+def current_airplanes(raw_airplane: DataFrame) -> DataFrame:
+    """One row per airplane, from its newest record, with the key of its model."""
+    airplanes = _records(raw_airplane, AIRPLANE, newest, manufacturer=upper_trimmed, airplane_model=upper_trimmed)
+    return _with_model_key(airplanes.withColumnRenamed("airplane_model", "model")).drop(*LANDING_ORDER)
 
 
 def current_airplane_models(raw_airplane_model: DataFrame) -> DataFrame:
-    """One row per model, from its newest catalog entry."""
-    return newest(airplane_model_records(raw_airplane_model), ["model_key"]).drop(*LANDING_ORDER)
+    """One row per model, from its newest entry. The catalog has no id, so the names make the key."""
+    rules = dict.fromkeys(("manufacturer", "model", "engine_type"), upper_trimmed)
+    entries = _with_model_key(_records(raw_airplane_model, AIRPLANE_MODEL, None, **rules))
+    return newest(entries, ["model_key"]).drop(*LANDING_ORDER)
 
 
 def current_trips(raw_trip: DataFrame) -> DataFrame:

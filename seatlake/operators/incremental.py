@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seatlake.functions.text import quoted
 from seatlake.functions.times import EPOCH, from_micros, timestamp
 from seatlake.operators.joins import null_safe_join
+from seatlake.operators.records import newest
 
 
 @dataclass(frozen=True)
@@ -77,3 +78,8 @@ def upsert_keeping_known(
         return f"coalesce(new.{column}, old.{column}) AS {column}"
 
     return old.join(new, match, "full").selectExpr(*map(resolved, stored.columns))
+
+
+def upsert_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each key's newest record, stored or new, so that the order of arrival doesn't matter."""
+    return newest(stored.unionByName(changes), keys)

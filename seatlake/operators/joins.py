@@ -1,11 +1,13 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins and unions that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from seatlake.functions.text import quoted
 
@@ -45,8 +47,15 @@ def lookup(
 
 
 def broadcast_if_few(ids: DataFrame, count: int, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Mark a column of at most `count` ids for broadcast, unless that is more than `limit`.
+    """Mark `count` rows of integer ids for broadcast, unless they are more than `limit` values.
 
-    A large table can then be searched for them in one scan, without being shuffled.
+    A large table can then be searched for them in one scan, without being shuffled. Text has no
+    known size and is never marked.
     """
-    return F.broadcast(ids) if count <= limit else ids
+    fixed_width = all(isinstance(column.dataType, IntegralType) for column in ids.schema)
+    return F.broadcast(ids) if fixed_width and count * len(ids.columns) <= limit else ids
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; null where a frame lacks a column."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

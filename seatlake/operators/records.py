@@ -31,6 +31,11 @@ def oldest(records: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDI
     return _first_per_key(records, keys, [F.asc(name) for name in order])
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """The combinations of `keys` that several rows hold, with their `row_count` and `figures`."""
+    return rows.groupBy(*keys).agg(F.expr("count(1) AS row_count"), *figures).where("row_count > 1")
+
+
 def stamp_known(records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Wrap each non-null value with the landing order of its record, as `newest_known` needs."""
     stamp = ", ".join(LANDING_ORDER)

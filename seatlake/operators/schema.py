@@ -45,11 +45,16 @@ def schema_change(old: StructType, new: StructType) -> SchemaChange:
     )
 
 
-def enforce_schema(frame: DataFrame, declared: StructType, table: str) -> DataFrame:
-    """Refuse other names or types; return the columns in declared order, with their metadata."""
-    change = schema_change(declared, frame.schema)
+def require_schema(found: StructType, declared: StructType, table: str) -> None:
+    """Raise `SchemaMismatch` unless the two schemas have the same names and types."""
+    change = schema_change(declared, found)
     if change:
         raise SchemaMismatch(table, change)
+
+
+def enforce_schema(frame: DataFrame, declared: StructType, table: str) -> DataFrame:
+    """Refuse other names or types; return the columns in declared order, with their metadata."""
+    require_schema(frame.schema, declared, table)
     return frame.to(declared)
 
 

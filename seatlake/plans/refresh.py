@@ -1,22 +1,22 @@
-"""One run of the warehouse: rebuild the plain models and merge into the incremental ones."""
+"""Runs of the warehouse: rebuild the plain models and merge into the incremental ones."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from seatlake.concurrency import in_dependency_order
 from seatlake.functions.times import as_utc
 from seatlake.models.definitions import MODELS, Model, Models
 from seatlake.models.full_refresh import DEFAULT_RUN_TIME, replace_model
 from seatlake.operators.incremental import LoadWindow, within
-from seatlake.session import in_dependency_order
 from seatlake.sources.raw import RawTables
 from seatlake.storage.merge import merge_into
-from seatlake.storage.table import Version
+from seatlake.storage.table import MissingTable, Table, Version
 from seatlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ class Run:
     landed by then, which makes a late or repeated run give what a punctual one would have.
     `operations` is the window on trip start for trips and orders; `fact` and `mart` are windows
     on `updated_at`. Windows play no role in a full refresh or for a table that does not exist.
+    Of `models`, the run builds those in `select`, by default all, and reads the rest as stored.
     """
 
     run_ts: datetime = DEFAULT_RUN_TIME
@@ -42,6 +43,19 @@ class Run:
     fact: LoadWindow = LoadWindow(timedelta(hours=FACT_LOOKBACK_HOURS))
     mart: LoadWindow = LoadWindow(timedelta(hours=MART_LOOKBACK_HOURS))
     full_refresh: bool = False
+    select: frozenset[str] | None = None
+    models: Models = field(default_factory=lambda: MODELS)
+
+    def only(self, names: Iterable[str]) -> Run:
+        """The same run for these models only."""
+        names = frozenset(names)
+        if unknown := names - set(self.models):
+            raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
+        return replace(self, select=names)
+
+    def chosen(self) -> list[Model]:
+        """The models that the run builds, parents first."""
+        return [model for name, model in self.models.items() if self.select is None or name in self.select]
 
     def window(self, model: Model) -> LoadWindow | None:
         """The window that applies to a model; None if every run rebuilds it."""
@@ -55,58 +69,88 @@ class Run:
 
     def is_committed(self, model: Model, stored: Version | None) -> bool:
         """Whether the stored table already holds this run, or a later one."""
-        if stored is None or "run_ts" not in stored.notes:
+        if stored is None:
             return False
-        stored_ts, run_ts = datetime.fromisoformat(stored.notes["run_ts"]), as_utc(self.run_ts)
-        if stored_ts == run_ts:
+        if run_time(stored) == as_utc(self.run_ts):
             return stored.notes["parameters"] == self.parameters(model)
-        return stored_ts > run_ts
+        return run_time(stored) > as_utc(self.run_ts)
+
+
+def run_time(version: Version) -> datetime:
+    """The time of the run that made a version; the earliest possible if no run did."""
+    return datetime.fromisoformat(version.notes["run_ts"]) if "run_ts" in version.notes else datetime.min
+
+
+def version_as_of(table: Table, run_ts: datetime) -> Version:
+    """The table as the run of `run_ts`, or the last run before it, left it."""
+    for version in table.history():
+        if run_time(version) <= as_utc(run_ts):
+            return version
+    raise MissingTable(f"{table.name} had not been built by {run_ts}")
 
 
 def refresh_model(warehouse: Warehouse, model: Model, inputs: Sequence[DataFrame], run: Run) -> Version:
     """Bring one model's table up to date with its `inputs`, and publish it in one step."""
     table, increment = warehouse.table(model.table), model.increment
-    stored = table.current()
-    notes = {"run_ts": as_utc(run.run_ts), "parameters": run.parameters(model)}
-    if increment is None or stored is None or run.full_refresh:
+    stored = table.current() if increment and not run.full_refresh else None
+    notes = {**model.notes, "run_ts": as_utc(run.run_ts), "parameters": run.parameters(model)}
+    if stored is None:
         return replace_model(warehouse, model, model.rows(inputs, run.run_ts), {**notes, "run_mode": "full"})
 
     bounds = run.window(model).bounds(stored.mark)
-    if increment.narrow:
+    if increment.narrow and not stored.is_rewritten_whole:
         inputs = increment.narrow(bounds.start, *inputs)
-    taken = within(model.rows(inputs, run.run_ts), increment.column, bounds, increment.keep_nulls)
-    notes.update(run_mode="incremental", lower_bound=as_utc(bounds.start))
-    version = merge_into(table, taken, [model.key], increment.combine, increment.on_schema_change, notes)
+    version = merge_into(
+        table,
+        within(model.rows(inputs, run.run_ts), increment.column, bounds, increment.keep_nulls),
+        [model.key],
+        increment.combine,
+        on_schema_change=increment.on_schema_change,
+        check_keys=not increment.one_row_per_key,
+        notes={**notes, "run_mode": "incremental", "lower_bound": as_utc(bounds.start)},
+    )
     return table.compact() if model.compacted else version
 
 
-def refresh(
-    warehouse: Warehouse,
-    raw: RawTables,
-    run: Run,
-    names: Iterable[str] | None = None,
-    models: Models = MODELS,
-    resume: bool = True,
-) -> dict[str, Version]:
-    """Run the named models, by default all, each after those that it reads.
-
-    Models that are not named are read as they are stored. Every version notes the run that made
-    it, so with `resume` a restarted run skips what is committed, and a finished one does nothing.
-    """
-    visible = raw.loaded_before(run.loaded_before)
+def inputs_of(warehouse: Warehouse, raw: RawTables, model: Model, run: Run) -> list[DataFrame]:
+    """The raw records that a run sees, and the model's parents as that run left them."""
 
     def read(name: str) -> DataFrame:
-        return warehouse.table(models[name].table).read() if name in models else visible[name]
-
-    def step(name: str, _: object) -> Version:
-        model = models[name]
-        stored = warehouse.table(model.table).current()
-        if resume and run.is_committed(model, stored):
-            log.info("%s already holds the run of %s", model.table, stored.notes["run_ts"])
-            return stored
-        version = refresh_model(warehouse, model, [read(parent) for parent in model.inputs], run)
-        log.info("%s: version %d has %d rows", model.table, version.number, version.row_count)
+        if name not in run.models:
+            return raw.loaded_before(run.loaded_before)[name]
+        parent = warehouse.table(run.models[name].table)
+        return parent.read(version_as_of(parent, run.run_ts))
+
+    return [read(name) for name in model.inputs]
+
+
+def refresh(
+    warehouse: Warehouse, raw: RawTables, runs: Sequence[Run], resume: bool = True
+) -> list[dict[str, Version]]:
+    """Carry out `runs` in their order, and return for each the versions that it left.
+
+    Every version notes the run that made it. So with `resume`, a restarted run skips what is
+    committed and a finished one does nothing. And since a model reads its parents as its own run
+    left them, staging can start on the next run while the mart still works on this one.
+    """
+    needs, latest = {}, {}
+    for index, run in enumerate(runs):
+        for model in run.chosen():
+            needs[index, model.name] = [latest[name] for name in (*model.inputs, model.name) if name in latest]
+            latest[model.name] = (index, model.name)
+
+    def build(step: tuple[int, str], _: object) -> Version:
+        run = runs[step[0]]
+        model = run.models[step[1]]
+        table = warehouse.table(model.table)
+        if resume and run.is_committed(model, table.current()):
+            log.info("%s already holds the run of %s", model.table, run.run_ts)
+            return version_as_of(table, run.run_ts)
+        version = refresh_model(warehouse, model, inputs_of(warehouse, raw, model, run), run)
+        log.info("%s has %d rows after the run of %s", model.table, version.row_count, run.run_ts)
         return version
 
-    chosen = models if names is None else names
-    return in_dependency_order(warehouse.spark, {name: models[name].inputs for name in chosen}, step)
+    versions = in_dependency_order(warehouse.spark, needs, build)
+    return [
+        {model.name: versions[index, model.name] for model in run.chosen()} for index, run in enumerate(runs)
+    ]

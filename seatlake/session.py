@@ -1,21 +1,16 @@
-"""Session settings, shared scratch space and concurrent Spark actions."""
+"""Session settings and shared scratch space."""
 
 from __future__ import annotations
 
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from graphlib import TopologicalSorter
-from typing import TypeVar
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Result = TypeVar("Result")
-
 # Settings that results or scaling depend on. They can be set on a running session.
 REQUIRED_SETTINGS = {
     # Source times carry no zone and mean UTC.
@@ -70,7 +65,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/seatlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write `frame` to shared scratch space and read it back.
 
     For results that are read several times or iterated on: the lineage is cut, the rows outlive
@@ -78,40 +73,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_dir(spark, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], columns: str) -> DataFrame:
-    """Turn a few declared rows, such as a list of checks, into a frame with the DDL `columns`."""
-    document = F.lit(json.dumps(list(rows), default=str))
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(document, f"array<struct<{columns}>>")))
-
-
-def in_dependency_order(
-    spark: SparkSession,
-    needs: Mapping[str, Iterable[str]],
-    step: Callable[[str, dict[str, Result]], Result],
-) -> dict[str, Result]:
-    """Call `step(name, results of its needs)` for each name, independent ones side by side.
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the length of a block. Lost partitions are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
 
-    Needs that are not keys of `needs` count as met. A failure stops the steps that need the
-    failed one, and is raised once the others have ended.
-    """
-    futures: dict[str, Future[Result]] = {}
 
-    def when_ready(name: str) -> Result:
-        return step(name, {need: futures[need].result() for need in needs[name] if need in needs})
-
-    with ThreadPoolExecutor(max_workers=max(len(needs), 1)) as pool:
-        for name in TopologicalSorter(needs).static_order():
-            if name in needs:
-                futures[name] = pool.submit(inheritable_thread_target(spark)(when_ready), name)
-    return {name: futures[name].result() for name in needs}
-
-
-def side_by_side(
-    spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Call `step(name)` for all names at once, so that their Spark jobs share the cluster."""
-    return in_dependency_order(spark, dict.fromkeys(names, ()), lambda name, _: step(name))
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
+    """Turn a few rows, such as one per check or per model, into a frame with the DDL `columns`."""
+    document = F.lit(json.dumps(list(rows), default=str))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(document, f"array<struct<{columns}>>")))

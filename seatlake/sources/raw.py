@@ -8,11 +8,10 @@ from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from seatlake.functions.parsing import Reader, read_figure, read_id, read_price, read_sheet_id, read_time
-from seatlake.functions.times import timestamp
+from seatlake.functions.times import sql_timestamp
 from seatlake.session import configure
 
 # The kind of personal data in each column that holds any.
@@ -123,7 +122,13 @@ class RawTables:
         """The tables as they were just before `moment`; None means as they are."""
         if moment is None:
             return self
-        return RawTables(lambda name: self[name].where(F.col("loaded_at") < timestamp(moment)))
+        return RawTables(lambda name: self[name].where(f"loaded_at < {sql_timestamp(moment)}"))
+
+    def loaded_since(self, moment: datetime | None) -> RawTables:
+        """The records that came at or after `moment`; None means all."""
+        if moment is None:
+            return self
+        return RawTables(lambda name: self[name].where(f"loaded_at >= {sql_timestamp(moment)}"))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:

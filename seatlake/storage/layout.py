@@ -16,18 +16,15 @@ class Layout:
 
     `slice_by` is a SQL expression with few values. Each value is a partition folder, a *slice*:
     the unit that a merge rewrites. `sort_by` orders the rows within files, so that Parquet
-    statistics are selective. The greatest time in `mark` is kept with every version.
+    statistics are selective. Below `small_bytes`, rewriting the whole table is cheaper than
+    finding out which slices a merge touches. The greatest time in `mark` is kept with every version.
     """
 
     slice_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    small_bytes: int = 0
     mark: str | None = None
 
-    @property
-    def slice_name(self) -> str:
-        """SQL for a row's slice as text. An undivided table is one slice, named null."""
-        return f"CAST({self.slice_by or 'NULL'} AS STRING)"
-
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Bring each slice's rows together. Rebalancing splits large slices and packs small ones."""
         if self.slice_by is None:
@@ -41,6 +38,14 @@ class Layout:
         ordered = distributed.sortWithinPartitions(*order) if order else distributed
         ordered.write.parquet(path, partitionBy=folders or None)
 
+    def slices_of(self, rows: DataFrame) -> set[str | None]:
+        """The names of the slices that `rows` belong to. An undivided table is one slice, None."""
+        values = rows.selectExpr(f"{self.slice_by or 'NULL'} AS slice").distinct()
+        return {name for (name,) in values.selectExpr("CAST(slice AS STRING)").collect()}
+
+
+UNDIVIDED = Layout()
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -49,26 +54,28 @@ class Slicing:
     date_grain: str
     key_buckets: int
     key_stripe: int
+    small_bytes: int = 0
 
     def by_date(self, column: str, *then: str, mark: str | None = None) -> Layout:
         """One slice per day or month of a date column, sorted by that date and `then`."""
         slice_by = column if self.date_grain == "day" else f"trunc({column}, '{self.date_grain}')"
-        return Layout(slice_by, (column, *then), mark)
+        return Layout(slice_by, (column, *then), self.small_bytes, mark)
 
     def by_time(self, column: str, *then: str) -> Layout:
         """Like `by_date`, for a timestamp column."""
-        return Layout(f"to_date(date_trunc('{self.date_grain}', {column}))", (column, *then))
+        slice_by = f"to_date(date_trunc('{self.date_grain}', {column}))"
+        return Layout(slice_by, (column, *then), self.small_bytes)
 
-    def by_key(self, key: str) -> Layout:
+    def by_key(self, key: str, *then: str) -> Layout:
         """Stripes of consecutive ids, dealt out over a fixed number of slices.
 
         Ids that are issued together share a slice, so a batch of recent changes rewrites few.
         """
-        return Layout(f"pmod({key} div {self.key_stripe}, {self.key_buckets})", (key,))
+        return Layout(f"pmod({key} div {self.key_stripe}, {self.key_buckets})", (key, *then), self.small_bytes)
 
 
 FINE = Slicing(date_grain="day", key_buckets=4096, key_stripe=1 << 22)
-COARSE = Slicing(date_grain="month", key_buckets=8, key_stripe=1 << 12)
+COARSE = Slicing(date_grain="month", key_buckets=8, key_stripe=1 << 12, small_bytes=128 << 20)
 
 # Below this input size a day's rows would not fill one file.
 FINE_SLICING_FROM_BYTES = 4 << 30

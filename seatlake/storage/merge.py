@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatlake.operators.incremental import upsert
-from seatlake.operators.joins import null_safe_join
+from seatlake.operators.joins import broadcast_if_few, null_safe_join
+from seatlake.operators.records import repeated_keys
 from seatlake.operators.schema import SchemaChange, SchemaMismatch, schema_change, sync_schema
-from seatlake.storage.layout import Layout
-from seatlake.storage.table import Notes, Table, Version
+from seatlake.session import cached
+from seatlake.storage.table import CARRIED, Notes, Slices, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -29,59 +29,38 @@ class DuplicateKeys(ValueError):
     """Several changes have the same key, so the merge has no single outcome."""
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the length of a block. Lost partitions are computed again."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
-def reconcile_schema(table: Table, wanted: StructType, policy: str) -> SchemaChange:
-    """Refuse a change of columns, or bring the stored table to it.
-
-    Adding and dropping columns rewrites no data: older files read as null where they lack a
-    column. Only a new type, or a name that older files may still hold, forces a rewrite.
-    """
+def _allowed_change(table: Table, base: Version, wanted: StructType, policy: str) -> SchemaChange:
+    """How the stored columns must change. The columns that lay out the table can never go."""
     if policy not in (FAIL, SYNC_ALL_COLUMNS):
         raise ValueError(f"Unknown schema change policy: {policy!r}")
-    base = table.version()
     change = schema_change(base.schema, wanted)
-    if not change:
-        return change
-    if policy == FAIL or {base.layout.mark, *base.layout.sort_by} & set(change.dropped):
-        raise SchemaMismatch(table.name, change)
-    log.warning("%s follows its new definition: %s", table.name, change)
-    used_before = {name for version in table.history() for name in version.schema.names}
-    if change.retyped or used_before & set(change.added):
-        table.overwrite(sync_schema(table.read(base), wanted), base.layout, base.notes)
-    else:
-        table.adopt(replace(base, schema=wanted.toNullable()), "alter")
+    if change:
+        if policy == FAIL or {base.layout.mark, *base.layout.sort_by} & set(change.dropped):
+            raise SchemaMismatch(table.name, change)
+        log.warning("%s follows its new definition: %s", table.name, change)
     return change
 
 
-def touched_slices(stored: DataFrame, changes: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
-    """Per slice, the rows that a merge brings and those that it replaces.
+def _invalidates_files(table: Table, change: SchemaChange) -> bool:
+    """Stored files read as null where they lack a column, so most changes need no rewrite.
+
+    A new type does, and so does a name that comes back while files may hold its old values.
+    """
+    if change.retyped:
+        return True
+    added = set(change.added)
+    return bool(added) and any(added.intersection(version.schema.names) for version in table.history())
+
+
+def touched_slices(table: Table, base: Version, changes: DataFrame, keys: Sequence[str]) -> Slices:
+    """The slices that the changes go to, and those that hold the rows which they replace.
 
     Both matter, because a changed row may move from one slice to another. Only the key and the
-    slicing column of the stored table are read. `copies` is the most changes that one key has.
+    slicing column of the stored table are read.
     """
-    slice_by = layout.slice_by or "CAST(NULL AS INT)"
-    incoming = changes.groupBy(*keys).agg(F.expr(f"max({slice_by}) AS slice"), F.expr("count(1) AS copies"))
-    replaced = null_safe_join(stored, changes.select(*keys), keys, "left_semi")
-    return (
-        incoming.select("slice", "copies")
-        .union(replaced.selectExpr(slice_by, "0"))
-        .groupBy("slice")
-        .agg(
-            F.expr("count_if(copies > 0) AS added"),
-            F.expr("count_if(copies = 0) AS removed"),
-            F.expr("max(copies) AS copies"),
-        )
-        .withColumn("slice", F.expr("CAST(slice AS STRING)"))
-    )
+    changed_keys = broadcast_if_few(changes.select(*keys), changes.count())
+    replaced = null_safe_join(table.read(base), changed_keys, keys, "left_semi")
+    return base.layout.slices_of(changes.unionByName(replaced, allowMissingColumns=True))
 
 
 def merge_into(
@@ -89,28 +68,33 @@ def merge_into(
     changes: DataFrame,
     keys: Sequence[str],
     combine: Combine = upsert,
+    *,
     on_schema_change: str = FAIL,
+    check_keys: bool = True,
+    rows_move: bool = True,
     notes: Notes | None = None,
 ) -> Version:
     """Publish `combine(stored, changes, keys)` as the table's next version.
 
-    The version's notes say how many rows were inserted and updated and which columns changed.
     Changes with repeated keys are refused; reduce them with `records.newest` to let the last win.
+    Callers can save a pass each with `check_keys=False`, if `combine` copes with repeats or there
+    can be none, and with `rows_move=False`, if a key always belongs to the same slice.
     """
-    change = reconcile_schema(table, changes.schema, on_schema_change)
     base = table.version()
-    with cached(changes):
-        touched = touched_slices(table.read(base), changes, keys, base.layout).collect()
-        if any(row.copies > 1 for row in touched):
+    change = _allowed_change(table, base, changes.schema, on_schema_change)
+    target = replace(base, schema=changes.schema.toNullable())
+    notes = {**(notes or {}), "columns_added": change.added, "columns_dropped": change.dropped}
+
+    def commit(slices: Slices) -> Version:
+        if check_keys and not repeated_keys(changes, keys).isEmpty():
             raise DuplicateKeys(f"The changes to {table.name} repeat a value of {', '.join(keys)}")
-        slices = {row.slice for row in touched}
-        updated = sum(row.removed for row in touched)
-        inserted = sum(row.added for row in touched) - updated
-        outcome = {
-            "inserted": inserted,
-            "updated": updated,
-            "columns_added": change.added,
-            "columns_dropped": change.dropped,
-        }
-        merged = combine(table.read(base, slices), changes, keys)
-        return table.replace_slices(base, slices, merged, {**(notes or {}), **outcome}, base.row_count + inserted)
+        stored = table.read(base, slices)
+        if change:
+            stored = sync_schema(stored, target.schema)
+        merged = combine(stored.withColumn(CARRIED, F.lit(True)), changes.withColumn(CARRIED, F.lit(False)), keys)
+        return table.replace_slices(target, slices, merged, notes)
+
+    if base.is_rewritten_whole or _invalidates_files(table, change):
+        return commit(base.slices)
+    with cached(changes):
+        return commit(touched_slices(table, base, changes, keys) if rows_move else base.layout.slices_of(changes))

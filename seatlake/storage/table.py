@@ -16,10 +16,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Collection, Iterator, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +28,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from seatlake.functions.times import from_micros
 from seatlake.operators.incremental import high_water_mark
-from seatlake.operators.schema import enforce_schema, sync_schema
+from seatlake.operators.schema import require_schema, sync_schema
 from seatlake.storage.files import Folder, escape_glob
-from seatlake.storage.layout import SLICE, Layout
+from seatlake.storage.layout import SLICE, UNDIVIDED, Layout
 
 MAIN_BRANCH = "main"
 WRITE = "_write"
 NULL_SLICE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 SMALL_FILE_BYTES = 4 << 20
 
+# An optional column of the rows to write: true for those that are only carried over unchanged.
+CARRIED = "_carried"
+
 Notes = Mapping[str, Any]
 Slices = Collection[str | None]
 
@@ -58,14 +62,16 @@ class Part:
 class Version:
     """One published state of a table, with its statistics and its writer's notes."""
 
-    number: int
-    operation: str
     schema: StructType
     layout: Layout
     parts: tuple[Part, ...]
     row_count: int
     mark: datetime | None
-    notes: Notes
+    inserted: int
+    updated: int = 0
+    number: int = 0
+    operation: str = "overwrite"
+    notes: Notes = field(default_factory=dict)
 
     @property
     def size_bytes(self) -> int:
@@ -75,6 +81,15 @@ class Version:
     def file_count(self) -> int:
         return sum(part.files for part in self.parts)
 
+    @property
+    def slices(self) -> set[str | None]:
+        return {part.slice for part in self.parts}
+
+    @property
+    def is_rewritten_whole(self) -> bool:
+        """Whether the table is undivided, or too small for a merge to pick out slices."""
+        return self.layout.slice_by is None or self.size_bytes < self.layout.small_bytes
+
     def slices_changed_since(self, earlier: Version) -> set[str | None]:
         """The slices that were written or cleared between `earlier` and this version."""
         return {part.slice for part in set(self.parts) ^ set(earlier.parts)}
@@ -116,19 +131,21 @@ class Table:
     def current(self) -> Version | None:
         """The version that readers see, or None before the first write."""
         name = self.folder.last_name(f"{self._log}/*.json")
-        return self._load(name) if name else None
+        return self._load(int(name.removesuffix(".json"))) if name else None
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the current one."""
-        pattern = "*" if number is None else f"{number:010d}"
-        name = self.folder.last_name(f"{self._log}/{pattern}.json")
-        if name is None:
+        current = self.current()
+        if current is None or (number is not None and not 1 <= number <= current.number):
             raise MissingTable(f"{self.name} has no version {'yet' if number is None else number}")
-        return self._load(name)
+        return current if number is None else self._load(number)
 
-    def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self._load(name) for name in self.folder.names(f"{self._log}/*.json")]
+    def history(self) -> Iterator[Version]:
+        """All versions, newest first."""
+        current = self.current()
+        if current:
+            yield current
+            yield from map(self._load, range(current.number - 1, 0, -1))
 
     def read(self, version: Version | None = None, slices: Slices | None = None) -> DataFrame:
         """The rows of a version, or of some of its slices. Later writes don't affect the frame."""
@@ -146,52 +163,24 @@ class Table:
         rows = reader.option("basePath", f"{self.folder.path}/data").parquet(*paths)
         return rows.drop(slice_by).withColumnRenamed(SLICE, slice_by).to(schema)
 
-    def slices_of(self, rows: DataFrame) -> set[str | None]:
-        """The slices that `rows` belong to: a calendar's or a fixed number's worth at most."""
-        return {name for (name,) in rows.selectExpr(self.version().layout.slice_name).distinct().collect()}
-
-    def overwrite(self, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None) -> Version:
+    def overwrite(self, rows: DataFrame, layout: Layout = UNDIVIDED, notes: Notes | None = None) -> Version:
         """Replace the whole table, its schema and layout included."""
         base = self.current()
         return self._publish(base, replace(self._write(rows, layout), notes=dict(notes or {})))
 
-    def append(self, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None) -> Version:
+    def append(self, rows: DataFrame, layout: Layout = UNDIVIDED, notes: Notes | None = None) -> Version:
         """Add rows without touching stored files. `layout` applies if this creates the table."""
         base = self.current()
         if base is None:
             return self.overwrite(rows, layout, notes)
-        return self.replace_slices(base, (), rows, notes, operation="append")
+        return self.replace_slices(base, (), rows, notes, "append")
 
     def replace_slices(
-        self,
-        base: Version,
-        slices: Slices,
-        rows: DataFrame,
-        notes: Notes | None = None,
-        row_count: int | None = None,
-        operation: str = "merge",
+        self, base: Version, slices: Slices, rows: DataFrame, notes: Notes | None = None, operation: str = "merge"
     ) -> Version:
-        """Clear `slices` of `base` and add `rows`, in one step. Other slices keep their files.
-
-        A caller that knows the table's resulting `row_count` saves counting the cleared rows.
-        """
-        written = self._write(enforce_schema(rows, base.schema, self.name), base.layout)
-        kept = tuple(part for part in base.parts if part.slice not in slices)
-        if not kept:
-            row_count = written.row_count
-        elif row_count is None:
-            cleared = 0 if kept == base.parts else self.read(base, slices).count()
-            row_count = base.row_count - cleared + written.row_count
-        draft = replace(
-            written,
-            operation=operation,
-            parts=kept + written.parts,
-            row_count=row_count,
-            notes={**base.notes, **(notes or {})},
-        )
-        if kept and base.mark is not None and (written.mark is None or written.mark < base.mark):
-            draft = replace(draft, mark=high_water_mark(self.read(draft), base.layout.mark))
-        return self._publish(base, draft)
+        """Clear `slices` of `base` and add `rows`, in one step. Other slices keep their files."""
+        draft = self._with_slices_replaced(base, slices, rows)
+        return self._publish(base, replace(draft, operation=operation, notes={**base.notes, **(notes or {})}))
 
     def adopt(self, version: Version, operation: str) -> Version:
         """Publish files that are already in this table's folder, without copying any."""
@@ -212,30 +201,56 @@ class Table:
         if not slices:
             return base
         rows = self.read(base, slices)
-        if base.layout.slice_by is None:
-            rows = rows.hint("rebalance")
-        return self.replace_slices(base, slices, rows, row_count=base.row_count, operation="compact")
-
-    def _load(self, name: str) -> Version:
-        return Version.from_json(self.folder.read_text(f"{self._log}/{name}"))
+        written = self._write(rows if base.layout.slice_by else rows.hint("rebalance"), base.layout)
+        parts = tuple(part for part in base.parts if part.slice not in slices) + written.parts
+        return self._publish(base, replace(base, parts=parts, operation="compact"))
+
+    def _load(self, number: int) -> Version:
+        return Version.from_json(self.folder.read_text(f"{self._log}/{number:010d}.json"))
+
+    def _with_slices_replaced(self, base: Version, slices: Slices, rows: DataFrame) -> Version:
+        require_schema(rows.drop(CARRIED).schema, base.schema, self.name)
+        written = self._write(rows, base.layout)
+        kept = replace(base, parts=tuple(part for part in base.parts if part.slice not in slices))
+        cleared = base.row_count
+        if kept.parts:
+            cleared = 0 if kept.parts == base.parts else self.read(base, slices).count()
+        inserted = written.row_count - cleared
+        draft = replace(
+            base,
+            parts=kept.parts + written.parts,
+            row_count=base.row_count + inserted,
+            mark=written.mark,
+            inserted=inserted,
+            updated=written.inserted - inserted,
+        )
+        if kept.parts and base.mark is not None and (written.mark is None or written.mark < base.mark):
+            return replace(draft, mark=high_water_mark(self.read(draft), base.layout.mark))
+        return draft
 
     def _write(self, rows: DataFrame, layout: Layout) -> Version:
-        """Write to a new folder and describe it. Statistics are taken as the rows pass by."""
+        """Write to a new folder and describe it.
+
+        Statistics are taken as the rows pass through the last stage, where Spark counts the
+        rows of a retried task only once.
+        """
         folder = f"data/{WRITE}={uuid.uuid4().hex}"
-        seen = Observation()
-        metrics = ["count(1) AS rows", f"unix_micros(max(timestamp({layout.mark or 'NULL'}))) AS mark"]
-        observed = layout.distribute(rows).observe(seen, *map(F.expr, metrics))
-        layout.write(observed, f"{self.folder.path}/{folder}")
-        found = seen.get
+        metrics = [
+            "count(1) AS rows",
+            f"count_if({CARRIED if CARRIED in rows.columns else 'false'}) AS carried",
+            f"unix_micros(max(timestamp({layout.mark or 'NULL'}))) AS mark",
+        ]
+        observation = Observation()
+        observed = layout.distribute(rows).observe(observation, *map(F.expr, metrics))
+        layout.write(observed.drop(CARRIED), f"{self.folder.path}/{folder}")
+        seen = observation.get
         return Version(
-            number=0,
-            operation="overwrite",
-            schema=rows.schema.toNullable(),
+            schema=StructType([column for column in rows.schema if column.name != CARRIED]).toNullable(),
             layout=layout,
-            parts=self._parts_in(folder, layout) if found["rows"] else (),
-            row_count=found["rows"],
-            mark=None if found["mark"] is None else from_micros(found["mark"]),
-            notes={},
+            parts=self._parts_in(folder, layout) if seen["rows"] else (),
+            row_count=seen["rows"],
+            mark=None if seen["mark"] is None else from_micros(seen["mark"]),
+            inserted=seen["rows"] - seen["carried"],
         )
 
     def _parts_in(self, folder: str, layout: Layout) -> tuple[Part, ...]:
@@ -245,7 +260,7 @@ class Table:
             return (Part(None, folder, files - markers, size_bytes),)
         parts = []
         for name in self.folder.names(f"{folder}/{SLICE}=*"):
-            value, path = name.partition("=")[2], f"{folder}/{name}"
+            value, path = unquote(name.partition("=")[2]), f"{folder}/{name}"
             parts.append(Part(None if value == NULL_SLICE_FOLDER else value, path, *self.folder.usage(path)))
         return tuple(parts)
 

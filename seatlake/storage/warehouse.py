@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatlake.session import configure, scratch_dir
 from seatlake.storage.files import Folder
-from seatlake.storage.layout import FINE, Layout, Slicing, slicing_for
+from seatlake.storage.layout import FINE, UNDIVIDED, Layout, Slicing, slicing_for
 from seatlake.storage.table import MAIN_BRANCH, Table, Version
 
 
@@ -18,21 +18,24 @@ class Warehouse:
     """The tables under `root`, each in the folder `<schema>/<table>`.
 
     A `branch` other than the main one has versions of its own, which the main branch's readers
-    never see, but shares the data folders. `before_publish` is handed to every table.
+    never see, but shares the data folders. `schema_prefix`, such as 'dev_', keeps warehouses apart
+    that share a SQL catalog. `before_publish` is handed to every table.
     """
 
     spark: SparkSession
     root: str
     slicing: Slicing = FINE
     branch: str = MAIN_BRANCH
+    schema_prefix: str = ""
     before_publish: Callable[[Table, Version], None] | None = None
 
     def __post_init__(self) -> None:
         configure(self.spark)
+        object.__setattr__(self, "root", Folder(self.spark, self.root).path)
 
     def path(self, *names: str) -> str:
         """The location of something within the warehouse."""
-        return "/".join([self.root.rstrip("/"), *names])
+        return "/".join([self.root, *names])
 
     def table(self, name: str) -> Table:
         """The table `schema.table`. Its folders are created by the first write."""
@@ -48,7 +51,7 @@ class Warehouse:
             if folder.last_name(f"{schema}/{table}/versions/{self.branch}/*.json")
         ]
 
-    def store(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, layout: Layout = UNDIVIDED) -> DataFrame:
         """Replace a table with `rows` and return what was written."""
         table = self.table(name)
         return table.read(table.overwrite(rows, layout))
