@@ -243,3 +243,14 @@ def with_downstream(names: Iterable[str], models: Models = MODELS) -> list[str]:
         if reached.intersection(model.inputs):
             reached.add(model.name)
     return [name for name in models if name in reached]
+
+
+def selected(selectors: Iterable[str]) -> list[str]:
+    """Expand layers to their models, '+name' to it and its inputs, and 'name+' to it and what it feeds."""
+    names = []
+    for selector in selectors:
+        own = in_layer(selector.strip("+")) or [selector.strip("+")]
+        names += with_upstream(own) if selector.startswith("+") else []
+        names += own
+        names += with_downstream(own) if selector.endswith("+") else []
+    return list(dict.fromkeys(names))

@@ -14,9 +14,7 @@ from seatlake.models.curated import SOLD
 from seatlake.models.full_refresh import fresh_models
 from seatlake.models.staging import order_records
 from seatlake.operators.incremental import upsert_newest
-from seatlake.operators.joins import lookup
 from seatlake.operators.records import newest
-from seatlake.session import materialize
 from seatlake.sources.raw import ORDER
 from seatlake.storage.warehouse import Warehouse, open_warehouse
 from seatlake.streaming.runner import CATCH_UP, Pace, keep_current, merge_batch, read_feeds, records_of
@@ -26,6 +24,7 @@ ORDERS_WITHOUT_KEY = "streaming.order_records_without_key"
 COUNTED_RECORDS = "streaming.counted_order_records"
 HOURLY_ACTIVITY = "streaming.hourly_order_activity"
 ORDER_CONTRIBUTIONS = "streaming.order_contributions"
+TRIP_ROUTES = "streaming.trip_routes"
 ROUTE_REVENUE = "streaming.route_revenue"
 
 ORDER_VALUES = ("customer_id", "trip_id", "order_status", "price_eur", "seat_no")
@@ -84,49 +83,58 @@ def stream_hourly_order_activity(
     return keep_current(warehouse, HOURLY_ACTIVITY, stream, lambda batch, _: count_activity(warehouse, batch), pace)
 
 
-def _add_up(sales: DataFrame) -> DataFrame:
-    """Totals per route and day, without those that have come to nothing."""
-    totals = sales.groupBy(*ROUTE_DAY).agg(F.sum("seats_sold").alias("seats_sold"), total("revenue_eur").alias("revenue_eur"))
+def _add_up(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals per group, without those that have come to nothing."""
+    totals = sales.groupBy(*keys).agg(F.sum("seats_sold").alias("seats_sold"), total("revenue_eur").alias("revenue_eur"))
     return totals.where("seats_sold != 0 OR revenue_eur != 0")
 
 
-def _add_changes(stored: DataFrame, changes: DataFrame, _: Sequence[str]) -> DataFrame:
-    return _add_up(stored.unionByName(changes))
+def _add_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _add_up(stored.unionByName(changes), keys)
 
 
-def update_route_revenue(warehouse: Warehouse, routes: DataFrame, batch: DataFrame) -> None:
-    """Note what each order now contributes, and move the totals by the difference to before.
+def _by_route(contributions: DataFrame, routes: DataFrame) -> DataFrame:
+    """Orders are added up per trip before they meet the trips, so a crowded trip is one row in the join."""
+    return _add_up(_add_up(contributions, ["trip_id"]).join(routes, "trip_id"), ROUTE_DAY)
 
-    The totals record which version of the contributions they hold, so no change is added twice.
+
+def settle_route_revenue(warehouse: Warehouse) -> DataFrame:
+    """Bring the totals in line with the stored contributions of the orders, and return them.
+
+    The totals record which versions of contributions and trips they hold. They move by the
+    difference since then, so no change is added twice. Only new trips force a full recount.
     """
-    contributions, totals = warehouse.table(ORDER_CONTRIBUTIONS), warehouse.table(ROUTE_REVENUE)
-    orders = lookup(order_records(batch, newest), routes.withColumn("has_trip", F.lit(True)), "trip_id")
-    changes = orders.selectExpr(
-        "order_id",
-        "record_id",
-        "loaded_at",
-        *ROUTE_DAY,
-        f"IF(has_trip AND {SOLD}, 1, 0) AS seats_sold",
-        f"IF(has_trip AND {SOLD}, price_eur, NULL) AS revenue_eur",
-    )
-    after = merge_batch(contributions, changes, ["order_id"], warehouse.slicing.by_key("order_id"), upsert_newest)
-    if stored := totals.current():
+    contributions, routes, totals = map(warehouse.table, (ORDER_CONTRIBUTIONS, TRIP_ROUTES, ROUTE_REVENUE))
+    after, stored, layout = contributions.version(), totals.current(), warehouse.slicing.by_date("trip_start_date")
+    notes = {"contributions": after.number, "routes": routes.version().number}
+    if stored is None or stored.notes["routes"] != notes["routes"]:
+        totals.overwrite(_by_route(contributions.read(after), routes.read()), layout, notes)
+    elif stored.notes["contributions"] != after.number:
         before = contributions.version(stored.notes["contributions"])
         slices = after.slices_changed_since(before)
         negated = {name: -F.col(name) for name in ("seats_sold", "revenue_eur")}
-        sales = contributions.read(after, slices).unionByName(contributions.read(before, slices).withColumns(negated))
-    else:
-        sales = contributions.read(after)
-    layout = warehouse.slicing.by_date("trip_start_date")
-    merge_batch(totals, _add_up(sales), ROUTE_DAY, layout, _add_changes, {"contributions": after.number})
+        changes = contributions.read(after, slices).unionByName(contributions.read(before, slices).withColumns(negated))
+        merge_batch(totals, _by_route(changes, routes.read()), ROUTE_DAY, layout, _add_changes, notes)
+    return totals.read()
+
+
+def update_route_revenue(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Note what each order of the batch now contributes to its trip, and settle the totals."""
+    sales = f"IF({SOLD}, 1, 0) AS seats_sold", f"IF({SOLD}, price_eur, NULL) AS revenue_eur"
+    changes = order_records(batch, newest).selectExpr("order_id", "record_id", "loaded_at", "trip_id", *sales)
+    layout = warehouse.slicing.by_key("order_id")
+    merge_batch(warehouse.table(ORDER_CONTRIBUTIONS), changes, ["order_id"], layout, upsert_newest)
+    settle_route_revenue(warehouse)
 
 
 def stream_route_revenue(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep sold seats and revenue per route and day, taking back cancelled, repriced and moved orders."""
+    """Keep sold seats and revenue per route and day, taking back cancelled, repriced and moved orders.
+
+    Trips are staged once, when the stream starts, and stay as they are while it runs.
+    """
     warehouse, stream = open_warehouse(spark, data_dir, root), read_feeds(spark, data_dir, [ORDER], pace)
-    routes = materialize(fresh_models(spark, data_dir)["stg_trip"].select("trip_id", *ROUTE_DAY))
-    return keep_current(
-        warehouse, ROUTE_REVENUE, stream, lambda batch, _: update_route_revenue(warehouse, routes, batch), pace
-    )
+    warehouse.store(TRIP_ROUTES, fresh_models(spark, data_dir)["stg_trip"].select("trip_id", *ROUTE_DAY))
+    keep_current(warehouse, ROUTE_REVENUE, stream, lambda batch, _: update_route_revenue(warehouse, batch), pace)
+    return settle_route_revenue(warehouse)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -87,3 +87,7 @@ def final_plan(frame: DataFrame) -> str:
     """Run a frame and return its physical plan as adaptive execution left it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def job_name(job: Callable) -> str:
+    return job.__name__
