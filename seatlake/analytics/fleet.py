@@ -98,7 +98,9 @@ def model_suggestions(stg_airplane: DataFrame, stg_airplane_model: DataFrame, ma
     """The airplanes whose model the catalog lacks, each with its manufacturer's nearest model, if any is near."""
     spelling = ["manufacturer", "model"]
     unknown = materialize(lookup(stg_airplane, stg_airplane_model.select("model_key"), "model_key", "left_anti"))
-    catalog = stg_airplane_model.selectExpr("manufacturer", "model AS suggested_model", "model_key AS suggested_model_key")
+    catalog = stg_airplane_model.selectExpr(
+        "manufacturer", "model AS suggested_model", "model_key AS suggested_model_key"
+    )
     nearest = (
         within_edit_distance(
             unknown.select(*spelling).distinct(), catalog, ["manufacturer"], "model", "suggested_model", max_typos

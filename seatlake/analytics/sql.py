@@ -47,7 +47,8 @@ SELECT m.*, earlier.revenue_eur AS previous_revenue_eur,
     (rank() OVER (PARTITION BY m.trip_month ORDER BY m.revenue_eur DESC))::INT AS revenue_rank, top_destination
 FROM months m
 LEFT JOIN favourites f ON f.origin_city = m.origin_city AND f.trip_month = m.trip_month
-LEFT JOIN months earlier ON earlier.origin_city = m.origin_city AND earlier.trip_month + INTERVAL 1 MONTH = m.trip_month"""
+LEFT JOIN months earlier ON earlier.origin_city = m.origin_city
+    AND earlier.trip_month + INTERVAL 1 MONTH = m.trip_month"""
 
 ORDERS_AS_OF_TRIP_START = f"""{WITH_MODELS}
 SELECT order_id, f.customer_id, trip_start_ts, c.valid_from AS customer_valid_from, customer_name, customer_group_id,
@@ -114,7 +115,8 @@ AIRPLANE_MONTHS = f"""{_WITH_REPORT_INPUTS}, events AS (
     FROM events GROUP BY airplane_id, trip_month, moment
     WINDOW in_time AS (PARTITION BY airplane_id, trip_month ORDER BY moment)
 )
-SELECT airplane_id, trip_month, model, max_seats, trip_count, days_flown, flight_seconds, busy_seconds, longest_idle_seconds
+SELECT airplane_id, trip_month, model, max_seats,
+    trip_count, days_flown, flight_seconds, busy_seconds, longest_idle_seconds
 FROM (
     SELECT airplane_id, {_MONTH} AS trip_month, count(*) AS trip_count,
         count(DISTINCT trip_start_date) AS days_flown, sum(ends - starts)::BIGINT AS flight_seconds

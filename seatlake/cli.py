@@ -21,13 +21,13 @@ from seatlake.plans.scheduled import run_log
 from seatlake.quality import audits, monitoring
 from seatlake.quality.checks import ERROR, store_findings
 from seatlake.quality.suites import check_stored
-from seatlake.session import build_session
+from seatlake.session import build_session, size_shuffles
 from seatlake.sources.raw import FEEDS, RawTables, read_raw
 from seatlake.sources.sheets import read_csv_sheet
 from seatlake.sources.uploads import read_uploads, uploads_in_folder
 from seatlake.storage.catalog import register
-from seatlake.storage.layout import COARSE, FINE
-from seatlake.storage.warehouse import Warehouse, open_warehouse
+from seatlake.storage.layout import COARSE, FINE, slicing_for
+from seatlake.storage.warehouse import Warehouse, input_size
 from seatlake.streaming.runner import Pace
 
 SHOWN_ROWS = 100
@@ -95,8 +95,8 @@ def load_uploads(warehouse: Warehouse, options: Options) -> bool:
 
 def land_sheet(warehouse: Warehouse, options: Options) -> None:
     """Land one CSV or Parquet sheet of any size as an all-string table."""
-    spark = warehouse.spark
-    sheet = spark.read.parquet(options.path) if options.parquet else read_csv_sheet(spark, options.path, options.multiline)
+    spark, path = warehouse.spark, options.path
+    sheet = spark.read.parquet(path) if options.parquet else read_csv_sheet(spark, path, options.multiline)
     _show(landing.land_sheet(warehouse, sheet, options.table, options.append))
 
 
@@ -141,7 +141,8 @@ def check(warehouse: Warehouse, options: Options) -> bool:
 def check_freshness(warehouse: Warehouse, options: Options) -> bool:
     """Tell how long before --run-ts each raw table was last loaded."""
     limits = timedelta(hours=options.warn_after_hours), timedelta(hours=options.error_after_hours)
-    ages = warehouse.store("quality.freshness", monitoring.freshness(_raw(warehouse, options), [options.run_ts], *limits))
+    ages = monitoring.freshness(_raw(warehouse, options), [options.run_ts], *limits)
+    ages = warehouse.store("quality.freshness", ages)
     _show(ages)
     return not ages.where(ages.status == ERROR).isEmpty()
 
@@ -152,8 +153,7 @@ def audit(warehouse: Warehouse, options: Options) -> bool:
     drift = audits.order_drift(_raw(warehouse, options)["raw_order"], [refresh.Run(options.run_ts)], [staged])
     findings = [
         store_findings(warehouse, "order_drift", drift.where(drift.status == ERROR)),
-        audits.audit_layers(warehouse, "stg_order", "fct_orders"),
-        audits.audit_layers(warehouse, "fct_orders", "mart_orders"),
+        *[audits.audit_layers(warehouse, *layers) for layers in audits.ADJACENT_LAYERS],
     ]
     return not all(rows.isEmpty() for rows in findings)
 
@@ -177,6 +177,13 @@ def show_history(warehouse: Warehouse, options: Options) -> None:
         print(version.number, version.operation, version.notes.get("run_ts", "-"), figures, sep="\t")
 
 
+def show_unused(warehouse: Warehouse, options: Options) -> None:
+    """List the data folders that no recent version of a table needs, for storage clean-up to expire."""
+    for name in warehouse.table_names():
+        for folder in warehouse.table(name).unused_folders(options.keep_versions):
+            print(folder)
+
+
 def roll_back(warehouse: Warehouse, options: Options) -> None:
     """Make an earlier version of a table current again."""
     table = warehouse.table(options.table)
@@ -219,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--schema-prefix", default="", help="put before the schema names in the SQL catalog")
     common.add_argument("--slice-by", choices=SLICINGS, help="folders of new tables; by default to suit the input")
     common.add_argument("--master", help="Spark master; by default spark-submit decides")
-    selection = {"nargs": "+", "metavar": "NAME", "help": "a table or layer; +NAME adds its inputs, NAME+ what it feeds"}
+    selection = {"nargs": "+", "metavar": "NAME", "help": "a table or layer; +NAME adds upstream, NAME+ downstream"}
 
     parser = argparse.ArgumentParser(prog="seatlake", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
@@ -267,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", audit)
     add("repair-mart", repair_mart)
     add("history", show_history).add_argument("table")
+    add("unused", show_unused).add_argument("--keep-versions", type=int, default=7)
 
     options = add("compact", compact)
     options.add_argument("table")
@@ -295,7 +303,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seatlake").setLevel(logging.INFO)
     spark = build_session(options.master)
-    warehouse = open_warehouse(spark, options.data, options.warehouse) if options.data else Warehouse(spark, options.warehouse)
-    slicing = SLICINGS.get(options.slice_by, warehouse.slicing)
-    failed = options.command(replace(warehouse, slicing=slicing, schema_prefix=options.schema_prefix), options)
+    slicing = FINE
+    if options.data:
+        input_bytes = input_size(spark, options.data)
+        size_shuffles(spark, input_bytes)
+        slicing = slicing_for(input_bytes)
+    slicing = SLICINGS.get(options.slice_by, slicing)
+    failed = options.command(Warehouse(spark, options.warehouse, slicing, schema_prefix=options.schema_prefix), options)
     return 1 if failed else 0

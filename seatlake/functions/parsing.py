@@ -19,9 +19,10 @@ Reader = Callable[[Column | str], Column]
 
 INTEGER_FORM = r"^ *[+-]?[0-9]+ *\z"
 PRICE_FORM = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+EPOCH_MILLIS_FORM = r"^ *[+-]?0*[0-9]{1,15} *\z"
 ISO_FORM = (
-    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+    r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)? *\z"
 )
 
 # The first and the last second of the years 1 to 9999, counted from the epoch.
@@ -67,20 +68,23 @@ def read_flag(text: Column | str) -> Column:
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
-def read_iso_time(text: Column | str) -> Column:
-    """A date, optionally with a time, a fraction of up to six digits and a zone offset."""
-    return _if_in_calendar(_if_form(F.trim(text), ISO_FORM).try_cast("timestamp"))
+def _iso_time(text: Column | str) -> Column:
+    return _if_form(text, ISO_FORM).try_cast("timestamp")
+
 
+def _epoch_time(text: Column | str) -> Column:
+    millis = _if_form(text, EPOCH_MILLIS_FORM).cast("bigint")
+    return F.timestamp_seconds(F.call_function("div", millis, F.lit(1000)))
 
-def read_epoch_millis(text: Column | str) -> Column:
-    """An integer of milliseconds since the epoch, cut toward zero to whole seconds."""
-    seconds = F.call_function("div", read_id(text), F.lit(1000))
-    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
+
+def read_iso_time(text: Column | str) -> Column:
+    """A date, optionally with a time, a fraction of up to six digits and a zone offset."""
+    return _if_in_calendar(_iso_time(text))
 
 
 def read_time(text: Column | str) -> Column:
-    """A time as the feeds send it: epoch milliseconds or ISO text."""
-    return F.coalesce(read_epoch_millis(text), read_iso_time(text))
+    """A time as the feeds send it: epoch milliseconds, cut toward zero to whole seconds, or ISO text."""
+    return _if_in_calendar(F.coalesce(_epoch_time(text), _iso_time(text)))
 
 
 def read_formatted_time(text: Column | str, time_format: str | None = None) -> Column:

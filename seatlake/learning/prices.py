@@ -31,6 +31,9 @@ CATEGORIES = [*ROUTE, "model_key", "weekday"]
 # Hashing bounds the model's size, however many cities and airplane types there are.
 CATEGORY_BUCKETS = 512
 
+# The effect of a city or a model counts about half once it has been seen on this many trips.
+PRIOR_TRIPS = 2
+
 
 def trip_features(stg_trip: DataFrame, dim_airplane: DataFrame) -> DataFrame:
     """Trips with `NUMBERS` and `CATEGORIES`. One with an implausible duration gets its route's."""
@@ -66,12 +69,14 @@ def estimated_prices(orders: DataFrame, stg_trip: DataFrame, dim_airplane: DataF
     paid = paid.agg(F.expr("exp(avg(ln(price_eur))) AS price_eur"), F.expr("count(1) AS weight"))
     trips = materialize(trip_features(stg_trip, dim_airplane).join(paid, "trip_id", "left"))
     training = trips.where(is_training).withColumn("label", F.ln("price_eur"))
-    low, high, mean = training.selectExpr("min(label)", "max(label)", "sum(label * weight) / sum(weight)").first()
+    figures = "count(1)", "min(label)", "max(label)", "sum(label * weight) / sum(weight)"
+    examples, low, high, mean = training.selectExpr(*figures).first()
 
     if low == high:
         predicted = trips.withColumn("log_price", F.lit(low).cast("double"))
     else:
-        model = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(_vectorized(training))
+        ridge = LinearRegression(weightCol="weight", regParam=PRIOR_TRIPS / examples, standardization=False)
+        model = ridge.fit(_vectorized(training))
         within_experience = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
         predicted = model.transform(_vectorized(trips)).withColumn("log_price", within_experience)
     return (

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatlake.concurrency import side_by_side
 from seatlake.functions.money import total
 from seatlake.models.curated import SOLD
 from seatlake.models.full_refresh import DEFAULT_RUN_TIME, fresh_models
@@ -18,6 +19,10 @@ SEGMENTS = 5
 HABITS = ("order_count", "revenue_eur", "recency_days")
 DEFAULT_TODAY = DEFAULT_RUN_TIME.date()
 
+STARTS = 4
+# The width of a grid cell, in standard deviations.
+GRID_STEP = 0.05
+
 
 def customer_habits(fct_orders: DataFrame, today: date) -> DataFrame:
     """Per customer, their paid orders, what those cost, and the days since their latest trip."""
@@ -29,19 +34,35 @@ def customer_habits(fct_orders: DataFrame, today: date) -> DataFrame:
     )
 
 
-def with_segments(habits: DataFrame, segments: int = SEGMENTS, seed: int = 7) -> DataFrame:
+def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """k-means can settle in a poor optimum, so it is started several times.
+
+    It iterates over the weighted cells of a fine grid, of which there are few however many the points are.
+    """
+    cell = F.transform("point", lambda value: F.round(value / GRID_STEP) * GRID_STEP)
+    cells = materialize(points.groupBy(cell.alias("point")).count()).withColumn("features", array_to_vector("point"))
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + start, weightCol="count", maxIter=30, tol=0.02).fit(cells)
+
+    models = side_by_side(points.sparkSession, range(STARTS), fit)
+    return min(models.values(), key=lambda model: model.summary.trainingCost)
+
+
+def with_segments(habits: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Add a `segment` by k-means on the standardized logarithms of `HABITS`; 0 spends the least."""
     habits = materialize(habits)
     moments = habits.selectExpr(*[f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in HABITS]).first()
     if not any(spread for _, spread in moments):
         return habits.withColumn("segment", F.lit(0))
     scaled = [(F.log1p(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(HABITS, moments)]
-    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
+    points = habits.withColumn("point", F.array(*scaled))
+    model = _best_clustering(points, segments, seed)
     spending = [center[HABITS.index("revenue_eur")] for center in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1
-    return model.transform(points).select(*habits.columns, segment.cast("int").alias("segment"))
+    assigned = model.transform(points.withColumn("features", array_to_vector("point")))
+    return assigned.select(*habits.columns, segment.cast("int").alias("segment"))
 
 
 def segment_customers(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:

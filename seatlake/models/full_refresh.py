@@ -37,6 +37,11 @@ class FreshModels:
         """`stg_order` without the trip's start, for jobs that would join the trips for nothing."""
         return staging.current_orders(self["raw_order"])
 
+    def create_views(self) -> None:
+        """Make every model a temporary view of its name, for SQL that should always see the newest records."""
+        for name in MODELS:
+            self[name].createOrReplaceTempView(name)
+
     def _derive(self, model: Model) -> DataFrame:
         return model.rows([self[name] for name in model.inputs], self._run_ts)
 

@@ -180,7 +180,9 @@ MODEL_SQL = {
 # The start of a query that may read every fully refreshed model under its name.
 WITH_MODELS = "WITH RECURSIVE " + ",\n".join(f"{name} AS ({query})" for name, query in MODEL_SQL.items())
 
-SNAP_CUSTOMER = monthly_history(CUSTOMER_RECORDS, "customer_id", "customer_name, customer_group_id, email, phone_number")
+SNAP_CUSTOMER = monthly_history(
+    CUSTOMER_RECORDS, "customer_id", "customer_name, customer_group_id, email, phone_number"
+)
 SNAP_AIRPLANE_MODEL = monthly_history(
     AIRPLANE_MODEL_RECORDS, "model_key", "max_seats, engine_type, max_distance, max_weight"
 )

@@ -22,9 +22,10 @@ def _presence(a: DataFrame, b: DataFrame, exclude: Collection[str]) -> DataFrame
     return both.groupBy(*columns).agg(F.expr("max(_from_a) AS in_a"), F.expr("NOT min(_from_a) AS in_b"))
 
 
-def _paired(a: DataFrame, b: DataFrame, key: str, exclude: Collection[str], how: str) -> DataFrame:
+def paired(a: DataFrame, b: DataFrame, key: str, exclude: Collection[str], how: str) -> DataFrame:
+    """Join on a unique key, with each side's compared values in the structs `a` and `b`."""
     values = F.struct(*map(quoted, _compared(a, {key, *exclude})))
-    return a.select(key, values.alias("_a")).join(b.select(key, values.alias("_b")), key, how)
+    return a.select(key, values.alias("a")).join(b.select(key, values.alias("b")), key, how)
 
 
 def differing_rows(a: DataFrame, b: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
@@ -39,28 +40,28 @@ def row_summary(a: DataFrame, b: DataFrame, exclude: Collection[str] = ()) -> Da
 
 def key_summary(a: DataFrame, b: DataFrame, key: str, exclude: Collection[str] = ()) -> DataFrame:
     """One row: how many values of a unique key are `identical`, `changed`, `only_a` and `only_b`."""
-    return _paired(a, b, key, exclude, "full").selectExpr(
-        "count_if(_a = _b) AS identical",
-        "count_if(_a != _b) AS changed",
-        "count_if(_b IS NULL) AS only_a",
-        "count_if(_a IS NULL) AS only_b",
+    return paired(a, b, key, exclude, "full").selectExpr(
+        "count_if(a = b) AS identical",
+        "count_if(a != b) AS changed",
+        "count_if(b IS NULL) AS only_a",
+        "count_if(a IS NULL) AS only_b",
     )
 
 
 def column_summary(a: DataFrame, b: DataFrame, key: str, exclude: Collection[str] = ()) -> DataFrame:
     """One row per column: how its values agree for the keys that both tables have."""
     outcomes = {
-        "equal_values": "_a.{0} = _b.{0}",
-        "both_null": "_a.{0} IS NULL AND _b.{0} IS NULL",
-        "null_in_a": "_a.{0} IS NULL AND _b.{0} IS NOT NULL",
-        "null_in_b": "_a.{0} IS NOT NULL AND _b.{0} IS NULL",
-        "different_values": "_a.{0} != _b.{0}",
+        "equal_values": "a.{0} = b.{0}",
+        "both_null": "a.{0} IS NULL AND b.{0} IS NULL",
+        "null_in_a": "a.{0} IS NULL AND b.{0} IS NOT NULL",
+        "null_in_b": "a.{0} IS NOT NULL AND b.{0} IS NULL",
+        "different_values": "a.{0} != b.{0}",
     }
     cases = " ".join(f"WHEN {condition} THEN {code}" for code, condition in enumerate(outcomes.values()))
     names = _compared(a, {key, *exclude})
     codes = [F.expr(f"CASE {cases.format(quoted(name))} END").alias(name) for name in names]
     # Rows differ in few distinct ways, so they are counted by pattern before columns become rows.
-    patterns = _paired(a, b, key, exclude, "inner").groupBy(*codes).agg(F.expr("count(1) AS _rows"))
+    patterns = paired(a, b, key, exclude, "inner").groupBy(*codes).agg(F.expr("count(1) AS _rows"))
     no_pattern = a.sparkSession.sql("SELECT 0L AS _rows")
     return (
         patterns.unionByName(no_pattern, allowMissingColumns=True)

@@ -21,17 +21,21 @@ from seatlake.storage.warehouse import Warehouse, open_warehouse
 MART_REPAIRS_TABLE = "quality.mart_orders_repairs"
 
 
-def rewritten_dates(table: Table, before: Version, after: Version) -> DataFrame:
-    """Per date that a run's merge rewrote in a staging table with daily slices, how its rows changed."""
-    date, slices = after.layout.slice_by, after.slices_changed_since(before)
-    taken = f"updated_at = {sql_timestamp(run_time(after))}"
+def rewritten_dates(table: Table, date: str, before: Version, after: Version) -> DataFrame:
+    """Per value of the column `date` that a run's merge into a staging table touched, how its rows changed."""
+    slices, taken = after.slices_changed_since(before), f"updated_at = {sql_timestamp(run_time(after))}"
     old = table.read(before, slices).selectExpr(date, "'before' AS kind")
     new = table.read(after, slices).selectExpr(date, f"IF({taken}, 'added', 'carried') AS kind")
-    return old.union(new).groupBy(date).agg(
-        F.expr("count_if(kind = 'before') AS rows_before"),
-        F.expr("count_if(kind = 'before') - count_if(kind = 'carried') AS rows_removed"),
-        F.expr("count_if(kind = 'added') AS rows_added"),
-        F.expr("count_if(kind != 'before') AS rows_after"),
+    return (
+        old.union(new)
+        .groupBy(date)
+        .agg(
+            F.expr("count_if(kind = 'before') AS rows_before"),
+            F.expr("count_if(kind = 'before') - count_if(kind = 'carried') AS rows_removed"),
+            F.expr("count_if(kind = 'added') AS rows_added"),
+            F.expr("count_if(kind != 'before') AS rows_after"),
+        )
+        .where("rows_removed + rows_added > 0")
     )
 
 
@@ -53,7 +57,8 @@ def merge_affected_dates(spark: SparkSession, data_dir: str, root: str | None =
     """Keep staged orders in one folder per trip date, and report the dates that the last run rewrote."""
     warehouse = replace(open_warehouse(spark, data_dir, root), slicing=FINE)
     *_, before, after = refresh(warehouse, read_raw(spark, data_dir), up_to("stg_order"))
-    return rewritten_dates(warehouse.table(MODELS["stg_order"].table), before["stg_order"], after["stg_order"])
+    model = MODELS["stg_order"]
+    return rewritten_dates(warehouse.table(model.table), model.date_column, before[model.name], after[model.name])
 
 
 def mart_schema_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

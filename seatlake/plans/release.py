@@ -110,7 +110,8 @@ def promote(warehouse: Warehouse, raw: RawTables, run: Run, max_row_loss: float
     release = Release(roles, production, versions, report, max_row_loss)
     if release.failed:
         log.error("The release failed its smoke checks. Its tables are on the branch %s.", trial.branch)
-    for name in release.published:
+    # Parents go last: if this stops midway, they still count as changed and the release is made again.
+    for name in reversed(release.published):
         warehouse.table(models[name].table).adopt(versions[name], "promote")
     return release
 
@@ -133,11 +134,12 @@ def write_sample(warehouse: Warehouse, staging: Tables, hash_prefix: str = SAMPL
     """
 
     def sample(name: str, earlier: dict[str, DataFrame]) -> DataFrame:
+        kept = staging(name)
+        if "customer_id" in kept.columns:
+            kept = kept.where(F.md5(F.col("customer_id").cast("string")).startswith(hash_prefix))
         if name in SAMPLE_FOLLOWS:
             leader, column = SAMPLE_FOLLOWS[name]
-            kept = lookup(staging(name), earlier[leader].select(column).distinct(), column, "left_semi")
-        else:
-            kept = staging(name).where(F.md5(F.col("customer_id").cast("string")).startswith(hash_prefix))
+            kept = lookup(kept, earlier[leader].select(column).distinct(), column, "left_semi")
         return warehouse.store(f"dev.{name}", kept)
 
     needs = {"stg_customer": [], **{name: [leader] for name, (leader, _) in SAMPLE_FOLLOWS.items()}}

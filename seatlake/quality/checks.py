@@ -17,7 +17,7 @@ from seatlake.functions.text import quoted, sql_text
 from seatlake.models.columns import pii_columns
 from seatlake.operators.joins import lookup, union_all
 from seatlake.operators.records import repeated_keys
-from seatlake.session import literal_rows
+from seatlake.session import literal_rows, materialize
 from seatlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -99,8 +99,9 @@ class Relationship(Check):
         return used.agg(F.expr("count(1) AS row_count")).join(known, self.column, "left_anti")
 
     def failing(self, tables: Tables) -> DataFrame:
-        """Only distinct values meet the target. The missing ones are usually few enough to broadcast."""
-        return lookup(tables(self.table), self.missing_values(tables), self.column, "left_semi")
+        """The missing values are stored first: if Spark sees that they are few, no whole row is shuffled."""
+        missing = materialize(self.missing_values(tables).select(self.column))
+        return lookup(tables(self.table), missing, self.column, "left_semi")
 
 
 def not_null(table: str, *columns: str) -> list[RowRule]:
@@ -155,10 +156,12 @@ def _as_evidence(failures: DataFrame) -> DataFrame:
 
 def failures_of(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The failures of some checks on one table: `check_name`, `column_name` and `failing_row`."""
-    rules = [check for check in checks if isinstance(check, RowRule)]
-    found = [check.failing(tables).selectExpr("*", *_labels(check)) for check in checks if check not in rules]
+    rows, rules = tables(checks[0].table), [check for check in checks if isinstance(check, RowRule)]
+    others = [check for check in checks if check not in rules]
+    failing = side_by_side(rows.sparkSession, others, lambda check: check.failing(tables))
+    found = [failing[check].selectExpr("*", *_labels(check)) for check in others]
     if rules:
-        found.append(rule_failures(tables(rules[0].table), rules))
+        found.append(rule_failures(rows, rules))
     return union_all(map(_as_evidence, found))
 
 

@@ -126,7 +126,7 @@ def malformed_emails(spark: SparkSession, data_dir: str, root: str | None = None
 
 def sheet_column_problems(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Before uploads land, list the 'missing', 'duplicate' and 'unexpected' columns of their sheets."""
-    cases = [f"WHEN '{feed.landing_table}' THEN array({', '.join(map(sql_text, feed.columns))})" for feed in SHEET_FEEDS]
+    tables = [f"'{feed.landing_table}', array({', '.join(map(sql_text, feed.columns))})" for feed in SHEET_FEEDS]
     problem = """CASE
         WHEN NOT array_contains(found, column_name) THEN 'missing'
         WHEN size(array_remove(found, column_name)) < size(found) - 1 THEN 'duplicate'
@@ -134,7 +134,7 @@ def sheet_column_problems(spark: SparkSession, data_dir: str, root: str | None =
     END"""
     problems = (
         with_header(chosen_files(read_uploads(spark, data_dir), SHEET_FEEDS))
-        .selectExpr("*", f"CASE table_name {' '.join(cases)} END AS declared", "nvl(column_names, array()) AS found")
+        .selectExpr("*", f"map({', '.join(tables)})[table_name] AS declared", "nvl(column_names, array()) AS found")
         .selectExpr("*", "explode(array_union(declared, found)) AS column_name")
         .selectExpr("file_id", "table_name", "column_name", f"{problem} AS problem")
         .where("problem IS NOT NULL")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from seatlake.functions.text import sql_text
 from seatlake.functions.times import as_utc, elapsed_seconds, following_days, sql_timestamp
-from seatlake.models.staging import order_records, trip_records
+from seatlake.models.staging import current_trips, order_records, trip_records
 from seatlake.operators.joins import lookup, union_all
+from seatlake.operators.records import newest
 from seatlake.quality.checks import ERROR, PASS, WARN
 from seatlake.session import literal_rows
 from seatlake.sources.raw import FEEDS, RawTables, read_raw
@@ -22,6 +23,7 @@ DAILY_CHECKS = tuple(datetime(2025, 7, day) for day in range(1, 32))
 WARN_AFTER, ERROR_AFTER = timedelta(hours=24), timedelta(hours=48)
 
 FAULT_RATE_DAYS = 7
+LOOKBACK_CHOICES = (1, 3, 7, 14, 30)
 
 # Distinct counts are off by about 1%, and the count of a hot value by at most 0.1% of all rows.
 DISTINCT_SKETCH_BITS = 14
@@ -46,14 +48,14 @@ def freshness(
     )
     every_check = [{"checked_at": moment, "table_name": name} for moment in times for name in FEEDS]
     checks = literal_rows(loads.sparkSession, every_check, "checked_at timestamp, table_name string")
-    age = F.col("age_seconds")
+    age, so_far = F.col("age_seconds"), Window.partitionBy("table_name").orderBy("checked_at")
     status = F.when(age <= warn_after.total_seconds(), PASS).when(age <= error_after.total_seconds(), WARN)
     return (
         union_all([loads, checks])
         .groupBy("checked_at", "table_name")
         .agg(F.max("loaded_at").alias("max_loaded_at"))
         .where("checked_at IS NOT NULL")
-        .withColumn("max_loaded_at", F.max("max_loaded_at").over(Window.partitionBy("table_name").orderBy("checked_at")))
+        .withColumn("max_loaded_at", F.max("max_loaded_at").over(so_far))
         .withColumn("age_seconds", elapsed_seconds("max_loaded_at", "checked_at"))
         .withColumn("status", status.otherwise(ERROR))
     )
@@ -133,6 +135,22 @@ def late_arrival_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str, lookback_days: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
+    """To choose a lookback: for each of `lookback_days`, the orders last changed longer after their trip's start."""
+    raw = read_raw(spark, data_dir)
+    orders = lookup(order_records(raw["raw_order"], newest), current_trips(raw["raw_trip"]), "trip_id", "inner")
+    choices = ", ".join(
+        f"""struct(
+            {days} AS lookback_days,
+            count(trip_start_ts) AS order_count,
+            count_if(loaded_at > trip_start_ts + INTERVAL {days} DAYS) AS late_orders
+        )"""
+        for days in lookback_days
+    )
+    counts = orders.selectExpr(f"inline(array({choices}))")
+    return counts.withColumn("late_share", F.try_divide("late_orders", "order_count"))
+
+
 def order_faults_by_day(raw_order: DataFrame, raw_trip: DataFrame) -> DataFrame:
     """Per day of loading, the order records with each kind of fault, and the trailing fault rate."""
     own_faults = {

@@ -46,7 +46,7 @@ def _refers(table: str, column: str, target: str) -> str:
 
 
 _UNKNOWN_STATUS = "order_status NOT IN (SELECT status FROM order_status)"
-_UNKNOWN_MANUFACTURER = f"manufacturer NOT IN {MANUFACTURERS}"
+_UNKNOWN_MANUFACTURERS = f"manufacturer NOT IN {MANUFACTURERS} GROUP BY manufacturer"
 
 _STAGING_REFERENCES = (
     ("stg_airplane", "model_key", "stg_airplane_model"),
@@ -87,9 +87,7 @@ _STAGING_CHECKS = [
     *[_unique(name, model.key) for name, model in MODELS.items() if model.layer == "staging"],
     *[_refers(*reference) for reference in _STAGING_REFERENCES],
     _check("stg_order", "relationships", "order_status", _UNKNOWN_STATUS, "warn"),
-    _check(
-        "stg_airplane_model", "accepted_values", "manufacturer", f"{_UNKNOWN_MANUFACTURER} GROUP BY manufacturer", "warn"
-    ),
+    _check("stg_airplane_model", "accepted_values", "manufacturer", _UNKNOWN_MANUFACTURERS, "warn"),
     _check("stg_trip", "end_after_start", "trip_end_ts", "trip_end_ts <= trip_start_ts", "warn"),
     _check("stg_order", "positive", "price_eur", "price_eur <= 0"),
 ]
@@ -170,9 +168,10 @@ DANGLING_REFERENCES = WITH_MODELS + _union(
 UNLISTED_VALUES = f"""{WITH_MODELS}
 SELECT 'stg_airplane_model' AS table_name, 'manufacturer' AS column_name,
     manufacturer AS bad_value, count(*) AS row_count
-FROM stg_airplane_model WHERE {_UNKNOWN_MANUFACTURER} GROUP BY manufacturer
+FROM stg_airplane_model WHERE {_UNKNOWN_MANUFACTURERS}
 UNION ALL
-SELECT 'stg_order', 'order_status', order_status, count(*) FROM stg_order WHERE {_UNKNOWN_STATUS} GROUP BY order_status"""
+SELECT 'stg_order', 'order_status', order_status, count(*)
+FROM stg_order WHERE {_UNKNOWN_STATUS} GROUP BY order_status"""
 
 ORDER_STATUS_USAGE = f"""{WITH_MODELS}
 SELECT status, count(order_id) AS order_count
@@ -233,11 +232,32 @@ def _one_sided_rows(a: str, b: str, names: list[str]) -> str:
     UNION ALL SELECT *, false, true FROM (SELECT {compared} FROM {b} EXCEPT SELECT {compared} FROM {a})"""
 
 
+def _shared_rows(a: str, b: str) -> str:
+    compared = ", ".join(name for name in MODELS[a].schema.names if name != "updated_at")
+    left, right = (f"SELECT {compared} FROM {name}_3" for name in (a, b))
+    return f"""
+    SELECT '{a}' AS table_a, '{b}' AS table_b, in_a, in_b, count(*) AS row_count
+    FROM (
+        SELECT true AS in_a, true AS in_b FROM ({left} INTERSECT {right})
+        UNION ALL SELECT true, false FROM ({left} EXCEPT {right})
+        UNION ALL SELECT false, true FROM ({right} EXCEPT {left})
+    ) GROUP BY in_a, in_b"""
+
+
+LAYER_SUMMARY = WITH_SCHEDULE + _union(
+    [_shared_rows("stg_order", "fct_orders"), _shared_rows("fct_orders", "mart_orders")]
+)
 STAGING_VS_FACT = _one_sided_rows("stg_order_3", "fct_orders_3", columns.STG_ORDER.names)
 FACT_VS_MART = _one_sided_rows("fct_orders_3", "mart_orders_2", columns.FCT_ORDERS.names)
 
 _WITH_BOTH = f"{WITH_MODELS}, {WITH_SCHEDULE.removeprefix('WITH ')}"
 
+DATES_TO_BACKFILL = f"""{_WITH_BOTH}
+SELECT wanted.order_trip_start_date,
+    count(*) - count(staged.order_id) AS missing_orders, count(staged.order_id) AS outdated_orders
+FROM (SELECT * EXCLUDE (updated_at) FROM stg_order EXCEPT SELECT * EXCLUDE (updated_at) FROM stg_order_3) wanted
+LEFT JOIN stg_order_3 staged ON staged.order_id = wanted.order_id GROUP BY ALL"""
+
 _DRIFT_COUNTS = _union(
     f"""
     SELECT '{name}' AS model_name,
@@ -282,7 +302,8 @@ _LAST_LOADS = _union(
     for name in FEEDS
 )
 FRESHNESS = f"""
-SELECT *, CASE WHEN age_seconds <= 24 * 3600 THEN 'pass' WHEN age_seconds <= 48 * 3600 THEN 'warn' ELSE 'error' END AS status
+SELECT *, CASE WHEN age_seconds <= 24 * 3600 THEN 'pass'
+    WHEN age_seconds <= 48 * 3600 THEN 'warn' ELSE 'error' END AS status
 FROM (SELECT *, (epoch_us(checked_at) - epoch_us(max_loaded_at)) // 1000000 AS age_seconds FROM ({_LAST_LOADS}))"""
 
 ORDER_LINEAGE = f"""
@@ -317,3 +338,15 @@ ORDER_FAULTS_BY_DAY = f"""{WITH_MODELS}, flagged AS (
 )
 SELECT *, sum(faulty) OVER week / sum(record_count) OVER week AS fault_rate_7d
 FROM days WINDOW week AS (ORDER BY load_date RANGE INTERVAL 6 DAYS PRECEDING)"""
+
+LOOKBACK_COVERAGE = f"""{WITH_MODELS}, delays AS (
+    SELECT epoch_us(last_load) - epoch_us(order_trip_start_ts) AS micros
+    FROM stg_order
+    JOIN (SELECT order_id, max(loaded_at) AS last_load FROM ({ORDER_RECORDS}) GROUP BY ALL) USING (order_id)
+)
+SELECT *, late_orders / nullif(order_count, 0) AS late_share
+FROM (
+    SELECT lookback_days, (SELECT count(micros) FROM delays) AS order_count,
+        (SELECT count(*) FROM delays WHERE micros > lookback_days * 86400000000) AS late_orders
+    FROM unnest([1, 3, 7, 14, 30]) choices(lookback_days)
+)"""

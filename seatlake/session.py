@@ -11,16 +11,22 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Settings that results or scaling depend on. They can be set on a running session.
+# Settings that results depend on.
 REQUIRED_SETTINGS = {
     # Source times carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
+}
+
+# Settings that scaling depends on. They apply unless the session has a value of its own.
+PREFERRED_SETTINGS = {
     # Unlike INT96, this encoding has min/max statistics, so lookback filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Hot join keys and hot dates are split at run time, even if that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
+    # A hot join key is split as soon as it fills more than one task, even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A table has a folder per day, and a task for each would cost more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 # Settings that only help, and that are fixed once the session has started.
@@ -34,6 +40,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+INPUT_BYTES_PER_PARTITION = 32 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs; without `master`, spark-submit decides."""
@@ -44,12 +53,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS`. The source readers call this, so any session will do."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required and preferred settings. Readers and warehouses call this, so any session will do."""
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions to suit the input, unless the session has been given one.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of a sort or an aggregate.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        wanted = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_PARTITION)
+        spark.conf.set("spark.sql.shuffle.partitions", min(wanted, MAX_SHUFFLE_PARTITIONS))
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 

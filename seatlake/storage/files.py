@@ -37,10 +37,6 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def is_folder(self, name: str) -> bool:
-        """Whether `name` exists and is a folder."""
-        return self._fs.isDirectory(self._at(name))
-
     def usage(self, name: str) -> tuple[int, int]:
         """The number of files and of bytes at or below `name`."""
         summary = self._fs.getContentSummary(self._at(name))

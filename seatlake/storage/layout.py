@@ -16,12 +16,14 @@ class Layout:
 
     `slice_by` is a SQL expression with few values. Each value is a partition folder, a *slice*:
     the unit that a merge rewrites. `sort_by` orders the rows within files, so that Parquet
-    statistics are selective. Below `small_bytes`, rewriting the whole table is cheaper than
-    finding out which slices a merge touches. The greatest time in `mark` is kept with every version.
+    statistics are selective. A slice is salted over `spread` writers. Below `small_bytes`,
+    rewriting the whole table is cheaper than finding out which slices a merge touches. The
+    greatest time in the column `mark` is kept with every version.
     """
 
     slice_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    spread: int = 1
     small_bytes: int = 0
     mark: str | None = None
 
@@ -29,10 +31,18 @@ class Layout:
         """Bring each slice's rows together. Rebalancing splits large slices and packs small ones."""
         if self.slice_by is None:
             return rows
-        return rows.withColumn(SLICE, F.expr(self.slice_by)).hint("rebalance", SLICE)
+        salt = f"pmod(xxhash64({', '.join(self.sort_by)}), {self.spread})" if self.spread > 1 else "0"
+        salted = rows.selectExpr("*", f"{self.slice_by} AS {SLICE}", f"{salt} AS _salt")
+        return salted.hint("rebalance", SLICE, "_salt").drop("_salt")
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Like `distribute`, but each file gets a range of the sort order. Finding those takes a further pass."""
+        if self.slice_by is None:
+            return rows.hint("rebalance")
+        return rows.withColumn(SLICE, F.expr(self.slice_by)).repartitionByRange(SLICE, *self.sort_by)
 
     def write(self, distributed: DataFrame, path: str) -> None:
-        """Write the result of `distribute` as sorted Parquet files, one folder per slice."""
+        """Write the result of `distribute` or `cluster` as sorted Parquet files, one folder per slice."""
         folders = [SLICE] if self.slice_by else []
         order = [*folders, *self.sort_by]
         ordered = distributed.sortWithinPartitions(*order) if order else distributed
@@ -54,28 +64,31 @@ class Slicing:
     date_grain: str
     key_buckets: int
     key_stripe: int
+    spread: int = 1
     small_bytes: int = 0
 
     def by_date(self, column: str, *then: str, mark: str | None = None) -> Layout:
         """One slice per day or month of a date column, sorted by that date and `then`."""
         slice_by = column if self.date_grain == "day" else f"trunc({column}, '{self.date_grain}')"
-        return Layout(slice_by, (column, *then), self.small_bytes, mark)
+        return Layout(slice_by, (column, *then), self.spread, self.small_bytes, mark)
 
     def by_time(self, column: str, *then: str) -> Layout:
         """Like `by_date`, for a timestamp column."""
         slice_by = f"to_date(date_trunc('{self.date_grain}', {column}))"
-        return Layout(slice_by, (column, *then), self.small_bytes)
+        return Layout(slice_by, (column, *then), self.spread, self.small_bytes)
 
-    def by_key(self, key: str, *then: str) -> Layout:
+    def by_key(self, key: str) -> Layout:
         """Stripes of consecutive ids, dealt out over a fixed number of slices.
 
         Ids that are issued together share a slice, so a batch of recent changes rewrites few.
         """
-        return Layout(f"pmod({key} div {self.key_stripe}, {self.key_buckets})", (key, *then), self.small_bytes)
+        slice_by = f"pmod({key} div {self.key_stripe}, {self.key_buckets})"
+        return Layout(slice_by, (key,), small_bytes=self.small_bytes)
 
 
 FINE = Slicing(date_grain="day", key_buckets=4096, key_stripe=1 << 22)
-COARSE = Slicing(date_grain="month", key_buckets=8, key_stripe=1 << 12, small_bytes=128 << 20)
+# A crowded month of a small table is too small for rebalancing to split, so it is salted.
+COARSE = Slicing(date_grain="month", key_buckets=8, key_stripe=1 << 12, spread=4, small_bytes=128 << 20)
 
 # Below this input size a day's rows would not fill one file.
 FINE_SLICING_FROM_BYTES = 4 << 30

@@ -90,6 +90,10 @@ class Version:
         """Whether the table is undivided, or too small for a merge to pick out slices."""
         return self.layout.slice_by is None or self.size_bytes < self.layout.small_bytes
 
+    def parts_outside(self, slices: Slices) -> tuple[Part, ...]:
+        """The parts that stay if `slices` are rewritten."""
+        return tuple(part for part in self.parts if part.slice not in slices)
+
     def slices_changed_since(self, earlier: Version) -> set[str | None]:
         """The slices that were written or cleared between `earlier` and this version."""
         return {part.slice for part in set(self.parts) ^ set(earlier.parts)}
@@ -107,6 +111,10 @@ class Version:
         return cls(**stored)
 
 
+def _stored_columns(rows: DataFrame) -> StructType:
+    return StructType([column for column in rows.schema if column.name not in (SLICE, CARRIED)]).toNullable()
+
+
 class Table:
     """A stored table. It holds no state of its own: every call starts from what is published.
 
@@ -153,7 +161,7 @@ class Table:
         schema, slice_by = version.schema, version.layout.slice_by
         parts = [part for part in version.parts if slices is None or part.slice in slices]
         if not parts:
-            return sync_schema(self.spark.range(0).limit(0), schema)
+            return sync_schema(self.spark.range(0).where("false"), schema)
         paths = [escape_glob(f"{self.folder.path}/{part.folder}") for part in parts]
         if slice_by not in schema.names:
             return self.spark.read.schema(schema).parquet(*paths)
@@ -165,8 +173,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame, layout: Layout = UNDIVIDED, notes: Notes | None = None) -> Version:
         """Replace the whole table, its schema and layout included."""
-        base = self.current()
-        return self._publish(base, replace(self._write(rows, layout), notes=dict(notes or {})))
+        base, written = self.current(), self._write(layout.distribute(rows), layout)
+        return self._publish(base, replace(written, notes=dict(notes or {})))
 
     def append(self, rows: DataFrame, layout: Layout = UNDIVIDED, notes: Notes | None = None) -> Version:
         """Add rows without touching stored files. `layout` applies if this creates the table."""
@@ -197,39 +205,48 @@ class Table:
         for part in base.parts:
             files[part.slice] += part.files
             size[part.slice] += part.size_bytes
-        slices = {name for name in files if everything or files[name] > 1 + size[name] // SMALL_FILE_BYTES}
+        crumbled = {name for name in files if files[name] > base.layout.spread + size[name] // SMALL_FILE_BYTES}
+        slices = base.slices if everything else crumbled
         if not slices:
             return base
-        rows = self.read(base, slices)
-        written = self._write(rows if base.layout.slice_by else rows.hint("rebalance"), base.layout)
-        parts = tuple(part for part in base.parts if part.slice not in slices) + written.parts
+        written = self._write(base.layout.cluster(self.read(base, slices)), base.layout)
+        parts = base.parts_outside(slices) + written.parts
         return self._publish(base, replace(base, parts=parts, operation="compact"))
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders of earlier versions that none of the last `keep_versions` needs. Nothing is removed."""
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        folders = [{part.folder for part in version.parts} for version in self.history()]
+        unused = set().union(*folders[keep_versions:]).difference(*folders[:keep_versions])
+        return [f"{self.folder.path}/{name}" for name in sorted(unused)]
+
     def _load(self, number: int) -> Version:
         return Version.from_json(self.folder.read_text(f"{self._log}/{number:010d}.json"))
 
+    def _rows_in(self, version: Version, slices: Slices) -> int:
+        if not version.parts_outside(slices):
+            return version.row_count
+        return self.read(version, slices).count() if version.slices.intersection(slices) else 0
+
     def _with_slices_replaced(self, base: Version, slices: Slices, rows: DataFrame) -> Version:
-        require_schema(rows.drop(CARRIED).schema, base.schema, self.name)
-        written = self._write(rows, base.layout)
-        kept = replace(base, parts=tuple(part for part in base.parts if part.slice not in slices))
-        cleared = base.row_count
-        if kept.parts:
-            cleared = 0 if kept.parts == base.parts else self.read(base, slices).count()
-        inserted = written.row_count - cleared
+        require_schema(_stored_columns(rows), base.schema, self.name)
+        kept, written = base.parts_outside(slices), self._write(base.layout.distribute(rows), base.layout)
+        inserted = written.row_count - self._rows_in(base, slices)
         draft = replace(
             base,
-            parts=kept.parts + written.parts,
+            parts=kept + written.parts,
             row_count=base.row_count + inserted,
             mark=written.mark,
             inserted=inserted,
             updated=written.inserted - inserted,
         )
-        if kept.parts and base.mark is not None and (written.mark is None or written.mark < base.mark):
+        if kept and base.mark is not None and (written.mark is None or written.mark < base.mark):
             return replace(draft, mark=high_water_mark(self.read(draft), base.layout.mark))
         return draft
 
     def _write(self, rows: DataFrame, layout: Layout) -> Version:
-        """Write to a new folder and describe it.
+        """Write distributed rows to a new folder and describe it.
 
         Statistics are taken as the rows pass through the last stage, where Spark counts the
         rows of a retried task only once.
@@ -241,11 +258,11 @@ class Table:
             f"unix_micros(max(timestamp({layout.mark or 'NULL'}))) AS mark",
         ]
         observation = Observation()
-        observed = layout.distribute(rows).observe(observation, *map(F.expr, metrics))
+        observed = rows.observe(observation, *map(F.expr, metrics))
         layout.write(observed.drop(CARRIED), f"{self.folder.path}/{folder}")
         seen = observation.get
         return Version(
-            schema=StructType([column for column in rows.schema if column.name != CARRIED]).toNullable(),
+            schema=_stored_columns(rows),
             layout=layout,
             parts=self._parts_in(folder, layout) if seen["rows"] else (),
             row_count=seen["rows"],

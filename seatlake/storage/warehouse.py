@@ -57,11 +57,15 @@ class Warehouse:
         return table.read(table.overwrite(rows, layout))
 
 
+def input_size(spark: SparkSession, data_dir: str) -> int:
+    """The bytes of the raw tables and uploads in `data_dir`."""
+    inputs = Folder(spark, data_dir)
+    return sum(inputs.usage(name)[1] for name in inputs.names("{raw_,upload_files}*"))
+
+
 def open_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
     """The warehouse at `root`, sliced to suit the amount of input in `data_dir`.
 
     Without `root`, the job works in a new folder of the shared scratch space.
     """
-    inputs = Folder(spark, data_dir)
-    input_bytes = sum(inputs.usage(name)[1] for name in inputs.names("{raw_,upload_files}*"))
-    return Warehouse(spark, root or scratch_dir(spark, "warehouse"), slicing_for(input_bytes))
+    return Warehouse(spark, root or scratch_dir(spark, "warehouse"), slicing_for(input_size(spark, data_dir)))

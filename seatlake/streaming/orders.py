@@ -37,7 +37,7 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame) -> None:
     keyless = records_of(batch, ORDER).where(F.isnull(read_id("order_id"))).distinct()
     merges = {
         CURRENT_ORDERS: (orders, ["order_id"], warehouse.slicing.by_key("order_id")),
-        ORDERS_WITHOUT_KEY: (keyless, ["record_id"], warehouse.slicing.by_time("loaded_at")),
+        ORDERS_WITHOUT_KEY: (keyless, ["record_id"], warehouse.slicing.by_time("loaded_at", "record_id")),
     }
     side_by_side(warehouse.spark, merges, lambda name: merge_batch(warehouse.table(name), *merges[name], upsert_newest))
 
@@ -56,12 +56,12 @@ def count_activity(warehouse: Warehouse, batch: DataFrame) -> None:
     A retried record keeps its `loaded_at`, so its first delivery can only be in the same slice.
     """
     counted, activity = warehouse.table(COUNTED_RECORDS), warehouse.table(HOURLY_ACTIVITY)
-    layout = warehouse.slicing.by_time("hour_start")
+    slicing = warehouse.slicing
     records = order_records(batch).select(
         "record_id", F.date_trunc("hour", "loaded_at").alias("hour_start"), "order_status", "price_eur"
     )
-    version = merge_batch(counted, records.distinct(), ["record_id"], layout)
-    stored = activity.current()
+    version = merge_batch(counted, records.distinct(), ["record_id"], slicing.by_time("hour_start", "record_id"))
+    stored, layout = activity.current(), slicing.by_time("hour_start")
     slices = stored and layout.slices_of(records)
     hours = counted.read(version, slices).groupBy("hour_start", "order_status")
     hours = hours.agg(
@@ -85,8 +85,8 @@ def stream_hourly_order_activity(
 
 def _add_up(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals per group, without those that have come to nothing."""
-    totals = sales.groupBy(*keys).agg(F.sum("seats_sold").alias("seats_sold"), total("revenue_eur").alias("revenue_eur"))
-    return totals.where("seats_sold != 0 OR revenue_eur != 0")
+    sums = F.sum("seats_sold").alias("seats_sold"), total("revenue_eur").alias("revenue_eur")
+    return sales.groupBy(*keys).agg(*sums).where("seats_sold != 0 OR revenue_eur != 0")
 
 
 def _add_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

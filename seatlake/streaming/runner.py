@@ -29,6 +29,8 @@ from seatlake.storage.warehouse import Warehouse
 # By default Spark ignores a new file whose modification time is a week behind the newest one's.
 ANY_FILE_AGE = "36500d"
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -71,7 +73,8 @@ def keep_current(
     """Call `apply(batch, number)` from where the stream for table `name` last stopped, and return that table."""
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        configure(batch.sparkSession)
+        # Spark turns adaptive execution off in a stream's session, but a batch's merges need it for hot keys.
+        batch.sparkSession.conf.set(ADAPTIVE, warehouse.spark.conf.get(ADAPTIVE))
         apply(batch, number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -67,7 +67,10 @@ def _orders_on(fact: DataFrame, trip_ids: DataFrame) -> DataFrame:
 def update_fact(warehouse: Warehouse, batch: DataFrame) -> None:
     """Fold a batch into the known values of orders and trips, then redo the fact rows that it concerns."""
     orders, trips = order_records(records_of(batch, ORDER)), trip_records(records_of(batch, TRIP))
-    states = {KNOWN_ORDER_VALUES: (orders, "order_id", ORDER_VALUES), KNOWN_TRIP_VALUES: (trips, "trip_id", TRIP_VALUES)}
+    states = {
+        KNOWN_ORDER_VALUES: (orders, "order_id", ORDER_VALUES),
+        KNOWN_TRIP_VALUES: (trips, "trip_id", TRIP_VALUES),
+    }
 
     def fold(name: str) -> None:
         records, key, columns = states[name]

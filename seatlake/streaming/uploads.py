@@ -29,7 +29,10 @@ def append_order_sheets(warehouse: Warehouse, uploads: DataFrame, batch_number:
     cells = [f"cells['{name}'] AS {name}" for name in ORDER.columns]
     landed = rows.where("problem IS NULL").selectExpr("file_id", "uploaded_at AS loaded_at", *cells)
     unlanded = rows.where("problem IS NOT NULL").select("file_id", "folder", "file_name", "problem")
-    appends = {LANDED_ORDERS: (landed, warehouse.slicing.by_time("loaded_at")), UNLANDED_FILES: (unlanded, UNDIVIDED)}
+    appends = {
+        LANDED_ORDERS: (landed, warehouse.slicing.by_time("loaded_at", "order_id")),
+        UNLANDED_FILES: (unlanded, UNDIVIDED),
+    }
 
     def append_once(name: str) -> int:
         table = warehouse.table(name)
@@ -46,7 +49,8 @@ def stream_land_order_files(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append every uploaded order sheet to an all-string raw table, each file exactly once."""
-    warehouse, stream = open_warehouse(spark, data_dir, root), read_stream(spark, data_dir, UPLOADS, UPLOADS_SCHEMA, pace)
+    warehouse = open_warehouse(spark, data_dir, root)
+    stream = read_stream(spark, data_dir, UPLOADS, UPLOADS_SCHEMA, pace)
     return keep_current(
         warehouse, LANDED_ORDERS, stream, lambda batch, number: append_order_sheets(warehouse, batch, number), pace
     )

@@ -16,6 +16,7 @@ from seatlake.sources.uploads import SHEET_FEEDS
 
 BAD_IDS = [None, "", "  ", "#12", "12.0", "7\t", "7\n", "1e3", "٧", "+-3", "9223372036854775808", "0", "-4"]
 BAD_PRICES = [None, "", "0", "0.004", "0.005", "-12.345", "12,50", "€12", "1e3", ".5", "5.", "+7", "1" + "0" * 16]
+BAD_EMAILS = [None, "", "no-at", "a@b", "a@b.c\n", "é@b.c"]
 BAD_TIMES = [
     None,
     " ",
@@ -87,7 +88,7 @@ class _Source:
         return self.pick([moment] * 8 + [moment + timedelta(seconds=0.75), self.pick(BOUNDARY_LOADS)])
 
     def raw_customer(self) -> list[str | None]:
-        email = self.spoil(f"User{self.random.randrange(150)}@Mail.test ", [None, "", "no-at", "a@b", "a@b.c\n", "é@b.c"], 0.3)
+        email = self.spoil(f"User{self.random.randrange(150)}@Mail.test ", BAD_EMAILS, 0.3)
         phone = self.spoil(f"+999 (0){self.random.randrange(150):04d}", [None, "n/a", "12.0", "000-0000"], 0.4)
         group = self.pick([None, self.id(12), f"{self.random.randrange(12)}.0", "3.0.0", "3 .0"])
         return [self.id(120), self.pick(["Lo Bre", " Lo Bre ", "Галфи", "Tab\t", " ", None]), group, email, phone]
@@ -139,7 +140,7 @@ class _Source:
                     files.append((folder, name, self.sheet(feed.name, feed.columns)))
             files += [(folder, self.pick(MODEL_FILE_NAMES), self.pick(MODEL_FILES[:2] + MODEL_FILES)) for _ in "ab"]
         days = [datetime(2025, 3, day) for day in (1, 2, 3)]
-        return [[number, folder, name, self.pick(days), content] for number, (folder, name, content) in enumerate(files)]
+        return [[number, *place, self.pick(days), content] for number, (*place, content) in enumerate(files)]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[list[object]]]:

@@ -59,7 +59,8 @@ def all_files(data_dir: str) -> list[dict]:
 def found_files(data_dir: str) -> list[dict]:
     """The chosen files with their `table_name`, oldest first."""
     chosen = f"SELECT file_id, table_name FROM ({DISCOVERED_UPLOADS})"
-    return run_sql(data_dir, f"FROM upload_files JOIN ({chosen}) USING (file_id) ORDER BY uploaded_at, file_id").to_pylist()
+    query = f"FROM upload_files JOIN ({chosen}) USING (file_id) ORDER BY uploaded_at, file_id"
+    return run_sql(data_dir, query).to_pylist()
 
 
 def landed_rows(data_dir: str) -> list[tuple[dict, Cells]]:

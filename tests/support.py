@@ -73,7 +73,7 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence[object]]) -> None
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).replace(", tz=UTC", "")) for field in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:

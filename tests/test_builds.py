@@ -39,8 +39,9 @@ def test_a_build_writes_and_registers_thirteen_tables_whatever_its_checks_find(s
 
 
 def test_a_build_of_chosen_models_writes_no_others_and_can_be_repeated(spark, awkward_dir, warehouse):
+    chosen = ["stg_trip", "stg_customer", "snap_customer"]
     for _ in range(2):
-        assert build.build(warehouse, read_raw(spark, awkward_dir), ["stg_trip", "stg_customer", "snap_customer"]).failed
+        assert build.build(warehouse, read_raw(spark, awkward_dir), chosen).failed
     built = [name for name in warehouse.table_names() if not name.startswith("quality.")]
     assert built == ["snapshots.snap_customer", "staging.stg_customer", "staging.stg_trip"]
     assert warehouse.table(built[0]).version().row_count == warehouse.table(built[1]).version().row_count

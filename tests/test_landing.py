@@ -118,8 +118,8 @@ def test_a_load_reports_its_problems_and_can_be_repeated(spark, warehouse, tmp_p
 def test_cells_of_rare_columns_are_kept_beside_the_table(spark, warehouse, tmp_path):
     files = uploads_of(spark, tmp_path, ("a/order.csv", "paid\ny\nn\n"), ("b/order.csv", "rare,ſtatus\nx,z\n"))
     landing.land_uploads(warehouse, files, [ORDER], max_undeclared_columns=1)
-    landed = warehouse.table(ORDER.landing_table).read()
-    assert_rows(landed.select("paid", landing.OTHER_CELLS), [("y", None), ("n", None), (None, '{"rare":"x","ſtatus":"z"}')])
+    landed = warehouse.table(ORDER.landing_table).read().select("paid", landing.OTHER_CELLS)
+    assert_rows(landed, [("y", None), ("n", None), (None, '{"rare":"x","ſtatus":"z"}')])
 
 
 def test_very_long_cells_and_sheets_are_read_whole(spark):

@@ -64,6 +64,11 @@ def test_a_model_refuses_columns_that_it_does_not_declare(spark, sample_dir):
         MODELS["dim_airplane"].rows(inputs, full_refresh.DEFAULT_RUN_TIME)
 
 
+def test_models_can_be_views_instead_of_tables(spark, sample_dir):
+    full_refresh.fresh_models(spark, sample_dir).create_views()
+    assert_matches_sql(spark.sql("SELECT * FROM mart_orders"), sample_dir, sql.MART_ORDERS)
+
+
 def test_selectors_follow_the_lineage():
     assert selected(["stg_trip+"]) == ["stg_trip", "stg_order", "fct_orders", "mart_orders"]
     assert selected(["+dim_customer", "marts"]) == ["stg_customer", "stg_customer_group", "dim_customer", "mart_orders"]

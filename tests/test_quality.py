@@ -26,6 +26,7 @@ EXPECTED = {
     constraints.write_fact_with_constraints: sql.CONSTRAINED_ORDERS,
     monitoring.source_freshness: sql.FRESHNESS,
     monitoring.late_arrival_lineage: sql.ORDER_LINEAGE,
+    monitoring.lookback_coverage: sql.LOOKBACK_COVERAGE,
     monitoring.quality_metrics_daily: sql.ORDER_FAULTS_BY_DAY,
 }
 

@@ -35,6 +35,8 @@ EXPECTED = {
     audits.audit_stg_order_vs_fct: quality_sql.STAGING_VS_FACT,
     audits.audit_incremental_vs_full: quality_sql.DRIFT_FROM_FULL_REFRESH,
     audits.audit_column_mismatches: quality_sql.DRIFT_BY_COLUMN,
+    audits.audit_layer_summary: quality_sql.LAYER_SUMMARY,
+    audits.dates_to_backfill: quality_sql.DATES_TO_BACKFILL,
     audits.source_drift_orders: quality_sql.ORDER_DRIFT,
 }
 EXPECTED_FROM_SCRATCH = {
@@ -124,7 +126,8 @@ def test_a_backlog_goes_on_after_a_stop_that_left_staging_days_ahead(spark, awkw
     stopping = recovery.stopping_before(warehouse, "fct_orders", at("2025-06-03"))
     with pytest.raises(recovery.RunStopped):
         refresh(stopping, read_raw(spark, awkward_dir), recovery.daily_runs(date(2025, 6, 1), date(2025, 6, 5)))
-    assert_matches_sql(recovery.catch_up_daily_runs(spark, awkward_dir, warehouse.root), awkward_dir, sql.CAUGHT_UP_MART)
+    mart = recovery.catch_up_daily_runs(spark, awkward_dir, warehouse.root)
+    assert_matches_sql(mart, awkward_dir, sql.CAUGHT_UP_MART)
     assert set(version_numbers(warehouse).values()) == {7}
 
 

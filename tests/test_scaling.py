@@ -10,7 +10,7 @@ from seatlake.models import staging
 from seatlake.models.full_refresh import fresh_models
 from seatlake.operators.joins import broadcast_if_few, lookup
 from seatlake.operators.records import newest
-from seatlake.session import materialize, scratch_dir
+from seatlake.session import configure, materialize, scratch_dir, size_shuffles
 from seatlake.sources.raw import read_raw
 from seatlake.storage.layout import FINE
 from tests.support import at, final_plan
@@ -65,6 +65,15 @@ def test_only_few_ids_of_fixed_width_are_broadcast(spark):
     assert broadcast_if_few(texts, 10) is texts
 
 
+def test_shuffles_are_sized_to_the_input_but_own_settings_stay(spark):
+    session, threshold = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    session.conf.set(threshold, "1g")
+    session.conf.unset("spark.sql.shuffle.partitions")
+    for input_bytes in (1 << 40, 1):
+        size_shuffles(configure(session), input_bytes)
+        assert (session.conf.get("spark.sql.shuffle.partitions"), session.conf.get(threshold)) == ("32768", "1g")
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = scratch_dir(spark, "step").rpartition("/")[0].removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

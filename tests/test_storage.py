@@ -129,6 +129,14 @@ def test_compaction_rewrites_only_crumbled_slices(table, frame):
     assert_rows(table.read(), STORED + added)
 
 
+def test_only_folders_that_no_kept_version_needs_are_listed_as_unused(table, frame):
+    merge_into(table, frame([(1, MON, "x")]), ["id"])
+    (replaced,) = [part.folder for part in table.version(1).parts if part.slice == str(MON)]
+    assert table.unused_folders(keep_versions=1) == [f"{table.folder.path}/{replaced}"]
+    table.restore(1)
+    assert table.unused_folders(keep_versions=2) == []
+
+
 def test_a_date_filter_skips_folders(table):
     assert "PartitionFilters: [isnotnull(_slice" in final_plan(table.read().where(F.col("day") == TUE))
 
