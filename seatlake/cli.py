@@ -48,7 +48,8 @@ def _show(result: DataFrame) -> None:
 
 
 def _raw(warehouse: Warehouse, options: Options) -> RawTables:
-    return read_raw(warehouse.spark, options.data) if options.data else landing.landed_raw_tables(warehouse)
+    raw = read_raw(warehouse.spark, options.data) if options.data else landing.landed_raw_tables(warehouse)
+    return raw.strict() if options.strict else raw
 
 
 def _data_dir(options: Options) -> str:
@@ -151,11 +152,12 @@ def audit(warehouse: Warehouse, options: Options) -> bool:
     """Compare the orders of the source, staging, the fact and the mart, and store the differences."""
     staged = warehouse.table(MODELS["stg_order"].table).version().row_count
     drift = audits.order_drift(_raw(warehouse, options)["raw_order"], [refresh.Run(options.run_ts)], [staged])
-    findings = [
-        store_findings(warehouse, "order_drift", drift.where(drift.status == ERROR)),
-        *[audits.audit_layers(warehouse, *layers) for layers in audits.ADJACENT_LAYERS],
-    ]
-    return not all(rows.isEmpty() for rows in findings)
+    findings = [store_findings(warehouse, "order_drift", drift.where(drift.status == ERROR))]
+    findings += [audits.audit_layers(warehouse, *pair).orderBy("order_id", "in_b") for pair in audits.ADJACENT_LAYERS]
+    failing = [rows for rows in findings if not rows.isEmpty()]
+    for rows in failing:
+        _show(rows)
+    return bool(failing)
 
 
 def repair_mart(warehouse: Warehouse, options: Options) -> None:
@@ -223,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", required=True, help="folder of the stored tables")
     common.add_argument("--data", help="folder of the input tables; by default the landed uploads are read")
     common.add_argument("--run-ts", type=_time, default=now, help="time of the run in UTC; by default now")
+    common.add_argument("--strict", action="store_true", help="fail on raw values that cannot be typed")
     common.add_argument("--schema-prefix", default="", help="put before the schema names in the SQL catalog")
     common.add_argument("--slice-by", choices=SLICINGS, help="folders of new tables; by default to suit the input")
     common.add_argument("--master", help="Spark master; by default spark-submit decides")

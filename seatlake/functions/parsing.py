@@ -2,7 +2,7 @@
 
 Each reader accepts one documented form and gives null for anything else, whatever the session's
 ANSI mode. Spark's own casts accept more ('1e3' as a price, '2025' as a time), so the form is
-checked first. Wrap a reader in `strictly` to stop the job on bad text instead.
+checked first. Filter by `readable_or_fail` to stop the job on bad text instead.
 """
 
 from __future__ import annotations
@@ -105,11 +105,7 @@ def is_unreadable(text: Column | str, reader: Reader) -> Column:
     return F.isnull(reader(text)) & F.isnotnull(blank_to_null(text))
 
 
-def strictly(reader: Reader) -> Reader:
-    """A reader that fails the job on unreadable text. Blank text still reads as null."""
-
-    def read(text: Column | str) -> Column:
-        complaint = F.raise_error(F.concat(F.lit("Unreadable value: "), text))
-        return F.when(is_unreadable(text, reader), complaint).otherwise(reader(text))
-
-    return read
+def readable_or_fail(text: Column | str, reader: Reader) -> Column:
+    """A condition that is true for readable and for blank text, and fails the job on any other."""
+    complaint = F.raise_error(F.concat(F.lit("Unreadable value: "), text))
+    return F.when(is_unreadable(text, reader), complaint).otherwise(True)

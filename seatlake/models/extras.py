@@ -10,7 +10,7 @@ from seatlake.models.full_refresh import fresh_models
 from seatlake.operators.joins import lookup
 from seatlake.operators.records import repeated_keys
 from seatlake.sources.raw import ORDER, read_raw
-from seatlake.sources.sheets import sheet_rows
+from seatlake.sources.sheets import computed_once, sheet_rows
 from seatlake.sources.uploads import chosen_files, read_uploads
 
 LOCAL_TIME_FORMAT = "dd.MM.yyyy HH:mm"
@@ -20,7 +20,7 @@ def paid_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the free-form 'paid' cell of uploaded orders as true, false or unknown."""
     orders = sheet_rows(chosen_files(read_uploads(spark, data_dir), [ORDER]))
     return (
-        orders.selectExpr("file_id", "explode(array(cells)) AS cells")
+        orders.withColumn("cells", computed_once(orders.cells))
         .where("map_contains_key(cells, 'paid')")
         .selectExpr("file_id", "cells['order_id'] AS order_id", "cells['paid'] AS paid_text")
         .withColumn("paid", read_flag("paid_text"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatlake.functions.times import timestamp
 from seatlake.models import curated, staging
 from seatlake.models.definitions import MODELS, Model
+from seatlake.operators.joins import lookup
 from seatlake.operators.schema import enforce_schema
 from seatlake.sources.raw import RawTables, read_raw
 from seatlake.storage.table import Notes, Version
@@ -30,7 +31,7 @@ class FreshModels:
         if name not in MODELS:
             return self._raw[name]
         if name not in self._frames:
-            self._frames[name] = self._fact() if name == "fct_orders" else self._derive(MODELS[name])
+            self._frames[name] = self._derive(MODELS[name])
         return self._frames[name]
 
     def orders(self) -> DataFrame:
@@ -43,14 +44,19 @@ class FreshModels:
             self[name].createOrReplaceTempView(name)
 
     def _derive(self, model: Model) -> DataFrame:
-        return model.rows([self[name] for name in model.inputs], self._run_ts)
-
-    def _fact(self) -> DataFrame:
-        """Staging and fact see the same trips here, so one join to them serves both."""
-        model = MODELS["fct_orders"]
-        orders = self.orders().withColumn("updated_at", timestamp(self._run_ts))
-        fact = staging.with_order_trip_start(curated.order_fact(orders, self["stg_trip"]))
-        return enforce_schema(fact, model.schema, model.table)
+        """With no table stored in between, the fact and the mart can save a shuffle of all orders each.
+
+        Staging and fact see the same trips here, so one join to them serves both. And airplanes
+        are joined to the trips, of which there are far fewer than orders.
+        """
+        if model.name not in ("fct_orders", "mart_orders"):
+            return model.rows([self[name] for name in model.inputs], self._run_ts)
+        orders, trips = self.orders().withColumn("updated_at", timestamp(self._run_ts)), self["stg_trip"]
+        if model.name == "mart_orders":
+            orders = lookup(orders, self["dim_customer"], "customer_id")
+            trips = lookup(trips, self["dim_airplane"], "airplane_id")
+        joined = staging.with_order_trip_start(curated.order_fact(orders, trips))
+        return enforce_schema(joined, model.schema, model.table)
 
 
 def fresh_models(spark: SparkSession, data_dir: str) -> FreshModels:

@@ -154,12 +154,16 @@ def land_sheet(warehouse: Warehouse, sheet: DataFrame, name: str, append: bool =
 
 
 def _listed_cells(landed: DataFrame, name: str) -> DataFrame:
-    columns = [column for column in landed.columns if column not in (OTHER_CELLS, *ORIGIN.values())]
+    """The filled cells in the order of their names. Only rows with `OTHER_CELLS` need sorting for that."""
+    columns = sorted(set(landed.columns) - {OTHER_CELLS, *ORIGIN.values()})
+    in_order = ", ".join(f"{sql_text(column + '=')} || {quoted(column)}" for column in columns)
     own = ", ".join(f"struct({sql_text(column)} AS key, {quoted(column)} AS value)" for column in columns)
-    others = f"coalesce(map_entries(from_json({OTHER_CELLS}, 'map<string, string>')), array())"
-    listed = f"transform(sort_array(array({own}) || {others}), cell -> cell.key || '=' || cell.value)"
+    every = f"sort_array(array({own}) || map_entries(from_json({OTHER_CELLS}, 'map<string, string>')))"
+    merged = f"array_join(transform({every}, cell -> cell.key || '=' || cell.value), '|')"
     return landed.selectExpr(
-        f"'{name}' AS table_name", f"bigint({ORIGIN['file_id']}) AS file_id", f"array_join({listed}, '|') AS cells"
+        f"'{name}' AS table_name",
+        f"bigint({ORIGIN['file_id']}) AS file_id",
+        f"IF({OTHER_CELLS} IS NULL, concat_ws('|', {in_order}), {merged}) AS cells",
     )
 
 

@@ -10,7 +10,15 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from seatlake.functions.parsing import Reader, read_figure, read_id, read_price, read_sheet_id, read_time
+from seatlake.functions.parsing import (
+    Reader,
+    read_figure,
+    read_id,
+    read_price,
+    read_sheet_id,
+    read_time,
+    readable_or_fail,
+)
 from seatlake.functions.times import sql_timestamp
 from seatlake.session import configure
 
@@ -130,6 +138,17 @@ class RawTables:
             return self
         return RawTables(lambda name: self[name].where(f"loaded_at >= {sql_timestamp(moment)}"))
 
+    def strict(self) -> RawTables:
+        """The same tables, but a job that reads one fails on any value that staging could not type."""
+
+        def checked(name: str) -> DataFrame:
+            rows = self[name]
+            for column, read in FEEDS[name].readers.items():
+                rows = rows.where(readable_or_fail(column, read))
+            return rows
+
+        return RawTables(checked)
+
 
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """The raw tables that lie in `data_dir` as Parquet."""

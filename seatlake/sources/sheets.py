@@ -6,6 +6,8 @@ wants files with one schema, so such documents are cut up with regular expressio
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, TimestampNTZType, TimestampType
@@ -16,24 +18,31 @@ from seatlake.sources.uploads import read_uploads
 # RFC 4180. A quote only has a meaning at the start of a cell, and a carriage return only before a
 # line feed. The quantifiers are possessive, so long cells need neither backtracking nor stack.
 QUOTED_CELL = r'"(?:[^"]++|"")*+"'
-CELL = rf"(?:{QUOTED_CELL})?+(?:[^,\r\n]++|\r(?!\n))*+"
-NON_EMPTY_LINE = rf"(?!\r?\n|\z){CELL}(?:,{CELL})*+"
+CELL = rf"(?:{QUOTED_CELL})?+[^,]*+"
+NON_EMPTY_LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED_CELL}|"|\r(?!\n))++'
 
 NO_CONTENT = "no_content"
 COLLIDING_COLUMNS = "colliding_columns"
 
+LONG_SHEET_BYTES = 1 << 20
+
 # From here on, a double's digits are no longer all exact.
 PLAIN_NUMBER_LIMIT = 1e16
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as a one-row generator, which the optimizer cannot copy into each place that reads it."""
+    return F.explode(F.array(value))
+
+
 def _without_byte_order_mark(content: str) -> Column:
     return F.when(F.col(content).startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(F.col(content))
 
 
 def _cells(line: Column) -> Column:
     def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
     as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CELL})"))
     return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))
@@ -49,26 +58,37 @@ def with_header(sheets: DataFrame) -> DataFrame:
     )
 
 
-def sheet_rows(sheets: DataFrame) -> DataFrame:
-    """One row per data row of each sheet in `content`, with its `position` and `cells`.
-
-    `cells` maps the sheet's safe column names to the text as written, or to null for an empty or
-    missing cell. A sheet that cannot be read gives one row with a `problem` instead.
-    """
-    kept = [name for name in sheets.columns if name != "content"]
+def _data_lines(sheets: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Each sheet's lines after the header, or one null line with the `problem` that it has."""
     problem = F.expr(
         f"CASE WHEN content IS NULL THEN '{NO_CONTENT}' "
         f"WHEN size(array_distinct(column_names)) < size(column_names) THEN '{COLLIDING_COLUMNS}' END"
     )
     lines = F.regexp_extract_all(_without_byte_order_mark("content"), F.lit(NON_EMPTY_LINE), 0)
     numbered = F.posexplode(F.when(F.isnull("problem"), lines).otherwise(F.expr("array(NULL)")))
-    cells = "map_from_arrays(column_names, transform(column_names, (name, i) -> nullif(get(texts, i), '')))"
     return (
         with_header(sheets)
         .withColumn("problem", problem)
         .select(*kept, "column_names", "problem", numbered.alias("position", "line"))
         .where("position > 0 OR line IS NULL")
-        .withColumn("texts", F.explode(F.array(_cells(F.col("line")))))
+    )
+
+
+def sheet_rows(sheets: DataFrame) -> DataFrame:
+    """One row per data row of each sheet in `content`, with its `position` and `cells`.
+
+    `cells` maps the sheet's safe column names to the text as written, or to null for an empty or
+    missing cell. A sheet that cannot be read gives one row with a `problem` instead. Short sheets
+    are read where they lie; the lines of long ones are first dealt out over many tasks.
+    """
+    kept = [name for name in sheets.columns if name != "content"]
+    sized = sheets.withColumn("is_long", F.expr(f"(octet_length(content) > {LONG_SHEET_BYTES}) IS TRUE"))
+    lines = _data_lines(sized, [*kept, "is_long"])
+    cells = "map_from_arrays(column_names, transform(column_names, (name, i) -> nullif(get(texts, i), '')))"
+    return (
+        lines.where("NOT is_long")
+        .union(lines.where("is_long").hint("rebalance", "position"))
+        .withColumn("texts", computed_once(_cells(F.col("line"))))
         .selectExpr(*kept, "position", f"IF(problem IS NULL, {cells}, NULL) AS cells", "problem")
     )
 

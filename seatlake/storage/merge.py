@@ -82,7 +82,7 @@ def merge_into(
     """
     base = table.version()
     change = _allowed_change(table, base, changes.schema, on_schema_change)
-    target = replace(base, schema=changes.schema.toNullable())
+    target = replace(base, schema=changes.schema.toNullable()) if change else base
     notes = {**(notes or {}), "columns_added": change.added, "columns_dropped": change.dropped}
 
     def commit(slices: Slices) -> Version:

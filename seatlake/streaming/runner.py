@@ -100,10 +100,12 @@ def merge_batch(
     return merge_into(table, changes, keys, combine, check_keys=False, rows_move=False, notes=notes)
 
 
-def stored_rows_of(table: Table, ids: DataFrame) -> DataFrame:
-    """The rows for some ids of a table that is sliced by that id. Other slices are not read."""
+def slices_holding(table: Table, ids: DataFrame) -> DataFrame:
+    """Of a table that is sliced by an id, the slices in which `ids` would lie. The others are not read."""
     version = table.version()
-    if version.is_rewritten_whole:
-        return table.read(version).join(ids.distinct(), ids.columns, "left_semi")
-    rows, ids = table.read(version, version.layout.slices_of(ids)), ids.distinct()
-    return rows.join(broadcast_if_few(ids, ids.count()), ids.columns, "left_semi")
+    return table.read(version, None if version.is_rewritten_whole else version.layout.slices_of(ids))
+
+
+def stored_rows_of(table: Table, ids: DataFrame) -> DataFrame:
+    """Of a table that is sliced by an id, the rows for `ids`."""
+    return slices_holding(table, ids).join(broadcast_if_few(ids.distinct(), ids.count()), ids.columns, "left_semi")

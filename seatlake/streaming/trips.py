@@ -25,6 +25,7 @@ from seatlake.streaming.runner import (
     merge_batch,
     read_feeds,
     records_of,
+    slices_holding,
     stored_rows_of,
 )
 
@@ -85,7 +86,7 @@ def update_fact(warehouse: Warehouse, batch: DataFrame) -> None:
         return
     with cached(orders.select("order_id").union(_orders_on(fact.read(), trips.select("trip_id")))) as order_ids:
         concerned = stored_rows_of(known_orders, order_ids)
-        their_trips = stored_rows_of(known_trips, concerned.selectExpr("trip_id.value AS trip_id"))
+        their_trips = slices_holding(known_trips, concerned.selectExpr("trip_id.value AS trip_id"))
         merge_batch(fact, _fact_rows(concerned, their_trips), ["order_id"], layout)
 
 
@@ -120,7 +121,7 @@ def update_alerts(warehouse: Warehouse, batch: DataFrame, patience: timedelta =
         .where("trip_id IS NOT NULL")
         .select("record_id", "order_id", "trip_id", "loaded_at", (F.col("loaded_at") + patience).alias("deadline"))
     )
-    waiting = _without_trip_in_time(records, stored_rows_of(arrivals, records.select("trip_id")))
+    waiting = _without_trip_in_time(records, slices_holding(arrivals, records.select("trip_id")))
     if alerts.current():
         waiting = waiting.unionByName(_without_trip_in_time(alerts.read(), arrived))
     alerts.overwrite(waiting.distinct())

@@ -5,7 +5,6 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from seatlake.functions import keys, parsing, text, times
@@ -95,13 +94,6 @@ def test_a_time_format_may_hold_words(spark):
     assert evaluate(spark, lambda name: parsing.read_formatted_time(name, "d MMM yyyy"), expected) == expected
 
 
-def test_a_strict_reader_stops_at_unreadable_text_only(spark):
-    strict = parsing.strictly(parsing.read_id)
-    assert evaluate(spark, strict, ["7", " "]) == {"7": 7, " ": None}
-    with pytest.raises(SparkRuntimeException, match="Unreadable value: guest"):
-        spark.range(1).select(strict(F.lit("guest"))).collect()
-
-
 def test_only_the_surrogate_key_keeps_the_place_of_a_null(spark):
     parts = spark.createDataFrame([(1, None, "x")], "a int, b int, c string")
     hashed = parts.select(keys.natural_key("a", "b", "c"), keys.surrogate_key("a", "b", "c"))

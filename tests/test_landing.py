@@ -122,6 +122,18 @@ def test_cells_of_rare_columns_are_kept_beside_the_table(spark, warehouse, tmp_p
     assert_rows(landed, [("y", None), ("n", None), (None, '{"rare":"x","ſtatus":"z"}')])
 
 
+def test_a_sheet_with_more_columns_than_the_table_takes_loses_no_cell(spark, tmp_path):
+    names = [f"note{number}" for number in range(landing.MAX_UNDECLARED_COLUMNS + 20)] + ["status"]
+    uploads_of(spark, tmp_path, ("a/order.csv", f"{','.join(names)}\n{','.join(names)}"))
+    listed = "|".join(f"{name}={name}" for name in sorted(names))
+    assert_rows(landing.load_raw(spark, str(tmp_path)), [(ORDER.landing_table, 0, listed)])
+
+
+def test_a_stray_quote_costs_no_other_row(spark):
+    rows = sheets.sheet_rows(spark.createDataFrame([('id,size\n1,5" nail\n2,"a\nb"\n3,"open\n4,x',)], "content string"))
+    assert_rows(rows.select("cells.id", "cells.size"), [("1", '5" nail'), ("2", "a\nb"), ("3", '"open'), ("4", "x")])
+
+
 def test_very_long_cells_and_sheets_are_read_whole(spark):
     remark = 'a "b",\r\n' * 200_000
     content = 'id,remark\n1,"' + remark.replace('"', '""') + '"\n' + "2,x\n" * 50_000

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from seatlake.models import dictionary, extras, full_refresh, snapshots, sql
 from seatlake.models.definitions import MODELS, selected
@@ -48,6 +49,14 @@ def test_orders_are_cleaned_and_get_their_trip_start(spark, tmp_path):
     )
 
 
+def test_strict_tables_stop_at_unreadable_values_but_not_at_blank_ones(spark, tmp_path):
+    blank, unreadable = (1, at("2025-07-01"), "1", " "), (2, at("2025-07-02"), "2", "guest")
+    raw = read_raw(spark, write_inputs(tmp_path, raw_order=[(*row, *[None] * 4) for row in (blank, unreadable)]))
+    assert full_refresh.FreshModels(raw.loaded_before(at("2025-07-02")).strict()).orders().count() == 1
+    with pytest.raises(SparkRuntimeException, match="Unreadable value: guest"):
+        full_refresh.FreshModels(raw.strict()).orders().count()
+
+
 def test_the_mart_of_no_records_is_empty_but_has_its_columns(spark, empty_dir):
     assert_matches_sql(full_refresh.mart_orders(spark, empty_dir), empty_dir, sql.MART_ORDERS)
 

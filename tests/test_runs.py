@@ -164,3 +164,15 @@ class TestLateRecords:
     def test_a_longer_lookback_catches_the_order_on_the_old_trip(self, spark, late_dir):
         fact = self.fact_after(spark, late_dir, schedule(self.TIMES, operations=LoadWindow(timedelta(days=10))))
         assert_rows(fact.where("order_id = 12"), [(12, Decimal(70), "Zu")])
+
+
+def test_runs_over_punctual_records_equal_a_full_refresh(spark, tmp_path):
+    days = [at("2025-04-20") + timedelta(days=number) for number in range(70)]
+    trips = [(n, day, str(n), "Zu", "Ka", "5", str(day + timedelta(days=1)), None) for n, day in enumerate(days)]
+    orders = [
+        (2 * n + later, day + timedelta(days=2 * later), str(n), "7", str(n), "9.90", "1A", status)
+        for n, day in enumerate(days)
+        for later, status in enumerate(["Booked", "Finished"])
+    ]
+    drift = audits.audit_incremental_vs_full(spark, write_inputs(tmp_path, raw_trip=trips, raw_order=orders))
+    assert_rows(drift.select("identical", "match_share"), [(70, 1.0)] * 4)
