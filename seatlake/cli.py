@@ -18,7 +18,7 @@ from seatlake.models.snapshots import SNAPSHOTS
 from seatlake.operators.incremental import LoadWindow
 from seatlake.plans import build, landing, maintenance, recovery, refresh, release
 from seatlake.plans.scheduled import run_log
-from seatlake.quality import audits, monitoring
+from seatlake.quality import audits, gates, monitoring
 from seatlake.quality.checks import ERROR, store_findings
 from seatlake.quality.suites import check_stored
 from seatlake.session import build_session, size_shuffles
@@ -85,7 +85,7 @@ def load_uploads(warehouse: Warehouse, options: Options) -> bool:
     spark = warehouse.spark
     uploads = uploads_in_folder(spark, options.folder) if options.folder else read_uploads(spark, _data_dir(options))
     if options.build:
-        outcome = landing.load_and_build(warehouse, uploads, refresh.Run(options.run_ts, full_refresh=True))
+        outcome = landing.load_and_build(warehouse, uploads, options.run_ts, options.strict)
         register(warehouse, [model.table for model in MODELS.values()])
     else:
         outcome = landing.land_uploads(warehouse, uploads)
@@ -105,13 +105,12 @@ def build_all(warehouse: Warehouse, options: Options) -> bool:
     """Rebuild models, snapshots and seeds from all records, and check them."""
     raw = _raw(warehouse, options)
     if options.gated:
-        gates = build.gated_build(warehouse, raw, options.run_ts)
-        register(warehouse, [model.table for name, model in MODELS.items() if gates[name].status == build.PASSED])
-        _show(build.gate_report(warehouse.spark, gates))
-        return any(gate.status == build.FAILED for gate in gates.values())
-    report = build.build(warehouse, raw, _chosen(options, list(build.TABLES)), options.run_ts)
-    _show(report.to_frame(warehouse.spark))
-    return report.failed
+        outcome = gates.gated_build(warehouse, raw, options.run_ts)
+        register(warehouse, [MODELS[name].table for name in outcome.having(gates.PASSED) if name in MODELS])
+    else:
+        outcome = build.build(warehouse, raw, _chosen(options, list(build.TABLES)), options.run_ts)
+    _show(outcome.to_frame(warehouse.spark))
+    return outcome.failed
 
 
 def run_once(warehouse: Warehouse, options: Options) -> None:
@@ -219,23 +218,30 @@ def _add_lookbacks(parser: argparse.ArgumentParser, defaults: refresh.Run) -> No
     parser.add_argument("--mart-lookback-hours", type=float, default=defaults.mart.lookback / hour)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _common_options() -> tuple[argparse.ArgumentParser, argparse.ArgumentParser]:
+    """The options that say where to work, and those that say how tables are built."""
+    places, building = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    places.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    places.add_argument("--data", help="folder of the input tables; by default the landed uploads are read")
+    places.add_argument("--master", help="Spark master; by default spark-submit decides")
     now = as_utc(datetime.now(timezone.utc)).replace(microsecond=0)
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    common.add_argument("--data", help="folder of the input tables; by default the landed uploads are read")
-    common.add_argument("--run-ts", type=_time, default=now, help="time of the run in UTC; by default now")
-    common.add_argument("--strict", action="store_true", help="fail on raw values that cannot be typed")
-    common.add_argument("--schema-prefix", default="", help="put before the schema names in the SQL catalog")
-    common.add_argument("--slice-by", choices=SLICINGS, help="folders of new tables; by default to suit the input")
-    common.add_argument("--master", help="Spark master; by default spark-submit decides")
-    selection = {"nargs": "+", "metavar": "NAME", "help": "a table or layer; +NAME adds upstream, NAME+ downstream"}
+    building.add_argument("--run-ts", type=_time, default=now, help="time of the run in UTC; by default now")
+    building.add_argument("--strict", action="store_true", help="fail on raw values that cannot be typed")
+    building.add_argument("--schema-prefix", default="", help="put before the schema names in the SQL catalog")
+    building.add_argument("--slice-by", choices=SLICINGS, help="folders of new tables; by default to suit the input")
+    return places, building
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seatlake", description=__doc__)
+    parser.set_defaults(schema_prefix="", slice_by=None)
     commands = parser.add_subparsers(dest="name", required=True)
+    places, building = _common_options()
+    selection = {"nargs": "+", "metavar": "NAME", "help": "a table or layer; +NAME adds upstream, NAME+ downstream"}
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[common], help=command.__doc__, description=command.__doc__)
+        parents = [places] if command is run_job else [places, building]
+        added = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
 

@@ -1,10 +1,8 @@
-"""Build the warehouse from all raw records: in spite of failing checks, or gated by them."""
+"""Build the whole warehouse from all raw records, and check it."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +13,16 @@ from seatlake.models.definitions import MODELS
 from seatlake.models.dictionary import describe_columns
 from seatlake.models.full_refresh import DEFAULT_RUN_TIME
 from seatlake.models.snapshots import SNAPSHOTS, take_snapshot
-from seatlake.plans.refresh import Run, inputs_of, refresh_model
-from seatlake.quality.checks import ERROR, WARN, Check, Relationship, Report, run_checks
-from seatlake.quality.declared import STATUS_VOCABULARY, checks_on
+from seatlake.plans.refresh import Run, refresh_model
+from seatlake.quality.checks import Report, run_checks
+from seatlake.quality.declared import STATUS_VOCABULARY, checks_on, targets_of
 from seatlake.quality.suites import stored_tables
-from seatlake.session import literal_rows
-from seatlake.sources.raw import FEEDS, RawTables, read_raw
+from seatlake.sources.raw import RawTables, read_raw
 from seatlake.sources.seeds import ORDER_STATUS_TABLE, order_status_seed
 from seatlake.storage.catalog import register
 from seatlake.storage.table import Version
 from seatlake.storage.warehouse import Warehouse, open_warehouse
 
-log = logging.getLogger(__name__)
-
-PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
-
 # All that a build can write, with the table that holds it.
 TABLES = {
     **{name: definition.table for name, definition in {**MODELS, **SNAPSHOTS}.items()},
@@ -37,25 +30,6 @@ TABLES = {
 }
 
 
-@dataclass(frozen=True)
-class Gate:
-    """How a source or a model fared in a gated build. A skipped model has no figures."""
-
-    status: str
-    row_count: int | None = None
-    error_checks: int | None = None
-    warn_checks: int | None = None
-
-
-def _target(check: Check) -> str | None:
-    return check.target if isinstance(check, Relationship) else None
-
-
-def _targets(name: str) -> list[str]:
-    """The other tables that the checks of a model read."""
-    return [target for target in map(_target, checks_on(name)) if target]
-
-
 def _parents(name: str) -> tuple[str, ...]:
     if name in SNAPSHOTS:
         return (SNAPSHOTS[name].model.name,)
@@ -64,8 +38,7 @@ def _parents(name: str) -> tuple[str, ...]:
 
 def _write(warehouse: Warehouse, raw: RawTables, name: str, run_ts: datetime) -> Version:
     if name in MODELS:
-        model, run = MODELS[name], Run(run_ts, full_refresh=True)
-        return refresh_model(warehouse, model, inputs_of(warehouse, raw, model, run), run)
+        return refresh_model(warehouse, raw, MODELS[name], Run(run_ts, full_refresh=True))
     if name in SNAPSHOTS:
         snapshot = SNAPSHOTS[name]
         return take_snapshot(warehouse, snapshot, warehouse.table(snapshot.model.table).read(), run_ts)
@@ -80,66 +53,33 @@ def build(
     What is not named is read as it is stored. Failing checks are reported and stop nothing.
     """
     names, tables = list(names), stored_tables(warehouse, raw)
-    needs = {("write", name): [("write", parent) for parent in _parents(name)] for name in names}
     checked = [name for name in names if name in MODELS]
-    for name in checked:
-        needs["check", name] = [("write", read) for read in (name, *_targets(name))]
-
-    def is_there(name: str | None) -> bool:
-        return name not in MODELS or warehouse.table(TABLES[name]).current() is not None
+    absent = [name for name in MODELS if name not in names and warehouse.table(TABLES[name]).current() is None]
+    needs = {("write", name): [("write", parent) for parent in _parents(name)] for name in names}
+    needs |= {("check", name): [("write", read) for read in (name, *targets_of(name))] for name in checked}
 
     def carry_out(step: tuple[str, str], _: object) -> Version | Report:
         action, name = step
         if action == "write":
             return _write(warehouse, raw, name, run_ts)
-        return run_checks(warehouse, tables, [check for check in checks_on(name) if is_there(_target(check))])
+        return run_checks(warehouse, tables, checks_on(name, absent=absent))
 
     results = in_dependency_order(warehouse.spark, needs, carry_out)
-    register(warehouse, [TABLES[name] for name in names], [m.table for m in MODELS.values() if m.compacted])
-    return Report({check: n for name in checked for check, n in results["check", name].failures.items()})
-
-
-def gated_build(warehouse: Warehouse, raw: RawTables, run_ts: datetime = DEFAULT_RUN_TIME) -> dict[str, Gate]:
-    """Check the sources, then build and check each model whose parents have all passed.
-
-    The tables of skipped models stay as they are, and references to them are not checked. The
-    build has failed if any gate has.
-    """
-    tables = stored_tables(warehouse, raw)
-
-    def gate(name: str, earlier: dict[str, Gate]) -> Gate:
-        if any(earlier[parent].status != PASSED for parent in _parents(name)):
-            return Gate(SKIPPED)
-        row_count = _write(warehouse, raw, name, run_ts).row_count if name in MODELS else None
-        skipped = {other for other, outcome in earlier.items() if outcome.status == SKIPPED}
-        report = run_checks(warehouse, tables, [check for check in checks_on(name) if _target(check) not in skipped])
-        return Gate(FAILED if report.failed else PASSED, row_count, report.count(ERROR), report.count(WARN))
-
-    needs = {name: [*_parents(name), *_targets(name)] for name in (*FEEDS, *MODELS)}
-    gates = in_dependency_order(warehouse.spark, needs, gate)
-    if failed := [name for name, outcome in gates.items() if outcome.status == FAILED]:
-        log.error("The build failed at %s", ", ".join(failed))
-    return gates
-
-
-def gate_report(spark: SparkSession, gates: dict[str, Gate]) -> DataFrame:
-    """One row per model of a gated build."""
-    rows = [{"model_name": name, **asdict(gates[name])} for name in MODELS]
-    columns = "model_name string, status string, row_count bigint, error_checks int, warn_checks int"
-    return literal_rows(spark, rows, columns)
+    much_read = [model.table for model in MODELS.values() if model.compacted]
+    register(warehouse, [TABLES[name] for name in names], analyze=much_read)
+    return Report({check: count for name in checked for check, count in results["check", name].failures.items()})
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build and check all thirteen tables, and give each one's columns, rows and null cells."""
     warehouse = open_warehouse(spark, data_dir, root)
     build(warehouse, read_raw(spark, data_dir))
-    return describe_columns(warehouse, TABLES.values()).groupBy("layer", "table_name").agg(
-        F.expr("max(ordinal) AS column_count"),
-        F.expr("max(row_count) AS row_count"),
-        F.expr("sum(row_count - filled_rows) AS null_cells"),
+    return (
+        describe_columns(warehouse, TABLES.values())
+        .groupBy("layer", "table_name")
+        .agg(
+            F.expr("max(ordinal) AS column_count"),
+            F.expr("max(row_count) AS row_count"),
+            F.expr("sum(row_count - filled_rows) AS null_cells"),
+        )
     )
-
-
-def build_with_quality_gates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build model by model, skipping all that lies downstream of a failed error-level check."""
-    return gate_report(spark, gated_build(open_warehouse(spark, data_dir, root), read_raw(spark, data_dir)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seatlake.concurrency import side_by_side
 from seatlake.functions.text import quoted, sql_text
 from seatlake.models.definitions import MODELS
+from seatlake.models.full_refresh import DEFAULT_RUN_TIME
 from seatlake.operators.joins import union_all
 from seatlake.plans.refresh import Run, refresh
 from seatlake.session import materialize
@@ -182,17 +183,19 @@ def load_model_catalog(spark: SparkSession, data_dir: str, root: str | None = No
     return landed.selectExpr(f"bigint({ORIGIN['file_id']}) AS file_id", *AIRPLANE_MODEL.columns)
 
 
-def load_and_build(warehouse: Warehouse, uploads: DataFrame, run: Run) -> Landing:
-    """Land the uploads, then run the models on the landed tables."""
-    landing = land_uploads(warehouse, uploads)
-    refresh(warehouse, landed_raw_tables(warehouse), [run], resume=False)
+def load_and_build(
+    warehouse: Warehouse, uploads: DataFrame, run_ts: datetime = DEFAULT_RUN_TIME, strict: bool = False
+) -> Landing:
+    """Land the uploads, then rebuild all models from the landed tables. With `strict`, bad values stop that."""
+    landing, raw = land_uploads(warehouse, uploads), landed_raw_tables(warehouse)
+    refresh(warehouse, raw.strict() if strict else raw, [Run(run_ts, full_refresh=True)], resume=False)
     return landing
 
 
 def load_and_build_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Go from uploaded files through all layers, and return the orders mart."""
     warehouse = open_warehouse(spark, data_dir, root)
-    load_and_build(warehouse, read_uploads(spark, data_dir), Run(full_refresh=True))
+    load_and_build(warehouse, read_uploads(spark, data_dir))
     return warehouse.table(MODELS["mart_orders"].table).read()
 
 

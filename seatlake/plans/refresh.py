@@ -89,9 +89,22 @@ def version_as_of(table: Table, run_ts: datetime) -> Version:
     raise MissingTable(f"{table.name} had not been built by {run_ts}")
 
 
-def refresh_model(warehouse: Warehouse, model: Model, inputs: Sequence[DataFrame], run: Run) -> Version:
-    """Bring one model's table up to date with its `inputs`, and publish it in one step."""
+def _inputs_of(warehouse: Warehouse, raw: RawTables, model: Model, run: Run) -> list[DataFrame]:
+    """The raw records that a run sees, and the model's parents as that run left them."""
+
+    def read(name: str) -> DataFrame:
+        if name not in run.models:
+            return raw.loaded_before(run.loaded_before)[name]
+        parent = warehouse.table(run.models[name].table)
+        return parent.read(version_as_of(parent, run.run_ts))
+
+    return [read(name) for name in model.inputs]
+
+
+def refresh_model(warehouse: Warehouse, raw: RawTables, model: Model, run: Run) -> Version:
+    """Bring one model's table up to date with its inputs, and publish it in one step."""
     table, increment = warehouse.table(model.table), model.increment
+    inputs = _inputs_of(warehouse, raw, model, run)
     stored = table.current() if increment and not run.full_refresh else None
     notes = {**model.notes, "run_ts": as_utc(run.run_ts), "parameters": run.parameters(model)}
     if stored is None:
@@ -112,18 +125,6 @@ def refresh_model(warehouse: Warehouse, model: Model, inputs: Sequence[DataFrame
     return table.compact() if model.compacted else version
 
 
-def inputs_of(warehouse: Warehouse, raw: RawTables, model: Model, run: Run) -> list[DataFrame]:
-    """The raw records that a run sees, and the model's parents as that run left them."""
-
-    def read(name: str) -> DataFrame:
-        if name not in run.models:
-            return raw.loaded_before(run.loaded_before)[name]
-        parent = warehouse.table(run.models[name].table)
-        return parent.read(version_as_of(parent, run.run_ts))
-
-    return [read(name) for name in model.inputs]
-
-
 def refresh(
     warehouse: Warehouse, raw: RawTables, runs: Sequence[Run], resume: bool = True
 ) -> list[dict[str, Version]]:
@@ -146,7 +147,7 @@ def refresh(
         if resume and run.is_committed(model, table.current()):
             log.info("%s already holds the run of %s", model.table, run.run_ts)
             return version_as_of(table, run.run_ts)
-        version = refresh_model(warehouse, model, inputs_of(warehouse, raw, model, run), run)
+        version = refresh_model(warehouse, raw, model, run)
         log.info("%s has %d rows after the run of %s", model.table, version.row_count, run.run_ts)
         return version
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from seatlake.models.definitions import MODELS
 from seatlake.quality.checks import (
     WARN,
@@ -94,6 +96,15 @@ FACT_CONSTRAINTS = (
 )
 
 
-def checks_on(*tables: str) -> list[Check]:
-    """The declared checks of some raw tables or models."""
-    return [check for check in (*SOURCE_CHECKS, *MODEL_CHECKS) if check.table in tables]
+def checks_on(*tables: str, absent: Collection[str] = ()) -> list[Check]:
+    """The declared checks of some raw tables or models, without those that refer to an `absent` table."""
+    return [
+        check
+        for check in (*SOURCE_CHECKS, *MODEL_CHECKS)
+        if check.table in tables and not (isinstance(check, Relationship) and check.target in absent)
+    ]
+
+
+def targets_of(table: str) -> list[str]:
+    """The other tables that the checks of a table read."""
+    return [check.target for check in checks_on(table) if isinstance(check, Relationship)]

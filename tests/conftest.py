@@ -11,7 +11,7 @@ from seatlake.session import build_session
 from seatlake.storage.layout import COARSE
 from seatlake.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import run_together, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can make a task fail and be retried.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -48,11 +49,17 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Gives the result of each job in the test module's `EXPECTED`."""
+    return run_together(request.module.EXPECTED, lambda job: job(spark, data_dir))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), COARSE)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -53,6 +54,17 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def run_together(jobs: Iterable[Callable], run: Callable[[Callable], DataFrame]) -> Callable[[Callable], pa.Table]:
+    """Run small jobs side by side. The function returned gives a job's result, or raises its error."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {job: pool.submit(lambda job: run(job).toArrow(), job) for job in jobs}
+    return lambda job: futures[job].result()
+
+
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
@@ -61,11 +73,10 @@ def _comparable(value: object) -> object:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times in UTC without a zone, and floats without their last bits."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
+    return list(zip(*[map(_comparable, column.to_pylist()) for column in _as_table(result).columns]))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence[object]]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence[object]]) -> None:
     """The result has exactly these rows, in any order."""
     found, wanted = Counter(rows_of(result)), Counter(tuple(map(_comparable, row)) for row in expected)
     surplus, missing = list(found - wanted), list(wanted - found)
@@ -76,9 +87,9 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).replace(", tz=UTC", "")) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for `query`."""
-    found, expected = result.toArrow(), run_sql(data_dir, query)
+    found, expected = _as_table(result), run_sql(data_dir, query)
     assert _types(found) == _types(expected), f"{_types(found)} instead of {_types(expected)}"
     assert_rows(found, rows_of(expected))
 

@@ -27,8 +27,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=job_name)
-def test_report_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+def test_report_matches_its_sql(result_of, data_dir, job):
+    assert_matches_sql(result_of(job), data_dir, EXPECTED[job])
 
 
 def test_there_is_a_grand_total_even_without_orders(spark, empty_dir):

@@ -10,6 +10,7 @@ from seatlake.models.sql import WITH_MODELS
 from seatlake.plans import build, release
 from seatlake.plans.refresh import Run, refresh
 from seatlake.plans.sql import BUILT_TABLES
+from seatlake.quality.gates import build_with_quality_gates
 from seatlake.quality.sql import QUALITY_GATES
 from seatlake.sources.raw import read_raw
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, run_sql, write_inputs
@@ -50,7 +51,7 @@ def test_a_build_of_chosen_models_writes_no_others_and_can_be_repeated(spark, aw
 @pytest.mark.parametrize(("faults", "passed"), GATED_INPUTS.values(), ids=GATED_INPUTS)
 def test_gates_skip_only_what_lies_downstream_of_an_error(spark, tmp_path, faults, passed):
     data_dir = write_inputs(tmp_path, **(CLEAN | faults))
-    gates = build.build_with_quality_gates(spark, data_dir)
+    gates = build_with_quality_gates(spark, data_dir)
     assert_matches_sql(gates, data_dir, QUALITY_GATES)
     assert gates.where("status = 'passed'").count() == passed
 
@@ -64,7 +65,7 @@ def production(spark, warehouse, tmp_path):
 
 
 def test_skipped_models_keep_their_earlier_tables(spark, awkward_dir, warehouse, production):
-    assert_matches_sql(build.build_with_quality_gates(spark, awkward_dir, warehouse.root), awkward_dir, QUALITY_GATES)
+    assert_matches_sql(build_with_quality_gates(spark, awkward_dir, warehouse.root), awkward_dir, QUALITY_GATES)
     assert {warehouse.table(model.table).version().number for model in MODELS.values()} == {1}
 
 

@@ -86,6 +86,7 @@ def test_a_sheet_is_landed_and_appended(spark, seatlake, tmp_path):
     assert_rows(landed, [(" 1a ", "1,5"), ("2b", None)] * 2)
 
 
-def test_any_job_runs_by_its_name(seatlake, warehouse, sample_dir):
-    assert seatlake("job quality.findings.order_status_usage --save-as reports.statuses --data", sample_dir) == 0
+def test_any_job_runs_by_its_name(warehouse, sample_dir):
+    places = ["--data", sample_dir, "--warehouse", warehouse.root]
+    assert main(["job", "quality.findings.order_status_usage", "--save-as", "reports.statuses", *places]) == 0
     assert warehouse.table_names() == ["reports.statuses", "seed_data.order_status"]

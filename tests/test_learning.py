@@ -7,47 +7,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seatlake.learning import anomalies, cancellations, demand, prices, segments
+from seatlake.learning import anomalies, cancellations, demand, prices, segments, sql
 from seatlake.models.full_refresh import fresh_models
-from seatlake.models.sql import ORDER_RECORDS, WITH_MODELS
 from seatlake.sources.raw import FEEDS, read_raw
 from tests.support import assert_matches_sql, assert_rows, at, job_name, rows_of, run_sql
 
-SOLD = "order_status IN ('Booked', 'Finished')"
-TRAINING_PRICE = "price_eur > 0 AND trip_start_ts < '2025-06-01'"
-
 # Each job's learned column, and SQL for its other columns.
 GIVEN = {
-    cancellations.predict_cancellation: (
-        "cancel_probability",
-        f"""{WITH_MODELS}
-        SELECT order_id, CASE WHEN order_status IN ('Cancelled', 'Refunded') THEN 1
-            WHEN order_status = 'Finished' THEN 0 END AS outcome
-        FROM stg_order ANTI JOIN (FROM ({ORDER_RECORDS}) WHERE loaded_at < '2025-05-15') USING (order_id)""",
-    ),
-    prices.impute_missing_prices: (
-        "estimated_price",
-        f"""{WITH_MODELS}
-        SELECT order_id, CASE WHEN price_eur > 0 THEN 'holdout' ELSE 'impute' END AS row_kind, price_eur
-        FROM mart_orders WHERE ({TRAINING_PRICE}) IS NOT TRUE""",
-    ),
-    segments.segment_customers: (
-        "segment",
-        f"""{WITH_MODELS}
-        SELECT customer_id, count(*) AS order_count, sum(price_eur)::DECIMAL(28, 2) AS revenue_eur,
-            greatest(DATE '2025-08-01' - max(order_trip_start_date), 0)::INT AS recency_days
-        FROM fct_orders WHERE {SOLD} AND customer_id IS NOT NULL AND price_eur > 0 AND trip_start_ts IS NOT NULL
-        GROUP BY ALL""",
-    ),
-    demand.forecast_daily_orders: (
-        "forecast_orders",
-        f"""{WITH_MODELS}, sold AS (SELECT origin_city, order_trip_start_date AS day FROM fct_orders WHERE {SOLD})
-        SELECT *, (SELECT count(*) FROM sold WHERE origin_city = c.origin_city AND day = forecast_date) AS actual_orders
-        FROM (
-            SELECT DISTINCT origin_city, DATE '2025-06-15' + unnest(range(14))::INT AS forecast_date
-            FROM sold WHERE origin_city != '' AND day BETWEEN '2025-01-01' AND '2025-06-14'
-        ) c""",
-    ),
+    cancellations.predict_cancellation: ("cancel_probability", sql.NEW_ORDER_OUTCOMES),
+    prices.impute_missing_prices: ("estimated_price", sql.ORDERS_TO_PRICE),
+    segments.segment_customers: ("segment", sql.CUSTOMER_HABITS),
+    demand.forecast_daily_orders: ("forecast_orders", sql.ACTUAL_DAILY_ORDERS),
 }
 
 
@@ -81,8 +51,8 @@ def test_later_records_change_no_cancellation_score(spark, sample_dir):
 
 def test_estimated_prices_beat_the_median(spark, large_sample_dir):
     holdout = as_pandas(prices.impute_missing_prices(spark, large_sample_dir).where("row_kind = 'holdout'"))
-    query = f"{WITH_MODELS} SELECT median(price_eur::DOUBLE) FROM fct_orders WHERE {TRAINING_PRICE}"
-    ((median,),), paid = rows_of(run_sql(large_sample_dir, query)), holdout.price_eur.astype(float)
+    ((median,),) = rows_of(run_sql(large_sample_dir, sql.MEDIAN_TRAINING_PRICE))
+    paid = holdout.price_eur.astype(float)
     assert (paid - holdout.estimated_price).abs().mean() < 0.6 * (paid - median).abs().mean()
 
 
@@ -93,7 +63,7 @@ def test_held_out_prices_change_no_estimate(spark, sample_dir):
         estimated = prices.estimated_prices(orders, models["stg_trip"], models["dim_airplane"], prices.TRAINING_CUTOFF)
         return dict(rows_of(estimated.select("order_id", "estimated_price")))
 
-    dearer = models["fct_orders"].withColumn("price_eur", F.expr(f"IF({TRAINING_PRICE}, 1, 9) * price_eur"))
+    dearer = models["fct_orders"].withColumn("price_eur", F.expr("IF(trip_start_ts < '2025-06-01', 1, 9) * price_eur"))
     assert estimates(dearer) == pytest.approx(estimates(models["fct_orders"]))
 
 
@@ -111,9 +81,7 @@ def test_the_forecast_beats_each_city_mean_in_every_fortnight(spark, large_sampl
     error_shares = []
     for start in (demand.FORECAST_START - timedelta(weeks=weeks) for weeks in (0, 5, 10)):
         days = as_pandas(demand.forecast_daily_orders(spark, large_sample_dir, forecast_start=start))
-        query = f"""{WITH_MODELS} SELECT origin_city, count(*) / (DATE '{start}' - DATE '2025-01-01') FROM fct_orders
-            WHERE {SOLD} AND trip_start_ts >= '2025-01-01' AND trip_start_ts < '{start}' GROUP BY ALL"""
-        means = days.origin_city.map(dict(rows_of(run_sql(large_sample_dir, query))))
+        means = days.origin_city.map(dict(rows_of(run_sql(large_sample_dir, sql.mean_daily_orders(start)))))
         ours, naive = (((guess - days.actual_orders) ** 2).sum() for guess in (days.forecast_orders, means))
         error_shares.append(ours / naive)
     assert max(error_shares) < 0.98

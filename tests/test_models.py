@@ -28,8 +28,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=job_name)
-def test_model_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+def test_model_matches_its_sql(result_of, data_dir, job):
+    assert_matches_sql(result_of(job), data_dir, EXPECTED[job])
 
 
 def test_orders_are_cleaned_and_get_their_trip_start(spark, tmp_path):

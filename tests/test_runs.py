@@ -19,7 +19,7 @@ from seatlake.sources.raw import read_raw
 from seatlake.storage.layout import COARSE, FINE
 from seatlake.storage.merge import FAIL
 from seatlake.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, at, job_name, write_inputs
+from tests.support import assert_matches_sql, assert_rows, at, job_name, run_together, write_inputs
 
 EXPECTED = {
     scheduled.stg_trip_incremental: sql.INCREMENTAL_TRIPS,
@@ -65,14 +65,27 @@ def version_numbers(warehouse):
     return {name: warehouse.table(model.table).version().number for name, model in MODELS.items()}
 
 
+@pytest.fixture(scope="module")
+def result_after_schedule(spark, awkward_dir, scheduled_root):
+    def on_a_copy(job):
+        return job(spark, awkward_dir, shutil.copytree(scheduled_root, f"{scheduled_root}-{job_name(job)}"))
+
+    return run_together(EXPECTED, on_a_copy)
+
+
+@pytest.fixture(scope="module")
+def result_from_scratch(spark, awkward_dir):
+    return run_together(EXPECTED_FROM_SCRATCH, lambda job: job(spark, awkward_dir))
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=job_name)
-def test_job_on_a_stored_warehouse_matches_its_sql(spark, awkward_dir, after_schedule, job):
-    assert_matches_sql(job(spark, awkward_dir, after_schedule.root), awkward_dir, EXPECTED[job])
+def test_job_on_a_stored_warehouse_matches_its_sql(result_after_schedule, awkward_dir, job):
+    assert_matches_sql(result_after_schedule(job), awkward_dir, EXPECTED[job])
 
 
 @pytest.mark.parametrize("job", EXPECTED_FROM_SCRATCH, ids=job_name)
-def test_job_from_scratch_matches_its_sql(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, EXPECTED_FROM_SCRATCH[job])
+def test_job_from_scratch_matches_its_sql(result_from_scratch, awkward_dir, job):
+    assert_matches_sql(result_from_scratch(job), awkward_dir, EXPECTED_FROM_SCRATCH[job])
 
 
 def test_runs_and_a_backfill_over_the_sample_match_their_sql(spark, sample_dir):

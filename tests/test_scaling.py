@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from seatlake.concurrency import in_dependency_order
 from seatlake.models import staging
@@ -42,6 +43,18 @@ def test_a_hot_date_is_written_by_several_tasks(warehouse, skewed):
     assert {part.slice: part.files for part in version.parts}["2025-01-01"] >= 8
 
 
+def test_tasks_that_die_halfway_double_neither_rows_nor_statistics(spark, warehouse):
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("machine lost")
+            yield batch
+
+    table = warehouse.table("stock.seats")
+    version = table.overwrite(spark.range(0, 100_000, 1, 2).mapInArrow(dying_once, "id long"))
+    assert (version.row_count, version.file_count, table.read().count()) == (100_000, 2, 100_000)
+
+
 def test_records_are_thinned_out_before_the_shuffle_and_unused_columns_are_not_read(spark, sample_dir):
     raw = read_raw(spark, sample_dir).loaded_before(at("2025-05-01"))
     plan = final_plan(staging.current_orders(raw["raw_order"]).select("order_id", "price_eur"))
