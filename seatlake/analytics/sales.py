@@ -26,6 +26,8 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
     """Define the view `marts.orders_dashboard`. It follows the mart whenever that is registered anew."""
     spark, mart = warehouse.spark, MODELS["mart_orders"].table
     view = f"{warehouse.schema_prefix}marts.orders_dashboard"
+    # Summed as decimals, so that the mean does not depend on how the rows are partitioned.
+    minutes = "CAST(IF(trip_duration_minutes > 0, trip_duration_minutes, NULL) AS DECIMAL(18, 6))"
     register(warehouse, [mart])
     spark.sql(
         f"""CREATE OR REPLACE VIEW {view} AS
@@ -35,7 +37,7 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
             count(DISTINCT customer_id) AS customer_count,
             count(DISTINCT trip_id) AS trip_count,
             sum(price_eur) AS price_total,
-            avg(IF(trip_duration_minutes > 0, trip_duration_minutes, NULL)) AS avg_duration_minutes
+            double(sum({minutes})) / nullif(count({minutes}), 0) AS avg_duration_minutes
         FROM {warehouse.schema_prefix}{mart}
         GROUP BY ALL"""
     )

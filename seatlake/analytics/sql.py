@@ -20,7 +20,8 @@ DASHBOARD_FIGURES = f"""{WITH_MODELS}
 SELECT order_trip_start_date, order_status, customer_group_type, manufacturer, count(*) AS order_count,
     count(DISTINCT customer_id) AS customer_count, count(DISTINCT trip_id) AS trip_count,
     sum(price_eur)::DECIMAL(28, 2) AS price_total,
-    avg(trip_duration_minutes) FILTER (trip_duration_minutes > 0) AS avg_duration_minutes
+    (sum(trip_duration_minutes::DECIMAL(18, 6)) FILTER (trip_duration_minutes > 0))::DOUBLE
+        / count(*) FILTER (trip_duration_minutes > 0) AS avg_duration_minutes
 FROM mart_orders GROUP BY ALL"""
 
 REVENUE_WITH_SUBTOTALS = f"""{WITH_MODELS}

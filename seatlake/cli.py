@@ -16,18 +16,21 @@ from seatlake.functions.times import as_utc
 from seatlake.models.definitions import MODELS, selected
 from seatlake.models.snapshots import SNAPSHOTS
 from seatlake.operators.incremental import LoadWindow
+from seatlake.operators.schema import SchemaMismatch
 from seatlake.plans import build, landing, maintenance, recovery, refresh, release
 from seatlake.plans.scheduled import run_log
 from seatlake.quality import audits, gates, monitoring
 from seatlake.quality.checks import ERROR, store_findings
 from seatlake.quality.suites import check_stored
-from seatlake.session import build_session, size_shuffles
+from seatlake.session import build_session
 from seatlake.sources.raw import FEEDS, RawTables, read_raw
 from seatlake.sources.sheets import read_csv_sheet
 from seatlake.sources.uploads import read_uploads, uploads_in_folder
 from seatlake.storage.catalog import register
-from seatlake.storage.layout import COARSE, FINE, slicing_for
-from seatlake.storage.warehouse import Warehouse, input_size
+from seatlake.storage.layout import COARSE, FINE
+from seatlake.storage.merge import DuplicateKeys
+from seatlake.storage.table import MissingTable
+from seatlake.storage.warehouse import Warehouse, open_warehouse
 from seatlake.streaming.runner import Pace
 
 SHOWN_ROWS = 100
@@ -312,11 +315,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seatlake").setLevel(logging.INFO)
     spark = build_session(options.master)
-    slicing = FINE
-    if options.data:
-        input_bytes = input_size(spark, options.data)
-        size_shuffles(spark, input_bytes)
-        slicing = slicing_for(input_bytes)
-    slicing = SLICINGS.get(options.slice_by, slicing)
-    failed = options.command(Warehouse(spark, options.warehouse, slicing, schema_prefix=options.schema_prefix), options)
+    root = options.warehouse
+    warehouse = open_warehouse(spark, options.data, root) if options.data else Warehouse(spark, root)
+    slicing = SLICINGS.get(options.slice_by, warehouse.slicing)
+    try:
+        failed = options.command(replace(warehouse, slicing=slicing, schema_prefix=options.schema_prefix), options)
+    except (MissingTable, SchemaMismatch, DuplicateKeys) as refusal:
+        raise SystemExit(str(refusal)) from refusal
     return 1 if failed else 0

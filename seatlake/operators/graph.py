@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.operators.joins import lookup
-from seatlake.session import materialize
+from seatlake.session import SHUFFLE_PARTITIONS, materialize
 
 # Joining paths to paths costs up to pairs ** 1.5 rows, so it is done up to a billion of them.
 DOUBLING_PAIR_LIMIT = 1_000_000
@@ -53,6 +53,8 @@ def shortest_paths(edges: DataFrame, doubling_limit: int = DOUBLING_PAIR_LIMIT)
     """
     first = edges.where("source != target").groupBy("source", "target").agg(F.min("cost").alias("cost"))
     best = single = materialize(first.selectExpr("source", "target", "1 AS hops", "cost", "true AS improved"))
+    # The join gives far more rows than it takes, so its tasks are not sized by their input.
+    tasks = int(edges.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     while True:
         pairs, improved = best.selectExpr("count(1)", "count_if(improved)").first()
         if not improved:
@@ -62,6 +64,7 @@ def shortest_paths(edges: DataFrame, doubling_limit: int = DOUBLING_PAIR_LIMIT)
         )
         longer = (
             best.where("improved")
+            .repartition(tasks, "source")
             .join(onward, "target")
             .where("source != beyond")
             .selectExpr("source", "beyond", "hops + more_hops", "cost + more_cost", "false")

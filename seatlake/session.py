@@ -40,8 +40,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-INPUT_BYTES_PER_PARTITION = 32 << 20
-MAX_SHUFFLE_PARTITIONS = 100_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LAST_SIZED_TO = "spark.seatlake.lastSizedShufflePartitions"
+
+# Parquet takes about a tenth of the room that its rows need in memory.
+INPUT_BYTES_PER_PARTITION = 16 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,13 +65,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Choose the number of shuffle partitions to suit the input, unless the session has been given one.
+    """Choose the number of shuffle partitions to suit the input, unless the user has chosen one.
 
     Adaptive execution merges partitions that turn out small, but never splits those of a sort or an aggregate.
     """
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) in (None, spark.conf.get(LAST_SIZED_TO, None)):
         wanted = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_PARTITION)
-        spark.conf.set("spark.sql.shuffle.partitions", min(wanted, MAX_SHUFFLE_PARTITIONS))
+        for name in (SHUFFLE_PARTITIONS, LAST_SIZED_TO):
+            spark.conf.set(name, min(wanted, MAX_SHUFFLE_PARTITIONS))
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -20,7 +20,8 @@ from seatlake.functions.parsing import (
     readable_or_fail,
 )
 from seatlake.functions.times import sql_timestamp
-from seatlake.session import configure
+from seatlake.session import configure, size_shuffles
+from seatlake.storage.files import Folder
 
 # The kind of personal data in each column that holds any.
 PII_TYPES = {"email": "email", "phone_number": "phone"}
@@ -108,6 +109,14 @@ ORDER = Feed(
 FEEDS = {feed.name: feed for feed in (CUSTOMER, CUSTOMER_GROUP, AIRPLANE, AIRPLANE_MODEL, TRIP, ORDER)}
 
 
+def prepare_for_input(spark: SparkSession, data_dir: str) -> int:
+    """Size the session's shuffles for the raw tables and uploads in `data_dir`, and return their bytes."""
+    inputs = Folder(spark, data_dir)
+    input_bytes = sum(inputs.usage(name)[1] for name in inputs.names("{raw_,upload_files}*"))
+    size_shuffles(spark, input_bytes)
+    return input_bytes
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType | str | None) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema if it has one."""
     reader = configure(spark).read
@@ -152,4 +161,5 @@ class RawTables:
 
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """The raw tables that lie in `data_dir` as Parquet."""
+    prepare_for_input(spark, data_dir)
     return RawTables(lambda name: read_input(spark, data_dir, name, FEEDS[name].schema))

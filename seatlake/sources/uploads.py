@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seatlake.functions.text import sql_text
 from seatlake.operators.ordered import with_preceding
 from seatlake.session import configure, materialize
-from seatlake.sources.raw import AIRPLANE_MODEL, FEEDS, Feed, read_input
+from seatlake.sources.raw import AIRPLANE_MODEL, FEEDS, Feed, prepare_for_input, read_input
 
 UPLOADS = "upload_files"
 UPLOADS_SCHEMA = "file_id bigint, folder string, file_name string, uploaded_at timestamp, content string"
@@ -24,6 +24,7 @@ MODEL_FILE_PATTERNS = ("airplane_model*.json", "aeroplane_model*.json", "*air*pl
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of uploaded files in `data_dir`: one row per file, with its text."""
+    prepare_for_input(spark, data_dir)
     return read_input(spark, data_dir, UPLOADS, UPLOADS_SCHEMA)
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlake.session import configure, scratch_dir
+from seatlake.sources.raw import prepare_for_input
 from seatlake.storage.files import Folder
 from seatlake.storage.layout import FINE, UNDIVIDED, Layout, Slicing, slicing_for
 from seatlake.storage.table import MAIN_BRANCH, Table, Version
@@ -57,15 +58,10 @@ class Warehouse:
         return table.read(table.overwrite(rows, layout))
 
 
-def input_size(spark: SparkSession, data_dir: str) -> int:
-    """The bytes of the raw tables and uploads in `data_dir`."""
-    inputs = Folder(spark, data_dir)
-    return sum(inputs.usage(name)[1] for name in inputs.names("{raw_,upload_files}*"))
-
-
 def open_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
     """The warehouse at `root`, sliced to suit the amount of input in `data_dir`.
 
     Without `root`, the job works in a new folder of the shared scratch space.
     """
-    return Warehouse(spark, root or scratch_dir(spark, "warehouse"), slicing_for(input_size(spark, data_dir)))
+    slicing = slicing_for(prepare_for_input(spark, data_dir))
+    return Warehouse(spark, root or scratch_dir(spark, "warehouse"), slicing)

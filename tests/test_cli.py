@@ -76,6 +76,8 @@ def test_the_exit_status_tells_of_errors(seatlake, awkward_dir):
     assert seatlake("freshness --run-ts 2026-01-01 --error-after-hours 9000 --data", awkward_dir) == 0
     with pytest.raises(SystemExit, match="Cannot select stg_tirp"):
         seatlake("run --select stg_tirp+ --data", awkward_dir)
+    with pytest.raises(SystemExit, match="staging.stg_order had not been built"):
+        seatlake("run --select fct_orders --data", awkward_dir)
 
 
 def test_a_sheet_is_landed_and_appended(spark, seatlake, tmp_path):

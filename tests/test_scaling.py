@@ -11,7 +11,7 @@ from seatlake.models import staging
 from seatlake.models.full_refresh import fresh_models
 from seatlake.operators.joins import broadcast_if_few, lookup
 from seatlake.operators.records import newest
-from seatlake.session import configure, materialize, scratch_dir, size_shuffles
+from seatlake.session import SHUFFLE_PARTITIONS, configure, materialize, scratch_dir, size_shuffles
 from seatlake.sources.raw import read_raw
 from seatlake.storage.layout import FINE
 from tests.support import at, final_plan
@@ -78,13 +78,22 @@ def test_only_few_ids_of_fixed_width_are_broadcast(spark):
     assert broadcast_if_few(texts, 10) is texts
 
 
-def test_shuffles_are_sized_to_the_input_but_own_settings_stay(spark):
+def test_shuffles_are_sized_to_the_input_until_the_user_chooses(spark):
+    def partitions_for(input_bytes):
+        size_shuffles(session, input_bytes)
+        return int(session.conf.get(SHUFFLE_PARTITIONS))
+
+    session = spark.newSession()
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    assert (partitions_for(1 << 40), partitions_for(1)) == (65_536, spark.sparkContext.defaultParallelism)
+    session.conf.set(SHUFFLE_PARTITIONS, 777)
+    assert partitions_for(1 << 40) == 777
+
+
+def test_a_preferred_setting_yields_to_the_user(spark):
     session, threshold = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
     session.conf.set(threshold, "1g")
-    session.conf.unset("spark.sql.shuffle.partitions")
-    for input_bytes in (1 << 40, 1):
-        size_shuffles(configure(session), input_bytes)
-        assert (session.conf.get("spark.sql.shuffle.partitions"), session.conf.get(threshold)) == ("32768", "1g")
+    assert configure(session).conf.get(threshold) == "1g"
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
