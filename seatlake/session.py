@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -11,6 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Settings that results depend on.
 REQUIRED_SETTINGS = {
     # Source times carry no zone and mean UTC.
@@ -29,11 +32,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
-# Settings that only help, and that are fixed once the session has started.
+# Without this setting, Spark averages block sizes beyond 2,000 partitions, which hides a hot key.
+EXACT_HOT_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
+# Settings that are fixed once the session has started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    EXACT_HOT_BLOCKS: "5",
     # One run of all models generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates plan building.
@@ -73,6 +78,8 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         wanted = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_PARTITION)
         for name in (SHUFFLE_PARTITIONS, LAST_SIZED_TO):
             spark.conf.set(name, min(wanted, MAX_SHUFFLE_PARTITIONS))
+    if int(spark.conf.get(SHUFFLE_PARTITIONS)) > 2000 and spark.conf.get(EXACT_HOT_BLOCKS, None) is None:
+        log.warning("Start the session with %s, or hot keys may not be split.", EXACT_HOT_BLOCKS)
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

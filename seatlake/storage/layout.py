@@ -49,7 +49,7 @@ class Layout:
         ordered.write.parquet(path, partitionBy=folders or None)
 
     def slices_of(self, rows: DataFrame) -> set[str | None]:
-        """The names of the slices that `rows` belong to. An undivided table is one slice, None."""
+        """The names of the slices that `rows` belong to: one per day or bucket at most, and None for null."""
         values = rows.selectExpr(f"{self.slice_by or 'NULL'} AS slice").distinct()
         return {name for (name,) in values.selectExpr("CAST(slice AS STRING)").collect()}
 

@@ -15,9 +15,11 @@ from seatlake.models.full_refresh import fresh_models
 from seatlake.models.staging import order_records
 from seatlake.operators.incremental import upsert_newest
 from seatlake.operators.records import newest
+from seatlake.session import cached
 from seatlake.sources.raw import ORDER
+from seatlake.storage.table import Table, Version
 from seatlake.storage.warehouse import Warehouse, open_warehouse
-from seatlake.streaming.runner import CATCH_UP, Pace, keep_current, merge_batch, read_feeds, records_of
+from seatlake.streaming.runner import CATCH_UP, Pace, keep_current, merge_batch, read_feeds, records_of, slices_holding
 
 CURRENT_ORDERS = "streaming.current_orders"
 ORDERS_WITHOUT_KEY = "streaming.order_records_without_key"
@@ -29,6 +31,7 @@ ROUTE_REVENUE = "streaming.route_revenue"
 
 ORDER_VALUES = ("customer_id", "trip_id", "order_status", "price_eur", "seat_no")
 ROUTE_DAY = ("origin_city", "destination_city", "trip_start_date")
+SALES = ("seats_sold", "revenue_eur")
 
 
 def upsert_orders(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -93,9 +96,15 @@ def _add_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return _add_up(stored.unionByName(changes), keys)
 
 
-def _by_route(contributions: DataFrame, routes: DataFrame) -> DataFrame:
+def _by_route(per_trip: DataFrame, routes: DataFrame) -> DataFrame:
     """Orders are added up per trip before they meet the trips, so a crowded trip is one row in the join."""
-    return _add_up(_add_up(contributions, ["trip_id"]).join(routes, "trip_id"), ROUTE_DAY)
+    return _add_up(per_trip.join(routes, "trip_id"), ROUTE_DAY)
+
+
+def _change_per_trip(contributions: Table, before: Version, after: Version) -> DataFrame:
+    slices = after.slices_changed_since(before)
+    taken_back = contributions.read(before, slices).withColumns({name: -F.col(name) for name in SALES})
+    return _add_up(contributions.read(after, slices).unionByName(taken_back), ["trip_id"])
 
 
 def settle_route_revenue(warehouse: Warehouse) -> DataFrame:
@@ -108,13 +117,12 @@ def settle_route_revenue(warehouse: Warehouse) -> DataFrame:
     after, stored, layout = contributions.version(), totals.current(), warehouse.slicing.by_date("trip_start_date")
     notes = {"contributions": after.number, "routes": routes.version().number}
     if stored is None or stored.notes["routes"] != notes["routes"]:
-        totals.overwrite(_by_route(contributions.read(after), routes.read()), layout, notes)
+        totals.overwrite(_by_route(_add_up(contributions.read(after), ["trip_id"]), routes.read()), layout, notes)
     elif stored.notes["contributions"] != after.number:
         before = contributions.version(stored.notes["contributions"])
-        slices = after.slices_changed_since(before)
-        negated = {name: -F.col(name) for name in ("seats_sold", "revenue_eur")}
-        changes = contributions.read(after, slices).unionByName(contributions.read(before, slices).withColumns(negated))
-        merge_batch(totals, _by_route(changes, routes.read()), ROUTE_DAY, layout, _add_changes, notes)
+        with cached(_change_per_trip(contributions, before, after)) as per_trip:
+            changes = _by_route(per_trip, slices_holding(routes, per_trip))
+            merge_batch(totals, changes, ROUTE_DAY, layout, _add_changes, notes)
     return totals.read()
 
 
@@ -135,6 +143,7 @@ def stream_route_revenue(
     Trips are staged once, when the stream starts, and stay as they are while it runs.
     """
     warehouse, stream = open_warehouse(spark, data_dir, root), read_feeds(spark, data_dir, [ORDER], pace)
-    warehouse.store(TRIP_ROUTES, fresh_models(spark, data_dir)["stg_trip"].select("trip_id", *ROUTE_DAY))
+    routes = fresh_models(spark, data_dir)["stg_trip"].select("trip_id", *ROUTE_DAY)
+    warehouse.table(TRIP_ROUTES).overwrite(routes, warehouse.slicing.by_key("trip_id"))
     keep_current(warehouse, ROUTE_REVENUE, stream, lambda batch, _: update_route_revenue(warehouse, batch), pace)
     return settle_route_revenue(warehouse)

@@ -105,26 +105,29 @@ def _combine_arrivals(stored: DataFrame, changes: DataFrame, _: Sequence[str]) -
 
 
 def _without_trip_in_time(records: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return lookup(records, arrivals, "trip_id", "left_anti", F.expr("arrived_at <= deadline"))
+    return lookup(records, arrivals, "trip_id", "left_anti", F.expr("arrived_at <= deadline")).distinct()
 
 
 def update_alerts(warehouse: Warehouse, batch: DataFrame, patience: timedelta = TRIP_PATIENCE) -> None:
     """Keep the order records for which no trip is known to have landed by their deadline.
 
-    New records are tried against all trips so far, and waiting ones against the batch's trips only.
+    Arrivals and alerts are sliced alike, by trip, so only the slices of the batch's trips are judged anew.
     """
     arrivals, alerts = warehouse.table(TRIP_ARRIVALS), warehouse.table(AWAITING_TRIP)
+    layout = warehouse.slicing.by_key("trip_id")
     arrived = _first_arrivals(trip_records(records_of(batch, TRIP)).withColumnRenamed("loaded_at", "arrived_at"))
-    merge_batch(arrivals, arrived, ["trip_id"], warehouse.slicing.by_key("trip_id"), _combine_arrivals)
+    merge_batch(arrivals, arrived, ["trip_id"], layout, _combine_arrivals)
     records = (
         order_records(records_of(batch, ORDER))
         .where("trip_id IS NOT NULL")
         .select("record_id", "order_id", "trip_id", "loaded_at", (F.col("loaded_at") + patience).alias("deadline"))
     )
-    waiting = _without_trip_in_time(records, slices_holding(arrivals, records.select("trip_id")))
-    if alerts.current():
-        waiting = waiting.unionByName(_without_trip_in_time(alerts.read(), arrived))
-    alerts.overwrite(waiting.distinct())
+    if stored := alerts.current():
+        slices = layout.slices_of(records.select("trip_id").union(arrived.select("trip_id")))
+        concerned = records.unionByName(alerts.read(stored, slices))
+        alerts.replace_slices(stored, slices, _without_trip_in_time(concerned, arrivals.read(slices=slices)))
+    else:
+        alerts.overwrite(_without_trip_in_time(records, arrivals.read()), layout)
 
 
 def stream_orders_awaiting_trip(
