@@ -14,7 +14,7 @@ from seatlake.models.snapshots import SNAPSHOTS, replay_snapshots
 from seatlake.operators.history import with_version_at
 from seatlake.operators.joins import lookup, union_all
 from seatlake.sources.raw import read_raw
-from seatlake.storage.catalog import register
+from seatlake.storage.catalog import register, replace_view
 from seatlake.storage.warehouse import Warehouse, open_warehouse
 
 # With this many retained values, a quantile is off by about 0.15% of its group's rows.
@@ -29,8 +29,7 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
     # Summed as decimals, so that the mean does not depend on how the rows are partitioned.
     minutes = "CAST(IF(trip_duration_minutes > 0, trip_duration_minutes, NULL) AS DECIMAL(18, 6))"
     register(warehouse, [mart])
-    spark.sql(
-        f"""CREATE OR REPLACE VIEW {view} AS
+    figures = f"""
         SELECT
             order_trip_start_date, order_status, customer_group_type, manufacturer,
             count(1) AS order_count,
@@ -40,8 +39,7 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
             double(sum({minutes})) / nullif(count({minutes}), 0) AS avg_duration_minutes
         FROM {warehouse.schema_prefix}{mart}
         GROUP BY ALL"""
-    )
-    return spark.table(view)
+    return replace_view(spark, view, figures, "Daily order figures by status, group type and manufacturer.")
 
 
 def orders_dashboard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

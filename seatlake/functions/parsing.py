@@ -34,6 +34,11 @@ TRUE_WORDS = ("true", "t", "1", "yes", "y")
 FALSE_WORDS = ("false", "f", "0", "no", "n")
 
 
+def computed_once(value: Column) -> Column:
+    """A costly `value` as a one-row generator, which the optimizer cannot copy into each filter that reads it."""
+    return F.explode(F.array(value))
+
+
 def _if_form(text: Column | str, form: str) -> Column:
     return F.when(F.rlike(text, F.lit(form)), F.trim(text))
 

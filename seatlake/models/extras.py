@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlake.functions.keys import surrogate_key
-from seatlake.functions.parsing import read_flag, read_formatted_time
+from seatlake.functions.parsing import computed_once, read_flag, read_formatted_time
 from seatlake.models.full_refresh import fresh_models
 from seatlake.operators.joins import lookup
 from seatlake.operators.records import repeated_keys
 from seatlake.sources.raw import ORDER, read_raw
-from seatlake.sources.sheets import computed_once, sheet_rows
+from seatlake.sources.sheets import sheet_rows
 from seatlake.sources.uploads import chosen_files, read_uploads
 
 LOCAL_TIME_FORMAT = "dd.MM.yyyy HH:mm"

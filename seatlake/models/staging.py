@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.functions.keys import natural_key
-from seatlake.functions.parsing import Reader
+from seatlake.functions.parsing import Reader, computed_once
 from seatlake.functions.text import blank_to_null, digits_only, lower_trimmed, title_trimmed, upper_trimmed
 from seatlake.operators.joins import lookup
 from seatlake.operators.records import LANDING_ORDER, newest
@@ -35,7 +35,7 @@ def _records(
     rules = {name: _cleaned(name, clean) for name, clean in {**feed.readers, **text_rules}.items()}
     records = raw.selectExpr(*LANDING_ORDER, *feed.columns)
     if feed.key:
-        records = records.withColumn(feed.key, rules.pop(feed.key))
+        records = records.withColumn(feed.key, computed_once(rules.pop(feed.key)))
         if keyed_only:
             records = records.where(f"{feed.key} IS NOT NULL")
     if pick:

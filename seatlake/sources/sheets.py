@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, TimestampNTZType, TimestampType
 
+from seatlake.functions.parsing import computed_once
 from seatlake.functions.text import quoted, safe_name
 from seatlake.sources.uploads import read_uploads
 
@@ -30,11 +31,6 @@ LONG_SHEET_BYTES = 1 << 20
 PLAIN_NUMBER_LIMIT = 1e16
 
 
-def computed_once(value: Column) -> Column:
-    """`value` as a one-row generator, which the optimizer cannot copy into each place that reads it."""
-    return F.explode(F.array(value))
-
-
 def _without_byte_order_mark(content: str) -> Column:
     return F.when(F.col(content).startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(F.col(content))
 

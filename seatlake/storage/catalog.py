@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from threading import Lock
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from seatlake.concurrency import side_by_side
@@ -13,6 +15,16 @@ from seatlake.storage.layout import SLICE
 from seatlake.storage.table import WRITE, Part, Table, Version
 from seatlake.storage.warehouse import Warehouse
 
+# Spark replaces a view by dropping and creating it, which other threads must not run into.
+_VIEW_LOCK = Lock()
+
+
+def replace_view(spark: SparkSession, name: str, query: str, description: str) -> DataFrame:
+    """Define the catalog view `name`, and return its rows."""
+    with _VIEW_LOCK:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_text(description)} AS {query}")
+        return spark.table(name)
+
 
 def _definition(column: StructField) -> str:
     comment = column.metadata.get("comment", "")
@@ -49,18 +61,15 @@ def _register_version(table: Table, version: Version, name: str, analyze: bool)
         spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
     if analyze:
         spark.sql(f"ANALYZE TABLE {files} COMPUTE STATISTICS")
-    description = sql_text(version.notes.get("description", ""))
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} COMMENT {description} "
-        f"AS SELECT {', '.join(selected.values())} FROM {files}"
-    )
+    query = f"SELECT {', '.join(selected.values())} FROM {files}"
+    replace_view(spark, name, query, version.notes.get("description", ""))
 
 
 def register(warehouse: Warehouse, names: Iterable[str], analyze: Iterable[str] = ()) -> None:
     """Let SQL read the current version of each table as `<schema>.<table>`.
 
-    Schemas are created if absent, with the warehouse's `schema_prefix`. Switching a view is one
-    step, so a reader sees one version or the next. Tables in `analyze` get optimizer statistics.
+    Schemas are created if absent, with the warehouse's `schema_prefix`. A view names the
+    files of one version, so a reader never sees a mix. Tables in `analyze` get optimizer statistics.
     """
     spark, prefix, names, analyze = warehouse.spark, warehouse.schema_prefix, list(names), set(analyze)
     for schema in sorted({name.partition(".")[0] for name in names}):

@@ -179,6 +179,13 @@ class TestLateRecords:
         assert_rows(fact.where("order_id = 12"), [(12, Decimal(70), "Zu")])
 
 
+def test_one_far_future_start_moves_the_lookback_for_all_trips(spark, tmp_path):
+    starts = [(at("2025-04-01"), "2052-01-01"), (at("2025-05-20"), "2025-05-21"), (at("2025-05-20"), "2051-12-29")]
+    trips = [(n, seen, str(n), "Zu", "Ka", "5", start, None) for n, (seen, start) in enumerate(starts)]
+    stored = scheduled.stg_trip_incremental(spark, write_inputs(tmp_path, raw_trip=trips))
+    assert_rows(stored.select("trip_id"), [(0,), (2,)])
+
+
 def test_runs_over_punctual_records_equal_a_full_refresh(spark, tmp_path):
     days = [at("2025-04-20") + timedelta(days=number) for number in range(70)]
     trips = [(n, day, str(n), "Zu", "Ka", "5", str(day + timedelta(days=1)), None) for n, day in enumerate(days)]
