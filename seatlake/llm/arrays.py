@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count, pairwise
 
@@ -16,6 +17,8 @@ SPACE = ord(" ")
 # Byte tables that turn what separates words into spaces: ASCII white space, or also ASCII punctuation.
 AT_WHITE_SPACE = bytes(SPACE if bytes([byte]).isspace() else byte for byte in range(256))
 AT_PUNCTUATION = bytes(byte if byte > 127 or bytes([byte]).isalnum() else SPACE for byte in range(256))
+# The UTF-8 forms of Latin-1 signs, general punctuation and CJK punctuation.
+WIDE_PUNCTUATION = [re.compile(block) for block in (rb"\xc2.", rb"\xe2[\x80\x81].", rb"\xe3\x80.")]
 
 # The constants of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -137,6 +140,20 @@ class Words:
         return last == self.owners[: len(last)]
 
 
+def folded_words(texts: Sequence[bytes]) -> Words:
+    """The words of the texts in lower case, where punctuation separates words as white space does."""
+
+    def fold(text: bytes) -> bytes:
+        if text.isascii():
+            return text.lower()
+        text = text.decode(errors="replace").lower().encode()
+        for block in WIDE_PUNCTUATION:
+            text = block.sub(b" ", text)
+        return text
+
+    return Words([fold(text) for text in texts], AT_PUNCTUATION)
+
+
 def listed_positions(lists: pa.ListArray, origins: np.ndarray) -> np.ndarray:
     """Flatten one list of positions per text, null for none, adding the origin of each text."""
     sizes = pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -2,16 +2,90 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlake.llm.corpus import read_corpus
+from seatlake.llm.corpus import labelled_sample, one_row_per_id, read_corpus, read_table
+from seatlake.llm.decontamination import find_contamination
+from seatlake.llm.embedding_dedup import near_duplicate_vectors
+from seatlake.llm.mixing import DomainModel, fit_domain_model, mix
 from seatlake.llm.pii import find_personal_data
+from seatlake.llm.quality import QualityModel, fit_quality_model, grade_documents
+from seatlake.llm.sharding import assign_shards
 from seatlake.llm.simhash import near_duplicate_groups
 from seatlake.llm.substring_dedup import remove_earlier_passages
 from seatlake.llm.suffix_dedup import remove_repeated_strings
+from seatlake.llm.token_files import audit_token_files, write_token_files
+from seatlake.session import scratch_dir
 
 BASE_KINDS = ("email", "ip", "card", "phone")
+SHARDS = 40
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
+
+# A labelled document earns one grade for being well formed, and one for not being toxic.
+CLEAN_GRADE = 2
+
+# The wanted shares of tokens, and how many labelled documents the languages are learned from.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+LANGUAGE_EXAMPLES = 10_000
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Learn the grades 0 to 2 from the `quality` and `toxic` flags in `labels`."""
+    ratings = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality + 1 - toxic AS grade")
+    return fit_quality_model(read_corpus(spark, data_dir), ratings)
+
+
+def language_classifier(spark: SparkSession, data_dir: str) -> DomainModel:
+    """Learn to tell languages apart, from the `lang` of the documents that `labels` covers."""
+    documents = one_row_per_id(read_corpus(spark, data_dir).selectExpr("doc_id", "text", "lang AS domain"))
+    labelled = read_table(spark, data_dir, "labels").select("doc_id")
+    return fit_domain_model(labelled_sample(documents, labelled, LANGUAGE_EXAMPLES))
+
+
+def export_tokens(documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files, by default to a new folder under `spark.checkpoint.dir`, and report what they hold.
+
+    The vocabulary is taken from `tokenizer_dir`, or else from the folder that `TOKENIZER_DIR` names.
+    """
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    folder = folder or scratch_dir(documents.sparkSession, "tokens")
+    return audit_token_files(write_token_files(documents, folder, vocabulary, END_ID, by_word=True))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into Arrow files, and give each one's place and checksum as read back from them."""
+    return export_tokens(read_corpus(spark, data_dir))
+
+
+def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate and the copies of each document that give the languages their wanted shares of all tokens."""
+    mixture = mix(read_corpus(spark, data_dir), language_classifier(spark, data_dir), LANGUAGE_WEIGHTS)
+    return mixture.withColumn("posterior", F.array_max("posterior"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document has 13 words that match a benchmark item in all but two places."""
+    return find_contamination(read_corpus(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of near equal bytes. Packing says nothing on where a 41st would take rows."""
+    return assign_shards(read_corpus(spark, data_dir), SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "n_tokens"
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade and chance of being clean; it is kept if that chance is at least a half."""
+    return grade_documents(read_corpus(spark, data_dir), quality_model(spark, data_dir), CLEAN_GRADE)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
