@@ -57,7 +57,7 @@ def cohort_retention(fct_orders: DataFrame) -> DataFrame:
 def customer_cohorts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the cohort mart: how many customers fly again in each month after their first trip."""
     cohorts = cohort_retention(fresh_models(spark, data_dir)["fct_orders"])
-    return open_warehouse(spark, data_dir, root).store("marts.customer_cohorts", cohorts)
+    return open_warehouse(spark, root).store("marts.customer_cohorts", cohorts)
 
 
 def ranked_customers(dim_customer: DataFrame, fct_orders: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def estimated_customers(sketches: DataFrame) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a customer sketch per city and day, and estimate distinct customers from the stored sketches."""
     sketches = daily_customer_sketches(fresh_models(spark, data_dir)["fct_orders"])
-    return estimated_customers(open_warehouse(spark, data_dir, root).store("marts.customer_sketches", sketches))
+    return estimated_customers(open_warehouse(spark, root).store("marts.customer_sketches", sketches))
 
 
 def identity_clusters(stg_customer: DataFrame) -> DataFrame:

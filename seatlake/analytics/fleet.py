@@ -52,7 +52,7 @@ def aircraft_utilization(spark: SparkSession, data_dir: str, root: str | None =
     """Replace the monthly mart of how much each airplane flies and how long it stands idle."""
     models = fresh_models(spark, data_dir)
     months = airplane_months(models["stg_trip"], models["dim_airplane"])
-    return open_warehouse(spark, data_dir, root).store("marts.aircraft_utilization", months)
+    return open_warehouse(spark, root).store("marts.aircraft_utilization", months)
 
 
 def schedule_conflicts(stg_trip: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def orders_dashboard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the mart, and publish its daily figures by status, group type and manufacturer as a view."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     replace_model(warehouse, MODELS["mart_orders"], fresh_models(spark, data_dir)["mart_orders"])
     return publish_dashboard(warehouse)
 
@@ -112,7 +112,7 @@ def regional_performance(spark: SparkSession, data_dir: str, root: str | None =
     """Replace the monthly mart of sales per origin city."""
     models = fresh_models(spark, data_dir)
     months = city_months(models.orders(), models["stg_trip"])
-    return open_warehouse(spark, data_dir, root).store("marts.regional_performance", months)
+    return open_warehouse(spark, root).store("marts.regional_performance", months)
 
 
 def route_price_quantiles(fct_orders: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def orders_as_of_trip_start(
 
 def orders_with_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take the monthly snapshots, and show each order's customer and model as they were at its trip's start."""
-    warehouse, raw = open_warehouse(spark, data_dir, root), read_raw(spark, data_dir)
+    warehouse, raw = open_warehouse(spark, root), read_raw(spark, data_dir)
     histories = side_by_side(spark, SNAPSHOTS, lambda name: replay_snapshots(warehouse, SNAPSHOTS[name], raw))
     models = FreshModels(raw)
     return orders_as_of_trip_start(models["fct_orders"], models["stg_airplane"], **histories)

@@ -27,14 +27,13 @@ from seatlake.sources.raw import FEEDS, RawTables, read_raw
 from seatlake.sources.sheets import read_csv_sheet
 from seatlake.sources.uploads import read_uploads, uploads_in_folder
 from seatlake.storage.catalog import register
-from seatlake.storage.layout import COARSE, FINE
+from seatlake.storage.layout import SLICINGS
 from seatlake.storage.merge import DuplicateKeys
 from seatlake.storage.table import MissingTable
 from seatlake.storage.warehouse import Warehouse, open_warehouse
 from seatlake.streaming.runner import Pace
 
 SHOWN_ROWS = 100
-SLICINGS = {"day": FINE, "month": COARSE}
 
 Options = argparse.Namespace
 
@@ -231,7 +230,7 @@ def _common_options() -> tuple[argparse.ArgumentParser, argparse.ArgumentParser]
     building.add_argument("--run-ts", type=_time, default=now, help="time of the run in UTC; by default now")
     building.add_argument("--strict", action="store_true", help="fail on raw values that cannot be typed")
     building.add_argument("--schema-prefix", default="", help="put before the schema names in the SQL catalog")
-    building.add_argument("--slice-by", choices=SLICINGS, help="folders of new tables; by default to suit the input")
+    building.add_argument("--slice-by", choices=SLICINGS, help="folders of new tables; by default one per day")
     return places, building
 
 
@@ -315,8 +314,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seatlake").setLevel(logging.INFO)
     spark = build_session(options.master)
-    root = options.warehouse
-    warehouse = open_warehouse(spark, options.data, root) if options.data else Warehouse(spark, root)
+    warehouse = open_warehouse(spark, options.warehouse)
     slicing = SLICINGS.get(options.slice_by, warehouse.slicing)
     try:
         failed = options.command(replace(warehouse, slicing=slicing, schema_prefix=options.schema_prefix), options)

@@ -47,6 +47,6 @@ def describe_columns(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
 
 def pii_column_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the models that carry customer data, and show that contact data gets no further than staging."""
-    warehouse, models = open_warehouse(spark, data_dir, root), fresh_models(spark, data_dir)
+    warehouse, models = open_warehouse(spark, root), fresh_models(spark, data_dir)
     side_by_side(spark, CUSTOMER_DATA_PATH, lambda name: replace_model(warehouse, MODELS[name], models[name]))
     return describe_columns(warehouse, [MODELS[name].table for name in CUSTOMER_DATA_PATH]).drop("layer", "row_count")

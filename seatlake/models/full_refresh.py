@@ -75,7 +75,7 @@ def replace_model(
 
 def rebuild_model(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> DataFrame:
     """Replace the table of one model, without storing those before it, and return its rows."""
-    warehouse, model = open_warehouse(spark, data_dir, root), MODELS[name]
+    warehouse, model = open_warehouse(spark, root), MODELS[name]
     version = replace_model(warehouse, model, fresh_models(spark, data_dir)[name])
     return warehouse.table(model.table).read(version)
 

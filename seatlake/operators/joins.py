@@ -32,6 +32,7 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """Join many `rows` to the `reference` row of their key. A null key matches nothing.
 
@@ -40,10 +41,19 @@ def lookup(
     do so only if both sides reach the join through a shuffle of their own, which a reference
     that was just deduplicated or aggregated by the same key would skip. Null-safe equality
     hashes differently from the bare key and so gives both sides that shuffle.
+
+    Rows whose first key is null would all be sent to one partition. `spread_nulls_by` names a
+    column of the same type, such as the rows' own id, by which they are dealt out instead.
     """
     keys = [keys] if isinstance(keys, str) else keys
     keyed = reference.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    return null_safe_join(rows, keyed, keys, how, condition)
+    if spread_nulls_by is None:
+        return null_safe_join(rows, keyed, keys, how, condition)
+    known = F.isnotnull(quoted(keys[0]))
+    spread = rows.withColumn("_spread_key", F.coalesce(quoted(keys[0]), quoted(spread_nulls_by)))
+    keyed = keyed.withColumnRenamed(keys[0], "_spread_key")
+    condition = known if condition is None else known & condition
+    return null_safe_join(spread, keyed, ["_spread_key", *keys[1:]], how, condition).drop("_spread_key")
 
 
 def broadcast_if_few(ids: DataFrame, count: int, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
@@ -56,6 +66,20 @@ def broadcast_if_few(ids: DataFrame, count: int, limit: int = BROADCAST_KEY_LIMI
     return F.broadcast(ids) if fixed_width and count * len(ids.columns) <= limit else ids
 
 
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of `keys` in all its columns, null matching null.
+
+    The keys are counted first. Few are broadcast, so that `rows` is not shuffled, and the range of
+    an integer key is pushed to the scan, which then skips the row groups of older ids.
+    """
+    first = keys.schema[0]
+    column = F.col(quoted(first.name))
+    ranged = column if isinstance(first.dataType, IntegralType) else F.lit(None).cast("long")
+    count, low, high = keys.agg(F.count("*"), F.min(ranged), F.max(ranged)).first()
+    near = rows if low is None else rows.where(column.between(low, high) | F.isnull(column))
+    return null_safe_join(near, broadcast_if_few(keys, count), keys.columns, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; null where a frame lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

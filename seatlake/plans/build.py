@@ -72,7 +72,7 @@ def build(
 
 def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build and check all thirteen tables, and give each one's columns, rows and null cells."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     build(warehouse, read_raw(spark, data_dir))
     return (
         describe_columns(warehouse, TABLES.values())

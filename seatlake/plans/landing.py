@@ -170,14 +170,14 @@ def _listed_cells(landed: DataFrame, name: str) -> DataFrame:
 
 def load_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land all uploads in the six raw tables, and list each landed row's cells as 'name=value|...'."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     landing = land_uploads(warehouse, read_uploads(spark, data_dir))
     return union_all(_listed_cells(warehouse.table(name).read(), name) for name in landing.row_counts)
 
 
 def load_model_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land only the model files, and return each file's models with their declared attributes."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     land_uploads(warehouse, read_uploads(spark, data_dir), [AIRPLANE_MODEL])
     landed = warehouse.table(AIRPLANE_MODEL.landing_table).read()
     return landed.selectExpr(f"bigint({ORIGIN['file_id']}) AS file_id", *AIRPLANE_MODEL.columns)
@@ -194,7 +194,7 @@ def load_and_build(
 
 def load_and_build_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Go from uploaded files through all layers, and return the orders mart."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     load_and_build(warehouse, read_uploads(spark, data_dir))
     return warehouse.table(MODELS["mart_orders"].table).read()
 
@@ -202,4 +202,4 @@ def load_and_build_mart(spark: SparkSession, data_dir: str, root: str | None = N
 def land_typed_sheet(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the trip sheet, whose cells a spreadsheet reader has typed, as an all-string table."""
     sheet = read_input(spark, data_dir, "trip_sheet", None)
-    return land_sheet(open_warehouse(spark, data_dir, root), sheet, "operations.trip_sheet")
+    return land_sheet(open_warehouse(spark, root), sheet, "operations.trip_sheet")

@@ -13,7 +13,6 @@ from seatlake.models.marts import stale_rows_repaired
 from seatlake.plans.refresh import refresh, run_time
 from seatlake.plans.scheduled import SCHEDULE, table_after, up_to
 from seatlake.sources.raw import read_raw
-from seatlake.storage.layout import FINE
 from seatlake.storage.merge import merge_into
 from seatlake.storage.table import Table, Version
 from seatlake.storage.warehouse import Warehouse, open_warehouse
@@ -55,7 +54,7 @@ def repair_mart(warehouse: Warehouse) -> DataFrame:
 
 def merge_affected_dates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep staged orders in one folder per trip date, and report the dates that the last run rewrote."""
-    warehouse = replace(open_warehouse(spark, data_dir, root), slicing=FINE)
+    warehouse = open_warehouse(spark, root)
     *_, before, after = refresh(warehouse, read_raw(spark, data_dir), up_to("stg_order"))
     model = MODELS["stg_order"]
     return rewritten_dates(warehouse.table(model.table), model.date_column, before[model.name], after[model.name])
@@ -72,7 +71,7 @@ def mart_schema_sync(spark: SparkSession, data_dir: str, root: str | None = None
 
 def compact_and_analyze_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rewrite the merged fact into few files in date order, and describe each date of the result."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     refresh(warehouse, read_raw(spark, data_dir), up_to("fct_orders"))
     fact = warehouse.table(MODELS["fct_orders"].table)
     rows = fact.read(fact.compact(everything=True)).withColumn("file", F.input_file_name())
@@ -88,6 +87,6 @@ def compact_and_analyze_fact(spark: SparkSession, data_dir: str, root: str | Non
 
 def refresh_mart_for_dim_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """After the scheduled runs, repair the mart rows whose customer or airplane attributes have changed."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     refresh(warehouse, read_raw(spark, data_dir), SCHEDULE)
     return repair_mart(warehouse)

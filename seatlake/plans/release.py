@@ -120,7 +120,7 @@ def promote_release(
     spark: SparkSession, data_dir: str, root: str | None = None, models: Models = ROUTE_RELEASE
 ) -> DataFrame:
     """Promote `models` over production, which is first built where it is missing, and report per model."""
-    warehouse, raw = open_warehouse(spark, data_dir, root), read_raw(spark, data_dir)
+    warehouse, raw = open_warehouse(spark, root), read_raw(spark, data_dir)
     missing = [name for name, model in MODELS.items() if warehouse.table(model.table).current() is None]
     refresh(warehouse, raw, [Run().only(missing)])
     return promote(warehouse, raw, Run(models=models)).to_frame(spark)
@@ -149,7 +149,7 @@ def write_sample(warehouse: Warehouse, staging: Tables, hash_prefix: str = SAMPL
 def sample_dev_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cut the development sample from freshly staged data, and list the ids that it keeps."""
     models = fresh_models(spark, data_dir)
-    sampled = write_sample(open_warehouse(spark, data_dir, root), lambda name: models[name])
+    sampled = write_sample(open_warehouse(spark, root), lambda name: models[name])
     return union_all(
         rows.selectExpr(f"'{name}' AS table_name", f"{MODELS[name].key} AS row_id") for name, rows in sampled.items()
     )

@@ -40,7 +40,7 @@ def up_to(name: str, runs: Sequence[Run] = SCHEDULE) -> list[Run]:
 
 def table_after(spark: SparkSession, data_dir: str, root: str | None, name: str, runs: Sequence[Run]) -> DataFrame:
     """Carry out `runs` and return the table of the model `name`."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     refresh(warehouse, read_raw(spark, data_dir), runs)
     return warehouse.table(MODELS[name].table).read()
 
@@ -95,4 +95,4 @@ def run_warehouse_incremental(
     spark: SparkSession, data_dir: str, root: str | None = None, runs: Sequence[Run] = SCHEDULE
 ) -> DataFrame:
     """Run the scheduled refresh of all layers, and return the log of what each run took."""
-    return run_log(spark, refresh(open_warehouse(spark, data_dir, root), read_raw(spark, data_dir), runs))
+    return run_log(spark, refresh(open_warehouse(spark, root), read_raw(spark, data_dir), runs))

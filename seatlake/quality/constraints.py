@@ -38,7 +38,7 @@ def write_constrained(
 
 def write_fact_with_constraints(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the order fact under its constraints, and tell for each order where it went and why."""
-    warehouse, model = open_warehouse(spark, data_dir, root), MODELS["fct_orders"]
+    warehouse, model = open_warehouse(spark, root), MODELS["fct_orders"]
     fact, layout = fresh_models(spark, data_dir)[model.name], model.layout(warehouse.slicing)
     accepted, rejected = write_constrained(warehouse, f"{model.table}_constrained", fact, FACT_CONSTRAINTS, layout)
     return union_all(

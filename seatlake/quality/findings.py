@@ -39,7 +39,7 @@ def missing_values(spark: SparkSession, data_dir: str, root: str | None = None)
         )
         for key, rules in (("trip_id", declared.REQUIRED_IN_TRIPS), ("order_id", declared.REQUIRED_IN_ORDERS))
     )
-    return store_findings(open_warehouse(spark, data_dir, root), "missing_values", gaps)
+    return store_findings(open_warehouse(spark, root), "missing_values", gaps)
 
 
 def repeated_order_keys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def repeated_order_keys(spark: SparkSession, data_dir: str, root: str | None = N
     repeats = repeated_keys(records, ["loaded_at", "order_id"], *figures).selectExpr(
         "* EXCEPT (winner)", "IF(record_count = 1, 'retry', 'conflict') AS kind", "winner AS winning_record_id"
     )
-    return store_findings(open_warehouse(spark, data_dir, root), "repeated_order_keys", repeats)
+    return store_findings(open_warehouse(spark, root), "repeated_order_keys", repeats)
 
 
 def dangling_references(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def dangling_references(spark: SparkSession, data_dir: str, root: str | None = N
         )
         for check in declared.STAGING_REFERENCES
     )
-    return store_findings(open_warehouse(spark, data_dir, root), "dangling_references", dangling)
+    return store_findings(open_warehouse(spark, root), "dangling_references", dangling)
 
 
 def unlisted_values(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -80,12 +80,12 @@ def unlisted_values(spark: SparkSession, data_dir: str, root: str | None = None)
         )
         for check in (declared.KNOWN_MANUFACTURER, AcceptedValues("stg_order", "order_status", ORDER_STATUSES))
     )
-    return store_findings(open_warehouse(spark, data_dir, root), "unlisted_values", unlisted, WARN)
+    return store_findings(open_warehouse(spark, root), "unlisted_values", unlisted, WARN)
 
 
 def order_status_usage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the status vocabulary as a table, and count the current orders in each of its statuses."""
-    statuses = open_warehouse(spark, data_dir, root).store(ORDER_STATUS_TABLE, order_status_seed(spark))
+    statuses = open_warehouse(spark, root).store(ORDER_STATUS_TABLE, order_status_seed(spark))
     used = fresh_models(spark, data_dir).orders().groupBy(F.expr("order_status AS status")).count()
     return lookup(statuses, used, "status").selectExpr("status", "coalesce(count, 0) AS order_count")
 
@@ -94,14 +94,14 @@ def trips_without_duration(spark: SparkSession, data_dir: str, root: str | None
     """List the trips that end at or before their start."""
     trips = declared.END_AFTER_START.failing(_fresh_staging(spark, data_dir))
     listed = trips.select("trip_id", "airplane_id", "trip_start_ts", "trip_end_ts")
-    return store_findings(open_warehouse(spark, data_dir, root), "trips_without_duration", listed, WARN)
+    return store_findings(open_warehouse(spark, root), "trips_without_duration", listed, WARN)
 
 
 def non_positive_prices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List the orders whose price, rounded to cents, is zero or less."""
     orders = declared.POSITIVE_PRICE.failing(_fresh_staging(spark, data_dir))
     listed = orders.select("order_id", "customer_id", "order_status", "price_eur")
-    return store_findings(open_warehouse(spark, data_dir, root), "non_positive_prices", listed)
+    return store_findings(open_warehouse(spark, root), "non_positive_prices", listed)
 
 
 def double_booked_seats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -114,14 +114,14 @@ def double_booked_seats(spark: SparkSession, data_dir: str, root: str | None = N
         F.expr("min(order_id) AS first_order_id"),
         F.expr("max(order_id) AS last_order_id"),
     ).withColumnRenamed("row_count", "order_count")
-    return store_findings(open_warehouse(spark, data_dir, root), "double_booked_seats", seats)
+    return store_findings(open_warehouse(spark, root), "double_booked_seats", seats)
 
 
 def malformed_emails(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List the customers whose email is 'blank' or 'malformed'. The list holds personal data."""
     customers = declared.WELL_FORMED_EMAIL.failing(_fresh_staging(spark, data_dir))
     listed = customers.selectExpr("customer_id", "email", "IF(email = '', 'blank', 'malformed') AS reason")
-    return store_findings(open_warehouse(spark, data_dir, root), "malformed_emails", listed)
+    return store_findings(open_warehouse(spark, root), "malformed_emails", listed)
 
 
 def sheet_column_problems(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def sheet_column_problems(spark: SparkSession, data_dir: str, root: str | None =
         .selectExpr("file_id", "table_name", "column_name", f"{problem} AS problem")
         .where("problem IS NOT NULL")
     )
-    return store_findings(open_warehouse(spark, data_dir, root), "sheet_column_problems", problems)
+    return store_findings(open_warehouse(spark, root), "sheet_column_problems", problems)
 
 
 def unreadable_values(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -166,4 +166,4 @@ def quarantine_unreadable_values(spark: SparkSession, data_dir: str, root: str |
     faults = union_all(
         unreadable_values(raw[name], feed).selectExpr(f"'{name}' AS table_name", "*") for name, feed in FEEDS.items()
     )
-    return store_findings(open_warehouse(spark, data_dir, root), "quarantined_values", faults, WARN)
+    return store_findings(open_warehouse(spark, root), "quarantined_values", faults, WARN)

@@ -185,4 +185,4 @@ def quality_metrics_daily(spark: SparkSession, data_dir: str, root: str | None =
     """Replace the table behind the data-quality dashboard: daily faults of the order feed."""
     raw = read_raw(spark, data_dir)
     metrics = order_faults_by_day(raw["raw_order"], raw["raw_trip"])
-    return open_warehouse(spark, data_dir, root).store("quality.order_metrics_daily", metrics)
+    return open_warehouse(spark, root).store("quality.order_metrics_daily", metrics)

@@ -6,7 +6,7 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +69,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
     """Choose the number of shuffle partitions to suit the input, unless the user has chosen one.
 
     Adaptive execution merges partitions that turn out small, but never splits those of a sort or an aggregate.
+    The input is measured only if its size is needed.
     """
     if spark.conf.get(SHUFFLE_PARTITIONS, None) in (None, spark.conf.get(LAST_SIZED_TO, None)):
-        wanted = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_PARTITION)
+        wanted = max(spark.sparkContext.defaultParallelism, input_bytes() // INPUT_BYTES_PER_PARTITION)
         for name in (SHUFFLE_PARTITIONS, LAST_SIZED_TO):
             spark.conf.set(name, min(wanted, MAX_SHUFFLE_PARTITIONS))
     if int(spark.conf.get(SHUFFLE_PARTITIONS)) > 2000 and spark.conf.get(EXACT_HOT_BLOCKS, None) is None:

@@ -109,12 +109,10 @@ ORDER = Feed(
 FEEDS = {feed.name: feed for feed in (CUSTOMER, CUSTOMER_GROUP, AIRPLANE, AIRPLANE_MODEL, TRIP, ORDER)}
 
 
-def prepare_for_input(spark: SparkSession, data_dir: str) -> int:
-    """Size the session's shuffles for the raw tables and uploads in `data_dir`, and return their bytes."""
+def prepare_for_input(spark: SparkSession, data_dir: str, pattern: str) -> None:
+    """Size the session's shuffles for the tables in `data_dir` whose names match a glob."""
     inputs = Folder(spark, data_dir)
-    input_bytes = sum(inputs.usage(name)[1] for name in inputs.names("{raw_,upload_files}*"))
-    size_shuffles(spark, input_bytes)
-    return input_bytes
+    size_shuffles(spark, lambda: sum(inputs.usage(name)[1] for name in inputs.names(f"{pattern}.parquet")))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType | str | None) -> DataFrame:
@@ -161,5 +159,5 @@ class RawTables:
 
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """The raw tables that lie in `data_dir` as Parquet."""
-    prepare_for_input(spark, data_dir)
+    prepare_for_input(spark, data_dir, "raw_*")
     return RawTables(lambda name: read_input(spark, data_dir, name, FEEDS[name].schema))

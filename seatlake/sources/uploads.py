@@ -24,7 +24,7 @@ MODEL_FILE_PATTERNS = ("airplane_model*.json", "aeroplane_model*.json", "*air*pl
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of uploaded files in `data_dir`: one row per file, with its text."""
-    prepare_for_input(spark, data_dir)
+    prepare_for_input(spark, data_dir, UPLOADS)
     return read_input(spark, data_dir, UPLOADS, UPLOADS_SCHEMA)
 
 

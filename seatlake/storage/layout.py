@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+SLICE_BY_SETTING = "spark.seatlake.sliceBy"
 
 
 @dataclass(frozen=True)
@@ -16,15 +17,13 @@ class Layout:
 
     `slice_by` is a SQL expression with few values. Each value is a partition folder, a *slice*:
     the unit that a merge rewrites. `sort_by` orders the rows within files, so that Parquet
-    statistics are selective. A slice is salted over `spread` writers. Below `small_bytes`,
-    rewriting the whole table is cheaper than finding out which slices a merge touches. The
-    greatest time in the column `mark` is kept with every version.
+    statistics are selective. A slice is salted over `spread` writers. The greatest time in the
+    column `mark` is kept with every version.
     """
 
     slice_by: str | None = None
     sort_by: tuple[str, ...] = ()
     spread: int = 1
-    small_bytes: int = 0
     mark: str | None = None
 
     def distribute(self, rows: DataFrame) -> DataFrame:
@@ -59,23 +58,22 @@ UNDIVIDED = Layout()
 
 @dataclass(frozen=True)
 class Slicing:
-    """How finely a warehouse divides its tables."""
+    """How finely a warehouse divides new tables. A stored table keeps the layout that it was written with."""
 
     date_grain: str
     key_buckets: int
     key_stripe: int
     spread: int = 1
-    small_bytes: int = 0
 
     def by_date(self, column: str, *then: str, mark: str | None = None) -> Layout:
         """One slice per day or month of a date column, sorted by that date and `then`."""
         slice_by = column if self.date_grain == "day" else f"trunc({column}, '{self.date_grain}')"
-        return Layout(slice_by, (column, *then), self.spread, self.small_bytes, mark)
+        return Layout(slice_by, (column, *then), self.spread, mark)
 
     def by_time(self, column: str, *then: str) -> Layout:
         """Like `by_date`, for a timestamp column."""
         slice_by = f"to_date(date_trunc('{self.date_grain}', {column}))"
-        return Layout(slice_by, (column, *then), self.spread, self.small_bytes)
+        return Layout(slice_by, (column, *then), self.spread)
 
     def by_key(self, key: str) -> Layout:
         """Stripes of consecutive ids, dealt out over a fixed number of slices.
@@ -83,17 +81,19 @@ class Slicing:
         Ids that are issued together share a slice, so a batch of recent changes rewrites few.
         """
         slice_by = f"pmod({key} div {self.key_stripe}, {self.key_buckets})"
-        return Layout(slice_by, (key,), small_bytes=self.small_bytes)
+        return Layout(slice_by, (key,))
 
 
 FINE = Slicing(date_grain="day", key_buckets=4096, key_stripe=1 << 22)
-# A crowded month of a small table is too small for rebalancing to split, so it is salted.
-COARSE = Slicing(date_grain="month", key_buckets=8, key_stripe=1 << 12, spread=4, small_bytes=128 << 20)
+# For development warehouses, whose days would not fill a file.
+COARSE = Slicing(date_grain="month", key_buckets=8, key_stripe=1 << 12, spread=4)
 
-# Below this input size a day's rows would not fill one file.
-FINE_SLICING_FROM_BYTES = 4 << 30
+SLICINGS = {"day": FINE, "month": COARSE}
 
 
-def slicing_for(input_bytes: int) -> Slicing:
-    """Daily slices for large inputs; monthly ones where daily files would be tiny."""
-    return FINE if input_bytes >= FINE_SLICING_FROM_BYTES else COARSE
+def configured_slicing(spark: SparkSession) -> Slicing:
+    """The slicing that the session names in `spark.seatlake.sliceBy`; by default one folder per day."""
+    name = spark.conf.get(SLICE_BY_SETTING, "day")
+    if name not in SLICINGS:
+        raise ValueError(f"{SLICE_BY_SETTING} must be one of {', '.join(SLICINGS)}")
+    return SLICINGS[name]

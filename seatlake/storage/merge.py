@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatlake.operators.incremental import upsert
-from seatlake.operators.joins import broadcast_if_few, null_safe_join
+from seatlake.operators.joins import with_keys_in
 from seatlake.operators.records import repeated_keys
 from seatlake.operators.schema import SchemaChange, SchemaMismatch, schema_change, sync_schema
 from seatlake.session import cached
@@ -56,10 +56,9 @@ def touched_slices(table: Table, base: Version, changes: DataFrame, keys: Sequen
     """The slices that the changes go to, and those that hold the rows which they replace.
 
     Both matter, because a changed row may move from one slice to another. Only the key and the
-    slicing column of the stored table are read.
+    slicing column of the stored table are read, and only where keys lie in the range of the changed ones.
     """
-    changed_keys = broadcast_if_few(changes.select(*keys), changes.count())
-    replaced = null_safe_join(table.read(base), changed_keys, keys, "left_semi")
+    replaced = with_keys_in(table.read(base), changes.select(*keys))
     return base.layout.slices_of(changes.unionByName(replaced, allowMissingColumns=True))
 
 
@@ -94,7 +93,7 @@ def merge_into(
         merged = combine(stored.withColumn(CARRIED, F.lit(True)), changes.withColumn(CARRIED, F.lit(False)), keys)
         return table.replace_slices(target, slices, merged, notes)
 
-    if base.is_rewritten_whole or _invalidates_files(table, change):
+    if base.layout.slice_by is None or _invalidates_files(table, change):
         return commit(base.slices)
     with cached(changes):
         return commit(touched_slices(table, base, changes, keys) if rows_move else base.layout.slices_of(changes))

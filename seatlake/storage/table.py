@@ -85,11 +85,6 @@ class Version:
     def slices(self) -> set[str | None]:
         return {part.slice for part in self.parts}
 
-    @property
-    def is_rewritten_whole(self) -> bool:
-        """Whether the table is undivided, or too small for a merge to pick out slices."""
-        return self.layout.slice_by is None or self.size_bytes < self.layout.small_bytes
-
     def parts_outside(self, slices: Slices) -> tuple[Part, ...]:
         """The parts that stay if `slices` are rewritten."""
         return tuple(part for part in self.parts if part.slice not in slices)
@@ -105,7 +100,8 @@ class Version:
     def from_json(cls, text: str) -> Version:
         stored = json.loads(text)
         stored["schema"] = StructType.fromJson(stored["schema"])
-        stored["layout"] = Layout(**{**stored["layout"], "sort_by": tuple(stored["layout"]["sort_by"])})
+        layout = stored["layout"]
+        stored["layout"] = Layout(layout["slice_by"], tuple(layout["sort_by"]), layout["spread"], layout["mark"])
         stored["parts"] = tuple(Part(**part) for part in stored["parts"])
         stored["mark"] = stored["mark"] and datetime.fromisoformat(stored["mark"])
         return cls(**stored)

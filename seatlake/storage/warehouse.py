@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlake.session import configure, scratch_dir
-from seatlake.sources.raw import prepare_for_input
 from seatlake.storage.files import Folder
-from seatlake.storage.layout import FINE, UNDIVIDED, Layout, Slicing, slicing_for
+from seatlake.storage.layout import FINE, UNDIVIDED, Layout, Slicing, configured_slicing
 from seatlake.storage.table import MAIN_BRANCH, Table, Version
 
 
@@ -58,10 +57,9 @@ class Warehouse:
         return table.read(table.overwrite(rows, layout))
 
 
-def open_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-    """The warehouse at `root`, sliced to suit the amount of input in `data_dir`.
+def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The warehouse at `root`, which slices new tables as the session says.
 
     Without `root`, the job works in a new folder of the shared scratch space.
     """
-    slicing = slicing_for(prepare_for_input(spark, data_dir))
-    return Warehouse(spark, root or scratch_dir(spark, "warehouse"), slicing)
+    return Warehouse(spark, root or scratch_dir(spark, "warehouse"), configured_slicing(spark))

@@ -2,42 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from seatlake.models.columns import schema_of
 from seatlake.models.snapshots import SNAP_CUSTOMER
 from seatlake.models.staging import customer_records
 from seatlake.operators.history import versions_of
-from seatlake.operators.incremental import upsert_newest
 from seatlake.operators.records import newest
 from seatlake.operators.schema import enforce_schema
 from seatlake.sources.raw import CUSTOMER
 from seatlake.storage.warehouse import Warehouse, open_warehouse
-from seatlake.streaming.runner import CATCH_UP, Pace, keep_current, merge_batch, read_feeds, stored_rows_of
-
-CUSTOMER_LOADS = "streaming.customer_loads"
-CUSTOMER_HISTORY = "streaming.customer_history"
+from seatlake.streaming.changes import ChangeTable
+from seatlake.streaming.runner import CATCH_UP, Pace, keep_current, read_feeds
 
 HISTORY_SCHEMA = schema_of("customer_id customer_group_id customer_name email phone_number valid_from valid_to")
 
 
-def update_history(warehouse: Warehouse, batch: DataFrame) -> None:
+def _latest_histories(versions: DataFrame) -> DataFrame:
+    """A batch writes the whole history of each of its customers, which replaces the earlier ones."""
+    age = F.rank().over(Window.partitionBy("customer_id").orderBy(F.desc("batch")))
+    return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+CUSTOMER_LOADS = ChangeTable(
+    "streaming.customer_loads",
+    lambda slicing: slicing.by_key("customer_id"),
+    partial(newest, keys=["customer_id", "loaded_at"]),
+)
+CUSTOMER_HISTORY = ChangeTable(
+    "streaming.customer_history", lambda slicing: slicing.by_key("customer_id"), _latest_histories
+)
+
+
+def update_history(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Remember each customer's state per load, and redo the histories of the batch's customers.
 
     States that changed nothing are kept too: a late record may come to lie just before one.
     """
-    loads, history = warehouse.table(CUSTOMER_LOADS), warehouse.table(CUSTOMER_HISTORY)
-    layout, per_load = warehouse.slicing.by_key("customer_id"), ["customer_id", "loaded_at"]
     records = customer_records(batch)
-    merge_batch(loads, newest(records, per_load), per_load, layout, upsert_newest)
-    states = stored_rows_of(loads, records.select("customer_id")) if history.current() else loads.read()
+    CUSTOMER_LOADS.add_batch(warehouse, CUSTOMER_LOADS.merge(records), number)
+    states = CUSTOMER_LOADS.rows_of(warehouse, records.select("customer_id"))
     versions = versions_of(states, "customer_id", SNAP_CUSTOMER.tracked, "loaded_at")
-    merge_batch(history, enforce_schema(versions, HISTORY_SCHEMA, history.name), ["customer_id"], layout)
+    versions = enforce_schema(versions, HISTORY_SCHEMA, CUSTOMER_HISTORY.name)
+    CUSTOMER_HISTORY.add_batch(warehouse, versions.withColumn("batch", F.lit(number)), number)
 
 
 def stream_customer_history(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a version for every load that changes a customer. A late record takes its proper place."""
-    warehouse, stream = open_warehouse(spark, data_dir, root), read_feeds(spark, data_dir, [CUSTOMER], pace)
-    return keep_current(warehouse, CUSTOMER_HISTORY, stream, lambda batch, _: update_history(warehouse, batch), pace)
+    warehouse = open_warehouse(spark, root)
+    keep_current(warehouse, CUSTOMER_HISTORY.name, read_feeds(spark, data_dir, [CUSTOMER], pace), update_history, pace)
+    return CUSTOMER_HISTORY.read(warehouse).drop("batch")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,87 +14,92 @@ from seatlake.functions.parsing import read_id
 from seatlake.models.curated import SOLD
 from seatlake.models.full_refresh import fresh_models
 from seatlake.models.staging import order_records
-from seatlake.operators.incremental import upsert_newest
 from seatlake.operators.records import newest
 from seatlake.session import cached
 from seatlake.sources.raw import ORDER
-from seatlake.storage.table import Table, Version
+from seatlake.storage.layout import Layout
 from seatlake.storage.warehouse import Warehouse, open_warehouse
-from seatlake.streaming.runner import CATCH_UP, Pace, keep_current, merge_batch, read_feeds, records_of, slices_holding
-
-CURRENT_ORDERS = "streaming.current_orders"
-ORDERS_WITHOUT_KEY = "streaming.order_records_without_key"
-COUNTED_RECORDS = "streaming.counted_order_records"
-HOURLY_ACTIVITY = "streaming.hourly_order_activity"
-ORDER_CONTRIBUTIONS = "streaming.order_contributions"
-TRIP_ROUTES = "streaming.trip_routes"
-ROUTE_REVENUE = "streaming.route_revenue"
+from seatlake.streaming.changes import ChangeTable, without_repeats
+from seatlake.streaming.runner import CATCH_UP, Pace, keep_current, read_feeds, records_of
 
 ORDER_VALUES = ("customer_id", "trip_id", "order_status", "price_eur", "seat_no")
 ROUTE_DAY = ("origin_city", "destination_city", "trip_start_date")
 SALES = ("seats_sold", "revenue_eur")
 
 
-def upsert_orders(warehouse: Warehouse, batch: DataFrame) -> None:
+def _add_up(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals per group, without those that have come to nothing."""
+    sums = F.sum("seats_sold").alias("seats_sold"), total("revenue_eur").alias("revenue_eur")
+    return sales.groupBy(*keys).agg(*sums).where("seats_sold != 0 OR revenue_eur != 0")
+
+
+CURRENT_ORDERS = ChangeTable(
+    "streaming.current_orders", lambda slicing: slicing.by_key("order_id"), partial(newest, keys=["order_id"])
+)
+ORDERS_WITHOUT_KEY = ChangeTable(
+    "streaming.order_records_without_key", lambda slicing: slicing.by_key("record_id"), without_repeats
+)
+COUNTED_RECORDS = ChangeTable(
+    "streaming.counted_order_records", lambda slicing: slicing.by_time("hour_start", "record_id"), without_repeats
+)
+ORDER_CONTRIBUTIONS = ChangeTable(
+    "streaming.order_contributions", lambda slicing: slicing.by_key("order_id"), partial(newest, keys=["order_id"])
+)
+ROUTE_REVENUE = ChangeTable(
+    "streaming.route_revenue", lambda slicing: slicing.by_date("trip_start_date"), partial(_add_up, keys=ROUTE_DAY)
+)
+HOURLY_ACTIVITY = "streaming.hourly_order_activity"
+TRIP_ROUTES = "streaming.trip_routes"
+
+
+def upsert_orders(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Keep each order's newest record, and set aside the records without a readable order id."""
-    orders = order_records(batch, newest).select("order_id", *ORDER_VALUES, "record_id", "loaded_at")
-    keyless = records_of(batch, ORDER).where(F.isnull(read_id("order_id"))).distinct()
-    merges = {
-        CURRENT_ORDERS: (orders, ["order_id"], warehouse.slicing.by_key("order_id")),
-        ORDERS_WITHOUT_KEY: (keyless, ["record_id"], warehouse.slicing.by_time("loaded_at", "record_id")),
+    changes = {
+        CURRENT_ORDERS: order_records(batch, newest).select("order_id", *ORDER_VALUES, "record_id", "loaded_at"),
+        ORDERS_WITHOUT_KEY: records_of(batch, ORDER).where(F.isnull(read_id("order_id"))).distinct(),
     }
-    side_by_side(warehouse.spark, merges, lambda name: merge_batch(warehouse.table(name), *merges[name], upsert_newest))
+    side_by_side(warehouse.spark, changes, lambda table: table.add_batch(warehouse, changes[table], number))
 
 
 def stream_order_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of current typed orders. An older record never overwrites a newer one."""
-    warehouse, stream = open_warehouse(spark, data_dir, root), read_feeds(spark, data_dir, [ORDER], pace)
-    return keep_current(warehouse, CURRENT_ORDERS, stream, lambda batch, _: upsert_orders(warehouse, batch), pace)
+    warehouse = open_warehouse(spark, root)
+    keep_current(warehouse, CURRENT_ORDERS.name, read_feeds(spark, data_dir, [ORDER], pace), upsert_orders, pace)
+    return CURRENT_ORDERS.read(warehouse)
 
 
-def count_activity(warehouse: Warehouse, batch: DataFrame) -> None:
+def count_activity(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Remember the batch's records, and count the periods that they fall in anew.
 
     A retried record keeps its `loaded_at`, so its first delivery can only be in the same slice.
+    The counts are sliced as the stored records are, whatever is configured by now.
     """
-    counted, activity = warehouse.table(COUNTED_RECORDS), warehouse.table(HOURLY_ACTIVITY)
-    slicing = warehouse.slicing
     records = order_records(batch).select(
         "record_id", F.date_trunc("hour", "loaded_at").alias("hour_start"), "order_status", "price_eur"
     )
-    version = merge_batch(counted, records.distinct(), ["record_id"], slicing.by_time("hour_start", "record_id"))
-    stored, layout = activity.current(), slicing.by_time("hour_start")
-    slices = stored and layout.slices_of(records)
-    hours = counted.read(version, slices).groupBy("hour_start", "order_status")
-    hours = hours.agg(
+    counted = COUNTED_RECORDS.add_batch(warehouse, records.distinct(), number)
+    slices, activity = counted.layout.slices_of(records), warehouse.table(HOURLY_ACTIVITY)
+    concerned = COUNTED_RECORDS.merge(warehouse.table(COUNTED_RECORDS.name).read(counted, slices))
+    hours = concerned.groupBy("hour_start", "order_status").agg(
         F.expr("count(1) AS record_count"),
         F.expr("count(price_eur) AS priced_count"),
         F.expr("sum(price_eur) AS price_total"),
     )
-    if stored:
+    if stored := activity.current():
         activity.replace_slices(stored, slices, hours)
     else:
-        activity.overwrite(hours, layout)
+        activity.overwrite(hours, Layout(counted.layout.slice_by, ("hour_start",)))
 
 
 def stream_hourly_order_activity(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count landed order records and their value per hour and status. Retried deliveries count once."""
-    warehouse, stream = open_warehouse(spark, data_dir, root), read_feeds(spark, data_dir, [ORDER], pace)
-    return keep_current(warehouse, HOURLY_ACTIVITY, stream, lambda batch, _: count_activity(warehouse, batch), pace)
-
-
-def _add_up(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals per group, without those that have come to nothing."""
-    sums = F.sum("seats_sold").alias("seats_sold"), total("revenue_eur").alias("revenue_eur")
-    return sales.groupBy(*keys).agg(*sums).where("seats_sold != 0 OR revenue_eur != 0")
-
-
-def _add_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _add_up(stored.unionByName(changes), keys)
+    warehouse = open_warehouse(spark, root)
+    keep_current(warehouse, HOURLY_ACTIVITY, read_feeds(spark, data_dir, [ORDER], pace), count_activity, pace)
+    return warehouse.table(HOURLY_ACTIVITY).read()
 
 
 def _by_route(per_trip: DataFrame, routes: DataFrame) -> DataFrame:
@@ -101,38 +107,34 @@ def _by_route(per_trip: DataFrame, routes: DataFrame) -> DataFrame:
     return _add_up(per_trip.join(routes, "trip_id"), ROUTE_DAY)
 
 
-def _change_per_trip(contributions: Table, before: Version, after: Version) -> DataFrame:
-    slices = after.slices_changed_since(before)
-    taken_back = contributions.read(before, slices).withColumns({name: -F.col(name) for name in SALES})
-    return _add_up(contributions.read(after, slices).unionByName(taken_back), ["trip_id"])
-
-
-def settle_route_revenue(warehouse: Warehouse) -> DataFrame:
-    """Bring the totals in line with the stored contributions of the orders, and return them.
+def settle_route_revenue(warehouse: Warehouse, order_ids: DataFrame | None = None) -> None:
+    """Bring the totals in line with the stored contributions, of which only those of `order_ids` have changed.
 
     The totals record which versions of contributions and trips they hold. They move by the
     difference since then, so no change is added twice. Only new trips force a full recount.
     """
-    contributions, routes, totals = map(warehouse.table, (ORDER_CONTRIBUTIONS, TRIP_ROUTES, ROUTE_REVENUE))
-    after, stored, layout = contributions.version(), totals.current(), warehouse.slicing.by_date("trip_start_date")
-    notes = {"contributions": after.number, "routes": routes.version().number}
-    if stored is None or stored.notes["routes"] != notes["routes"]:
-        totals.overwrite(_by_route(_add_up(contributions.read(after), ["trip_id"]), routes.read()), layout, notes)
-    elif stored.notes["contributions"] != after.number:
-        before = contributions.version(stored.notes["contributions"])
-        with cached(_change_per_trip(contributions, before, after)) as per_trip:
-            changes = _by_route(per_trip, slices_holding(routes, per_trip))
-            merge_batch(totals, changes, ROUTE_DAY, layout, _add_changes, notes)
-    return totals.read()
-
-
-def update_route_revenue(warehouse: Warehouse, batch: DataFrame) -> None:
+    contributions, routes, totals = map(warehouse.table, (ORDER_CONTRIBUTIONS.name, TRIP_ROUTES, ROUTE_REVENUE.name))
+    after, trips, stored = contributions.version(), routes.version(), totals.current()
+    notes, held = {"contributions": after.number, "routes": trips.number}, stored.notes if stored else {}
+    if held == notes:
+        return
+    if order_ids is None or held.get("routes") != trips.number:
+        per_trip = _add_up(ORDER_CONTRIBUTIONS.read(warehouse, after), ["trip_id"])
+        totals.overwrite(_by_route(per_trip, routes.read(trips)), ROUTE_REVENUE.layout(warehouse.slicing), notes)
+        return
+    before = ORDER_CONTRIBUTIONS.rows_of(warehouse, order_ids, contributions.version(held["contributions"]))
+    taken_back = before.withColumns({name: -F.col(name) for name in SALES})
+    changes = ORDER_CONTRIBUTIONS.rows_of(warehouse, order_ids, after).unionByName(taken_back)
+    with cached(_add_up(changes, ["trip_id"])) as per_trip:
+        ROUTE_REVENUE.add(warehouse, _by_route(per_trip, routes.read(trips, trips.layout.slices_of(per_trip))), notes)
+
+
+def update_route_revenue(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Note what each order of the batch now contributes to its trip, and settle the totals."""
     sales = f"IF({SOLD}, 1, 0) AS seats_sold", f"IF({SOLD}, price_eur, NULL) AS revenue_eur"
     changes = order_records(batch, newest).selectExpr("order_id", "record_id", "loaded_at", "trip_id", *sales)
-    layout = warehouse.slicing.by_key("order_id")
-    merge_batch(warehouse.table(ORDER_CONTRIBUTIONS), changes, ["order_id"], layout, upsert_newest)
-    settle_route_revenue(warehouse)
+    ORDER_CONTRIBUTIONS.add_batch(warehouse, changes, number)
+    settle_route_revenue(warehouse, order_records(batch).select("order_id"))
 
 
 def stream_route_revenue(
@@ -142,8 +144,9 @@ def stream_route_revenue(
 
     Trips are staged once, when the stream starts, and stay as they are while it runs.
     """
-    warehouse, stream = open_warehouse(spark, data_dir, root), read_feeds(spark, data_dir, [ORDER], pace)
+    warehouse, stream = open_warehouse(spark, root), read_feeds(spark, data_dir, [ORDER], pace)
     routes = fresh_models(spark, data_dir)["stg_trip"].select("trip_id", *ROUTE_DAY)
     warehouse.table(TRIP_ROUTES).overwrite(routes, warehouse.slicing.by_key("trip_id"))
-    keep_current(warehouse, ROUTE_REVENUE, stream, lambda batch, _: update_route_revenue(warehouse, batch), pace)
-    return settle_route_revenue(warehouse)
+    keep_current(warehouse, ROUTE_REVENUE.name, stream, update_route_revenue, pace)
+    settle_route_revenue(warehouse)
+    return ROUTE_REVENUE.read(warehouse)

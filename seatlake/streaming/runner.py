@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatlake.operators.incremental import upsert
-from seatlake.operators.joins import broadcast_if_few, union_all
+from seatlake.operators.joins import union_all
 from seatlake.operators.schema import sync_schema
-from seatlake.session import configure
-from seatlake.sources.raw import Feed
+from seatlake.session import cached, configure
+from seatlake.sources.raw import FEEDS, Feed, prepare_for_input
 from seatlake.storage.files import escape_glob
-from seatlake.storage.layout import Layout
-from seatlake.storage.merge import Combine, merge_into
-from seatlake.storage.table import Notes, Table, Version
 from seatlake.storage.warehouse import Warehouse
 
 # By default Spark ignores a new file whose modification time is a week behind the newest one's.
@@ -49,6 +45,7 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType | str, pace: Pace) -> DataFrame:
     """`<data_dir>/<name>.parquet` as a stream. Given as a pattern, it may be a folder or one file."""
+    prepare_for_input(spark, data_dir, "raw_*" if name in FEEDS else name)
     limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
     reader = configure(spark).readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **limit)
     return reader.parquet(f"{escape_glob(data_dir.rstrip('/'))}/{{{name}.parquet}}")
@@ -68,44 +65,21 @@ def records_of(batch: DataFrame, feed: Feed) -> DataFrame:
 
 
 def keep_current(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object], pace: Pace
-) -> DataFrame:
-    """Call `apply(batch, number)` from where the stream for table `name` last stopped, and return that table."""
+    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Warehouse, DataFrame, int], object], pace: Pace
+) -> None:
+    """Call `apply(warehouse, batch, number)` from where the stream for the table `name` last stopped.
+
+    Without any file, it is called once with no rows, so that the table exists.
+    """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off in a stream's session, but a batch's merges need it for hot keys.
         batch.sparkSession.conf.set(ADAPTIVE, warehouse.spark.conf.get(ADAPTIVE))
-        apply(batch, number)
+        with cached(batch):
+            apply(warehouse, batch, number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
     writer.option("checkpointLocation", warehouse.path("_progress", name)).start().awaitTermination()
-    table = warehouse.table(name)
-    if table.current() is None:
-        apply(sync_schema(warehouse.spark.range(0), stream.schema), -1)
-    return table.read()
-
-
-def merge_batch(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    layout: Layout,
-    combine: Combine = upsert,
-    notes: Notes | None = None,
-) -> Version:
-    """Merge into a table whose rows never change their slice. The first batch creates it."""
-    if table.current() is None:
-        return table.overwrite(changes, layout, notes)
-    return merge_into(table, changes, keys, combine, check_keys=False, rows_move=False, notes=notes)
-
-
-def slices_holding(table: Table, ids: DataFrame) -> DataFrame:
-    """Of a table that is sliced by an id, the slices in which `ids` would lie. The others are not read."""
-    version = table.version()
-    return table.read(version, None if version.is_rewritten_whole else version.layout.slices_of(ids))
-
-
-def stored_rows_of(table: Table, ids: DataFrame) -> DataFrame:
-    """Of a table that is sliced by an id, the rows for `ids`."""
-    return slices_holding(table, ids).join(broadcast_if_few(ids.distinct(), ids.count()), ids.columns, "left_semi")
+    if warehouse.table(name).current() is None:
+        apply(warehouse, sync_schema(warehouse.spark.range(0), stream.schema), -1)

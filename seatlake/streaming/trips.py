@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,35 +13,38 @@ from seatlake.concurrency import side_by_side
 from seatlake.functions.times import minutes_between, timestamp
 from seatlake.models.columns import FCT_ORDERS
 from seatlake.models.staging import order_records, trip_records
-from seatlake.operators.joins import broadcast_if_few, lookup
-from seatlake.operators.records import newest_known, stamp_known
+from seatlake.operators.joins import lookup
+from seatlake.operators.records import newest, newest_known, stamp_known
 from seatlake.session import cached
 from seatlake.sources.raw import ORDER, TRIP
 from seatlake.storage.warehouse import Warehouse, open_warehouse
+from seatlake.streaming.changes import ChangeTable, without_repeats
 from seatlake.streaming.orders import ORDER_VALUES
-from seatlake.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    keep_current,
-    merge_batch,
-    read_feeds,
-    records_of,
-    slices_holding,
-    stored_rows_of,
-)
-
-KNOWN_ORDER_VALUES = "streaming.known_order_values"
-KNOWN_TRIP_VALUES = "streaming.known_trip_values"
-LIVE_FACT = "streaming.fct_orders"
-TRIP_ARRIVALS = "streaming.trip_arrivals"
-AWAITING_TRIP = "streaming.orders_awaiting_trip"
+from seatlake.streaming.runner import CATCH_UP, Pace, keep_current, read_feeds, records_of
 
 TRIP_VALUES = ("airplane_id", "origin_city", "destination_city", "trip_start_ts", "trip_end_ts")
 TRIP_PATIENCE = timedelta(days=3)
 
 
-def _combine_known(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return newest_known(stored.unionByName(changes), *keys)
+def _first_arrivals(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("trip_id").agg(F.min("arrived_at").alias("arrived_at"))
+
+
+KNOWN_ORDER_VALUES = ChangeTable(
+    "streaming.known_order_values", lambda slicing: slicing.by_key("order_id"), partial(newest_known, key="order_id")
+)
+KNOWN_TRIP_VALUES = ChangeTable(
+    "streaming.known_trip_values", lambda slicing: slicing.by_key("trip_id"), partial(newest_known, key="trip_id")
+)
+# Every order that has ever been on a trip, so that a changed trip finds its orders without a search of the fact.
+TRIP_ORDERS = ChangeTable("streaming.trip_orders", lambda slicing: slicing.by_key("trip_id"), without_repeats)
+LIVE_FACT = ChangeTable(
+    "streaming.fct_orders",
+    lambda slicing: slicing.by_key("order_id"),
+    partial(newest, keys=["order_id"], order=["batch"]),
+)
+TRIP_ARRIVALS = ChangeTable("streaming.trip_arrivals", lambda slicing: slicing.by_key("trip_id"), _first_arrivals)
+AWAITING_TRIP = "streaming.orders_awaiting_trip"
 
 
 def _values(known: DataFrame, key: str, columns: Sequence[str], stamp: str) -> DataFrame:
@@ -58,65 +62,43 @@ def _fact_rows(known_orders: DataFrame, known_trips: DataFrame) -> DataFrame:
     return fact.select(*[name for name in FCT_ORDERS.names if name in fact.columns])
 
 
-def _orders_on(fact: DataFrame, trip_ids: DataFrame) -> DataFrame:
-    """The ids of the orders on some trips. The range of the trip ids lets the scan skip old row groups."""
-    count, low, high = trip_ids.selectExpr("count(1)", "min(trip_id)", "max(trip_id)").first()
-    near = fact.where(F.col("trip_id").between(low, high))
-    return lookup(near, broadcast_if_few(trip_ids.distinct(), count), "trip_id", "left_semi").select("order_id")
-
-
-def update_fact(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Fold a batch into the known values of orders and trips, then redo the fact rows that it concerns."""
+def update_fact(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+    """Add a batch to the known values of orders and trips, then redo the fact rows that it concerns."""
     orders, trips = order_records(records_of(batch, ORDER)), trip_records(records_of(batch, TRIP))
-    states = {
-        KNOWN_ORDER_VALUES: (orders, "order_id", ORDER_VALUES),
-        KNOWN_TRIP_VALUES: (trips, "trip_id", TRIP_VALUES),
+    changes = {
+        KNOWN_ORDER_VALUES: stamp_known(orders, "order_id", ORDER_VALUES),
+        KNOWN_TRIP_VALUES: stamp_known(trips, "trip_id", TRIP_VALUES),
+        TRIP_ORDERS: orders.where("trip_id IS NOT NULL").select("trip_id", "order_id"),
     }
-
-    def fold(name: str) -> None:
-        records, key, columns = states[name]
-        changes = newest_known(stamp_known(records, key, columns), key)
-        merge_batch(warehouse.table(name), changes, [key], warehouse.slicing.by_key(key), _combine_known)
-
-    side_by_side(warehouse.spark, states, fold)
-    known_orders, known_trips, fact = map(warehouse.table, (*states, LIVE_FACT))
-    layout = warehouse.slicing.by_key("order_id")
-    if fact.current() is None:
-        fact.overwrite(_fact_rows(known_orders.read(), known_trips.read()), layout)
-        return
-    with cached(orders.select("order_id").union(_orders_on(fact.read(), trips.select("trip_id")))) as order_ids:
-        concerned = stored_rows_of(known_orders, order_ids)
-        their_trips = slices_holding(known_trips, concerned.selectExpr("trip_id.value AS trip_id"))
-        merge_batch(fact, _fact_rows(concerned, their_trips), ["order_id"], layout)
+    side_by_side(warehouse.spark, changes, lambda to: to.add_batch(warehouse, to.merge(changes[to]), number))
+    on_changed_trips = TRIP_ORDERS.rows_of(warehouse, trips.select("trip_id")).select("order_id")
+    with (
+        cached(orders.select("order_id").union(on_changed_trips).distinct()) as order_ids,
+        cached(KNOWN_ORDER_VALUES.rows_of(warehouse, order_ids)) as concerned,
+    ):
+        their_trips = KNOWN_TRIP_VALUES.rows_of(warehouse, concerned.selectExpr("trip_id.value AS trip_id").distinct())
+        LIVE_FACT.add_batch(warehouse, _fact_rows(concerned, their_trips).withColumn("batch", F.lit(number)), number)
 
 
 def stream_fct_orders(spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep an order fact in which each column has the newest value that any record gave it."""
-    warehouse, stream = open_warehouse(spark, data_dir, root), read_feeds(spark, data_dir, [ORDER, TRIP], pace)
-    return keep_current(warehouse, LIVE_FACT, stream, lambda batch, _: update_fact(warehouse, batch), pace)
-
-
-def _first_arrivals(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("trip_id").agg(F.min("arrived_at").alias("arrived_at"))
-
-
-def _combine_arrivals(stored: DataFrame, changes: DataFrame, _: Sequence[str]) -> DataFrame:
-    return _first_arrivals(stored.unionByName(changes))
+    warehouse = open_warehouse(spark, root)
+    keep_current(warehouse, LIVE_FACT.name, read_feeds(spark, data_dir, [ORDER, TRIP], pace), update_fact, pace)
+    return LIVE_FACT.read(warehouse).drop("batch")
 
 
 def _without_trip_in_time(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     return lookup(records, arrivals, "trip_id", "left_anti", F.expr("arrived_at <= deadline")).distinct()
 
 
-def update_alerts(warehouse: Warehouse, batch: DataFrame, patience: timedelta = TRIP_PATIENCE) -> None:
+def update_alerts(warehouse: Warehouse, batch: DataFrame, number: int, patience: timedelta = TRIP_PATIENCE) -> None:
     """Keep the order records for which no trip is known to have landed by their deadline.
 
-    Arrivals and alerts are sliced alike, by trip, so only the slices of the batch's trips are judged anew.
+    Alerts are sliced as the stored arrivals are, by trip, so only the slices of the batch's trips are judged anew.
     """
-    arrivals, alerts = warehouse.table(TRIP_ARRIVALS), warehouse.table(AWAITING_TRIP)
-    layout = warehouse.slicing.by_key("trip_id")
+    arrivals, alerts = warehouse.table(TRIP_ARRIVALS.name), warehouse.table(AWAITING_TRIP)
     arrived = _first_arrivals(trip_records(records_of(batch, TRIP)).withColumnRenamed("loaded_at", "arrived_at"))
-    merge_batch(arrivals, arrived, ["trip_id"], layout, _combine_arrivals)
+    layout = TRIP_ARRIVALS.add_batch(warehouse, arrived, number).layout
     records = (
         order_records(records_of(batch, ORDER))
         .where("trip_id IS NOT NULL")
@@ -137,6 +119,7 @@ def stream_orders_awaiting_trip(
 
     Returns the alerts whose deadline has passed by `now`; without it, all deadlines count as passed.
     """
-    warehouse, stream = open_warehouse(spark, data_dir, root), read_feeds(spark, data_dir, [ORDER, TRIP], pace)
-    alerts = keep_current(warehouse, AWAITING_TRIP, stream, lambda batch, _: update_alerts(warehouse, batch), pace)
+    warehouse, stream = open_warehouse(spark, root), read_feeds(spark, data_dir, [ORDER, TRIP], pace)
+    keep_current(warehouse, AWAITING_TRIP, stream, update_alerts, pace)
+    alerts = warehouse.table(AWAITING_TRIP).read()
     return alerts if now is None else alerts.where(F.col("deadline") < timestamp(now))

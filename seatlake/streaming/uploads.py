@@ -49,8 +49,7 @@ def stream_land_order_files(
     spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append every uploaded order sheet to an all-string raw table, each file exactly once."""
-    warehouse = open_warehouse(spark, data_dir, root)
+    warehouse = open_warehouse(spark, root)
     stream = read_stream(spark, data_dir, UPLOADS, UPLOADS_SCHEMA, pace)
-    return keep_current(
-        warehouse, LANDED_ORDERS, stream, lambda batch, number: append_order_sheets(warehouse, batch, number), pace
-    )
+    keep_current(warehouse, LANDED_ORDERS, stream, append_order_sheets, pace)
+    return warehouse.table(LANDED_ORDERS).read()

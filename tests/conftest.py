@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from seatlake.session import build_session
-from seatlake.storage.layout import COARSE
+from seatlake.storage.layout import COARSE, SLICE_BY_SETTING
 from seatlake.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import run_together, write_inputs
@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # A file per day is slow to write for a few hundred rows. Tests of the default layout ask for it.
+        SLICE_BY_SETTING: "month",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     # Two attempts per task, so that tests can make a task fail and be retried.
     session = build_session("local[*,2]", settings)
@@ -29,14 +33,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
+def sample_dir(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
     """Enough rows to judge estimates and learned models by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

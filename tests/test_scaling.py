@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from seatlake.concurrency import in_dependency_order
 from seatlake.models import staging
 from seatlake.models.full_refresh import fresh_models
-from seatlake.operators.joins import broadcast_if_few, lookup
+from seatlake.operators.joins import broadcast_if_few, lookup, with_keys_in
 from seatlake.operators.records import newest
 from seatlake.session import SHUFFLE_PARTITIONS, configure, materialize, scratch_dir, size_shuffles
 from seatlake.sources.raw import read_raw
@@ -37,6 +38,21 @@ def test_a_hot_key_is_split_when_joined_to_a_deduplicated_side(spark, skewed):
     assert "skew=true" in final_plan(lookup(skewed, reference, "key").selectExpr("max(payload)", "max(record_id)"))
 
 
+def test_null_keys_are_dealt_over_all_partitions_and_match_nothing(spark, skewed, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    rows, reference = skewed.selectExpr("id", "nullif(key, 0) AS key"), skewed.selectExpr("id AS key", "payload")
+    joined = lookup(rows, reference, "key", spread_nulls_by="id").withColumn("task", F.spark_partition_id())
+    tasks = joined.groupBy("task").agg(F.count("*"), F.count("payload")).collect()
+    assert max(task[1] for task in tasks) < 1.2 * 90_000 / 32
+    assert sum(task[2] for task in tasks) == 60_000
+
+
+def test_a_search_for_keys_pushes_their_range_to_the_scan_and_shuffles_nothing(spark, skewed):
+    plan = final_plan(with_keys_in(materialize(skewed), spark.range(500, 510)))
+    assert "GreaterThanOrEqual(id,500),LessThanOrEqual(id,509)" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_a_hot_date_is_written_by_several_tasks(warehouse, skewed):
     rows = skewed.selectExpr("*", "date_add(DATE '2025-01-01', int(key % 20)) AS day")
     version = warehouse.table("stock.seats").overwrite(rows, FINE.by_date("day", "id"))
@@ -80,7 +96,7 @@ def test_only_few_ids_of_fixed_width_are_broadcast(spark):
 
 def test_shuffles_are_sized_to_the_input_until_the_user_chooses(spark):
     def partitions_for(input_bytes):
-        size_shuffles(session, input_bytes)
+        size_shuffles(session, lambda: input_bytes)
         return int(session.conf.get(SHUFFLE_PARTITIONS))
 
     session = spark.newSession()

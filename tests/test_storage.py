@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from seatlake.models.full_refresh import stg_trip
 from seatlake.operators.schema import SchemaMismatch
 from seatlake.storage.catalog import register
-from seatlake.storage.layout import COARSE, FINE, UNDIVIDED, slicing_for
+from seatlake.storage.layout import COARSE, FINE, SLICE_BY_SETTING, UNDIVIDED
 from seatlake.storage.merge import SYNC_ALL_COLUMNS, DuplicateKeys, merge_into
 from seatlake.storage.table import MissingTable
 from seatlake.storage.warehouse import Warehouse
@@ -165,5 +166,8 @@ def test_sql_sees_the_version_that_was_last_registered(spark, warehouse, frame,
     assert_rows(spark.table("trial_stock.seats"), STORED[:1])
 
 
-def test_only_large_inputs_get_daily_slices():
-    assert (slicing_for(10**6), slicing_for(10**14)) == (COARSE, FINE)
+def test_by_default_even_a_small_table_has_a_folder_per_day(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.unset(SLICE_BY_SETTING)
+    one_day = stg_trip(session, sample_dir).where(F.col("trip_start_date") == TUE)
+    assert "PartitionFilters: [isnotnull(_slice" in final_plan(one_day)

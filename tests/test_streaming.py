@@ -8,10 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from seatlake.sources.raw import ORDER
-from seatlake.storage import warehouse as warehouses
 from seatlake.storage.files import Folder
-from seatlake.storage.layout import COARSE
-from seatlake.streaming import customers, orders, sql, trips, uploads
+from seatlake.storage.layout import COARSE, FINE, SLICINGS
+from seatlake.streaming import changes, customers, orders, sql, trips, uploads
 from seatlake.streaming.runner import Pace
 from tests import plain_uploads as plain
 from tests.awkward import awkward_tables
@@ -19,12 +18,12 @@ from tests.support import arrow_table, assert_matches_sql, assert_rows, at, job_
 
 # Each stream's SQL, and the table at whose publishing the tests cut the power.
 STREAMS = {
-    orders.stream_order_upsert: (sql.CURRENT_ORDERS, orders.ORDERS_WITHOUT_KEY),
+    orders.stream_order_upsert: (sql.CURRENT_ORDERS, orders.ORDERS_WITHOUT_KEY.name),
     orders.stream_hourly_order_activity: (sql.HOURLY_ACTIVITY, orders.HOURLY_ACTIVITY),
-    orders.stream_route_revenue: (sql.ROUTE_REVENUE, orders.ROUTE_REVENUE),
-    trips.stream_fct_orders: (sql.LIVE_FACT, trips.LIVE_FACT),
+    orders.stream_route_revenue: (sql.ROUTE_REVENUE, orders.ROUTE_REVENUE.name),
+    trips.stream_fct_orders: (sql.LIVE_FACT, trips.LIVE_FACT.name),
     trips.stream_orders_awaiting_trip: (sql.ORDERS_AWAITING_TRIP, trips.AWAITING_TRIP),
-    customers.stream_customer_history: (sql.CUSTOMER_HISTORY, customers.CUSTOMER_HISTORY),
+    customers.stream_customer_history: (sql.CUSTOMER_HISTORY, customers.CUSTOMER_HISTORY.name),
     uploads.stream_land_order_files: (None, uploads.LANDED_ORDERS),
 }
 
@@ -82,9 +81,11 @@ def test_one_batch_gives_the_batch_result(spark, sample_dir, job):
 
 @pytest.mark.parametrize("job", STREAMS, ids=job_name)
 def test_shuffled_batches_and_crashes_lose_and_double_nothing(spark, warehouse, monkeypatch, deliver, cut_power, job):
-    sliced = replace(COARSE, key_buckets=12, key_stripe=8, small_bytes=0)
-    monkeypatch.setattr(warehouses, "slicing_for", lambda _: sliced)
+    """The configured layout changes after the first delivery, and the last one makes slices fold."""
+    monkeypatch.setattr(changes, "FOLD_AFTER", 3)
+    monkeypatch.setitem(SLICINGS, "month", replace(COARSE, key_buckets=12, key_stripe=8))
     job(spark, deliver(0), warehouse.root)
+    monkeypatch.setitem(SLICINGS, "month", FINE)
     data_dir = deliver(1)
     for moment in ("before", "after"):
         cut_power(STREAMS[job][1], moment)
@@ -94,16 +95,47 @@ def test_shuffled_batches_and_crashes_lose_and_double_nothing(spark, warehouse,
 
 
 @pytest.mark.parametrize("job", [trips.stream_fct_orders, orders.stream_route_revenue], ids=job_name)
-def test_small_tables_take_a_backlog_file_by_file(spark, warehouse, deliver, job):
+def test_tables_take_a_backlog_file_by_file(spark, warehouse, deliver, job):
     *_, data_dir = map(deliver, range(3))
     assert_final(job, job(spark, data_dir, warehouse.root, Pace(max_files=1)), data_dir)
     assert warehouse.table(STREAMS[job][1]).version().number == 3
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        orders.stream_order_upsert,
+        orders.stream_route_revenue,
+        trips.stream_fct_orders,
+        customers.stream_customer_history,
+    ],
+    ids=job_name,
+)
+def test_a_batch_of_scattered_ids_writes_its_own_rows_and_not_the_tables(spark, warehouse, tmp_path, monkeypatch, job):
+    monkeypatch.setitem(SLICINGS, "month", replace(COARSE, key_buckets=2, key_stripe=1))
+    for batch, ids in enumerate([range(20_000), range(0, 20_000, 999)]):
+        landed = at(f"2025-03-0{batch + 1}")
+        records = {
+            "raw_order": [(n, n, n // 2, f"{n}.{batch}", "1A", "Booked") for n in ids],
+            "raw_trip": [(n // 2, f"From {n // 2}", "Ka", n, "2025-04-01", None) for n in ids],
+            "raw_customer": [(n, f"Name {n} {batch}", None, None, None) for n in ids],
+        }
+        for name, rows in records.items():
+            (folder := tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            texts = [[None if value is None else str(value) for value in row] for row in rows]
+            table = arrow_table(name, [(2 * n + batch, landed, *row) for n, row in zip(ids, texts)])
+            pq.write_table(table, folder / f"{batch}.parquet")
+    job(spark, str(tmp_path), warehouse.root, Pace(max_files=1))
+    for name in set(warehouse.table_names()) - {orders.TRIP_ROUTES, orders.ORDERS_WITHOUT_KEY.name}:
+        after, before = warehouse.table(name).history()
+        assert after.slices_changed_since(before) == before.slices
+        assert sum(part.size_bytes for part in set(after.parts) - set(before.parts)) < before.size_bytes / 10
+
+
 def test_records_without_a_key_are_set_aside_once(spark, awkward_dir, warehouse):
     orders.stream_order_upsert(spark, awkward_dir, warehouse.root)
     expected = f"SELECT DISTINCT record_id FROM ({sql.ORDER_RECORDS}) WHERE order_id IS NULL"
-    assert_matches_sql(warehouse.table(orders.ORDERS_WITHOUT_KEY).read().select("record_id"), awkward_dir, expected)
+    assert_matches_sql(orders.ORDERS_WITHOUT_KEY.read(warehouse).select("record_id"), awkward_dir, expected)
 
 
 def test_alerts_wait_for_their_deadline(spark, awkward_dir):
