@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.operators.joins import broadcast_if_few
-from seatlake.session import SHUFFLE_PARTITIONS, materialize, size_shuffles
-from seatlake.sources.raw import read_input
-from seatlake.storage.files import Folder
+from seatlake.session import SHUFFLE_PARTITIONS, materialize
+from seatlake.sources.raw import prepare_for_input, read_input
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read a job's main table, and size the session's shuffles for it."""
-    size_shuffles(spark, Folder(spark, data_dir).usage(f"{name}.parquet")[1])
+    prepare_for_input(spark, data_dir, name)
     return read_table(spark, data_dir, name)
 
 
