@@ -29,8 +29,8 @@ Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
 
 
 def buckets_for(texts: DataFrame) -> int:
-    """Enough buckets for each to fit a task's memory, and for all partitions to get several."""
-    return max(4 * shuffle_width(texts), total_bytes(texts) // TEXT_BYTES_PER_BUCKET)
+    """Enough buckets for each to fit a task's memory, and one per partition. More would only shorten the packs."""
+    return max(shuffle_width(texts), total_bytes(texts) // TEXT_BYTES_PER_BUCKET)
 
 
 def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
