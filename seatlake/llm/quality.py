@@ -19,8 +19,10 @@ from seatlake.llm.corpus import labelled_sample, store, texts_of
 from seatlake.llm.ordinal import fit_cumulative_link, sigmoid
 
 MAX_EXAMPLES, MAX_FEATURES = 10_000, 1024
-# A feature gets a weight only if its correlation with the grade is this many standard errors from zero.
-MIN_EVIDENCE = 3.0
+# To get a weight, a feature must occur in this many examples, and correlate with them by this many standard errors.
+MIN_SUPPORT, MIN_EVIDENCE = 3, 3.0
+# Features are picked in rounds, these shares of them at a time, each by what the model so far gets wrong.
+ROUND_SHARES = (1 / 8, 7 / 8)
 
 # Word beginnings of these numbers of bytes stand in for stems.
 STEM_SIZES = (4, 5, 6, 7)
@@ -84,46 +86,38 @@ class QualityModel:
     thresholds: np.ndarray
     grades: np.ndarray
 
-    def tails(self, texts: Sequence[bytes]) -> np.ndarray:
-        """For each text and grade, the probability of that grade or a better one."""
+    def chances(self, texts: Sequence[bytes]) -> np.ndarray:
+        """For each text and grade, the probability of that grade."""
         owners, hashes, values = text_features(texts, self.hashes)
         scores = np.bincount(owners, values * self.weights[np.searchsorted(self.hashes, hashes)], len(texts))
-        return sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds))
+        return -np.diff(sigmoid(scores[:, None] - self.thresholds), prepend=1, append=0)
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The hashes of the features that are most correlated with the grade."""
+def _telling_features(examples: DataFrame, model: QualityModel, limit: int) -> np.ndarray:
+    """The hashes of the features that are most correlated with the model's errors."""
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
+            expected = model.chances(chunk["text"].to_pylist()) @ model.grades
+            yield pa.record_batch({"text": chunk["text"], "error": chunk["grade"].to_numpy() - expected})
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in with_errors(batches):
             owners, hashes, values = text_features(chunk["text"].to_pylist())
-            starts = np.flatnonzero(changes(hashes))
-            terms = {"x": values, "xx": values**2, "xy": values * (chunk["grade"].to_numpy()[owners] - mean)}
+            starts, errors = np.flatnonzero(changes(hashes)), chunk["error"].to_numpy()[owners] - mean
+            terms = {"n": np.ones_like(values), "x": values, "xx": values**2, "xy": values * errors}
             yield pa.record_batch({"hash": hashes[starts]} | {k: np.add.reduceat(v, starts) for k, v in terms.items()})
 
-    count, mean, spread = examples.agg(F.count("*"), F.avg("grade"), F.stddev_pop("grade")).first()
-    features = examples.mapInArrow(sums, "hash long, x double, xx double, xy double").groupBy("hash")
+    moments = F.count("*"), F.avg("error"), F.stddev_pop("error") + 1e-9
+    count, mean, spread = examples.mapInArrow(with_errors, "text binary, error double").agg(*moments).first()
+    features = examples.mapInArrow(sums, "hash long, n double, x double, xx double, xy double").groupBy("hash")
     evidence = F.abs(F.sum("xy")) / spread / F.sqrt(F.sum("xx") - F.sum("x") ** 2 / count + 1e-6)
-    telling = features.agg(F.round(evidence, 6).alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
-    return np.sort(telling.orderBy(F.desc("evidence"), "hash").limit(max_features).toArrow()["hash"].to_numpy())
-
-
-def fit_quality_model(
-    documents: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
-) -> QualityModel:
-    """Learn from `ratings` of `doc_id` and an integer `grade`, higher being better. Null grades are left out.
+    scored = features.agg(F.when(F.sum("n") >= MIN_SUPPORT, F.round(evidence, 6)).alias("evidence"))
+    best = scored.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "hash").limit(limit)
+    return best.toArrow()["hash"].to_numpy()
 
-    At most `max_examples` ratings are used, chosen by the hash of their id. Spark picks the
-    `max_features` features that tell most about them, so the matrix that is fitted has a fixed
-    bound: 40 MB by default. With one grade only, the model gives every text that grade.
-    """
-    graded = ratings.select("doc_id", F.col("grade").cast("long")).dropna()
-    examples = store(labelled_sample(texts_of(documents), graded, max_examples))
-    grades = np.sort(examples.select("grade").distinct().toArrow()["grade"].to_numpy())
-    if len(grades) < 2:
-        return QualityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), grades)
-    chosen = _telling_features(examples, max_features)
 
+def _fit(examples: DataFrame, chosen: np.ndarray, grades: np.ndarray) -> QualityModel:
     def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             owners, hashes, values = text_features(chunk["text"].to_pylist(), chosen)
@@ -137,6 +131,27 @@ def fit_quality_model(
     return QualityModel(chosen[weights != 0], weights[weights != 0], thresholds, grades)
 
 
+def fit_quality_model(
+    documents: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
+) -> QualityModel:
+    """Learn from `ratings` of `doc_id` and an integer `grade`, higher being better. Null grades are left out.
+
+    At most `max_examples` ratings are used, chosen by the hash of their id. Spark picks the
+    `max_features` features that tell most about them, so the matrix that is fitted has a fixed
+    bound: 40 MB by default. The second round of picking finds the signs of rare faults, which the
+    common ones crowd out of the first. With one grade only, the model gives every text that grade.
+    """
+    graded = ratings.select("doc_id", F.col("grade").cast("long")).dropna()
+    examples = store(labelled_sample(texts_of(documents), graded, max_examples))
+    grades = np.sort(examples.select("grade").distinct().toArrow()["grade"].to_numpy())
+    chosen = np.empty(0, np.int64)
+    model = QualityModel(chosen, np.empty(0), np.empty(0), grades[:1])
+    for share in ROUND_SHARES if len(grades) > 1 else ():
+        chosen = np.union1d(chosen, _telling_features(examples, model, int(share * max_features)))
+        model = _fit(examples, chosen, grades)
+    return model
+
+
 def grade_documents(
     documents: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
@@ -150,7 +165,7 @@ def grade_documents(
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            chances = -np.diff(model.tails(chunk["text"].to_pylist()), append=0)
+            chances = model.chances(chunk["text"].to_pylist())
             figures = {"expected_grade": chances @ grades, "tail_probability": chances @ (grades >= min_grade)}
             yield pa.record_batch({"doc_id": chunk["doc_id"]} | figures)
 
