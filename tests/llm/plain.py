@@ -1,13 +1,17 @@
-"""Brute-force versions of the operators, in plain Python. Each takes a dict from id to text."""
+"""Brute-force versions of the operators, in plain Python. Most take a dict from id to text."""
 
 from __future__ import annotations
 
+import os
 import re
+import struct
+import zlib
 from collections import Counter
 from hashlib import sha256
 from itertools import combinations, groupby
 
 import xxhash
+from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -99,3 +103,16 @@ def personal_data(texts: dict) -> list[tuple]:
         ]
         rows.append((doc_id, *map(len, spans), digest(",".join(span for kind in spans for span in kind))))
     return rows
+
+
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_ids(documents: list[tuple]) -> list[tuple]:
+    tokenizer, start, rows = Tokenizer.from_file(vocabulary()), 0, []
+    for doc_id, text in sorted((doc_id, text or "") for doc_id, text in documents):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        rows.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        start += len(ids)
+    return rows
