@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatlake.functions.parsing import is_unreadable
-from seatlake.functions.times import following_days
+from seatlake.functions.times import following_days, timestamp
+from seatlake.operators.incremental import high_water_mark
 from seatlake.operators.joins import union_all
 from seatlake.session import materialize
-from seatlake.sources.raw import FEEDS, Feed, RawTables, read_raw
+from seatlake.sources.raw import FEEDS, ORDER, Feed, RawTables, read_input, read_raw
 
 BASELINE_DAYS = 14
 MIN_BASELINE_LOADS = 12
+# Volume follows the time of day, so a load is compared with those of the same quarter of the day.
+PERIOD_HOURS = 6
 
 # Thousands of loads are scored, so only a very unlikely one is worth a look.
 ALERT_SCORE = 4.5
@@ -30,36 +35,68 @@ QUARTILE_RANGE = 1.349
 RATE_DRIFT = 0.1
 
 
-def load_figures(raw: RawTables) -> DataFrame:
+def load_figures(raw: RawTables, feeds: Mapping[str, Feed] = FEEDS) -> DataFrame:
     """Per feed and hour of loading: the rows, and those with an unreadable or a missing value."""
 
-    def flagged(feed: Feed) -> DataFrame:
+    def flagged(table: str, feed: Feed) -> DataFrame:
         unreadable = reduce(or_, [is_unreadable(name, reader) for name, reader in feed.readers.items()])
-        return raw[feed.name].select(
-            F.lit(feed.name).alias("table_name"),
+        return raw[table].select(
+            F.lit(table).alias("table_name"),
             F.date_trunc("hour", "loaded_at").alias("load_hour"),
             unreadable.alias("unreadable"),
             F.expr(" OR ".join(f"coalesce(trim({name}), '') = ''" for name in feed.columns)).alias("incomplete"),
         )
 
     faults = [F.count_if(name).alias(f"{name}_rows") for name in FAULTS]
-    loads = union_all(map(flagged, FEEDS.values())).groupBy("table_name", "load_hour")
+    loads = union_all(map(flagged, feeds, feeds.values())).groupBy("table_name", "load_hour")
     return loads.agg(F.expr("count(1) AS row_count"), *faults)
 
 
-def scored_loads(loads: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """Score each of `load_figures` against its feed's loads on the days before, in standard deviations.
+def with_silent_hours(loads: DataFrame, until: datetime | None = None) -> DataFrame:
+    """Add a load of no rows for each hour in which a feed sent nothing, with the `silent_hours` of its gap.
+
+    A feed counts from its first load up to `until`, by default the last load of any feed.
+    """
+    last = F.date_trunc("hour", timestamp(until or high_water_mark(loads, "load_hour")))
+    hour = F.expr("INTERVAL 1 HOUR")
+    resumed = F.coalesce(F.lead("load_hour").over(Window.partitionBy("table_name").orderBy("load_hour")), last + hour)
+    gaps = loads.withColumn("silent_hours", F.timestamp_diff("HOUR", "load_hour", resumed) - 1)
+    silent = gaps.where("silent_hours > 0").withColumn("step", F.expr("explode(sequence(1, silent_hours))")).selectExpr(
+        "table_name", "timestampadd(HOUR, step, load_hour) AS load_hour", "silent_hours"
+    )
+    return union_all([loads, silent]).fillna(0, ["row_count", "silent_hours", *[f"{name}_rows" for name in FAULTS]])
+
+
+def _silence_score() -> str:
+    """SQL for how unlikely a gap is, allowing for the doubt about its feed's share of empty hours.
+
+    The chance of n more empty hours, after e among N, is the product of (e + i) / (N + i) for i below n.
+    """
+
+    def log_product(start: str) -> str:
+        return f"(({start} + silent_hours) * ln({start} + silent_hours) - ({start}) * ln({start}))"
+
+    return f"sqrt(2 * ({log_product('past_loads + 1')} - {log_product('empty_loads + 0.5D')}))"
+
+
+def scored_loads(loads: DataFrame, alert_score: float = ALERT_SCORE, until: datetime | None = None) -> DataFrame:
+    """Score each hour of `load_figures`, empty ones too, against its feed's days before, in standard deviations.
 
     Counts are compared by their square roots, and volume by quartiles, which one wild load does
-    not move. Scores are null while a feed has too short a past. `anomaly` names what stands out.
+    not move. A gap is scored by how seldom its feed has had an empty hour, so that even a quiet
+    feed's outage shows in time. Scores are null while a feed has too short a past. `anomaly` names
+    what stands out.
     """
+    hours = with_silent_hours(loads, until)
+    placed = hours.withColumn("period", F.expr(f"hour(load_hour) DIV {PERIOD_HOURS}"))
     baselines = (
-        loads.withColumn("day", following_days(F.date_add(F.to_date("load_hour"), 1), BASELINE_DAYS))
-        .groupBy("table_name", "day")
+        placed.withColumn("day", following_days(F.date_add(F.to_date("load_hour"), 1), BASELINE_DAYS))
+        .groupBy("table_name", "day", "period")
         .agg(
             F.expr("count(1) AS past_loads"),
+            F.expr("count_if(row_count = 0) AS empty_loads"),
             F.expr("percentile(sqrt(row_count), array(0.25, 0.5, 0.75)) AS quartiles"),
-            *[F.expr(f"sum({name}_rows) / sum(row_count) AS {name}_rate") for name in FAULTS],
+            *[F.expr(f"try_divide(sum({name}_rows), sum(row_count)) AS {name}_rate") for name in FAULTS],
         )
         .where(F.col("past_loads") >= MIN_BASELINE_LOADS)
     )
@@ -71,23 +108,34 @@ def scored_loads(loads: DataFrame, alert_score: float = ALERT_SCORE) -> DataFram
     ]
     findings = {
         "surge": f"volume_score > {alert_score}",
-        "slump": f"volume_score < -{alert_score}",
+        "slump": f"row_count > 0 AND volume_score < -{alert_score}",
+        "outage": f"row_count = 0 AND greatest(-volume_score, silence_score) > {alert_score}",
         **{name: f"{name}_score > {alert_score}" for name in FAULTS},
     }
     named = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in findings.items())
     return (
-        loads.withColumn("day", F.to_date("load_hour"))
-        .join(baselines, ["table_name", "day"], "left")
+        placed.withColumn("day", F.to_date("load_hour"))
+        .join(baselines, ["table_name", "day", "period"], "left")
         .selectExpr(
-            *loads.columns,
+            *hours.columns,
             "pow(quartiles[1], 2) AS usual_rows",
             f"(sqrt(row_count) - quartiles[1]) / {spread} AS volume_score",
+            f"{_silence_score()} AS silence_score",
             *fault_scores,
         )
         .withColumn("anomaly", F.expr(f"nullif(concat_ws(',', {named}), '')"))
     )
 
 
-def detect_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every hourly load of every raw feed, and name what is unusual about it, if anything."""
-    return scored_loads(materialize(load_figures(read_raw(spark, data_dir))))
+def detect_load_anomalies(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
+    """Score every hour of every raw feed, and name what is unusual about it, if anything.
+
+    Give `until` to see that all feeds have fallen silent together.
+    """
+    return scored_loads(materialize(load_figures(read_raw(spark, data_dir))), until=until)
+
+
+def detect_partner_anomalies(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
+    """Score every hour of the sales partner's order feed, which no model reads, in the same way."""
+    partner = RawTables(lambda name: read_input(spark, data_dir, name, ORDER.schema))
+    return scored_loads(materialize(load_figures(partner, {"partner_orders": ORDER})), until=until)

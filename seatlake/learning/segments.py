@@ -20,8 +20,8 @@ HABITS = ("order_count", "revenue_eur", "recency_days")
 DEFAULT_TODAY = DEFAULT_RUN_TIME.date()
 
 STARTS = 4
-# The width of a grid cell, in standard deviations.
-GRID_STEP = 0.05
+# Rounds of drawing candidate centres. Tight groups far apart need more than the usual two.
+INITIAL_ROUNDS = 5
 
 
 def customer_habits(fct_orders: DataFrame, today: date) -> DataFrame:
@@ -35,29 +35,32 @@ def customer_habits(fct_orders: DataFrame, today: date) -> DataFrame:
 
 
 def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """k-means can settle in a poor optimum, so it is started several times.
+    """Cluster distinct points, each weighted by its `count`.
 
-    It iterates over the weighted cells of a fine grid, of which there are few however many the points are.
+    k-means can settle in a poor optimum or leave a centre without points, so it is started several times.
     """
-    cell = F.transform("point", lambda value: F.round(value / GRID_STEP) * GRID_STEP)
-    cells = materialize(points.groupBy(cell.alias("point")).count()).withColumn("features", array_to_vector("point"))
 
-    def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, weightCol="count", maxIter=30, tol=0.02).fit(cells)
+    def fit(start: int) -> tuple[int, float, KMeansModel]:
+        settings = {"initSteps": INITIAL_ROUNDS, "maxIter": 30, "tol": 0.02}
+        model = KMeans(k=segments, seed=seed + start, weightCol="count", **settings).fit(points)
+        return -model.summary.cluster.distinct().count(), model.summary.trainingCost, model
 
-    models = side_by_side(points.sparkSession, range(STARTS), fit)
-    return min(models.values(), key=lambda model: model.summary.trainingCost)
+    return min(side_by_side(points.sparkSession, range(STARTS), fit).values(), key=lambda found: found[:2])[2]
 
 
 def with_segments(habits: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
-    """Add a `segment` by k-means on the standardized logarithms of `HABITS`; 0 spends the least."""
+    """Add a `segment` by k-means on the standardized logarithms of `HABITS`; 0 spends the least.
+
+    With fewer distinct points than segments, each point is a segment of its own.
+    """
     habits = materialize(habits)
     moments = habits.selectExpr(*[f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in HABITS]).first()
-    if not any(spread for _, spread in moments):
-        return habits.withColumn("segment", F.lit(0))
-    scaled = [(F.log1p(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(HABITS, moments)]
+    scaled = [(F.log1p(name) - F.lit(mean)) / (spread or 1.0) for name, (mean, spread) in zip(HABITS, moments)]
     points = habits.withColumn("point", F.array(*scaled))
-    model = _best_clustering(points, segments, seed)
+    distinct = materialize(points.groupBy("point").count())
+    if (segments := min(segments, distinct.count())) < 2:
+        return habits.withColumn("segment", F.lit(0))
+    model = _best_clustering(distinct.withColumn("features", array_to_vector("point")), segments, seed)
     spending = [center[HABITS.index("revenue_eur")] for center in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

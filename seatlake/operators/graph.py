@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.operators.joins import lookup
-from seatlake.session import SHUFFLE_PARTITIONS, materialize
+from seatlake.session import materialize
 
-# Joining paths to paths costs up to pairs ** 1.5 rows, so it is done up to a billion of them.
-DOUBLING_PAIR_LIMIT = 1_000_000
+PATHS_PER_TASK = 2_000_000
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -45,31 +44,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
-def shortest_paths(edges: DataFrame, doubling_limit: int = DOUBLING_PAIR_LIMIT) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """For edges from `source` to `target` at a positive `cost`: the least `hops` and `cost` of each pair.
 
-    Each pass extends only the paths that the last one improved. While the pairs are few, it
-    extends them by all known paths, which doubles the reach of a pass; beyond that, by one edge.
+    Each pass extends by one edge the paths that the last one improved.
     """
     first = edges.where("source != target").groupBy("source", "target").agg(F.min("cost").alias("cost"))
-    best = single = materialize(first.selectExpr("source", "target", "1 AS hops", "cost", "true AS improved"))
-    # The join gives far more rows than it takes, so its tasks are not sized by their input.
-    tasks = int(edges.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    while True:
-        pairs, improved = best.selectExpr("count(1)", "count_if(improved)").first()
-        if not improved:
-            return best.drop("improved")
-        onward = (best if pairs <= doubling_limit else single).selectExpr(
-            "source AS target", "target AS beyond", "hops AS more_hops", "cost AS more_cost"
-        )
+    best = materialize(first.selectExpr("source", "target", "1 AS hops", "cost", "true AS improved"))
+    onward = best.selectExpr("source AS target", "target AS beyond", "cost AS more_cost")
+    (degree,) = best.selectExpr("ceil(try_divide(count(1), count(DISTINCT source)))").first()
+    while improved := best.where("improved").count():
+        # The join gives far more rows than it takes, so its tasks are sized by what it will give.
+        tasks = 1 + improved * degree // PATHS_PER_TASK
         longer = (
             best.where("improved")
             .repartition(tasks, "source")
             .join(onward, "target")
             .where("source != beyond")
-            .selectExpr("source", "beyond", "hops + more_hops", "cost + more_cost", "false")
+            .selectExpr("source", "beyond", "hops + 1", "cost + more_cost", "false")
         )
         known = best.selectExpr("source", "target", "hops", "cost", "true AS known")
         unchanged = "min(hops) <=> min(IF(known, hops, NULL)) AND min(cost) <=> min(IF(known, cost, NULL))"
         figures = ["min(hops) AS hops", "min(cost) AS cost", f"NOT ({unchanged}) AS improved"]
         best = materialize(known.union(longer).groupBy("source", "target").agg(*map(F.expr, figures)))
+    return best.drop("improved")

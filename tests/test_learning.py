@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatlake.learning import anomalies, cancellations, demand, prices, segments, sql
 from seatlake.models.full_refresh import fresh_models
 from seatlake.sources.raw import FEEDS, read_raw
-from tests.support import assert_matches_sql, assert_rows, at, job_name, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, at, job_name, rows_of, run_sql, write_inputs
 
 # Each job's learned column, and SQL for its other columns.
 GIVEN = {
@@ -77,6 +77,18 @@ def test_segments_are_tight_and_ordered_by_spending(spark, large_sample_dir):
     assert by_segment.revenue_eur.mean().is_monotonic_increasing
 
 
+@pytest.mark.parametrize("points", [2, 4, 200])
+def test_close_points_in_two_groups_use_as_many_segments_as_they_can(spark, points):
+    habits = spark.range(2 * points).selectExpr(
+        "1 + id % 2 * 50 AS order_count",
+        f"1000 + id % 2 * 90000 + id % {points} / 100 AS revenue_eur",
+        "7 AS recency_days",
+    )
+    segmented = segments.with_segments(habits).select("revenue_eur", "segment").distinct().collect()
+    assert len(segmented) == points
+    assert {row.segment for row in segmented} == set(range(min(points, 5)))
+
+
 def test_the_forecast_beats_each_city_mean_in_every_fortnight(spark, large_sample_dir):
     error_shares = []
     for start in (demand.FORECAST_START - timedelta(weeks=weeks) for weeks in (0, 5, 10)):
@@ -118,4 +130,30 @@ def test_every_load_is_scored_and_few_stand_out(spark, large_sample_dir):
     loads = as_pandas(anomalies.detect_load_anomalies(spark, large_sample_dir))
     sizes = {name: run_sql(large_sample_dir, f"SELECT record_id FROM {name}").num_rows for name in FEEDS}
     assert loads.groupby("table_name").row_count.sum().to_dict() == sizes
-    assert 0 < loads.anomaly.notna().mean() < 0.02
+    delivered = loads.query("row_count > 0")
+    assert 0 < delivered.anomaly.notna().mean() < 0.02
+    # Some feeds of the sample really end a week or two before the others.
+    still_sending = loads.load_hour <= loads.table_name.map(delivered.groupby("table_name").load_hour.max())
+    assert loads[still_sending].anomaly.notna().mean() < 0.01
+
+
+def test_an_outage_a_surge_and_a_burst_of_faults_in_raw_tables_are_flagged(spark, tmp_path):
+    hours = [at("2025-01-01") + timedelta(hours=hour) for hour in range(480)]
+    sizes = dict.fromkeys(range(480), 20) | dict.fromkeys(range(400, 448), 0) | {300: 200}
+    orders = [
+        (1000 * hour + n, hours[hour], str(n), "7", "1", "free" if hour == 350 else "9.90", "1A", "Booked")
+        for hour, size in sizes.items()
+        for n in range(size)
+    ]
+    airplanes = [(hour, hours[hour], "5", "Kelka 45", "Aldervane") for hour in range(470)]
+    loads = anomalies.detect_load_anomalies(spark, write_inputs(tmp_path, raw_order=orders, raw_airplane=airplanes))
+    expected = [("raw_order", hours[300], "surge"), ("raw_order", hours[350], "unreadable")]
+    expected += [("raw_order", hour, "outage") for hour in hours[400:448]]
+    expected += [("raw_airplane", hour, "outage") for hour in hours[470:]]
+    assert_rows(loads.where("anomaly IS NOT NULL").select("table_name", "load_hour", "anomaly"), expected)
+
+
+def test_the_partner_feed_shows_every_kind_of_trouble(spark, large_sample_dir):
+    loads = as_pandas(anomalies.detect_partner_anomalies(spark, large_sample_dir))
+    assert {"outage", "slump", "surge", *anomalies.FAULTS} <= set(loads.anomaly)
+    assert loads.anomaly.notna().mean() < 0.1

@@ -170,8 +170,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(nodes for _, nodes in rows_of(members)) == [[-3, -2, -1], list(range(300)), list(range(1000, 1200))]
 
 
-@pytest.mark.parametrize("doubling_limit", [0, 100, graph.DOUBLING_PAIR_LIMIT])
-def test_shortest_paths_equal_floyd_warshall(spark, doubling_limit):
+def test_shortest_paths_equal_floyd_warshall(spark):
     random, nodes, never = Random(4), range(16), (float("inf"),) * 2
     edges = [(random.choice(nodes), random.choice(nodes), random.choice([1, 2, 50])) for _ in range(40)]
     best = {(a, b): (1, cost) for a, b, cost in sorted(edges, reverse=True)}
@@ -180,7 +179,7 @@ def test_shortest_paths_equal_floyd_warshall(spark, doubling_limit):
         best[a, b] = tuple(map(min, best.get((a, b), never), through))
     expected = [(a, b, *figures) for (a, b), figures in best.items() if a != b and figures != never]
     frame = spark.createDataFrame(edges, "source int, target int, cost long")
-    assert_rows(graph.shortest_paths(frame, doubling_limit), expected)
+    assert_rows(graph.shortest_paths(frame), expected)
 
 
 @cache
