@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.concurrency import side_by_side
@@ -17,7 +19,7 @@ from seatlake.operators.joins import union_all
 from seatlake.plans.refresh import Run, refresh
 from seatlake.session import materialize
 from seatlake.sources.model_files import model_rows
-from seatlake.sources.raw import AIRPLANE_MODEL, FEEDS, Feed, RawTables, pii_tags, read_input
+from seatlake.sources.raw import AIRPLANE_MODEL, FEEDS, Feed, RawTables, raw_metadata, read_input
 from seatlake.sources.sheets import as_text, sheet_rows, with_safe_names
 from seatlake.sources.uploads import SHEET_FEEDS, choose_files, chosen_files, read_uploads
 from seatlake.storage.catalog import register
@@ -30,10 +32,8 @@ PROBLEMS_TABLE = "quality.landing_problems"
 # Where a landed row came from. No safe name has two underscores in a row, so none can collide.
 ORIGIN = {"file_id": "__file_id", "uploaded_at": "__uploaded_at", "position": "__position"}
 
-# A sheet without a header row brings new column names in every file. So only the most used
-# undeclared names become columns, and the cells of all others are kept together as JSON.
-MAX_UNDECLARED_COLUMNS = 200
-OTHER_CELLS = "__other_cells"
+# A sheet that has none of its table's columns probably lacks its header row. It lands, but is reported.
+NO_DECLARED_COLUMN = "no_declared_column"
 
 
 @dataclass(frozen=True)
@@ -49,49 +49,55 @@ class Landing:
         return "no_workbook" in self.problems
 
 
-def uploaded_rows(uploads: DataFrame, feeds: Sequence[Feed], choices: DataFrame | None = None) -> DataFrame:
+def uploaded_rows(uploads: DataFrame, feeds: Sequence[Feed], choices: DataFrame) -> DataFrame:
     """The rows of the files chosen for `feeds`: `table_name`, origin, and `cells` or a `problem`."""
-    sheets = [feed for feed in feeds if feed in SHEET_FEEDS]
-    rows = [sheet_rows(chosen_files(uploads, sheets, choices))] if sheets else []
-    if AIRPLANE_MODEL in feeds:
-        rows.append(model_rows(chosen_files(uploads, [AIRPLANE_MODEL], choices)))
-    return union_all(rows)
-
-
-def _landed_columns(rows: DataFrame, feeds: Sequence[Feed], limit: int) -> dict[str, list[str]]:
-    """Per table, its declared columns and at most `limit` further ones."""
-    most_used = Window.partitionBy("table_name").orderBy(F.desc("count"), "name")
-    found = (
-        rows.selectExpr("table_name", "explode(map_keys(cells)) AS name")
-        .groupBy("table_name", "name")
-        .count()
-        .withColumn("place", F.row_number().over(most_used))
-        .where(F.col("place") <= limit + max(len(feed.columns) for feed in feeds))
-        .collect()
-    )
+    files = chosen_files(uploads, feeds, choices)
+    is_model_file = F.col("table_name") == AIRPLANE_MODEL.landing_table
+    return union_all([sheet_rows(files.where(~is_model_file)), model_rows(files.where(is_model_file))])
+
+
+def _landed_columns(rows: DataFrame, feeds: Sequence[Feed]) -> dict[str, list[str]]:
+    """Per table, its declared columns and all further ones. A sheet's first row has all names of its header.
+
+    Spark takes names that are equal in upper case, as 's' and 'ſ' are, for one column. So all but
+    the first of such names get a number after two underscores.
+    """
+    headers = rows.where(f"position = 1 OR table_name = '{AIRPLANE_MODEL.landing_table}'")
+    found = headers.selectExpr("table_name", "explode(map_keys(cells)) AS name").distinct().collect()
     columns = {}
     for feed in feeds:
-        # Spark would take names for one column that are equal in upper case, as 's' and 'ſ' are.
-        names = {name.upper(): name for name in feed.columns}
-        for row in sorted(found, key=lambda row: row.place):
-            if row.table_name == feed.landing_table and len(names) < len(feed.columns) + limit:
-                names.setdefault(row.name.upper(), row.name)
+        further = {name for table, name in found if table == feed.landing_table} - set(feed.columns)
+        names, uses = set(), Counter()
+        for name in (*feed.columns, *sorted(further)):
+            uses[name.upper()] += 1
+            names.add(name if uses[name.upper()] == 1 else f"{name}__{uses[name.upper()]}")
         first = ("manufacturer", "model") if feed is AIRPLANE_MODEL else feed.columns
-        columns[feed.landing_table] = [*first, *sorted(set(names.values()) - set(first))]
+        columns[feed.landing_table] = [*first, *sorted(names - set(first))]
     return columns
 
 
+def _header_name(column: str) -> str:
+    return re.sub(r"__\d+$", "", column)
+
+
 def _as_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    others = f"map_filter(cells, (name, text) -> name NOT IN ({', '.join(map(sql_text, columns))}))"
+    cells = {name: F.expr(f"cells[{sql_text(_header_name(name))}]") for name in columns}
     return rows.select(
-        *[F.expr(f"cells[{sql_text(name)}]").alias(name, metadata=pii_tags(name)) for name in columns],
-        F.expr(f"nullif(to_json({others}), '{{}}') AS {OTHER_CELLS}"),
+        *[cell.alias(name, metadata=raw_metadata(name)) for name, cell in cells.items()],
         *[F.expr(f"CAST({source} AS STRING) AS {name}") for source, name in ORIGIN.items()],
     )
 
 
-def _problems(choices: DataFrame, rows: DataFrame, tables: Sequence[str]) -> DataFrame:
-    unreadable = rows.where("problem IS NOT NULL").select("folder", "table_name", "problem", "file_id", "file_name")
+def _problems(choices: DataFrame, rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    tables = [feed.landing_table for feed in feeds]
+    declared = " ".join(f"WHEN '{feed.landing_table}' THEN array{feed.columns}" for feed in feeds)
+    headerless = f"position = 1 AND NOT arrays_overlap(map_keys(cells), CASE table_name {declared} END)"
+    unreadable = (
+        rows.where("position <= 1")
+        .withColumn("problem", F.expr(f"coalesce(problem, IF({headerless}, '{NO_DECLARED_COLUMN}', NULL))"))
+        .where("problem IS NOT NULL")
+        .select("folder", "table_name", "problem", "file_id", "file_name")
+    )
     absent = (
         choices.where(F.col("table_name").isin(*tables) & F.isnull("file_id"))
         .selectExpr("folder", "IF(outcome = 'missing', table_name, NULL) AS table_name", "outcome AS problem")
@@ -100,12 +106,7 @@ def _problems(choices: DataFrame, rows: DataFrame, tables: Sequence[str]) -> Dat
     return union_all([unreadable, absent])
 
 
-def land_uploads(
-    warehouse: Warehouse,
-    uploads: DataFrame,
-    feeds: Sequence[Feed] = tuple(FEEDS.values()),
-    max_undeclared_columns: int = MAX_UNDECLARED_COLUMNS,
-) -> Landing:
+def land_uploads(warehouse: Warehouse, uploads: DataFrame, feeds: Sequence[Feed] = tuple(FEEDS.values())) -> Landing:
     """Replace the raw table of each feed with the rows of its files in all upload folders.
 
     Every file is parsed once. One that is missing or unreadable never stops the load: it is
@@ -113,11 +114,11 @@ def land_uploads(
     """
     choices = materialize(choose_files(uploads))
     rows = materialize(uploaded_rows(uploads, feeds, choices), partition_by="table_name")
-    columns = _landed_columns(rows, feeds, max_undeclared_columns)
+    columns = _landed_columns(rows, feeds)
 
     def write(name: str) -> int:
         if name == PROBLEMS_TABLE:
-            content = _problems(choices, rows, list(columns))
+            content = _problems(choices, rows, feeds)
         else:
             content = _as_table(rows.where(f"table_name = '{name}' AND problem IS NULL"), columns[name])
         return warehouse.table(name).overwrite(content).row_count
@@ -128,7 +129,7 @@ def land_uploads(
     landing = Landing({name: row_counts[name] for name in columns}, problems)
     if problems:
         level = logging.ERROR if landing.failed else logging.WARNING
-        log.log(level, "Not all uploads could be landed: %s. See %s.", problems, PROBLEMS_TABLE)
+        log.log(level, "Some uploads have problems: %s. See %s.", problems, PROBLEMS_TABLE)
     return landing
 
 
@@ -155,16 +156,11 @@ def land_sheet(warehouse: Warehouse, sheet: DataFrame, name: str, append: bool =
 
 
 def _listed_cells(landed: DataFrame, name: str) -> DataFrame:
-    """The filled cells in the order of their names. Only rows with `OTHER_CELLS` need sorting for that."""
-    columns = sorted(set(landed.columns) - {OTHER_CELLS, *ORIGIN.values()})
-    in_order = ", ".join(f"{sql_text(column + '=')} || {quoted(column)}" for column in columns)
-    own = ", ".join(f"struct({sql_text(column)} AS key, {quoted(column)} AS value)" for column in columns)
-    every = f"sort_array(array({own}) || map_entries(from_json({OTHER_CELLS}, 'map<string, string>')))"
-    merged = f"array_join(transform({every}, cell -> cell.key || '=' || cell.value), '|')"
+    """The filled cells in the order of their names."""
+    columns = sorted(set(landed.columns) - set(ORIGIN.values()), key=_header_name)
+    cells = ", ".join(f"{sql_text(_header_name(column) + '=')} || {quoted(column)}" for column in columns)
     return landed.selectExpr(
-        f"'{name}' AS table_name",
-        f"bigint({ORIGIN['file_id']}) AS file_id",
-        f"IF({OTHER_CELLS} IS NULL, concat_ws('|', {in_order}), {merged}) AS cells",
+        f"'{name}' AS table_name", f"bigint({ORIGIN['file_id']}) AS file_id", f"concat_ws('|', {cells}) AS cells"
     )
 
 

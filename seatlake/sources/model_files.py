@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,26 +30,27 @@ def _models_in(content: str) -> Column:
 
     def text(value: object) -> str | None:
         if isinstance(value, (dict, list)):
-            return json.dumps(value, ensure_ascii=False)
-        return None if value is None else str(value)
+            value = json.dumps(value, ensure_ascii=False)
+        # An escape may name half of a surrogate pair, which no string column can hold.
+        return None if value is None else str(value).encode(errors="replace").decode()
 
-    def flatten(document: str) -> str | None:
+    def flatten(document: str | None) -> list[list[list[str | None]]] | None:
         try:
-            catalog = json.loads(document, parse_int=str, parse_float=str, parse_constant=refuse)
+            catalog = json.loads(document or "", parse_int=str, parse_float=str, parse_constant=refuse)
         except (ValueError, RecursionError):
             return None
         models = [
-            [("manufacturer", maker), ("model", model), *[(name, text(value)) for name, value in members(figures)]]
+            [list(map(text, pair)) for pair in (("manufacturer", maker), ("model", model), *members(figures))]
             for maker, offered in members(catalog)
             for model, figures in members(offered)
         ]
-        return json.dumps(models) if isinstance(catalog, dict) else None
+        return models if isinstance(catalog, dict) else None
 
-    @F.pandas_udf("string")
-    def flatten_all(documents: pd.Series) -> pd.Series:
-        return documents.map(flatten, na_action="ignore")
+    @F.arrow_udf("array<array<array<string>>>")
+    def flatten_all(documents: pa.Array) -> pa.Array:
+        return pa.array(map(flatten, documents.to_pylist()), pa.list_(pa.list_(pa.list_(pa.string()))))
 
-    return F.from_json(flatten_all(content), "array<array<array<string>>>")
+    return flatten_all(content)
 
 
 def model_rows(files: DataFrame) -> DataFrame:

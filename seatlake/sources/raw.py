@@ -26,12 +26,48 @@ from seatlake.storage.files import Folder
 # The kind of personal data in each column that holds any.
 PII_TYPES = {"email": "email", "phone_number": "phone"}
 
+# What each raw column holds. A name means the same in every feed that has it.
+DESCRIPTIONS = {
+    "record_id": "The number that the record got at landing; a retried delivery repeats it.",
+    "loaded_at": "The load that brought the record, in UTC.",
+    "customer_id": "The traveller's account number, as text.",
+    "name": "The name of the traveller or group, as typed.",
+    "customer_group_id": "The number of the traveller's group, if any; it may end in .0.",
+    "email": "The traveller's email address, as typed.",
+    "phone_number": "The traveller's phone number, in any format.",
+    "id": "The group's number, as text.",
+    "type": "The kind of group, such as Company.",
+    "registry_number": "The group's number in an official register, if it has one.",
+    "airplane_id": "The airplane's number, as text.",
+    "airplane_model": "The airplane's type, as its operator typed it.",
+    "manufacturer": "Who builds the airplane, as typed.",
+    "model": "The type's name in the catalog.",
+    "engine_type": "The name of the type's engine.",
+    "max_distance": "How far the type flies, in kilometres, as text.",
+    "max_seats": "How many passengers the type seats, as text.",
+    "max_weight": "What the type may weigh at take-off, in kilograms, as text.",
+    "trip_id": "The flight's number, as text.",
+    "origin_city": "Where the trip starts, as typed.",
+    "destination_city": "Where the trip ends, as typed.",
+    "start_timestamp": "The scheduled start, in epoch milliseconds or ISO text.",
+    "end_timestamp": "The scheduled end, in epoch milliseconds or ISO text.",
+    "order_id": "The order's number, as text.",
+    "price_eur": "The seat's price in euros, as text; closing records often omit it.",
+    "seat_no": "The seat, such as 3B, as typed.",
+    "status": "Where the order stands, such as Booked, in any case.",
+}
+
 
 def pii_tags(column: str) -> dict[str, object]:
     """The metadata that marks `column` as personal data; empty if it is none."""
     return {"pii": True, "pii_type": PII_TYPES[column]} if column in PII_TYPES else {}
 
 
+def raw_metadata(column: str) -> dict[str, object]:
+    """The description and the tags that are stored with a raw column."""
+    return {"comment": DESCRIPTIONS.get(column, "A column that only some uploads have."), **pii_tags(column)}
+
+
 @dataclass(frozen=True)
 class Feed:
     """One source table. `readers` say how its typed columns are read; `key` is its own id."""
@@ -53,9 +89,8 @@ class Feed:
 
     @property
     def schema(self) -> StructType:
-        landing = [StructField("record_id", LongType()), StructField("loaded_at", TimestampType())]
-        business = [StructField(name, StringType(), metadata=pii_tags(name)) for name in self.columns]
-        return StructType(landing + business)
+        types = {"record_id": LongType(), "loaded_at": TimestampType()} | dict.fromkeys(self.columns, StringType())
+        return StructType([StructField(name, kind, metadata=raw_metadata(name)) for name, kind in types.items()])
 
 
 CUSTOMER = Feed(

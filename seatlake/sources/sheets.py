@@ -25,7 +25,8 @@ NON_EMPTY_LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED_CELL}|"|\r(?!\n))++'
 NO_CONTENT = "no_content"
 COLLIDING_COLUMNS = "colliding_columns"
 
-LONG_SHEET_BYTES = 1 << 20
+# Neighbouring lines travel together, so that their common header compresses well.
+LINES_PER_RUN = 256
 
 # From here on, a double's digits are no longer all exact.
 PLAIN_NUMBER_LIMIT = 1e16
@@ -74,16 +75,16 @@ def sheet_rows(sheets: DataFrame) -> DataFrame:
     """One row per data row of each sheet in `content`, with its `position` and `cells`.
 
     `cells` maps the sheet's safe column names to the text as written, or to null for an empty or
-    missing cell. A sheet that cannot be read gives one row with a `problem` instead. Short sheets
-    are read where they lie; the lines of long ones are first dealt out over many tasks.
+    missing cell. A sheet that cannot be read gives one row with a `problem` instead. The content is
+    scanned once, and its lines are dealt out over all tasks before they are cut into cells.
     """
     kept = [name for name in sheets.columns if name != "content"]
-    sized = sheets.withColumn("is_long", F.expr(f"(octet_length(content) > {LONG_SHEET_BYTES}) IS TRUE"))
-    lines = _data_lines(sized, [*kept, "is_long"])
+    run = F.xxhash64(*kept, F.expr(f"position DIV {LINES_PER_RUN}"))
     cells = "map_from_arrays(column_names, transform(column_names, (name, i) -> nullif(get(texts, i), '')))"
     return (
-        lines.where("NOT is_long")
-        .union(lines.where("is_long").hint("rebalance", "position"))
+        _data_lines(sheets, kept)
+        .withColumn("run", run)
+        .hint("rebalance", "run")
         .withColumn("texts", computed_once(_cells(F.col("line"))))
         .selectExpr(*kept, "position", f"IF(problem IS NULL, {cells}, NULL) AS cells", "problem")
     )

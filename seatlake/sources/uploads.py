@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.functions.text import sql_text
+from seatlake.operators.joins import broadcast_if_few
 from seatlake.operators.ordered import with_preceding
 from seatlake.session import configure, materialize
 from seatlake.sources.raw import AIRPLANE_MODEL, FEEDS, Feed, prepare_for_input, read_input
@@ -86,11 +87,16 @@ def choose_files(uploads: DataFrame) -> DataFrame:
 
 
 def chosen_files(uploads: DataFrame, feeds: Sequence[Feed], choices: DataFrame | None = None) -> DataFrame:
-    """The uploads that feed one of `feeds`, each with its `table_name`."""
+    """The uploads that feed one of `feeds`, each with its `table_name`.
+
+    A file's name tells its table, and most files are chosen. So the few that are passed over are
+    left out by their ids, which are counted and then broadcast, and no content is shuffled.
+    """
     choices = choose_files(uploads) if choices is None else choices
-    wanted = choices.where(F.col("table_name").isin([feed.landing_table for feed in feeds]))
-    candidates = uploads.where(" OR ".join(f"{_preference(feed)} IS NOT NULL" for feed in feeds))
-    return candidates.join(wanted.select("file_id", "table_name"), "file_id")
+    tables = " ".join(f"WHEN {_preference(feed)} IS NOT NULL THEN '{feed.landing_table}'" for feed in feeds)
+    candidates = uploads.withColumn("table_name", F.expr(f"CASE {tables} END")).where("table_name IS NOT NULL")
+    passed_over = candidates.select("file_id").join(choices, "file_id", "left_anti")
+    return candidates.join(broadcast_if_few(passed_over, passed_over.count()), "file_id", "left_anti")
 
 
 def discover_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

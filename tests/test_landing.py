@@ -1,5 +1,7 @@
 """From uploaded files to raw tables. All file contents are made up for the tests."""
 
+import json
+
 import pytest
 
 from seatlake.functions.parsing import FALSE_WORDS, TRUE_WORDS
@@ -13,7 +15,7 @@ from seatlake.sources.raw import AIRPLANE_MODEL, FEEDS, ORDER
 from seatlake.sources.seeds import order_status_seed
 from seatlake.sources.sql import DISCOVERED_UPLOADS
 from tests import plain_uploads as plain
-from tests.support import assert_matches_sql, assert_rows, at, write_inputs
+from tests.support import assert_matches_sql, assert_rows, at, final_plan, write_inputs
 
 FEED_OF_TABLE = {feed.landing_table: feed for feed in FEEDS.values()}
 UPLOADED = at("2025-03-01")
@@ -115,18 +117,34 @@ def test_a_load_reports_its_problems_and_can_be_repeated(spark, warehouse, tmp_p
     assert {kind for name in FEED_OF_TABLE for _, kind in spark.table(name).dtypes} == {"string"}
 
 
-def test_cells_of_rare_columns_are_kept_beside_the_table(spark, warehouse, tmp_path):
-    files = uploads_of(spark, tmp_path, ("a/order.csv", "paid\ny\nn\n"), ("b/order.csv", "rare,ſtatus\nx,z\n"))
-    landing.land_uploads(warehouse, files, [ORDER], max_undeclared_columns=1)
-    landed = warehouse.table(ORDER.landing_table).read().select("paid", landing.OTHER_CELLS)
-    assert_rows(landed, [("y", None), ("n", None), (None, '{"rare":"x","ſtatus":"z"}')])
+def test_a_sheet_without_a_header_lands_and_is_reported(spark, warehouse, tmp_path):
+    uploads_of(spark, tmp_path, ("a/order.csv", "status\ny\n"), ("b/order.csv", "17,ſtatus\nx,z\n"))
+    cells = landing.load_raw(spark, str(tmp_path), warehouse.root).select("cells")
+    assert_rows(cells, [("status=y",), (f"{plain.column_name('17')}=x|ſtatus=z",)])
+    problems = warehouse.table(landing.PROBLEMS_TABLE).read().where("file_id IS NOT NULL")
+    assert_rows(problems.select("folder", "problem"), [("b", landing.NO_DECLARED_COLUMN)])
+    assert "Booked" in spark.table(ORDER.landing_table).schema["status"].metadata["comment"]
 
 
-def test_a_sheet_with_more_columns_than_the_table_takes_loses_no_cell(spark, tmp_path):
-    names = [f"note{number}" for number in range(landing.MAX_UNDECLARED_COLUMNS + 20)] + ["status"]
-    uploads_of(spark, tmp_path, ("a/order.csv", f"{','.join(names)}\n{','.join(names)}"))
+def test_every_header_and_attribute_becomes_a_column(spark, warehouse, tmp_path):
+    names = [f"note{number}" for number in range(250)]
+    catalog = json.dumps({"Aldervane": {"Kelka": dict(zip(names, names))}})
+    sheet = f"{','.join(names)}\n{','.join(names)}"
+    uploads_of(spark, tmp_path, ("a/order.csv", sheet), ("a/airplane_model.json", catalog))
     listed = "|".join(f"{name}={name}" for name in sorted(names))
-    assert_rows(landing.load_raw(spark, str(tmp_path)), [(ORDER.landing_table, 0, listed)])
+    assert_rows(
+        landing.load_raw(spark, str(tmp_path), warehouse.root).drop("table_name"),
+        [(0, listed), (1, f"manufacturer=Aldervane|model=Kelka|{listed}")],
+    )
+    for feed in (ORDER, AIRPLANE_MODEL):
+        assert set(names) < set(warehouse.table(feed.landing_table).version().schema.names)
+
+
+def test_sheets_are_scanned_once_and_no_content_is_joined_by_a_shuffle(spark, sample_dir, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(sheets.sheet_rows(uploads.chosen_files(uploads.read_uploads(spark, sample_dir), [ORDER])))
+    assert plan.count("content:string") == 1
+    assert plan.partition("content:string")[0].count("Exchange") == 1
 
 
 def test_a_stray_quote_costs_no_other_row(spark):
