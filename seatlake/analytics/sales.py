@@ -23,7 +23,7 @@ PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def publish_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Define the view `marts.orders_dashboard`. It follows the mart whenever that is registered anew."""
+    """Define the view `marts.orders_dashboard`. It follows the mart whenever that is published."""
     spark, mart = warehouse.spark, MODELS["mart_orders"].table
     view = f"{warehouse.schema_prefix}marts.orders_dashboard"
     # Summed as decimals, so that the mean does not depend on how the rows are partitioned.

@@ -17,7 +17,7 @@ from seatlake.models.definitions import MODELS, selected
 from seatlake.models.snapshots import SNAPSHOTS
 from seatlake.operators.incremental import LoadWindow
 from seatlake.operators.schema import SchemaMismatch
-from seatlake.plans import build, landing, maintenance, recovery, refresh, release
+from seatlake.plans import build, daily, erasure, landing, maintenance, recovery, refresh, release
 from seatlake.plans.scheduled import run_log
 from seatlake.quality import audits, gates, monitoring
 from seatlake.quality.checks import ERROR, store_findings
@@ -51,6 +51,10 @@ def _show(result: DataFrame) -> None:
 
 def _raw(warehouse: Warehouse, options: Options) -> RawTables:
     raw = read_raw(warehouse.spark, options.data) if options.data else landing.landed_raw_tables(warehouse)
+    if options.data and warehouse.table(erasure.RAW_COPY).current():
+        # Reading the source's own customer records again would bring erased contact data back.
+        erasure.copy_new_customer_records(warehouse, raw)
+        raw = erasure.with_stored_customers(warehouse, raw)
     return raw.strict() if options.strict else raw
 
 
@@ -115,12 +119,20 @@ def build_all(warehouse: Warehouse, options: Options) -> bool:
     return outcome.failed
 
 
-def run_once(warehouse: Warehouse, options: Options) -> None:
+def run_once(warehouse: Warehouse, options: Options) -> bool:
     """Make one incremental run or backfill. Started again with the same --run-ts, it resumes."""
     run = replace(_run_of(options), loaded_before=options.loaded_before, full_refresh=options.full_refresh)
     run = recovery.backfill_run("operations", options.backfill_start, options.backfill_end, run)
     run = recovery.backfill_run("fact", options.fact_backfill_start, options.fact_backfill_end, run)
-    _refresh(warehouse, options, [run.only(_chosen(options, list(MODELS)))])
+    run = run.only(_chosen(options, list(MODELS)))
+    if not options.gated:
+        _refresh(warehouse, options, [run])
+        return False
+    if options.data:
+        daily.describe_sources(warehouse, options.data)
+    result = daily.gated_run(warehouse, _raw(warehouse, options), run, daily.BLOCKING[options.gated])
+    _show(daily.daily_log(warehouse.spark, [result]))
+    return bool(result.failed)
 
 
 def catch_up(warehouse: Warehouse, options: Options) -> None:
@@ -167,6 +179,11 @@ def repair_mart(warehouse: Warehouse, options: Options) -> None:
     register(warehouse, [MODELS["mart_orders"].table])
 
 
+def erase(warehouse: Warehouse, options: Options) -> None:
+    """Erase the contact data of customers without a record since a given time, from all stored versions."""
+    erasure.erase_dormant_contacts(warehouse.spark, _data_dir(options), warehouse.root, options.dormant_since)
+
+
 def compact(warehouse: Warehouse, options: Options) -> None:
     """Rewrite a table's small files in sort order, and refresh its statistics."""
     warehouse.table(options.table).compact(options.everything)
@@ -265,6 +282,8 @@ def _parser() -> argparse.ArgumentParser:
     options = add("run", run_once)
     options.add_argument("--select", **selection)
     options.add_argument("--full-refresh", action="store_true")
+    gating = "also snapshot, check and audit, and skip all downstream of a failure of this kind; by default errors"
+    options.add_argument("--gated", nargs="?", const="errors", choices=daily.BLOCKING, help=gating)
     options.add_argument("--loaded-before", type=_time, help="see only the records loaded before this time")
     _add_lookbacks(options, refresh.Run())
     for flag in ("--backfill-start", "--backfill-end", "--fact-backfill-start", "--fact-backfill-end"):
@@ -284,6 +303,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("audit", audit)
     add("repair-mart", repair_mart)
+    add("erase", erase).add_argument("--dormant-since", type=_time, required=True)
     add("history", show_history).add_argument("table")
     add("unused", show_unused).add_argument("--keep-versions", type=int, default=7)
 
@@ -318,6 +338,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     slicing = SLICINGS.get(options.slice_by, warehouse.slicing)
     try:
         failed = options.command(replace(warehouse, slicing=slicing, schema_prefix=options.schema_prefix), options)
-    except (MissingTable, SchemaMismatch, DuplicateKeys) as refusal:
+    except (MissingTable, SchemaMismatch, DuplicateKeys, refresh.OutdatedBackfill) as refusal:
         raise SystemExit(str(refusal)) from refusal
     return 1 if failed else 0

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatlake.functions.times import latest_stamp, minutes_between, timestamp
-from seatlake.operators.joins import broadcast_if_few, lookup
+from seatlake.functions.times import latest_stamp, minutes_between
+from seatlake.operators.incremental import Bounds
+from seatlake.operators.joins import lookup, with_keys_in
 
 # SQL conditions for the orders that hold a seat, and for those that gave theirs back.
 SOLD = "order_status IN ('Booked', 'Finished')"
@@ -19,7 +18,7 @@ def customer_dimension(stg_customer: DataFrame, stg_customer_group: DataFrame) -
     """Customers with their group's attributes. Contact data stops at staging."""
     customers = stg_customer.select("customer_id", "customer_group_id", "customer_name")
     groups = stg_customer_group.withColumnRenamed("registry_number", "customer_group_registry_number")
-    return lookup(customers, groups, "customer_group_id")
+    return lookup(customers, groups, "customer_group_id", spread_nulls_by="customer_id")
 
 
 def airplane_dimension(stg_airplane: DataFrame, stg_airplane_model: DataFrame) -> DataFrame:
@@ -35,20 +34,20 @@ def order_fact(stg_order: DataFrame, stg_trip: DataFrame) -> DataFrame:
         .withColumnRenamed("updated_at", "trip_updated_at")
     )
     return (
-        lookup(stg_order, trips, "trip_id")
+        lookup(stg_order, trips, "trip_id", spread_nulls_by="order_id")
         .withColumn("updated_at", latest_stamp("updated_at", "trip_updated_at"))
         .drop("trip_updated_at")
     )
 
 
-def fact_inputs_since(since: datetime, stg_order: DataFrame, stg_trip: DataFrame) -> list[DataFrame]:
-    """Reduce the fact's inputs to the orders that changed, or whose trip did, at or after `since`.
+def fact_inputs_within(bounds: Bounds, stg_order: DataFrame, stg_trip: DataFrame) -> list[DataFrame]:
+    """The orders that changed, or whose trip did, since the start of `bounds`, and just their trips.
 
     The fact's stamp depends on both sides of its join, so Spark cannot push a lookback below
-    that join, and would shuffle every order ever placed in every run.
+    that join, and would shuffle every order and trip in every run.
     """
-    changed = F.col("updated_at") >= timestamp(since)
-    changed_trips = stg_trip.where(changed).select("trip_id")
-    changed_trips = broadcast_if_few(changed_trips, changed_trips.count())
-    on_changed_trips = lookup(stg_order.where(~changed), changed_trips, "trip_id", "left_semi")
-    return [stg_order.where(changed).unionByName(on_changed_trips), stg_trip]
+    changed = Bounds(bounds.start).hold(F.col("updated_at"))
+    on_changed_trips = with_keys_in(stg_order.where(~changed), stg_trip.where(changed).select("trip_id"))
+    orders = stg_order.where(changed)
+    trip_ids = orders.select("trip_id").union(stg_trip.where(changed).select("trip_id")).distinct()
+    return [orders.unionByName(on_changed_trips), with_keys_in(stg_trip, trip_ids)]

@@ -24,7 +24,7 @@ class Increment:
     """How a stored model takes in changes.
 
     A run takes the rows whose `column` lies in its window of the name `window`, and with
-    `keep_nulls` also those without a value. `narrow(start, *inputs)` may drop input rows that
+    `keep_nulls` also those without a value. `narrow(bounds, *inputs)` may drop input rows that
     cannot lead to such a row, where Spark cannot see that for itself. Unless the model is known to
     give `one_row_per_key`, the merge checks that first.
     """
@@ -44,7 +44,8 @@ class Model:
 
     `derive` takes the frames named by `inputs`. A `stamped` model gets the run's time as
     `updated_at`. Without an `increment`, every run rebuilds the table. Raise `revision` whenever
-    `derive` changes its results, so that the next release rebuilds the model.
+    `derive` changes its results, so that the next release rebuilds the model. A `compacted` model is
+    much read: after each write its small files are rewritten, and SQL gets fresh statistics for it.
     """
 
     name: str
@@ -71,9 +72,9 @@ class Model:
         return hashlib.sha256(definition.encode()).hexdigest()[:16]
 
     @property
-    def notes(self) -> dict[str, str]:
+    def notes(self) -> dict[str, object]:
         """What every version of the table records about its definition."""
-        return {"description": self.description, "fingerprint": self.fingerprint}
+        return {"description": self.description, "fingerprint": self.fingerprint, "analyzed": self.compacted}
 
     def layout(self, slicing: Slicing) -> Layout:
         """By date and key if the model has a date, else undivided."""
@@ -139,7 +140,9 @@ _MODELS = (
         derive=staging.current_trips,
         date_column="trip_start_date",
         stamped=True,
-        increment=Increment("trip_start_ts", window="operations", one_row_per_key=True),
+        increment=Increment(
+            "trip_start_ts", window="operations", narrow=staging.trip_inputs_within, one_row_per_key=True
+        ),
     ),
     Model(
         "stg_order",
@@ -151,7 +154,13 @@ _MODELS = (
         derive=staging.orders_with_trip_start,
         date_column="order_trip_start_date",
         stamped=True,
-        increment=Increment("order_trip_start_ts", window="operations", keep_nulls=True, one_row_per_key=True),
+        increment=Increment(
+            "order_trip_start_ts",
+            window="operations",
+            keep_nulls=True,
+            narrow=staging.order_inputs_within,
+            one_row_per_key=True,
+        ),
     ),
     Model(
         "dim_customer",
@@ -184,7 +193,7 @@ _MODELS = (
             "updated_at",
             window="fact",
             combine=partial(upsert_keeping_known, overwrite=["updated_at"]),
-            narrow=curated.fact_inputs_since,
+            narrow=curated.fact_inputs_within,
             one_row_per_key=True,
         ),
         compacted=True,

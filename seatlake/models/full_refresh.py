@@ -12,6 +12,7 @@ from seatlake.models.definitions import MODELS, Model
 from seatlake.operators.joins import lookup
 from seatlake.operators.schema import enforce_schema
 from seatlake.sources.raw import RawTables, read_raw
+from seatlake.storage.catalog import ensure_registered
 from seatlake.storage.table import Notes, Version
 from seatlake.storage.warehouse import Warehouse, open_warehouse
 
@@ -53,8 +54,8 @@ class FreshModels:
             return model.rows([self[name] for name in model.inputs], self._run_ts)
         orders, trips = self.orders().withColumn("updated_at", timestamp(self._run_ts)), self["stg_trip"]
         if model.name == "mart_orders":
-            orders = lookup(orders, self["dim_customer"], "customer_id")
-            trips = lookup(trips, self["dim_airplane"], "airplane_id")
+            orders = lookup(orders, self["dim_customer"], "customer_id", spread_nulls_by="order_id")
+            trips = lookup(trips, self["dim_airplane"], "airplane_id", spread_nulls_by="trip_id")
         joined = staging.with_order_trip_start(curated.order_fact(orders, trips))
         return enforce_schema(joined, model.schema, model.table)
 
@@ -77,6 +78,7 @@ def rebuild_model(spark: SparkSession, data_dir: str, name: str, root: str | Non
     """Replace the table of one model, without storing those before it, and return its rows."""
     warehouse, model = open_warehouse(spark, root), MODELS[name]
     version = replace_model(warehouse, model, fresh_models(spark, data_dir)[name])
+    ensure_registered(warehouse, [model.table] if model.compacted else [])
     return warehouse.table(model.table).read(version)
 
 

@@ -10,7 +10,8 @@ from seatlake.operators.joins import lookup
 
 def orders_mart(fct_orders: DataFrame, dim_customer: DataFrame, dim_airplane: DataFrame) -> DataFrame:
     """The fact with the attributes of its customer and airplane. No order is lost or doubled."""
-    return lookup(lookup(fct_orders, dim_customer, "customer_id"), dim_airplane, "airplane_id")
+    with_customer = lookup(fct_orders, dim_customer, "customer_id", spread_nulls_by="order_id")
+    return lookup(with_customer, dim_airplane, "airplane_id", spread_nulls_by="order_id")
 
 
 def orders_mart_with_route(

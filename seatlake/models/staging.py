@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.functions.keys import natural_key
-from seatlake.functions.parsing import Reader, computed_once
+from seatlake.functions.parsing import Reader, computed_once, read_id, read_time
 from seatlake.functions.text import blank_to_null, digits_only, lower_trimmed, title_trimmed, upper_trimmed
-from seatlake.operators.joins import lookup
+from seatlake.operators.incremental import Bounds
+from seatlake.operators.joins import lookup, with_keys_in
 from seatlake.operators.records import LANDING_ORDER, newest
+from seatlake.session import materialize
 from seatlake.sources.raw import AIRPLANE, AIRPLANE_MODEL, CUSTOMER, CUSTOMER_GROUP, ORDER, TRIP, Feed
 
 Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -118,5 +120,35 @@ def with_order_trip_start(orders: DataFrame) -> DataFrame:
 
 def orders_with_trip_start(raw_order: DataFrame, stg_trip: DataFrame) -> DataFrame:
     """Current orders with their trip's start, null while the trip is not in `stg_trip`."""
-    joined = lookup(current_orders(raw_order), stg_trip.select("trip_id", "trip_start_ts"), "trip_id")
+    starts = stg_trip.select("trip_id", "trip_start_ts")
+    joined = lookup(current_orders(raw_order), starts, "trip_id", spread_nulls_by="order_id")
     return with_order_trip_start(joined).drop("trip_start_ts")
+
+
+def _ids(column: str) -> Column:
+    return computed_once(_cleaned(column, read_id)).alias("_id")
+
+
+def _records_with(raw: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The raw records whose `column` reads as one of `ids`."""
+    return with_keys_in(raw.select("*", _ids(column)), materialize(ids.distinct())).drop("_id")
+
+
+def trip_inputs_within(bounds: Bounds, raw_trip: DataFrame) -> list[DataFrame]:
+    """All records of the trips that have any with a start within `bounds`. No other trip can be taken.
+
+    The newest record decides, so those outside the bounds must stay for these trips.
+    """
+    candidates = raw_trip.where(bounds.hold(_cleaned("start_timestamp", read_time)))
+    return [_records_with(raw_trip, "trip_id", candidates.select(_ids("trip_id")))]
+
+
+def order_inputs_within(bounds: Bounds, raw_order: DataFrame, stg_trip: DataFrame) -> list[DataFrame]:
+    """All records of the orders that have any on a trip that starts within `bounds` or at no known time.
+
+    History is scanned for its two id columns, but all that it adds to a shuffle is its distinct trip ids.
+    """
+    settled = stg_trip.where(~bounds.hold(F.col("trip_start_ts"))).selectExpr("trip_id AS _id")
+    open_trips = raw_order.select(_ids("trip_id")).distinct().join(settled, "_id", "left_anti")
+    candidates = _records_with(raw_order, "trip_id", open_trips).select(_ids("order_id"))
+    return [_records_with(raw_order, "order_id", candidates.dropna()), stg_trip]

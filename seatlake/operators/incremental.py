@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.functions.text import quoted
 from seatlake.functions.times import EPOCH, from_micros, timestamp
 from seatlake.operators.joins import null_safe_join
-from seatlake.operators.records import newest
 
 
 @dataclass(frozen=True)
@@ -22,6 +21,11 @@ class Bounds:
     start: datetime
     end: datetime | None = None
 
+    def hold(self, moment: Column) -> Column:
+        """Whether a time lies within the bounds. They are literals, so they reach the Parquet scan."""
+        late_enough = moment >= timestamp(self.start)
+        return late_enough if self.end is None else late_enough & (moment < timestamp(self.end))
+
 
 @dataclass(frozen=True)
 class LoadWindow:
@@ -31,13 +35,17 @@ class LoadWindow:
     backfill_start: datetime | None = None
     backfill_end: datetime | None = None
 
+    @property
+    def is_backfill(self) -> bool:
+        return self.backfill_start is not None and self.backfill_end is not None
+
     def bounds(self, mark: datetime | None) -> Bounds:
         """The times to load into a table whose high-water mark is `mark`.
 
         The lookback counts from the data, not from the clock, so a run that starts late loses
         nothing. The price is that one far-future time moves the window for all rows.
         """
-        if self.backfill_start is not None and self.backfill_end is not None:
+        if self.is_backfill:
             return Bounds(self.backfill_start, self.backfill_end)
         if mark is None:
             return Bounds(EPOCH)
@@ -51,12 +59,9 @@ def high_water_mark(rows: DataFrame, column: str) -> datetime | None:
 
 
 def within(rows: DataFrame, column: str, bounds: Bounds, keep_nulls: bool = False) -> DataFrame:
-    """The rows whose `column` lies within `bounds`; literal bounds reach the Parquet scan."""
-    moment = F.col(column)
-    taken = moment >= timestamp(bounds.start)
-    if bounds.end is not None:
-        taken &= moment < timestamp(bounds.end)
-    return rows.where(taken | F.isnull(moment) if keep_nulls else taken)
+    """The rows whose `column` lies within `bounds`."""
+    taken = bounds.hold(F.col(column))
+    return rows.where(taken | F.isnull(column) if keep_nulls else taken)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,8 +83,3 @@ def upsert_keeping_known(
         return f"coalesce(new.{column}, old.{column}) AS {column}"
 
     return old.join(new, match, "full").selectExpr(*map(resolved, stored.columns))
-
-
-def upsert_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep each key's newest record, stored or new, so that the order of arrival doesn't matter."""
-    return newest(stored.unionByName(changes), keys)

@@ -65,8 +65,7 @@ def build(
         return run_checks(warehouse, tables, checks_on(name, absent=absent))
 
     results = in_dependency_order(warehouse.spark, needs, carry_out)
-    much_read = [model.table for model in MODELS.values() if model.compacted]
-    register(warehouse, [TABLES[name] for name in names], analyze=much_read)
+    register(warehouse, [TABLES[name] for name in names])
     return Report({check: count for name in checked for check, count in results["check", name].failures.items()})
 
 

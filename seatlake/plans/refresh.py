@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
@@ -15,6 +16,7 @@ from seatlake.models.definitions import MODELS, Model, Models
 from seatlake.models.full_refresh import DEFAULT_RUN_TIME, replace_model
 from seatlake.operators.incremental import LoadWindow, within
 from seatlake.sources.raw import RawTables
+from seatlake.storage.catalog import ensure_registered
 from seatlake.storage.merge import merge_into
 from seatlake.storage.table import MissingTable, Table, Version
 from seatlake.storage.warehouse import Warehouse
@@ -67,13 +69,9 @@ class Run:
         values = [self.loaded_before, self.full_refresh, *(vars(window).values() if window else ())]
         return " | ".join(map(str, [model.fingerprint, *values]))
 
-    def is_committed(self, model: Model, stored: Version | None) -> bool:
-        """Whether the stored table already holds this run, or a later one."""
-        if stored is None:
-            return False
-        if run_time(stored) == as_utc(self.run_ts):
-            return stored.notes["parameters"] == self.parameters(model)
-        return run_time(stored) > as_utc(self.run_ts)
+
+class OutdatedBackfill(ValueError):
+    """A backfill's run time lies before the last run, so its stamps would never reach the later layers."""
 
 
 def run_time(version: Version) -> datetime:
@@ -89,30 +87,50 @@ def version_as_of(table: Table, run_ts: datetime) -> Version:
     raise MissingTable(f"{table.name} had not been built by {run_ts}")
 
 
-def _inputs_of(warehouse: Warehouse, raw: RawTables, model: Model, run: Run) -> list[DataFrame]:
-    """The raw records that a run sees, and the model's parents as that run left them."""
+def _parents_of(warehouse: Warehouse, model: Model, run: Run) -> dict[str, Version]:
+    """The models that a model is built from, as a run left them."""
+    tables = {name: warehouse.table(run.models[name].table) for name in model.inputs if name in run.models}
+    return {name: version_as_of(table, run.run_ts) for name, table in tables.items()}
+
 
-    def read(name: str) -> DataFrame:
-        if name not in run.models:
-            return raw.loaded_before(run.loaded_before)[name]
-        parent = warehouse.table(run.models[name].table)
-        return parent.read(version_as_of(parent, run.run_ts))
+def _origin(model: Model, run: Run, parents: Mapping[str, Version]) -> dict[str, object]:
+    """All that decides what a run does to a model. Upkeep such as compaction keeps a parent's `build`."""
+    builds = {name: version.notes.get("build") for name, version in parents.items()}
+    return {"run_ts": as_utc(run.run_ts).isoformat(), "parameters": run.parameters(model), "parents": builds}
 
-    return [read(name) for name in model.inputs]
+
+def committed_version(warehouse: Warehouse, model: Model, run: Run) -> Version | None:
+    """What a run has left of a model, if the table holds that run or a later one; None if there is work to do."""
+    table, run_ts = warehouse.table(model.table), as_utc(run.run_ts)
+    stored = table.current()
+    if stored is None or run_time(stored) < run_ts:
+        return None
+    if run_time(stored) == run_ts:
+        origin = _origin(model, run, _parents_of(warehouse, model, run))
+        return stored if all(stored.notes.get(name) == value for name, value in origin.items()) else None
+    earlier = [version for version in table.history() if run_time(version) <= run_ts]
+    done = [version.notes["parameters"] for version in earlier if run_time(version) == run_ts]
+    if model.increment and run.window(model).is_backfill and run.parameters(model) not in done:
+        raise OutdatedBackfill(f"{table.name} has had a run at {run_time(stored)}; a backfill needs a later run time")
+    return earlier[0] if earlier else stored
 
 
 def refresh_model(warehouse: Warehouse, raw: RawTables, model: Model, run: Run) -> Version:
     """Bring one model's table up to date with its inputs, and publish it in one step."""
     table, increment = warehouse.table(model.table), model.increment
-    inputs = _inputs_of(warehouse, raw, model, run)
+    parents, seen = _parents_of(warehouse, model, run), raw.loaded_before(run.loaded_before)
+    inputs = [
+        warehouse.table(run.models[name].table).read(parents[name]) if name in parents else seen[name]
+        for name in model.inputs
+    ]
     stored = table.current() if increment and not run.full_refresh else None
-    notes = {**model.notes, "run_ts": as_utc(run.run_ts), "parameters": run.parameters(model)}
+    notes = {**model.notes, **_origin(model, run, parents), "build": uuid.uuid4().hex}
     if stored is None:
         return replace_model(warehouse, model, model.rows(inputs, run.run_ts), {**notes, "run_mode": "full"})
 
     bounds = run.window(model).bounds(stored.mark)
-    if increment.narrow and not stored.is_rewritten_whole:
-        inputs = increment.narrow(bounds.start, *inputs)
+    if increment.narrow:
+        inputs = increment.narrow(bounds, *inputs)
     version = merge_into(
         table,
         within(model.rows(inputs, run.run_ts), increment.column, bounds, increment.keep_nulls),
@@ -130,9 +148,9 @@ def refresh(
 ) -> list[dict[str, Version]]:
     """Carry out `runs` in their order, and return for each the versions that it left.
 
-    Every version notes the run that made it. So with `resume`, a restarted run skips what is
-    committed and a finished one does nothing. And since a model reads its parents as its own run
-    left them, staging can start on the next run while the mart still works on this one.
+    Every version notes the run and the parents that made it. So with `resume`, a restarted run skips
+    what is committed and a finished one does nothing. And since a model reads its parents as its own
+    run left them, staging can start on the next run while the mart still works on this one.
     """
     needs, latest = {}, {}
     for index, run in enumerate(runs):
@@ -143,15 +161,15 @@ def refresh(
     def build(step: tuple[int, str], _: object) -> Version:
         run = runs[step[0]]
         model = run.models[step[1]]
-        table = warehouse.table(model.table)
-        if resume and run.is_committed(model, table.current()):
+        if resume and (committed := committed_version(warehouse, model, run)):
             log.info("%s already holds the run of %s", model.table, run.run_ts)
-            return version_as_of(table, run.run_ts)
+            return committed
         version = refresh_model(warehouse, raw, model, run)
         log.info("%s has %d rows after the run of %s", model.table, version.row_count, run.run_ts)
         return version
 
     versions = in_dependency_order(warehouse.spark, needs, build)
+    ensure_registered(warehouse, {model.table for run in runs for model in run.chosen() if model.compacted})
     return [
         {model.name: versions[index, model.name] for model in run.chosen()} for index, run in enumerate(runs)
     ]

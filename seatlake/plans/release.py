@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.concurrency import in_dependency_order
+from seatlake.functions.times import as_utc
 from seatlake.models.definitions import MODELS, ROUTE_RELEASE, Models, with_downstream
 from seatlake.models.full_refresh import fresh_models
 from seatlake.operators.joins import lookup, union_all
-from seatlake.plans.refresh import Run, refresh
+from seatlake.plans.refresh import Run, refresh, run_time
 from seatlake.quality.checks import Report, Tables, run_checks
-from seatlake.quality.declared import key_checks
+from seatlake.quality.declared import LAYER_AUDITS, key_checks
 from seatlake.quality.suites import stored_tables
 from seatlake.session import literal_rows
 from seatlake.sources.raw import RawTables, read_raw
@@ -50,7 +51,7 @@ class Release:
     max_row_loss: float
 
     def passes(self, name: str) -> bool:
-        """Whether a model's key is sound and it has not lost more rows than allowed."""
+        """Whether a model passed its checks and has not lost more rows than allowed."""
         before = self.production[name].row_count if self.production[name] else 0
         sound = not any(failures for check, failures in self.report.failures.items() if check.table == name)
         return sound and self.trial[name].row_count >= before * (1 - self.max_row_loss)
@@ -91,23 +92,39 @@ def _roles(production: dict[str, Version | None], models: Models) -> dict[str, s
     return {name: roles[name] for name in models if name in roles}
 
 
+def _rebuild_on_branch(
+    trial: Warehouse, raw: RawTables, run: Run, production: dict[str, Version | None]
+) -> tuple[dict[str, Version], Report]:
+    """Rebuild a run's models on a branch, from production's tables of all others, and smoke-check them."""
+    models, names = run.models, run.select
+    for name in {parent for name in names for parent in models[name].inputs if parent in models} - names:
+        trial.table(models[name].table).adopt(production[name], "clone")
+    (versions,) = refresh(trial, raw, [run])
+    checks = [check for name in names for check in key_checks(name, models[name].key)]
+    checks += [audit for audit in LAYER_AUDITS if audit.table in names]
+    return versions, run_checks(trial, stored_tables(trial, raw, models), checks)
+
+
 def promote(warehouse: Warehouse, raw: RawTables, run: Run, max_row_loss: float = 0.0) -> Release:
     """Try the definitions `run.models`, and publish them if all smoke checks pass.
 
-    The changed models, their parents and everything downstream are rebuilt on a branch that
-    starts from production's files. Publishing points production at the trial's files, so
-    production gets the very rows that were checked, and neither step copies any data.
+    The changed models and everything downstream are rebuilt on a branch, from production's tables
+    of their other parents, and must agree with the layer before them. Publishing points production
+    at the trial's files, so it gets the very rows that were checked, and no data is copied. The
+    parents are rebuilt too, but on a second branch, from which nothing is published or built.
     """
-    models, trial = run.models, replace(warehouse, branch=f"trial-{uuid.uuid4().hex}")
+    models, branch = run.models, f"trial-{uuid.uuid4().hex}"
     production = {name: warehouse.table(model.table).current() for name, model in models.items()}
     roles = _roles(production, models)
-    for name in {parent for name in roles for parent in models[name].inputs if parent in models} - set(roles):
-        trial.table(models[name].table).adopt(production[name], "clone")
-
-    (versions,) = refresh(trial, raw, [replace(run, full_refresh=True).only(roles)])
-    smoke_checks = [check for name in roles for check in key_checks(name, models[name].key)]
-    report = run_checks(trial, stored_tables(trial, raw, models), smoke_checks)
-    release = Release(roles, production, versions, report, max_row_loss)
+    run_ts = max([as_utc(run.run_ts), *(run_time(stored) for stored in production.values() if stored)])
+    run = replace(run, run_ts=run_ts, full_refresh=True)
+    parents = {name for name, role in roles.items() if role == UPSTREAM}
+
+    trial, aside = replace(warehouse, branch=branch), replace(warehouse, branch=f"{branch}-parents")
+    versions, report = _rebuild_on_branch(trial, raw, run.only(set(roles) - parents), production)
+    tried, parent_report = _rebuild_on_branch(aside, raw, run.only(parents), production | versions)
+    report = Report(report.failures | parent_report.failures)
+    release = Release(roles, production, versions | tried, report, max_row_loss)
     if release.failed:
         log.error("The release failed its smoke checks. Its tables are on the branch %s.", trial.branch)
     # Parents go last: if this stops midway, they still count as changed and the release is made again.

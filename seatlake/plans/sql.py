@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from seatlake.functions.sql import integer
 from seatlake.models import columns
 from seatlake.models import sql as models
 from seatlake.models.definitions import MODELS
@@ -156,3 +157,18 @@ SELECT trip_id::VARCHAR AS trip_id, origin_city, destination_city,
     replace(strftime(start_timestamp, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') AS start_timestamp,
     replace(strftime(end_timestamp, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') AS end_timestamp
 FROM trip_sheet"""
+
+CONTACTS_AFTER_ERASURE = f"""
+WITH contacts AS (
+    SELECT 'raw_customer' AS table_name, {integer("customer_id")} AS customer_id, loaded_at AS row_ts,
+        email, phone_number
+    FROM raw_customer
+    UNION ALL SELECT 'stg_customer', customer_id, NULL, email, phone_number FROM ({models.STG_CUSTOMER})
+    UNION ALL SELECT 'snap_customer', customer_id, valid_from, email, phone_number FROM ({models.SNAP_CUSTOMER})
+), active AS (
+    SELECT {integer("customer_id")} AS id
+    FROM (SELECT customer_id, loaded_at FROM raw_customer UNION ALL SELECT customer_id, loaded_at FROM raw_order)
+    WHERE loaded_at >= '2025-05-01'
+)
+SELECT table_name, customer_id, row_ts, IF(kept, email, NULL) AS email, IF(kept, phone_number, NULL) AS phone_number
+FROM (SELECT *, IF(customer_id IS NULL, row_ts >= '2025-05-01', customer_id IN (FROM active)) AS kept FROM contacts)"""

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.concurrency import side_by_side
+from seatlake.functions.parsing import computed_once, read_id
 from seatlake.functions.text import quoted, sql_text
 from seatlake.models.columns import pii_columns
+from seatlake.operators.compare import differing_rows
 from seatlake.operators.joins import lookup, union_all
 from seatlake.operators.records import repeated_keys
-from seatlake.session import literal_rows, materialize
+from seatlake.session import literal_rows
 from seatlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 PASS, WARN, ERROR = "pass", "warn", "error"
 LOG_LEVELS = {WARN: logging.WARNING, ERROR: logging.ERROR}
 
+# Layers are stamped by different runs, so a different stamp alone is no disagreement.
+STAMPS = ("updated_at",)
+
 # Gives the table of a name.
 Tables = Callable[[str], DataFrame]
 
@@ -92,16 +97,50 @@ class Relationship(Check):
     _: KW_ONLY
     name: str = "relationships"
 
+    def _known(self, tables: Tables) -> DataFrame:
+        return tables(self.target).selectExpr(f"{self.target_column or self.column} AS {self.column}")
+
     def missing_values(self, tables: Tables) -> DataFrame:
         """The values that the target lacks, each with the `row_count` that refers to it."""
         used = tables(self.table).where(F.isnotnull(self.column)).groupBy(self.column)
-        known = tables(self.target).selectExpr(f"{self.target_column or self.column} AS {self.column}")
-        return used.agg(F.expr("count(1) AS row_count")).join(known, self.column, "left_anti")
+        return used.agg(F.expr("count(1) AS row_count")).join(self._known(tables), self.column, "left_anti")
+
+    def failing(self, tables: Tables) -> DataFrame:
+        return lookup(tables(self.table).where(F.isnotnull(self.column)), self._known(tables), self.column, "left_anti")
+
+
+@dataclass(frozen=True)
+class Audit(Check):
+    """An expectation that a table, whose key is `column`, keeps up with the table `upstream`."""
+
+    upstream: str
+
+
+@dataclass(frozen=True)
+class Complete(Audit):
+    """Every readable id of a raw table has been staged. Each missing id is one failure."""
+
+    _: KW_ONLY
+    name: str = "source_drift"
+
+    def failing(self, tables: Tables) -> DataFrame:
+        sent = tables(self.upstream).select(computed_once(read_id(self.column)).alias(self.column))
+        return sent.dropna().distinct().join(tables(self.table), self.column, "left_anti")
+
+
+@dataclass(frozen=True)
+class Agrees(Audit):
+    """Both tables have the same rows in their common columns. Each key that differs is one failure."""
+
+    _: KW_ONLY
+    name: str = "audit"
 
     def failing(self, tables: Tables) -> DataFrame:
-        """The missing values are stored first: if Spark sees that they are few, no whole row is shuffled."""
-        missing = materialize(self.missing_values(tables).select(self.column))
-        return lookup(tables(self.table), missing, self.column, "left_semi")
+        before, after = tables(self.upstream), tables(self.table)
+        rows = differing_rows(before, after, {*STAMPS, *set(before.columns) - set(after.columns)})
+        values = f"struct({', '.join(map(quoted, rows.drop('in_a', 'in_b').columns))})"
+        sides = f"max(IF(in_a, {values}, NULL)) AS expected", f"max(IF(in_b, {values}, NULL)) AS found"
+        return rows.groupBy(self.column).agg(*map(F.expr, sides))
 
 
 def not_null(table: str, *columns: str) -> list[RowRule]:
@@ -157,9 +196,7 @@ def _as_evidence(failures: DataFrame) -> DataFrame:
 def failures_of(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The failures of some checks on one table: `check_name`, `column_name` and `failing_row`."""
     rows, rules = tables(checks[0].table), [check for check in checks if isinstance(check, RowRule)]
-    others = [check for check in checks if check not in rules]
-    failing = side_by_side(rows.sparkSession, others, lambda check: check.failing(tables))
-    found = [failing[check].selectExpr("*", *_labels(check)) for check in others]
+    found = [check.failing(tables).selectExpr("*", *_labels(check)) for check in checks if check not in rules]
     if rules:
         found.append(rule_failures(rows, rules))
     return union_all(map(_as_evidence, found))

@@ -8,7 +8,9 @@ from seatlake.models.definitions import MODELS
 from seatlake.quality.checks import (
     WARN,
     AcceptedValues,
+    Agrees,
     Check,
+    Complete,
     Relationship,
     RowRule,
     Unique,
@@ -88,6 +90,9 @@ MODEL_CHECKS = (
     Relationship("mart_orders", "airplane_id", "dim_airplane"),
 )
 
+LAYER_AUDITS = (Agrees("fct_orders", "order_id", "stg_order"), Agrees("mart_orders", "order_id", "fct_orders"))
+AUDITS = (Complete("stg_order", "order_id", "raw_order"), *LAYER_AUDITS)
+
 FACT_CONSTRAINTS = (
     RowRule("fct_orders", "customer_id", "customer_id IS NOT NULL", name="customer_required"),
     RowRule("fct_orders", "price_eur", "price_eur IS NOT NULL", name="price_required"),

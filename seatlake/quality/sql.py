@@ -6,7 +6,9 @@ from collections.abc import Iterable, Mapping
 
 from seatlake.functions.sql import feed_time, integer, non_blank, price, sheet_integer
 from seatlake.models import columns
+from seatlake.models import sql as models
 from seatlake.models.definitions import MODELS
+from seatlake.models.snapshots import SNAPSHOTS
 from seatlake.models.sql import ORDER_RECORDS, TRIP_RECORDS, WITH_MODELS
 from seatlake.plans.sql import INCREMENTAL, SCHEDULE, WITH_SCHEDULE
 from seatlake.sources.raw import FEEDS
@@ -350,3 +352,60 @@ FROM (
         (SELECT count(*) FROM delays WHERE micros > lookback_days * 86400000000) AS late_orders
     FROM unnest([1, 3, 7, 14, 30]) choices(lookback_days)
 )"""
+
+
+def _models_after(run: int) -> dict[str, str]:
+    seen = "true" if SCHEDULE[run - 1].sees_all else f"loaded_at < '{SCHEDULE[run - 1].date}'"
+    return {
+        "stg_customer": models.current(models.CUSTOMER_RECORDS, "customer_id", seen),
+        "stg_customer_group": models.current(models.CUSTOMER_GROUP_RECORDS, "customer_group_id", seen),
+        "stg_airplane": models.current(models.AIRPLANE_RECORDS, "airplane_id", seen),
+        "stg_airplane_model": models.current(models.AIRPLANE_MODEL_RECORDS, "model_key", seen),
+        "dim_customer": models.customer_dimension(seen),
+        "dim_airplane": models.airplane_dimension(seen),
+        **{name: f"FROM {name}_{run}" for name in INCREMENTAL},
+    }
+
+
+def _disagreeing_orders(a: str, b: str) -> str:
+    compared = ", ".join(name for name in MODELS[a].schema.names if name != "updated_at")
+    left, right = (f"SELECT {compared} FROM {name}" for name in (a, b))
+    return f"(SELECT count(DISTINCT order_id) FROM (({left} EXCEPT {right}) UNION ALL ({right} EXCEPT {left})))"
+
+
+def _versions_after(run: int, name: str) -> str:
+    """The size of a history: each run adds the states that the run before it did not have."""
+    model, tracked = SNAPSHOTS[name].model, ", ".join(SNAPSHOTS[name].tracked)
+    states = [f"SELECT {model.key}, {tracked} FROM ({_models_after(n)[model.name]})" for n in range(1, run + 1)]
+    added = [states[0], *[f"{now} EXCEPT {before}" for before, now in zip(states, states[1:])]]
+    return " + ".join(f"(SELECT count(*) FROM ({rows}))" for rows in added)
+
+
+def _daily_log(run: int) -> str:
+    """Only in the last run does a failed audit block, and all that lies downstream is audited too."""
+    audits = {
+        "stg_order": f"(SELECT src_count - stg_count FROM ({_ORDER_COUNTS}) WHERE run_ts = '{SCHEDULE[run - 1].date}')",
+        "fct_orders": _disagreeing_orders("stg_order", "fct_orders"),
+        "mart_orders": _disagreeing_orders("fct_orders", "mart_orders"),
+    }
+    blocking, upstream, rows = run == len(SCHEDULE), ["0"], []
+    for name in (*MODELS, *SNAPSHOTS):
+        audit = audits.get(name, "0")
+        skipped = f"{blocking and name in audits} AND {' + '.join(upstream)} > 0"
+        size = _versions_after(run, name) if name in SNAPSHOTS else f"(SELECT count(*) FROM {name})"
+        before = f"(SELECT count(*) FROM {name}_{run - 1})" if blocking and name in audits else "NULL"
+        failures = f"SELECT coalesce(sum(failures), 0)::BIGINT FROM outcomes WHERE table_name = '{name}'"
+        rows.append(f"""
+        SELECT TIMESTAMP '{SCHEDULE[run - 1].date}' AS run_ts, '{name}' AS table_name,
+            CASE WHEN {skipped} THEN 'skipped' WHEN {blocking} AND {audit} > 0 THEN 'failed' ELSE 'built' END AS status,
+            IF({skipped}, {before}, {size}) AS row_count,
+            IF({skipped}, NULL, ({failures} AND severity = 'error')) AS error_failures,
+            IF({skipped}, NULL, ({failures} AND severity = 'warn')) AS warn_failures,
+            IF({skipped}, NULL, {audit})::BIGINT AS audit_failures""")
+        upstream.append(audit)
+    tables = _models_after(run) | {"order_status": models.MODEL_SQL["order_status"]}
+    tables["outcomes"] = _union([*_STAGING_CHECKS, *_STAR_CHECKS])
+    return f"(WITH {', '.join(f'{name} AS MATERIALIZED ({query})' for name, query in tables.items())} {_union(rows)})"
+
+
+DAILY_LOG = WITH_SCHEDULE + _union(f" SELECT * FROM {_daily_log(run)}" for run in (1, 2, 3))

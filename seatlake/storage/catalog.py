@@ -3,34 +3,61 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from threading import Lock
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from seatlake.concurrency import side_by_side
 from seatlake.functions.text import quoted, sql_text
+from seatlake.storage.files import Folder
 from seatlake.storage.layout import SLICE
-from seatlake.storage.table import WRITE, Part, Table, Version
-from seatlake.storage.warehouse import Warehouse
+from seatlake.storage.table import ERASE, MAIN_BRANCH, WRITE, Part, Table, Version
+
+if TYPE_CHECKING:
+    from seatlake.storage.warehouse import Warehouse
+
+# Properties of a view: the table folder that it shows, and its current and previous external table.
+FOLDER, FILES = "seatlake.folder", "seatlake.files"
 
 # Spark replaces a view by dropping and creating it, which other threads must not run into.
 _VIEW_LOCK = Lock()
 
 
-def replace_view(spark: SparkSession, name: str, query: str, description: str) -> DataFrame:
-    """Define the catalog view `name`, and return its rows."""
+def replace_view(
+    spark: SparkSession,
+    name: str,
+    query: str,
+    description: str,
+    properties: Mapping[str, str] | None = None,
+    columns: Iterable[StructField] = (),
+) -> DataFrame:
+    """Define the catalog view `name`, with the descriptions of `columns` if given, and return its rows."""
+    described = ", ".join(f"{quoted(column.name)} COMMENT {_comment(column)}" for column in columns)
+    settings = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in (properties or {}).items())
+    clauses = f"({described}) " if described else ""
+    clauses += f"COMMENT {sql_text(description)}" + (f" TBLPROPERTIES ({settings})" if settings else "")
     with _VIEW_LOCK:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_text(description)} AS {query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} {clauses} AS {query}")
         return spark.table(name)
 
 
-def _definition(column: StructField) -> str:
+def _view_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    with _VIEW_LOCK:
+        return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if spark.catalog.tableExists(name) else {}
+
+
+def _comment(column: StructField) -> str:
     comment = column.metadata.get("comment", "")
     if column.metadata.get("pii"):
         comment = f"{comment} [personal data: {column.metadata['pii_type']}]".lstrip()
-    return f"{quoted(column.name)} {column.dataType.simpleString()} COMMENT {sql_text(comment)}"
+    return sql_text(comment)
+
+
+def _definition(column: StructField) -> str:
+    return f"{quoted(column.name)} {column.dataType.simpleString()} COMMENT {_comment(column)}"
 
 
 def _partition(table: Table, version: Version, part: Part) -> str:
@@ -40,8 +67,12 @@ def _partition(table: Table, version: Version, part: Part) -> str:
     return f"PARTITION ({', '.join(values)}) LOCATION {sql_text(f'{table.folder.path}/{part.folder}')}"
 
 
-def _register_version(table: Table, version: Version, name: str, analyze: bool) -> None:
-    """Describe a version's folders as an external table, then point the view `name` at it."""
+def _register_version(table: Table, version: Version, name: str, analyze: bool = False) -> None:
+    """Describe a version's folders as an external table, then point the view `name` at it.
+
+    The external table before it stays for the queries under way, unless it shows erased values.
+    Older ones are dropped from the catalog, which leaves their files alone.
+    """
     spark, slice_by = table.spark, version.layout.slice_by
     digest = hashlib.sha256(repr((table.folder.path, version.parts)).encode()).hexdigest()
     files = f"{name}__v{version.number}_{digest[:8]}"
@@ -59,17 +90,32 @@ def _register_version(table: Table, version: Version, name: str, analyze: bool)
     if version.parts:
         partitions = " ".join(_partition(table, version, part) for part in version.parts)
         spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
-    if analyze:
+    if analyze or version.notes.get("analyzed"):
         spark.sql(f"ANALYZE TABLE {files} COMPUTE STATISTICS")
     query = f"SELECT {', '.join(selected.values())} FROM {files}"
-    replace_view(spark, name, query, version.notes.get("description", ""))
+    before = _view_properties(spark, name)
+    known = list(dict.fromkeys([files, *(before[FILES].split() if before.get(FOLDER) == table.folder.path else [])]))
+    kept = 1 if version.operation == ERASE else 2
+    properties = {FOLDER: table.folder.path, FILES: " ".join(known[:kept])}
+    replace_view(spark, name, query, version.notes.get("description", ""), properties)
+    for outdated in known[kept:]:
+        spark.sql(f"DROP TABLE IF EXISTS {outdated}")
+
+
+def repoint_views(table: Table, version: Version) -> None:
+    """Move the views that show a table in this session's catalog on to its new version."""
+    for name in table.folder.names("views/*.view"):
+        view = name.removesuffix(".view")
+        if _view_properties(table.spark, view).get(FOLDER) == table.folder.path:
+            _register_version(table, version, view)
 
 
 def register(warehouse: Warehouse, names: Iterable[str], analyze: Iterable[str] = ()) -> None:
     """Let SQL read the current version of each table as `<schema>.<table>`.
 
     Schemas are created if absent, with the warehouse's `schema_prefix`. A view names the
-    files of one version, so a reader never sees a mix. Tables in `analyze` get optimizer statistics.
+    files of one version, so a reader never sees a mix, and moves on whenever its table is
+    published. Much-read models always get optimizer statistics, and so do the tables in `analyze`.
     """
     spark, prefix, names, analyze = warehouse.spark, warehouse.schema_prefix, list(names), set(analyze)
     for schema in sorted({name.partition(".")[0] for name in names}):
@@ -78,5 +124,28 @@ def register(warehouse: Warehouse, names: Iterable[str], analyze: Iterable[str]
     def register_table(name: str) -> None:
         table = warehouse.table(name)
         _register_version(table, table.version(), prefix + name, name in analyze)
+        if not table.folder.names(marker := f"views/{prefix}{name}.view"):
+            table.folder.create_text(marker, "")
 
     side_by_side(spark, names, register_table)
+
+
+def register_inputs(warehouse: Warehouse, data_dir: str, schemas: Mapping[str, StructType]) -> None:
+    """Show the input tables of a data folder to SQL as `raw.<name>`, with their columns' descriptions."""
+    spark, schema = warehouse.spark, f"{warehouse.schema_prefix}raw"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_text(warehouse.path('raw'))}")
+    for name, columns in schemas.items():
+        typed = ", ".join(f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in columns)
+        query = f"SELECT {typed} FROM parquet.{quoted(f'{Folder(spark, data_dir).path}/{name}.parquet')}"
+        replace_view(spark, f"{schema}.{name}", query, "The records of a source as they landed.", columns=columns)
+
+
+def ensure_registered(warehouse: Warehouse, names: Iterable[str]) -> None:
+    """In a warehouse that serves SQL, register those of the tables that no view follows yet."""
+
+    def is_shown(name: str) -> bool:
+        shown = _view_properties(warehouse.spark, warehouse.schema_prefix + name).get(FOLDER)
+        return shown == warehouse.table(name).folder.path
+
+    if warehouse.serves_sql and warehouse.branch == MAIN_BRANCH:
+        register(warehouse, [name for name in names if not is_shown(name)])

@@ -6,6 +6,7 @@ the table:
 
     data/_write=<id>/_slice=<value>/part-*.parquet
     versions/<branch>/0000000007.json
+    erasures/0000000001.json
 
 Readers follow the last version file. Files are never changed or removed, which is all that
 rollback and trial builds need. A table has one writer at a time.
@@ -15,10 +16,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from itertools import groupby
 from typing import Any
 from urllib.parse import unquote
 
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seatlake.concurrency import side_by_side
 from seatlake.functions.times import from_micros
 from seatlake.operators.incremental import high_water_mark
 from seatlake.operators.schema import require_schema, sync_schema
@@ -34,6 +37,7 @@ from seatlake.storage.layout import SLICE, UNDIVIDED, Layout
 
 MAIN_BRANCH = "main"
 WRITE = "_write"
+ERASE = "erase"
 NULL_SLICE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 SMALL_FILE_BYTES = 4 << 20
 
@@ -115,7 +119,7 @@ class Table:
     """A stored table. It holds no state of its own: every call starts from what is published.
 
     `before_publish(table, version)` runs when the files are written and no reader sees them yet.
-    If it raises, the table stays as it was.
+    If it raises, the table stays as it was. `after_publish` runs once readers do see them.
     """
 
     def __init__(
@@ -125,12 +129,14 @@ class Table:
         path: str,
         branch: str = MAIN_BRANCH,
         before_publish: Callable[[Table, Version], None] | None = None,
+        after_publish: Callable[[Table, Version], None] | None = None,
     ):
         self.spark = spark
         self.name = name
         self.folder = Folder(spark, path)
         self._log = f"versions/{branch}"
         self._before_publish = before_publish
+        self._after_publish = after_publish
 
     def current(self) -> Version | None:
         """The version that readers see, or None before the first write."""
@@ -209,16 +215,54 @@ class Table:
         parts = base.parts_outside(slices) + written.parts
         return self._publish(base, replace(base, parts=parts, operation="compact"))
 
+    def erase(self, clean: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Apply `clean` to the rows of all versions of all branches, in one step, and return the folders it replaced.
+
+        `clean` must keep every row in its slice, and say in `CARRIED` which rows it left alone. No
+        version reads the replaced folders any more, but they are not removed.
+        """
+        writes: dict[str, Version] = {}
+        for branch in self.folder.names("versions/*"):
+            for version in Table(self.spark, self.name, self.folder.path, branch).history():
+                for write, parts in groupby(version.parts, lambda part: part.folder.split("/")[1]):
+                    own = replace(version, parts=tuple(parts))
+                    # The version that made a write lists all its parts, with the schema that they have.
+                    if write not in writes or len(own.parts) >= len(writes[write].parts):
+                        writes[write] = own
+
+        def rewrite(write: str) -> dict[str, dict]:
+            stored = writes[write]
+            rows = clean(self.read(stored))
+            if rows.where(~F.col(CARRIED)).isEmpty():
+                return {}
+            by_slice = {part.slice: part for part in self._write(stored.layout.distribute(rows), stored.layout).parts}
+            return {part.folder: asdict(by_slice[part.slice]) for part in stored.parts}
+
+        cleaned = dict(ChainMap(*side_by_side(self.spark, writes, rewrite).values()))
+        if cleaned:
+            self.folder.create_text(f"erasures/{len(self._erasures()) + 1:010d}.json", json.dumps(cleaned))
+        if self._after_publish:
+            self._after_publish(self, replace(self.version(), operation=ERASE))
+        return [f"{self.folder.path}/{name}" for name in sorted(cleaned)]
+
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The folders of earlier versions that none of the last `keep_versions` needs. Nothing is removed."""
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
         folders = [{part.folder for part in version.parts} for version in self.history()]
-        unused = set().union(*folders[keep_versions:]).difference(*folders[:keep_versions])
+        unused = set().union(*folders[keep_versions:]).difference(*folders[:keep_versions]).union(*self._erasures())
         return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
     def _load(self, number: int) -> Version:
-        return Version.from_json(self.folder.read_text(f"{self._log}/{number:010d}.json"))
+        version = Version.from_json(self.folder.read_text(f"{self._log}/{number:010d}.json"))
+        for cleaned in self._erasures():
+            parts = (Part(**cleaned[part.folder]) if part.folder in cleaned else part for part in version.parts)
+            version = replace(version, parts=tuple(parts))
+        return version
+
+    def _erasures(self) -> list[dict[str, dict]]:
+        """For each erasure, oldest first, the cleaned part that stands in for each folder."""
+        return [json.loads(self.folder.read_text(f"erasures/{name}")) for name in self.folder.names("erasures/*.json")]
 
     def _rows_in(self, version: Version, slices: Slices) -> int:
         if not version.parts_outside(slices):
@@ -283,4 +327,6 @@ class Table:
         if self._before_publish:
             self._before_publish(self, version)
         self.folder.create_text(f"{self._log}/{version.number:010d}.json", text)
+        if self._after_publish:
+            self._after_publish(self, version)
         return version

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlake.session import configure, scratch_dir
+from seatlake.storage.catalog import repoint_views
 from seatlake.storage.files import Folder
 from seatlake.storage.layout import FINE, UNDIVIDED, Layout, Slicing, configured_slicing
 from seatlake.storage.table import MAIN_BRANCH, Table, Version
@@ -19,7 +20,8 @@ class Warehouse:
 
     A `branch` other than the main one has versions of its own, which the main branch's readers
     never see, but shares the data folders. `schema_prefix`, such as 'dev_', keeps warehouses apart
-    that share a SQL catalog. `before_publish` is handed to every table.
+    that share a SQL catalog. With `serves_sql`, runs register the much-read tables there.
+    `before_publish` is handed to every table.
     """
 
     spark: SparkSession
@@ -27,6 +29,7 @@ class Warehouse:
     slicing: Slicing = FINE
     branch: str = MAIN_BRANCH
     schema_prefix: str = ""
+    serves_sql: bool = False
     before_publish: Callable[[Table, Version], None] | None = None
 
     def __post_init__(self) -> None:
@@ -39,7 +42,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table `schema.table`. Its folders are created by the first write."""
-        return Table(self.spark, name, self.path(*name.split(".")), self.branch, self.before_publish)
+        after_publish = repoint_views if self.branch == MAIN_BRANCH else None
+        return Table(self.spark, name, self.path(*name.split(".")), self.branch, self.before_publish, after_publish)
 
     def table_names(self) -> list[str]:
         """The names of all published tables."""
@@ -60,6 +64,7 @@ class Warehouse:
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """The warehouse at `root`, which slices new tables as the session says.
 
-    Without `root`, the job works in a new folder of the shared scratch space.
+    Without `root`, the job works in a new folder of the shared scratch space, whose runs leave
+    the catalog's names to the real warehouse.
     """
-    return Warehouse(spark, root or scratch_dir(spark, "warehouse"), configured_slicing(spark))
+    return Warehouse(spark, root or scratch_dir(spark, "warehouse"), configured_slicing(spark), serves_sql=bool(root))

@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 
 from seatlake.analytics import customers, fleet, sales, sql
-from seatlake.storage.catalog import register
 from tests.support import assert_matches_sql, assert_rows, job_name, rows_of, run_sql
 
 EXPECTED = {
@@ -44,7 +43,6 @@ def test_the_dashboard_view_follows_the_mart(spark, sample_dir, warehouse):
     assert not sales.orders_dashboard(spark, sample_dir, warehouse.root).isEmpty()
     mart = warehouse.table("marts.mart_orders")
     mart.overwrite(mart.read().where("order_status = 'Booked'"))
-    register(warehouse, [mart.name])
     assert_rows(spark.sql("SELECT DISTINCT order_status FROM marts.orders_dashboard"), [("Booked",)])
 
 

@@ -90,6 +90,13 @@ def test_a_release_that_doubles_or_loses_rows_is_not_published(warehouse, produc
     assert {warehouse.table(model.table).version().number for model in MODELS.values()} == {1}
 
 
+def test_a_mart_that_contradicts_the_fact_is_not_published(warehouse, production):
+    mart = MODELS["mart_orders"]
+    broken = replace(mart, derive=lambda *inputs: mart.derive(*inputs).replace("1A", "2B"), revision=2)
+    assert release.promote(warehouse, production, Run(models={**MODELS, mart.name: broken})).failed
+    assert warehouse.table(mart.table).version().number == 1
+
+
 def test_the_sample_keeps_what_its_customers_refer_to(spark, data_dir):
     def kept(name, column, wanted):
         return [row for row in run_sql(data_dir, f"{WITH_MODELS} FROM {name}").to_pylist() if wanted(row[column])]

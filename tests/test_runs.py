@@ -4,14 +4,16 @@ import shutil
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import cache
 
 import pytest
 
+from seatlake.analytics.sales import publish_dashboard
 from seatlake.models.definitions import MODELS, ROUTE_RELEASE
 from seatlake.operators.incremental import LoadWindow
 from seatlake.operators.schema import SchemaMismatch
-from seatlake.plans import maintenance, recovery, scheduled, sql
-from seatlake.plans.refresh import refresh
+from seatlake.plans import maintenance, recovery, release, scheduled, sql
+from seatlake.plans.refresh import OutdatedBackfill, Run, refresh
 from seatlake.plans.scheduled import SCHEDULE, schedule, up_to
 from seatlake.quality import audits
 from seatlake.quality import sql as quality_sql
@@ -19,7 +21,7 @@ from seatlake.sources.raw import read_raw
 from seatlake.storage.layout import COARSE, FINE
 from seatlake.storage.merge import FAIL
 from seatlake.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, at, job_name, run_together, write_inputs
+from tests.support import assert_matches_sql, assert_rows, at, job_name, rows_of, run_together, write_inputs
 
 EXPECTED = {
     scheduled.stg_trip_incremental: sql.INCREMENTAL_TRIPS,
@@ -48,12 +50,21 @@ EXPECTED_FROM_SCRATCH = {
 }
 
 
-@pytest.fixture(scope="module", params=[COARSE, FINE], ids=["small", "large"])
-def scheduled_root(request, spark, awkward_dir, tmp_path_factory):
-    """A warehouse after the scheduled runs, kept as small ones are and as large ones are."""
-    root = tmp_path_factory.mktemp("scheduled")
-    refresh(Warehouse(spark, str(root), request.param), read_raw(spark, awkward_dir), SCHEDULE)
-    return root
+@pytest.fixture(scope="module")
+def roots(spark, awkward_dir, tmp_path_factory):
+    @cache
+    def after_the_schedule(slicing):
+        root = tmp_path_factory.mktemp("scheduled")
+        refresh(Warehouse(spark, str(root), slicing), read_raw(spark, awkward_dir), SCHEDULE)
+        return root
+
+    return after_the_schedule
+
+
+@pytest.fixture(scope="module", params=[COARSE, FINE], ids=["months", "days"])
+def scheduled_root(request, roots):
+    """A warehouse after the scheduled runs, with a folder per month or per day."""
+    return roots(request.param)
 
 
 @pytest.fixture
@@ -61,6 +72,12 @@ def after_schedule(spark, scheduled_root, tmp_path):
     return Warehouse(spark, str(shutil.copytree(scheduled_root, tmp_path / "copy")))
 
 
+@pytest.fixture
+def production(spark, roots, tmp_path):
+    """Like `after_schedule`, for the tests in which the layout plays no part."""
+    return Warehouse(spark, str(shutil.copytree(roots(COARSE), tmp_path / "copy")), COARSE)
+
+
 def version_numbers(warehouse):
     return {name: warehouse.table(model.table).version().number for name, model in MODELS.items()}
 
@@ -92,6 +109,39 @@ def test_runs_and_a_backfill_over_the_sample_match_their_sql(spark, sample_dir):
     assert_matches_sql(recovery.backfill_operations(spark, sample_dir), sample_dir, sql.BACKFILLED_MART)
 
 
+def test_backfilling_the_listed_dates_window_by_window_clears_them_and_reaches_the_mart(spark, awkward_dir, production):
+    def listed():
+        return sorted(day for day, *_ in rows_of(audits.dates_to_backfill(spark, awkward_dir, production.root)) if day)
+
+    def backfill(start, end, run_ts=at("2025-09-02")):
+        return recovery.backfill_operations(spark, awkward_dir, production.root, start, end, run_ts).count()
+
+    days = [at(str(day)) for day in listed()]
+    windows = (days[0], days[len(days) // 2]), (days[len(days) // 2], days[-1] + timedelta(days=1))
+    refresh(production, read_raw(spark, awkward_dir), [Run(at("2025-09-01")).only(["stg_trip"])])
+    with pytest.raises(OutdatedBackfill):
+        recovery.stg_trip_backfill(spark, awkward_dir, production.root, *windows[0])
+    first, second = (backfill(*window) for window in windows)
+    assert first < second == production.table("staging.stg_order").version().row_count
+    assert listed() == []
+    before = version_numbers(production)
+    assert (backfill(*windows[1]), version_numbers(production)) == (second, before)
+
+
+def test_sql_readers_and_their_statistics_follow_a_rollback(spark, awkward_dir, production):
+    publish_dashboard(production)
+    restored = recovery.rollback_mart(spark, awkward_dir, production.root).count()
+    assert restored < production.table("marts.mart_orders").version(3).row_count
+    assert spark.sql("SELECT sum(order_count) FROM marts.orders_dashboard").first()[0] == restored
+    files = dict(spark.sql("SHOW TBLPROPERTIES marts.mart_orders").collect())["seatlake.files"].split()[0]
+    assert f", {restored} rows" in spark.sql(f"DESCRIBE EXTENDED {files}").where("col_name = 'Statistics'").first()[1]
+
+
+def test_a_released_mart_keeps_what_only_the_merged_fact_knows(spark, awkward_dir, production):
+    assert release.promote(production, read_raw(spark, awkward_dir), Run(models=ROUTE_RELEASE)).published
+    assert audits.audit_layers(production, "fct_orders", "mart_orders").isEmpty()
+
+
 def test_compaction_changes_no_value(spark, awkward_dir, after_schedule):
     dates = maintenance.compact_and_analyze_fact(spark, awkward_dir, after_schedule.root)
     assert_matches_sql(dates.drop("file_count"), awkward_dir, sql.FACT_BY_DATE)

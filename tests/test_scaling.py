@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from seatlake.concurrency import in_dependency_order
 from seatlake.models import staging
 from seatlake.models.full_refresh import fresh_models
+from seatlake.operators.graph import shortest_paths
 from seatlake.operators.joins import broadcast_if_few, lookup, with_keys_in
 from seatlake.operators.records import newest
+from seatlake.plans.refresh import refresh
+from seatlake.plans.scheduled import schedule, up_to
+from seatlake.quality.checks import Relationship
 from seatlake.session import SHUFFLE_PARTITIONS, configure, materialize, scratch_dir, size_shuffles
 from seatlake.sources.raw import read_raw
 from seatlake.storage.layout import FINE
-from tests.support import at, final_plan
+from seatlake.storage.warehouse import open_warehouse
+from tests.support import at, final_plan, shuffled_rows, write_inputs
 
 # Thresholds shrunk until some thousand rows are to Spark what terabytes are by default.
 AS_IF_HUGE = {
@@ -79,6 +84,37 @@ def test_records_are_thinned_out_before_the_shuffle_and_unused_columns_are_not_r
     assert "seat_no" not in plan
 
 
+def test_a_daily_run_shuffles_no_more_when_only_old_history_grows(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    *earlier, daily = up_to("fct_orders", schedule([at("2025-05-01"), at("2025-05-03"), at("2025-05-05")]))
+
+    def shuffled_with(old_orders):
+        starts = ["2025-04-30", *["2025-01-10"] * (old_orders // 100)]
+        trips = [(n, at("2025-01-01"), str(n), "Zu", "Ka", "5", start, None) for n, start in enumerate(starts)]
+        placed = [(at("2025-01-01"), 1 + n // 100) for n in range(old_orders)] + [(at("2025-05-02"), 0)] * 500
+        orders = [(n, seen, str(n), "7", str(trip), "9.90", "1A", "Booked") for n, (seen, trip) in enumerate(placed)]
+        raw = read_raw(spark, write_inputs(tmp_path / str(old_orders), raw_trip=trips, raw_order=orders))
+        refresh(warehouse := open_warehouse(spark), raw, earlier)
+        return shuffled_rows(spark, lambda: refresh(warehouse, raw, [daily]))
+
+    assert 500 < shuffled_with(20_000) < 1.2 * shuffled_with(1_000)
+
+
+def test_paths_are_searched_in_as_few_tasks_as_they_need(spark, set_conf, monkeypatch):
+    edges, sizes = spark.sql("VALUES (1, 2, 5), (2, 3, 5) AS edges(source, target, cost)"), []
+    repartition = type(edges).repartition
+    monkeypatch.setattr(type(edges), "repartition", lambda rows, n, key: sizes.append(n) or repartition(rows, n, key))
+    set_conf({SHUFFLE_PARTITIONS: "500"})
+    assert shortest_paths(edges).count() == 3
+    assert set(sizes) == {1}
+
+
+def test_a_relationship_check_stores_nothing_of_its_own(spark):
+    tables = {"orders": spark.range(5), "trips": spark.range(3)}
+    failing = Relationship("orders", "id", "trips").failing(tables.get)
+    assert (failing.inputFiles(), failing.count()) == ([], 2)
+
+
 def test_the_mart_takes_five_joins_and_forces_no_broadcast(spark, set_conf, sample_dir):
     set_conf(AS_IF_HUGE)
     plan = final_plan(fresh_models(spark, sample_dir)["mart_orders"])

@@ -153,17 +153,24 @@ def test_a_warehouse_path_may_hold_odd_characters(spark, tmp_path, frame):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
-def test_sql_sees_the_version_that_was_last_registered(spark, warehouse, frame, layout):
-    warehouse = replace(warehouse, schema_prefix="trial_")
+def test_a_registered_view_follows_every_publish(spark, warehouse, frame, layout):
     table = warehouse.table("stock.seats")
     table.overwrite(frame(STORED).withMetadata("value", {"comment": "The row's value."}), layout)
-    register(warehouse, [table.name], analyze=[table.name])
+    register(replace(warehouse, schema_prefix="trial_"), [table.name], analyze=[table.name])
+    under_way = spark.table("trial_stock.seats")
+    assert under_way.schema["value"].metadata["comment"] == "The row's value."
     table.overwrite(frame(STORED[:1]), layout)
-    registered = spark.table("trial_stock.seats")
-    assert_rows(registered, STORED)
-    assert registered.schema["value"].metadata["comment"] == "The row's value."
-    register(warehouse, [table.name])
+    assert_rows(under_way, STORED)
     assert_rows(spark.table("trial_stock.seats"), STORED[:1])
+    table.restore(1)
+    assert_rows(spark.table("trial_stock.seats"), STORED)
+
+
+def test_a_view_ignores_branches_and_other_warehouses(spark, warehouse, table, frame, tmp_path):
+    register(warehouse, [table.name])
+    for other in (replace(warehouse, branch="trial"), replace(warehouse, root=str(tmp_path / "other"))):
+        other.table(table.name).overwrite(frame([]))
+    assert_rows(spark.table(table.name), STORED)
 
 
 def test_by_default_even_a_small_table_has_a_folder_per_day(spark, sample_dir):
