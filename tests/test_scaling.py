@@ -91,7 +91,7 @@ def test_a_daily_run_shuffles_no_more_when_only_old_history_grows(spark, set_con
     def shuffled_with(old_orders):
         starts = ["2025-04-30", *["2025-01-10"] * (old_orders // 100)]
         trips = [(n, at("2025-01-01"), str(n), "Zu", "Ka", "5", start, None) for n, start in enumerate(starts)]
-        placed = [(at("2025-01-01"), 1 + n // 100) for n in range(old_orders)] + [(at("2025-05-02"), 0)] * 500
+        placed = [(at("2025-01-01"), 1 + n // 100) for n in range(old_orders)] + [(at("2025-04-29"), 0)] * 500
         orders = [(n, seen, str(n), "7", str(trip), "9.90", "1A", "Booked") for n, (seen, trip) in enumerate(placed)]
         raw = read_raw(spark, write_inputs(tmp_path / str(old_orders), raw_trip=trips, raw_order=orders))
         refresh(warehouse := open_warehouse(spark), raw, earlier)
