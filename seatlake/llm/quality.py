@@ -21,8 +21,8 @@ from seatlake.llm.ordinal import fit_cumulative_link, sigmoid
 MAX_EXAMPLES, MAX_FEATURES = 10_000, 1024
 # To get a weight, a feature must occur in this many examples, and correlate with them by this many standard errors.
 MIN_SUPPORT, MIN_EVIDENCE = 3, 3.0
-# Features are picked in rounds, these shares of them at a time, each by what the model so far gets wrong.
-ROUND_SHARES = (1 / 8, 7 / 8)
+# Features are picked in passes, these shares of them at a time, each by what the model so far gets wrong.
+PASS_SHARES = (1 / 8, 7 / 8)
 
 # Word beginnings of these numbers of bytes stand in for stems.
 STEM_SIZES = (4, 5, 6, 7)
@@ -138,7 +138,7 @@ def fit_quality_model(
 
     At most `max_examples` ratings are used, chosen by the hash of their id. Spark picks the
     `max_features` features that tell most about them, so the matrix that is fitted has a fixed
-    bound: 40 MB by default. The second round of picking finds the signs of rare faults, which the
+    bound: 40 MB by default. The second pass of picking finds the signs of rare faults, which the
     common ones crowd out of the first. With one grade only, the model gives every text that grade.
     """
     graded = ratings.select("doc_id", F.col("grade").cast("long")).dropna()
@@ -146,7 +146,7 @@ def fit_quality_model(
     grades = np.sort(examples.select("grade").distinct().toArrow()["grade"].to_numpy())
     chosen = np.empty(0, np.int64)
     model = QualityModel(chosen, np.empty(0), np.empty(0), grades[:1])
-    for share in ROUND_SHARES if len(grades) > 1 else ():
+    for share in PASS_SHARES if len(grades) > 1 else ():
         chosen = np.union1d(chosen, _telling_features(examples, model, int(share * max_features)))
         model = _fit(examples, chosen, grades)
     return model

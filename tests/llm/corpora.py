@@ -57,7 +57,8 @@ TEXTS = [
     prose(7, 901),
     "la " * 400,
     "x" * 3000,
-    "😀 é lo.bre@mail.test_a@b.test, 010.0.0.255.7 1.2.3.256 4111 1111-1111 1111 4111111111111112 +1 (555) 010-0000.",
+    "😀 é lo.bre@mail.test_a@b.test, 010.0.0.255.7 1.2.3.256",
+    "😀 4111 1111-1111 1111 4111111111111112 +1 (555) 010-0000.",
     "7" * 3000 + " +12 34 a@" + "b." * 3000 + "c 4111111111111111x",
 ]
 ODD_DOCUMENTS = [
