@@ -20,8 +20,8 @@ HABITS = ("order_count", "revenue_eur", "recency_days")
 DEFAULT_TODAY = DEFAULT_RUN_TIME.date()
 
 STARTS = 4
-# Rounds of drawing candidate centres. Tight groups far apart need more than the usual two.
-INITIAL_ROUNDS = 5
+# Passes that draw candidate centres. Tight groups far apart need more than the usual two.
+SEEDING_PASSES = 5
 
 
 def customer_habits(fct_orders: DataFrame, today: date) -> DataFrame:
@@ -41,7 +41,7 @@ def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel
     """
 
     def fit(start: int) -> tuple[int, float, KMeansModel]:
-        settings = {"initSteps": INITIAL_ROUNDS, "maxIter": 30, "tol": 0.02}
+        settings = {"initSteps": SEEDING_PASSES, "maxIter": 30, "tol": 0.02}
         model = KMeans(k=segments, seed=seed + start, weightCol="count", **settings).fit(points)
         return -model.summary.cluster.distinct().count(), model.summary.trainingCost, model
 

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlake.concurrency import side_by_side
 from seatlake.functions.parsing import computed_once, read_id
 from seatlake.functions.times import timestamp
 from seatlake.models.columns import pii_columns

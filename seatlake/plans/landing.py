@@ -21,7 +21,7 @@ from seatlake.session import materialize
 from seatlake.sources.model_files import model_rows
 from seatlake.sources.raw import AIRPLANE_MODEL, FEEDS, Feed, RawTables, raw_metadata, read_input
 from seatlake.sources.sheets import as_text, sheet_rows, with_safe_names
-from seatlake.sources.uploads import SHEET_FEEDS, choose_files, chosen_files, read_uploads
+from seatlake.sources.uploads import choose_files, chosen_files, read_uploads
 from seatlake.storage.catalog import register
 from seatlake.storage.warehouse import Warehouse, open_warehouse
 

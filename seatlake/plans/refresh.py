@@ -8,8 +8,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-
 from seatlake.concurrency import in_dependency_order
 from seatlake.functions.times import as_utc
 from seatlake.models.definitions import MODELS, Model, Models
