@@ -12,11 +12,10 @@ retried and speculative tasks do no harm, provided that readers take the files f
 
 from __future__ import annotations
 
-import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,16 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from seatlake.llm.arrays import bounds_of, chunks
 from seatlake.llm.corpus import shuffle_width, store, total_bytes, utf8
+from seatlake.llm.encoding import TextEncoder, WordEncoder, load_tokenizer
 from seatlake.operators.ordered import with_preceding
 from seatlake.storage.files import Folder
 
 MANIFEST = "manifest.parquet"
 FILES = "part long, path string, n_documents long, n_sequences long, n_tokens long"
 TEXT_BYTES_PER_FILE = 64 << 20
-MAX_TOKENIZER_BYTES = 64 << 20
-# What a Python worker may spend on the ids of words that it has seen, and what an entry costs besides its content.
-MEMO_BYTES, MEMO_ENTRY_BYTES = 224 << 20, 128
 
 # For some documents: their ids, their numbers of tokens, and all of these tokens.
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -54,26 +50,6 @@ def _id_type(largest: int) -> np.dtype:
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: list[bytes], id_type: np.dtype) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]
-
-
-def _encode_by_word(tokenizer: Tokenizer, memo: dict, texts: list[bytes], id_type: np.dtype) -> list[bytes]:
-    """Encode only the words that `memo` does not know yet."""
-    if memo["bytes"] > MEMO_BYTES:
-        memo.update(words={}, bytes=0)
-    known, split = memo["words"], [text.split() for text in texts]
-    for new in batched(set(chain.from_iterable(split)).difference(known), 1024):
-        words = [word.decode(errors="replace") for word in new]
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, id_type).tobytes()
-        cuts = id_type.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-        known.update(zip(new, [ids[start:end] for start, end in pairwise(cuts.tolist())]))
-        memo["bytes"] += sum(map(len, new)) + len(ids) + MEMO_ENTRY_BYTES * len(new)
-    return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
 def _rows(tokens: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, length: int) -> pa.RecordBatch:
     """Cut tokens into rows, filling the last one with zeros."""
     padded = np.pad(tokens, (0, -len(tokens) % length))
@@ -115,19 +91,6 @@ def _write_file(uri: str, first: pa.RecordBatch, others: Iterable[pa.RecordBatch
     return counts
 
 
-def _load_tokenizer(path: str, by_word: bool) -> Tokenizer:
-    if os.path.getsize(path) > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{path} is too large to be sent to every executor.")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    probe, wide = [b" It's one\ttext,\n\nwith  2 gaps. "], np.dtype("<u4")
-    memo = {"words": {}, "bytes": 0}
-    if by_word and _encode_by_word(tokenizer, memo, probe, wide) != _encode_whole(tokenizer, probe, wide):
-        raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
-    return tokenizer
-
-
 def write_token_files(
     documents: DataFrame,
     folder: str,
@@ -150,17 +113,16 @@ def write_token_files(
     target = Folder(spark, folder)
     if target.names(MANIFEST):
         raise FileExistsError(f"{folder} already holds token files")
-    tokenizer, root = _load_tokenizer(tokenizer_file, by_word), target.path
+    tokenizer, root = load_tokenizer(tokenizer_file, by_word), target.path
     id_type = _id_type(max(tokenizer.get_vocab_size() - 1, end_id))
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = spark.sparkContext.broadcast((tokenizer, {"words": {}, "bytes": 0}))
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(chunk: pa.RecordBatch) -> Encoded:
-        texts, end = chunk["text"].to_pylist(), np.array(end_id, id_type).tobytes()
-        encoder, memo = shared.value
-        ids = _encode_by_word(encoder, memo, texts, id_type) if by_word else _encode_whole(encoder, texts, id_type)
-        sizes = np.array([len(each) // id_type.itemsize + 1 for each in ids])
-        return chunk["doc_id"].to_numpy(), sizes, np.frombuffer(end.join([*ids, b""]), id_type)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = (WordEncoder if by_word else TextEncoder)(shared.value["tokenizer"])
+        ids, bounds = shared.value["encoder"].encode(chunk["text"].to_pylist())
+        return chunk["doc_id"].to_numpy(), np.diff(bounds) + 1, np.insert(ids.astype(id_type), bounds[1:], end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, part = _pack(map(encode, chunks(batches)), sequence_length, id_type), TaskContext.get().partitionId()

@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from seatlake.llm import token_files
+from seatlake.llm import encoding, token_files
 from seatlake.llm.token_files import TokenFile, audit_token_files, write_token_files
 from tests.llm import plain
 from tests.llm.corpora import documents_of, prose
@@ -41,7 +41,8 @@ def test_files_of_failed_attempts_stay_out_and_documents_may_span_batches(spark,
 
     monkeypatch.setattr(token_files, "_write_file", dying_once)
     monkeypatch.setattr(token_files, "chunks", lambda batches: chunks(batches, 100))
-    monkeypatch.setattr(token_files, "MEMO_BYTES", 5000)
+    monkeypatch.setattr(encoding, "MEMO_IDS", 200)
+    monkeypatch.setattr(encoding, "MEMO_SLOTS", 16)
     manifest = write_token_files(documents_of(spark, TEXTS), str(tmp_path), plain.vocabulary(), 2, 16, by_word=True)
     assert len(list(tmp_path.glob("*.arrows"))) == 2 * manifest.count()
     assert_rows(audit_token_files(manifest), plain.token_ids(list(enumerate(TEXTS))))
