@@ -68,6 +68,7 @@ def model_rows(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("models", _models_in("content"))
         .selectExpr(*kept, f"{problem} AS problem", "posexplode(coalesce(models, array(NULL))) AS (position, pairs)")
+        .hint("rebalance")
         .withColumn("names", F.transform("pairs", lambda pair: safe_name(pair[0])))
         .selectExpr(*kept, "position + 1 AS position", f"{cells} AS cells", "problem")
     )
