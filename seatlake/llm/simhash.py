@@ -58,11 +58,11 @@ def _with_each_bit(segments: DataFrame) -> DataFrame:
     return segments.withColumn("bit", F.explode(_masks([bit] for bit in range(64)))).where("bit & mask != 0")
 
 
-def _signature_links(segments: DataFrame, max_distance: int) -> DataFrame:
+def _signature_links(segments: DataFrame, lowest_bits: int, max_distance: int) -> DataFrame:
     """Join the segments that are equal but for one wildcard bit, and verify the whole fingerprints."""
-    index = _with_each_bit(segments).selectExpr("first", "fingerprint", "mask", "bit", "value & ~bit AS variant")
+    index = _with_each_bit(segments).selectExpr("first", "fingerprint", "bit", "value & ~bit AS variant")
     # Equal segments share all their variants; the one of their lowest bit reports them.
-    once = "((a.fingerprint ^ b.fingerprint) & bit != 0 OR shiftrightunsigned(bit, 1) & a.mask = 0)"
+    once = f"((a.fingerprint ^ b.fingerprint) | {lowest_bits}L) & bit != 0"
     near = f"a.first < b.first AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}"
     pairs = index.alias("a").join(index.alias("b").hint("merge"), ["bit", "variant"])
     return pairs.where(f"{near} AND {once}").selectExpr("a.first AS a", "b.first AS b")
@@ -95,13 +95,14 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 2, max_per_segment:
         raise ValueError("The distance must lie between 0 and 4 bits.")
     classed = store(with_group_figures(store(rows), ["fingerprint"], "doc_id", first=(F.min, "doc_id")))
     count = max_distance // 2 + 1
-    masks = _masks(range(low, high) for low, high in pairwise(64 * cut // count for cut in range(count + 1)))
+    edges = [64 * number // count for number in range(count + 1)]
+    masks = _masks(range(low, high) for low, high in pairwise(edges))
     cut = classed.where("doc_id = first").select("first", "fingerprint", F.explode(masks).alias("mask"))
     cut = cut.withColumn("value", F.expr("fingerprint & mask"))
     segments = store(with_group_figures(cut, ["mask", "value"], "first", holders=(F.sum, F.lit(1))))
     is_crowded = F.col("holders") > max_per_segment
     crowded, calm = segments.where(is_crowded), segments.where(~is_crowded)
-    links = _signature_links(calm, max_distance)
+    links = _signature_links(calm, sum(1 << low for low in edges[:-1]), max_distance)
     if not crowded.isEmpty():
         nearby = _with_each_bit(crowded.select("mask", "value").distinct()).selectExpr("mask", "value ^ bit AS value")
         members = crowded.unionByName(calm.join(nearby, ["mask", "value"], "left_semi"))
