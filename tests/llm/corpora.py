@@ -65,15 +65,19 @@ ODD_DOCUMENTS = [
     *[(number - 2, text, ("en", "de", None)[number % 3]) for number, text in enumerate(TEXTS)],
     (1 << 62, prose(8, 60), "en"),
     (1 << 62, prose(8, 60), "en"),
+    (80, "di " * 90, "en"),
+    (81, "dum " * 30, "de"),
     (70, "the lesser text", "de"),
     (70, "z " + prose(9, 40), "de"),
     (None, prose(9, 40), "en"),
 ]
+# The classifier needs three examples of a kind of junk to learn it.
+JUNK = (12, 13, 80, 81)
 # The text that counts for each id.
 ODD_TEXTS = {key: text for key, text, _ in ODD_DOCUMENTS if key is not None}
 ODD_TABLES = {
     "documents": ODD_DOCUMENTS,
-    "labels": [*[(key, int(key not in (12, 13)), 0) for key in ODD_TEXTS], (70, None, 1), (None, 1, 1), (99, 0, None)],
+    "labels": [*[(key, int(key not in JUNK), 0) for key in ODD_TEXTS], (70, None, 1), (None, 1, 1), (99, 0, None)],
     "benchmark": [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (None, prose(10, 20)), (4, "One")],
     "embeddings": [
         (1, [1, 0]),
