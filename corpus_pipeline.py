@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatlake.llm.corpus import one_row_per_id, read_corpus, read_table, store, without
 from seatlake.llm.decontamination import find_contamination
-from seatlake.llm.mixing import mix, resample
-from seatlake.llm.quality import grade_documents
+from seatlake.llm.mixing import mix
+from seatlake.llm.quality import select_by_grade
 from seatlake.llm.queries import CLEAN_GRADE, LANGUAGE_WEIGHTS, export_tokens, language_classifier, quality_model
 from seatlake.llm.simhash import near_duplicate_groups
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk or toxic than clean."""
-    grades = grade_documents(docs, quality_model(spark, sf_dir), CLEAN_GRADE)
-    return without(one_row_per_id(docs), grades.where("NOT keep"))
+    return select_by_grade(docs, quality_model(spark, sf_dir), CLEAN_GRADE)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the largest sample in which the languages have their wanted shares and no document is repeated."""
-    return resample(docs, mix(docs, language_classifier(spark, sf_dir), LANGUAGE_WEIGHTS, max_rate=1.0))
+    return mix(docs, language_classifier(spark, sf_dir), LANGUAGE_WEIGHTS, max_rate=1.0).resample(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:

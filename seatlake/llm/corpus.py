@@ -7,15 +7,24 @@ that they name, so further columns may have any name.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from seatlake.llm.arrays import chunks
 from seatlake.operators.joins import broadcast_if_few
 from seatlake.session import SHUFFLE_PARTITIONS, materialize
 from seatlake.sources.raw import prepare_for_input, read_input
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For a chunk of rows with `text` as bytes: named columns, with a value for each row.
+Measure = Callable[[pa.RecordBatch], Mapping[str, np.ndarray | pa.Array]]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`."""
@@ -68,6 +77,28 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.select(F.col("doc_id").cast("long"), utf8().alias("text")))
 
 
+def measure_texts(documents: DataFrame, measure: Measure, columns: str, with_rows: bool = False) -> DataFrame:
+    """Each document's `doc_id`, and the DDL `columns` that `measure` derives from its text.
+
+    `with_rows` carries the whole `row` along. A decision on one document can then be applied
+    where it is read; joining decisions back by id would shuffle all texts of a large corpus.
+    """
+    if with_rows:
+        source = one_row_per_id(documents).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    else:
+        source = texts_of(documents)
+    carried = source.drop("text").schema
+
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("text", batch["row"].field("text").cast(pa.binary()).fill_null(b""))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(map(with_text, batches) if with_rows else batches):
+            yield pa.record_batch({**{name: chunk[name] for name in carried.names}, **measure(chunk)})
+
+    return source.mapInArrow(apply, StructType([*carried, *StructType.fromDDL(columns)]).toNullable())
+
+
 def total_bytes(texts: DataFrame) -> int:
     """The size of all texts."""
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

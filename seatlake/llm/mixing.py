@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.llm.arrays import Words, chunks
-from seatlake.llm.corpus import one_row_per_id, store, texts_of, utf8
-from seatlake.operators.joins import broadcast_if_few
+from seatlake.llm.corpus import measure_texts, store, utf8
 
 log = logging.getLogger(__name__)
 
@@ -68,21 +67,20 @@ def fit_domain_model(examples: DataFrame) -> DomainModel:
     return DomainModel(domains, np.log((1 - SMOOTHING) * ratios + SMOOTHING).astype(np.float32))
 
 
-def domain_posteriors(documents: DataFrame, model: DomainModel) -> DataFrame:
+def domain_posteriors(documents: DataFrame, model: DomainModel, with_rows: bool = False) -> DataFrame:
     """Each document's `doc_id`, `n_tokens` (words) and `posterior` over the model's domains, even without words."""
     weights = documents.sparkSession.sparkContext.broadcast(model.weights)
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words, features = _hashed_words(chunk)
-            sums = np.column_stack([np.bincount(words.owners, row[features], chunk.num_rows) for row in weights.value])
-            logits = sums * EVIDENCE_WORDS / np.maximum(words.counts, EVIDENCE_WORDS)[:, None]
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            offsets = np.arange(0, odds.size + 1, odds.shape[1], dtype=np.int32)
-            posterior = pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": words.counts, "posterior": posterior})
+    def classify(chunk: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
+        words, features = _hashed_words(chunk)
+        sums = np.column_stack([np.bincount(words.owners, row[features], chunk.num_rows) for row in weights.value])
+        logits = sums * EVIDENCE_WORDS / np.maximum(words.counts, EVIDENCE_WORDS)[:, None]
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        offsets = np.arange(0, odds.size + 1, odds.shape[1], dtype=np.int32)
+        posterior = pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
+        return {"n_tokens": words.counts, "posterior": posterior}
 
-    return texts_of(documents).mapInArrow(classify, "doc_id long, n_tokens long, posterior array<double>")
+    return measure_texts(documents, classify, "n_tokens long, posterior array<double>", with_rows)
 
 
 def expected_tokens(rows: DataFrame, rate: Column, domains: int) -> np.ndarray:
@@ -106,7 +104,7 @@ def token_targets(
     return shares * budget
 
 
-def _descend(steps: Sequence[Sequence[float]], max_rate: float) -> Column:
+def _descend(state: Column, steps: Sequence[Sequence[float]], max_rate: float) -> Column:
     """Take a document's `state`, its last two rates, through steps of one gradient entry per domain and a momentum."""
 
     def advance(state: Column, step: Column) -> Column:
@@ -116,35 +114,72 @@ def _descend(steps: Sequence[Sequence[float]], max_rate: float) -> Column:
         rate = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
         return F.struct(rate.alias("rate"), state["rate"].alias("before"))
 
-    return F.aggregate(F.from_json(F.lit(str(list(steps))), "array<array<double>>"), "state", advance)
+    return F.aggregate(F.from_json(F.lit(str(list(steps))), "array<array<double>>"), state, advance)
 
 
-def fit_rates(
+def fit_rate(
     rows: DataFrame, supply: np.ndarray, targets: np.ndarray, max_rate: float, tolerance: float, max_steps: int
-) -> DataFrame:
-    """Add the `rate` in [0, `max_rate`] that minimises the sum of (expected - target) ** 2 / supply over domains.
+) -> Column:
+    """The rate in [0, `max_rate`] that minimises the sum of (expected - target) ** 2 / supply over domains.
 
     Descent starts from one rate for all and has Nesterov momentum. Measuring each rate by its
     document's tokens bounds the curvature by 1, so the step size is 1. A document's gradient is its
     posterior times one number per domain. So a step is one scan and no shuffle of rows, and rates
-    are stored only now and then: in between, they are replayed from those numbers.
+    are stored only now and then: in between, they are replayed from those numbers. The result
+    replays all steps, and so needs no column but `posterior`.
     """
     start = float(min(targets.sum() / max(supply.sum(), 1), max_rate))
-    rows = rows.withColumn("state", F.struct(F.lit(start).alias("rate"), F.lit(start).alias("before")))
+    initial, stored = F.struct(F.lit(start).alias("rate"), F.lit(start).alias("before")), F.col("state")
+    rows = rows.withColumn("state", initial)
     totals = before = start * supply
-    steps, close = [], tolerance * targets.sum()
+    earlier, steps, close = [], [], tolerance * targets.sum()
     for number in range(max_steps):
         if np.abs(totals - targets).max() <= close or (number and np.abs(totals - before).max() <= close / 100):
             break
         momentum = number / (number + 3)
         gradient = (totals + momentum * (totals - before) - targets) / np.maximum(supply, 1)
         steps.append([*gradient.tolist(), momentum])
-        before, totals = totals, expected_tokens(rows, _descend(steps, max_rate)["rate"], len(supply))
+        before, totals = totals, expected_tokens(rows, _descend(stored, steps, max_rate)["rate"], len(supply))
         if len(steps) == STEPS_PER_STORE:
-            rows, steps = store(rows.withColumn("state", _descend(steps, max_rate))), []
+            rows = store(rows.withColumn("state", _descend(stored, steps, max_rate)))
+            earlier, steps = earlier + steps, []
     if np.abs(totals - targets).max() > close:
         log.warning("The closest mixture found has %s tokens where %s are wanted.", totals.round(), targets.round())
-    return rows.withColumn("rate", F.round(_descend(steps, max_rate)["rate"], 9)).drop("state")
+    return F.round(_descend(initial, earlier + steps, max_rate)["rate"], 9)
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """A fitted mixture: the stored `posteriors` of its corpus, and the sampling `rate` as an expression of these."""
+
+    model: DomainModel
+    posteriors: DataFrame
+    rate: Column
+    seed: int
+
+    def _copies(self, rate: Column) -> Column:
+        chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(self.seed)), 11) / float(1 << 53)
+        return F.floor(rate + chance)
+
+    def report(self) -> DataFrame:
+        """Each document's `rate` and its number of `copies`: the rate, rounded at random.
+
+        Also gives `doc_id`, `n_tokens`, the `posterior` and the likeliest `domain`, the first of equals.
+        """
+        likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
+        domain = F.element_at(F.lit(list(self.model.domains)), likeliest).alias("domain")
+        rated = self.posteriors.select("doc_id", "n_tokens", domain, "posterior", self.rate.alias("rate"))
+        return rated.withColumn("copies", self._copies(F.col("rate")))
+
+    def resample(self, documents: DataFrame) -> DataFrame:
+        """Each document's whole row, once for each of its copies.
+
+        Texts are classified again instead of being joined to the report, so none is shuffled, and
+        documents that came after the fit are drawn by the same rule.
+        """
+        rows = domain_posteriors(documents, self.model, with_rows=True)
+        copies = F.array_repeat(F.lit(True), self._copies(self.rate).cast("int"))
+        return rows.select("row", F.explode(copies)).select("row.*")
 
 
 def mix(
@@ -156,12 +191,11 @@ def mix(
     seed: int = 0,
     tolerance: float = 1e-3,
     max_steps: int = 100,
-) -> DataFrame:
-    """Fit a sampling `rate` for each document, and draw its number of `copies`: the rate, rounded at random.
+) -> Mixture:
+    """Fit a sampling rate for each document, so that the domains get their `weights` of a `budget` of tokens.
 
-    Also returns `doc_id`, `n_tokens`, the `posterior` and the likeliest `domain`, the first of
-    equals. By default the `budget` is the size of the corpus, or less if a domain would otherwise
-    need more than `max_rate` times its tokens. Weights of domains that the model lacks are ignored.
+    By default the budget is the size of the corpus, or less if a domain would otherwise need more
+    than `max_rate` times its tokens. Weights of domains that the model lacks are ignored.
     Targets that cannot be met within `tolerance` of the budget give the closest mixture and a warning.
     A text without words has equal posteriors and no effect on the fit. Ids and null texts follow the
     rules in `corpus`, and an empty table gives no rows. The draw depends only on id, rate and `seed`.
@@ -171,21 +205,4 @@ def mix(
     rows = store(domain_posteriors(documents, model))
     supply = expected_tokens(rows, F.lit(1.0), len(model.domains))
     targets = token_targets(model.domains, supply, weights, budget, max_rate)
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    return fit_rates(rows, supply, targets, max_rate, tolerance, max_steps).select(
-        "doc_id",
-        "n_tokens",
-        F.element_at(F.lit(list(model.domains)), likeliest).alias("domain"),
-        "posterior",
-        "rate",
-        F.floor(F.col("rate") + chance).alias("copies"),
-    )
-
-
-def resample(documents: DataFrame, mixture: DataFrame) -> DataFrame:
-    """Each document's row as many times as `mixture` has drawn it."""
-    drawn = store(mixture.where("copies > 0").select("doc_id", "copies"))
-    rows = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(broadcast_if_few(drawn, drawn.count()), "doc_id")
-    return joined.withColumn("copy", F.expr("explode(sequence(1, copies))")).select("row.*")
+    return Mixture(model, rows, fit_rate(rows, supply, targets, max_rate, tolerance, max_steps), seed)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.llm.arrays import Words, changes, chunks, folded_words, scramble, window_hashes
-from seatlake.llm.corpus import labelled_sample, store, texts_of
+from seatlake.llm.corpus import labelled_sample, measure_texts, store, texts_of
 from seatlake.llm.ordinal import fit_cumulative_link, sigmoid
 
 MAX_EXAMPLES, MAX_FEATURES = 10_000, 1024
@@ -152,6 +152,16 @@ def fit_quality_model(
     return model
 
 
+def _graded(documents: DataFrame, model: QualityModel, min_grade: int, with_rows: bool = False) -> DataFrame:
+    grades = model.grades if len(model.grades) else np.array([min_grade])
+
+    def grade(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
+        chances = model.chances(chunk["text"].to_pylist())
+        return {"expected_grade": chances @ grades, "tail_probability": chances @ (grades >= min_grade)}
+
+    return measure_texts(documents, grade, "expected_grade double, tail_probability double", with_rows)
+
+
 def grade_documents(
     documents: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
@@ -161,13 +171,12 @@ def grade_documents(
     no rating knows nothing against any text, and gives them all `min_grade`. Ids and null texts
     follow the rules in `corpus`, and an empty table gives no rows. No text is shuffled.
     """
-    grades = model.grades if len(model.grades) else np.array([min_grade])
+    return _graded(documents, model, min_grade).withColumn("keep", F.col("tail_probability") >= min_probability)
 
-    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            chances = model.chances(chunk["text"].to_pylist())
-            figures = {"expected_grade": chances @ grades, "tail_probability": chances @ (grades >= min_grade)}
-            yield pa.record_batch({"doc_id": chunk["doc_id"]} | figures)
 
-    graded = texts_of(documents).mapInArrow(grade, "doc_id long, expected_grade double, tail_probability double")
-    return graded.withColumn("keep", F.col("tail_probability") >= min_probability)
+def select_by_grade(
+    documents: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
+) -> DataFrame:
+    """The whole rows that `grade_documents` would keep, whatever their further columns. No text is shuffled."""
+    graded = _graded(documents, model, min_grade, with_rows=True)
+    return graded.where(F.col("tail_probability") >= min_probability).select("row.*")

@@ -68,7 +68,7 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate and the copies of each document that give the languages their wanted shares of all tokens."""
     mixture = mix(read_corpus(spark, data_dir), language_classifier(spark, data_dir), LANGUAGE_WEIGHTS)
-    return mixture.withColumn("posterior", F.array_max("posterior"))
+    return mixture.report().withColumn("posterior", F.array_max("posterior"))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ import pytest
 
 import corpus_pipeline
 from seatlake.llm import queries
-from seatlake.llm.corpus import read_corpus, store
+from seatlake.llm.corpus import one_row_per_id, read_corpus, store
 from tests.llm import plain
 from tests.llm.corpora import ODD_DOCUMENTS, ODD_TABLES, ODD_TEXTS, write_tables
-from tests.support import assert_rows, job_name, rows_of, run_together
+from tests.support import assert_rows, final_plan, job_name, rows_of, run_together
 
 EXACT = [queries.personal_data, queries.repeated_strings, queries.earlier_passages, queries.simhash_groups]
 ONE_ROW_EACH = [queries.language_mixture, queries.benchmark_overlaps, queries.balanced_shards, queries.quality_grades]
@@ -85,3 +85,14 @@ def test_a_stage_returns_whole_rows_of_distinct_ids(spark, odd_dir, kept_by, nam
 def test_a_stage_keeps_just_what_its_operator_decides(kept_by, result, stage, job, stays):
     decided = set(result(job).to_pandas().query(stays).doc_id)
     assert set(kept_by(stage)["doc_id"].to_pylist()) == decided < set(ODD_TEXTS)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_clean, corpus_pipeline.mix_languages])
+def test_a_stage_that_decides_row_by_row_moves_no_row_and_changes_no_value(spark, odd_dir, stage):
+    nested = "IF(doc_id > 3, named_struct('tags', array(lang), 'sizes', map('n', length(text))), NULL) AS posterior"
+    further = [nested, "timestamp'2025-01-02 03:04:05.678901' AS n_tokens", "1.50BD AS `tail.probability`"]
+    given = store(one_row_per_id(read_corpus(spark, odd_dir)).selectExpr("*", *further))
+    kept = stage(spark, given, odd_dir)
+    plan, rows, originals = final_plan(kept), kept.collect(), given.collect()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert kept.dtypes == given.dtypes and rows and all(row in originals for row in rows)

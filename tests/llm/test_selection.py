@@ -59,7 +59,7 @@ def test_rates_meet_the_targets_although_every_document_is_mixed(spark, monkeypa
     tokens, posterior = random.integers(0, 500, 400), random.dirichlet([1.0, 0.4, 0.3], 400)
     rows = spark.createDataFrame(pa.table({"n_tokens": tokens, "posterior": list(posterior)})).coalesce(2)
     targets = np.array([0.35, 0.35, 0.3]) * tokens.sum() * max_rate * 0.55
-    fitted = mixing.fit_rates(rows, tokens @ posterior, targets, max_rate, 1e-3, 100).toPandas()
+    fitted = rows.withColumn("rate", mixing.fit_rate(rows, tokens @ posterior, targets, max_rate, 1e-3, 100)).toPandas()
     assert (fitted.rate.min(), fitted.rate.max()) == (0, max_rate)
     assert (fitted.rate * fitted.n_tokens) @ np.stack(fitted.posterior) == pytest.approx(targets, rel=0.004)
 
@@ -69,10 +69,10 @@ def test_a_mixture_repeats_the_rare_domain_and_shares_a_bilingual_text(spark):
     examples = spark.createDataFrame([(a(0), "a"), (b(0), "b"), ("lost", None)], "text string, domain string")
     documents = documents_of(spark, [f"{a(0)} {b(0)}", *map(a, range(300)), *map(b, range(100))])
     mixture = mixing.mix(documents, mixing.fit_domain_model(examples), {"a": 1, "b": 1, "absent": 5})
-    drawn = mixture.toPandas().set_index("doc_id")
+    drawn = mixture.report().toPandas().set_index("doc_id")
     assert list(drawn.posterior[0]) == pytest.approx([0.5, 0.5], abs=0.01)
     assert drawn.groupby("domain").copies.sum().to_dict() == pytest.approx({"a": 200, "b": 200}, rel=0.1)
-    assert_rows(mixing.resample(documents, mixture).groupby("doc_id").count(), drawn.query("copies > 0").copies.items())
+    assert_rows(mixture.resample(documents).groupby("doc_id").count(), drawn.query("copies > 0").copies.items())
 
 
 def test_shards_are_even_in_three_ways_and_split_only_a_group_that_none_could_hold(spark, tmp_path):
