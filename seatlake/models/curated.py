@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seatlake.functions.times import latest_stamp, minutes_between
 from seatlake.operators.incremental import Bounds
 from seatlake.operators.joins import lookup, with_keys_in
+from seatlake.session import materialize
 
 # SQL conditions for the orders that hold a seat, and for those that gave theirs back.
 SOLD = "order_status IN ('Booked', 'Finished')"
@@ -44,10 +45,10 @@ def fact_inputs_within(bounds: Bounds, stg_order: DataFrame, stg_trip: DataFrame
     """The orders that changed, or whose trip did, since the start of `bounds`, and just their trips.
 
     The fact's stamp depends on both sides of its join, so Spark cannot push a lookback below
-    that join, and would shuffle every order and trip in every run.
+    that join, and would shuffle every order and trip in every run. What has changed is stored once,
+    so that counting and broadcasting its keys does not scan both histories again.
     """
     changed = Bounds(bounds.start).hold(F.col("updated_at"))
-    on_changed_trips = with_keys_in(stg_order.where(~changed), stg_trip.where(changed).select("trip_id"))
-    orders = stg_order.where(changed)
-    trip_ids = orders.select("trip_id").union(stg_trip.where(changed).select("trip_id")).distinct()
-    return [orders.unionByName(on_changed_trips), with_keys_in(stg_trip, trip_ids)]
+    changed_trips = materialize(stg_trip.where(changed).select("trip_id"))
+    orders = materialize(stg_order.where(changed).unionByName(with_keys_in(stg_order.where(~changed), changed_trips)))
+    return [orders, with_keys_in(stg_trip, orders.select("trip_id").distinct())]
