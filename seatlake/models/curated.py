@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatlake.functions.times import latest_stamp, minutes_between
 from seatlake.operators.incremental import Bounds
-from seatlake.operators.joins import lookup, with_keys_in
+from seatlake.operators.joins import lookup, with_stored_keys_in
 from seatlake.session import materialize
 
 # SQL conditions for the orders that hold a seat, and for those that gave theirs back.
@@ -49,6 +49,6 @@ def fact_inputs_within(bounds: Bounds, stg_order: DataFrame, stg_trip: DataFrame
     so that counting and broadcasting its keys does not scan both histories again.
     """
     changed = Bounds(bounds.start).hold(F.col("updated_at"))
-    changed_trips = materialize(stg_trip.where(changed).select("trip_id"))
-    orders = materialize(stg_order.where(changed).unionByName(with_keys_in(stg_order.where(~changed), changed_trips)))
-    return [orders, with_keys_in(stg_trip, orders.select("trip_id").distinct())]
+    on_changed_trips = with_stored_keys_in(stg_order.where(~changed), stg_trip.where(changed).select("trip_id"))
+    orders = materialize(stg_order.where(changed).unionByName(on_changed_trips))
+    return [orders, with_stored_keys_in(stg_trip, orders.select("trip_id").distinct())]

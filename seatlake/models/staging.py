@@ -16,9 +16,8 @@ from seatlake.functions.keys import natural_key
 from seatlake.functions.parsing import Reader, computed_once, read_id, read_time
 from seatlake.functions.text import blank_to_null, digits_only, lower_trimmed, title_trimmed, upper_trimmed
 from seatlake.operators.incremental import Bounds
-from seatlake.operators.joins import lookup, with_keys_in
+from seatlake.operators.joins import lookup, with_stored_keys_in
 from seatlake.operators.records import LANDING_ORDER, newest
-from seatlake.session import materialize
 from seatlake.sources.raw import AIRPLANE, AIRPLANE_MODEL, CUSTOMER, CUSTOMER_GROUP, ORDER, TRIP, Feed
 
 Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -131,7 +130,7 @@ def _ids(column: str) -> Column:
 
 def _records_with(raw: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The raw records whose `column` reads as one of `ids`."""
-    return with_keys_in(raw.select("*", _ids(column)), materialize(ids.distinct())).drop("_id")
+    return with_stored_keys_in(raw.select("*", _ids(column)), ids.distinct()).drop("_id")
 
 
 def trip_inputs_within(bounds: Bounds, raw_trip: DataFrame) -> list[DataFrame]:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from seatlake.functions.text import quoted
+from seatlake.session import materialize
 
 # Two million 64-bit keys make a hash table of well under 100 MB.
 BROADCAST_KEY_LIMIT = 2_000_000
@@ -66,18 +67,33 @@ def broadcast_if_few(ids: DataFrame, count: int, limit: int = BROADCAST_KEY_LIMI
     return F.broadcast(ids) if fixed_width and count * len(ids.columns) <= limit else ids
 
 
+def _extent(keys: DataFrame) -> list[Column]:
+    """Aggregates for the `count` of keys, and the range from `low` to `high` of a first column of integers."""
+    first = keys.schema[0]
+    ranged = quoted(first.name) if isinstance(first.dataType, IntegralType) else "bigint(NULL)"
+    return [F.expr("count(1) AS count"), F.expr(f"min({ranged}) AS low"), F.expr(f"max({ranged}) AS high")]
+
+
+def _search(rows: DataFrame, keys: DataFrame, count: int, low: int | None, high: int | None) -> DataFrame:
+    column = F.col(quoted(keys.columns[0]))
+    near = rows if low is None else rows.where(column.between(low, high) | F.isnull(column))
+    return null_safe_join(near, broadcast_if_few(keys, count), keys.columns, "left_semi")
+
+
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with one of `keys` in all its columns, null matching null.
 
     The keys are counted first. Few are broadcast, so that `rows` is not shuffled, and the range of
     an integer key is pushed to the scan, which then skips the row groups of older ids.
     """
-    first = keys.schema[0]
-    column = F.col(quoted(first.name))
-    ranged = column if isinstance(first.dataType, IntegralType) else F.lit(None).cast("long")
-    count, low, high = keys.agg(F.count("*"), F.min(ranged), F.max(ranged)).first()
-    near = rows if low is None else rows.where(column.between(low, high) | F.isnull(column))
-    return null_safe_join(near, broadcast_if_few(keys, count), keys.columns, "left_semi")
+    return _search(rows, keys, *keys.agg(*_extent(keys)).first())
+
+
+def with_stored_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like `with_keys_in`, for keys that are costly to find: one job stores them and counts them on the way."""
+    extent = Observation()
+    stored = materialize(keys.observe(extent, *_extent(keys)))
+    return _search(rows, stored, **extent.get)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatlake.session import materialize
+
 # A decimal of 28 digits doubles 93 times, so a group has at most 12,000 blocks to add up.
 RANK_BLOCKS_PER_DOUBLING = 64
 
@@ -43,6 +45,17 @@ def with_preceding(
     )
 
 
+def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add `name`: the place of each row, from 1, in the `order` of some columns in which no two rows tie.
+
+    The blocks are ranges that Spark finds by sampling, so they are even however the values crowd.
+    They are stored, because sampling again could give others.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    counted = with_preceding(ranged, name, F.sum, F.lit(1), [], F.struct(*order), F.col("_range"))
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_range")
+
+
 def descending_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and non-null number, with its `rank`: 1 plus the rows with a greater one.
 

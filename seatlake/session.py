@@ -47,6 +47,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Start-up settings for one machine and its own disk. They change no plan, layout or result.
+ONE_MACHINE_SETTINGS = {
+    # A disk lists years of daily folders in less time than it takes to start a job for that.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 LAST_SIZED_TO = "spark.seatlake.lastSizedShufflePartitions"
 
@@ -55,9 +61,14 @@ INPUT_BYTES_PER_PARTITION = 16 << 20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
 
+def _is_local(master: str | None) -> bool:
+    return (master or "").partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs; without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("seatlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    defaults = STARTUP_SETTINGS | (ONE_MACHINE_SETTINGS if _is_local(master) else {})
+    builder = SparkSession.builder.appName("seatlake").config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -93,7 +104,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="seatlake-"))
         shared = context.getCheckpointDir()

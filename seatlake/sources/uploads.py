@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatlake.functions.text import sql_text
 from seatlake.operators.joins import broadcast_if_few
-from seatlake.operators.ordered import with_preceding
+from seatlake.operators.ordered import with_row_number
 from seatlake.session import configure, materialize
 from seatlake.sources.raw import AIRPLANE_MODEL, FEEDS, Feed, prepare_for_input, read_input
 
@@ -36,10 +36,9 @@ def uploads_in_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     files = configure(spark).read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     listing = files.selectExpr("path", "modificationTime AS uploaded_at")
-    order, minute = F.struct("uploaded_at", "path"), F.date_trunc("minute", "uploaded_at")
-    numbered = materialize(with_preceding(listing, "earlier", F.sum, F.lit(1), [], order, minute))
+    numbered = materialize(with_row_number(listing, "file_id", ["uploaded_at", "path"]))
     return files.join(numbered, "path").selectExpr(
-        "coalesce(earlier, 0) + 1 AS file_id",
+        "file_id",
         "regexp_replace(path, '/[^/]*$', '') AS folder",
         "substring_index(path, '/', -1) AS file_name",
         "uploaded_at",

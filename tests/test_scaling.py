@@ -11,7 +11,8 @@ from seatlake.concurrency import in_dependency_order
 from seatlake.models import staging
 from seatlake.models.full_refresh import fresh_models
 from seatlake.operators.graph import shortest_paths
-from seatlake.operators.joins import broadcast_if_few, lookup, with_keys_in
+from seatlake.operators.joins import broadcast_if_few, lookup, with_keys_in, with_stored_keys_in
+from seatlake.operators.ordered import with_row_number
 from seatlake.operators.records import newest
 from seatlake.plans.refresh import refresh
 from seatlake.plans.scheduled import schedule, up_to
@@ -20,7 +21,7 @@ from seatlake.session import SHUFFLE_PARTITIONS, configure, materialize, scratch
 from seatlake.sources.raw import read_raw
 from seatlake.storage.layout import FINE
 from seatlake.storage.warehouse import open_warehouse
-from tests.support import at, final_plan, shuffled_rows, write_inputs
+from tests.support import assert_rows, at, final_plan, shuffled_rows, write_inputs
 
 # Thresholds shrunk until some thousand rows are to Spark what terabytes are by default.
 AS_IF_HUGE = {
@@ -52,12 +53,29 @@ def test_null_keys_are_dealt_over_all_partitions_and_match_nothing(spark, skewed
     assert sum(task[2] for task in tasks) == 60_000
 
 
-def test_a_search_for_keys_pushes_their_range_to_the_scan_and_shuffles_nothing(spark, skewed):
-    plan = final_plan(with_keys_in(materialize(skewed), spark.range(500, 510)))
+@pytest.mark.parametrize("search", [with_keys_in, with_stored_keys_in])
+def test_a_search_for_keys_pushes_their_range_to_the_scan_and_shuffles_nothing(spark, skewed, search):
+    plan = final_plan(search(materialize(skewed), spark.range(500, 510)))
     assert "GreaterThanOrEqual(id,500),LessThanOrEqual(id,509)" in plan
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+@pytest.mark.parametrize(("wanted", "found"), [("id < 0", []), ("id = 0", [0]), ("id IN (0, 2, 4)", [0, 2, 4])])
+def test_stored_keys_may_be_none_null_or_text(spark, kind, wanted, found):
+    rows = spark.range(6).selectExpr("id", f"CAST(nullif(id, 0) AS {kind}) AS key")
+    keys = rows.where(wanted).select("key").distinct()
+    assert_rows(with_stored_keys_in(rows, keys).select("id"), [(number,) for number in found])
+
+
+def test_rows_of_one_time_are_numbered_without_gaps_over_many_ranges(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3000).selectExpr("least(id, 100) AS second", "id")
+    numbered = with_row_number(rows.repartition(5), "place", ["second", "id"])
+    assert_rows(numbered.select("id", "place"), [(number, number + 1) for number in range(3000)])
+    assert with_row_number(rows.where("id < 0"), "place", ["second", "id"]).isEmpty()
+
+
 def test_a_hot_date_is_written_by_several_tasks(warehouse, skewed):
     rows = skewed.selectExpr("*", "date_add(DATE '2025-01-01', int(key % 20)) AS day")
     version = warehouse.table("stock.seats").overwrite(rows, FINE.by_date("day", "id"))
