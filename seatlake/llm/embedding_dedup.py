@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from seatlake.llm.corpus import one_row_per_id, shuffle_width, store
 from seatlake.llm.groups import least_reachable, with_group_figures
-from seatlake.operators.joins import lookup
+from seatlake.operators.joins import lookup, union_all
 
 BUCKET_ROWS = 128
 BLOCK_ROWS = 512
+# Each table shuffles the vectors once, so this many copies of them are on disk at a time.
+TABLES_PER_PASS = 3
 BUCKET = ["table", "signature", "dimension"]
 
 
@@ -37,25 +40,41 @@ def _doubles(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _with_signatures(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    """Add, for each table, the sides of its hyperplanes that a vector lies on."""
+@dataclass(frozen=True)
+class Hyperplanes:
+    """Numbered tables of `bits` random hyperplanes each, which any task can draw from the `seed`."""
+
+    bits: int
+    seed: int
+
+    def signatures(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """The sides of a table's hyperplanes that each vector lies on. Components must lie between -1 and 1.
+
+        Both are rounded to integers whose products doubles sum exactly, in any order. So a vector
+        gets the same signature in every batch and on every machine.
+        """
+        normals = np.random.default_rng([self.seed, table]).standard_normal((vectors.shape[1], self.bits))
+        sides = np.rint(vectors * 2**20) @ np.rint(normals * 2**10) > 0
+        return (sides @ (1 << np.arange(self.bits))).astype(np.int32)
+
+
+def _members(vectors: DataFrame, planes: Hyperplanes, tables: range) -> DataFrame:
+    """Each vector once for each `table`, with its `signature` there."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimension in batch["dimension"].unique().to_pylist():
                 rows = batch.filter(pc.equal(batch["dimension"], dimension))
-                planes = np.random.default_rng([seed, dimension]).standard_normal((dimension, tables * bits))
-                sides = (_doubles(rows["embedding"]) @ planes > 0).reshape(-1, bits)
-                signatures = (sides @ (1 << np.arange(bits))).astype(np.int32)
-                offsets = np.arange(0, len(signatures) + 1, tables, dtype=np.int32)
-                yield rows.append_column("signatures", pa.ListArray.from_arrays(offsets, signatures))
+                values = _doubles(rows["embedding"])
+                for table in tables:
+                    numbered = rows.append_column("table", pa.array(np.full(len(rows), table, np.int32)))
+                    yield numbered.append_column("signature", pa.array(planes.signatures(values, table)))
 
-    return vectors.mapInArrow(sign, vectors.withColumn("signatures", F.lit(None).cast("array<int>")).schema)
+    return vectors.mapInArrow(sign, vectors.selectExpr("*", "int(NULL) AS table", "int(NULL) AS signature").schema)
 
 
-def _tiles(signed: DataFrame, block_rows: int) -> DataFrame:
-    """Deal each vector into its buckets. A large bucket is cut into blocks, and each two of these make a tile."""
-    members = signed.select("*", F.posexplode("signatures").alias("table", "signature"))
+def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each large bucket into blocks, each two of which make a tile. A small bucket is one tile."""
     sizes = members.groupBy(*BUCKET).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     blocked = lookup(members, store(sizes.where("blocks > 1")), BUCKET).fillna({"blocks": 1})
     blocked = blocked.withColumn("block", F.expr("pmod(xxhash64(vec_id), blocks)"))
@@ -75,7 +94,22 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
+def _drop_earlier_links(linked: np.ndarray, vectors: np.ndarray, planes: Hyperplanes, table: int) -> None:
+    """Clear the links that a table before this one brings together, so that each pair counts once.
+
+    Signatures are computed again for the linked vectors. Sending all of them along with each vector
+    would make the shuffles grow with the square of the number of tables.
+    """
+    for earlier in range(table):
+        rows = np.flatnonzero(linked.any(axis=1))
+        if not len(rows):
+            return
+        signatures = np.zeros(len(vectors), np.int32)
+        signatures[rows] = planes.signatures(vectors[rows], earlier)
+        linked[rows] &= signatures[rows, None] != signatures
+
+
+def _verify(tiles: DataFrame, planes: Hyperplanes, threshold: float) -> DataFrame:
     """For each tile and vector, the number of its `links` there and a `root` that they connect it to."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -84,11 +118,8 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
         linked = np.triu(vectors @ vectors.T / np.outer(norms, norms) >= threshold, 1)
         if not tile["inner"][0].as_py():
             linked &= block[:, None] != block
-        # A pair counts in the first table that brings it together.
-        for earlier in _matrix(tile["signatures"]).T[: tile["table"][0].as_py()]:
-            if linked.any():
-                linked &= earlier[:, None] != earlier
         linked |= linked.T
+        _drop_earlier_links(linked, vectors, planes, tile["table"][0].as_py())
         roots = _roots(linked)
         found = roots >= 0
         links = linked[found] @ tile["copies"].to_numpy()
@@ -110,7 +141,9 @@ def near_duplicate_vectors(
 
     Equal vectors are hashed and compared once. No pairs leave a task, only counts and a spanning
     forest, and a task compares at most twice `block_rows` vectors. Counting the links within a dense
-    cluster of distinct vectors still takes quadratic arithmetic, spread over many tasks.
+    cluster of distinct vectors still takes quadratic arithmetic, spread over many tasks. Tables are
+    searched in passes of a few, each of which stores its findings and releases its shuffle. So the
+    disk holds few copies of the vectors however many tables there are, and a lost executor costs one pass.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths link. Rows without an id are left out, the greatest vector
@@ -125,8 +158,11 @@ def near_duplicate_vectors(
     classed = store(with_group_figures(usable, ["embedding"], "vec_id", **figures))
     distinct = classed.where("vec_id = first").drop("first").withColumn("dimension", F.size("embedding"))
 
-    signed = store(_with_signatures(distinct, *plan_tables(distinct.count(), threshold, recall), seed))
-    found = store(_verify(_tiles(signed, block_rows), threshold))
+    tables, bits = plan_tables(distinct.count(), threshold, recall)
+    planes = Hyperplanes(bits, seed)
+    passes = (range(tables)[start : start + TABLES_PER_PASS] for start in range(0, tables, TABLES_PER_PASS))
+    tiled = (_tiles(_members(distinct, planes, some), block_rows) for some in passes)
+    found = union_all(store(_verify(tiles, planes, threshold)) for tiles in tiled)
     components = least_reachable(found.selectExpr("first AS a", "root AS b")).withColumnRenamed("node", "first")
     linked = found.groupBy("first").agg(F.sum("links").alias("links")).join(components, "first")
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seatlake.llm.embedding_dedup import near_duplicate_vectors, plan_tables
+from seatlake.llm.embedding_dedup import Hyperplanes, near_duplicate_vectors, plan_tables
 from seatlake.llm.simhash import group_fingerprints
 from tests.llm import plain
 from tests.support import assert_rows, rows_of
@@ -49,6 +49,13 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert not any(links[key] for key in range(200, 400))
 
 
+def test_a_signature_is_the_same_in_any_batch_and_differs_between_tables():
+    vectors, planes = np.random.default_rng(2).uniform(-1, 1, (200, 768)), Hyperplanes(bits=31, seed=0)
+    together = planes.signatures(vectors, table=5)
+    assert together.tolist() == [planes.signatures(vector[None], table=5).item() for vector in vectors]
+    assert not (together == planes.signatures(vectors, table=6)).any()
+
+
 @pytest.mark.parametrize("vectors", [0, 10**4, 10**7, 10**10])
 def test_the_planned_tables_keep_the_recall_at_any_size(vectors):
     tables, bits = plan_tables(vectors, 0.9, 0.99)
