@@ -14,7 +14,8 @@ from seatlake.functions.times import timestamp
 from seatlake.models.columns import pii_columns
 from seatlake.models.full_refresh import FreshModels, replace_model
 from seatlake.models.snapshots import SNAP_CUSTOMER, replay_snapshots
-from seatlake.operators.joins import lookup, union_all
+from seatlake.operators.id_sets import IdSet
+from seatlake.operators.joins import union_all
 from seatlake.session import materialize
 from seatlake.sources.raw import CUSTOMER, ORDER, RawTables, read_raw
 from seatlake.storage.table import CARRIED
@@ -56,14 +57,14 @@ def _customer_id(table: str) -> Column:
     return read_id("customer_id") if table == RAW_COPY else F.col("customer_id")
 
 
-def _erased(rows: DataFrame, table: str, active: DataFrame, cutoff: datetime) -> DataFrame:
+def _erased(rows: DataFrame, table: str, active: IdSet, cutoff: datetime) -> DataFrame:
     """The rows with nulls for the personal data of all but the `active` customers."""
-    personal, kept = pii_columns(rows.schema), F.isnotnull("_active")
+    personal, kept = pii_columns(rows.schema), F.col("_active")
     if table == RAW_COPY:
         kept |= F.col("loaded_at") >= timestamp(cutoff)
     erased = {name: F.when(kept, F.col(name)).alias(name, metadata=rows.schema[name].metadata) for name in personal}
     unchanged = kept | F.isnull(F.coalesce(*personal, F.lit(None)))
-    judged = lookup(rows.withColumn("_customer", _customer_id(table)), active, "_customer")
+    judged = active.flag(rows.withColumn("_customer", _customer_id(table)), "_customer", "_active")
     return judged.select(*[erased.get(name, name) for name in rows.columns], unchanged.alias(CARRIED))
 
 
@@ -74,7 +75,7 @@ def erase_dormant(warehouse: Warehouse, raw: RawTables, cutoff: datetime) -> lis
     a second call changes nothing. Returns the folders that no version reads any more: they still
     hold the old values, and must be expired with the storage's own tools.
     """
-    active, replaced = materialize(active_customer_ids(raw, cutoff)).withColumn("_active", F.lit(True)), []
+    active, replaced = IdSet.of(active_customer_ids(raw, cutoff)), []
     for name in CONTACT_TABLES:
         replaced += warehouse.table(name).erase(partial(_erased, table=name, active=active, cutoff=cutoff))
     if replaced:
