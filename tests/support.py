@@ -105,8 +105,7 @@ def job_name(job: Callable) -> str:
     return job.__name__
 
 
-def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows all jobs of an action write to shuffles."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
     group = uuid.uuid4().hex
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
@@ -118,4 +117,14 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it skipped.
     known = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes all jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
