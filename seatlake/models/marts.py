@@ -30,10 +30,25 @@ def changed_facts(bounds: Bounds, fct_orders: DataFrame, *dimensions: DataFrame)
     return within(fct_orders, "updated_at", bounds)
 
 
+def _outdated_ids(mart: DataFrame, dimension: DataFrame, key: str) -> IdSet:
+    """The values of a dimension's key for which some mart row has other attributes than a lookup gives."""
+    attributes = [name for name in dimension.columns if name != key and name in mart.columns]
+    stored = mart.select(key, *fingerprint(mart, attributes)).distinct()
+    current = lookup(stored, dimension, key)
+    high, low = fingerprint(current, attributes)
+    return IdSet.of(current.where((high != stored["_high"]) | (low != stored["_low"])).select(key))
+
+
 def stale_rows_repaired(mart: DataFrame, dim_customer: DataFrame, dim_airplane: DataFrame) -> DataFrame:
-    """The mart rows whose dimension values are out of date, with the current values."""
+    """The mart rows whose dimension values are out of date, with the current values.
+
+    The outdated customers and airplanes are found first, so that only their rows are shuffled whole.
+    """
+    flagged = _outdated_ids(mart, dim_customer, "customer_id").flag(mart, "customer_id", "_old_customer")
+    flagged = _outdated_ids(mart, dim_airplane, "airplane_id").flag(flagged, "airplane_id", "_old_airplane")
+    suspects = flagged.where("_old_customer OR _old_airplane")
     looked_up = set(dim_customer.columns + dim_airplane.columns) - {"customer_id", "airplane_id"}
     attributes = [name for name in mart.columns if name in looked_up]
-    facts = mart.withColumnsRenamed({name: f"stored_{name}" for name in attributes})
+    facts = suspects.withColumnsRenamed({name: f"stored_{name}" for name in attributes})
     unchanged = " AND ".join(f"{name} <=> stored_{name}" for name in attributes)
     return orders_mart(facts, dim_customer, dim_airplane).where(f"NOT ({unchanged})").select(*mart.columns)

@@ -35,3 +35,12 @@ def test_keys_are_summarized_without_their_values(wide, assert_lean):
     a, b = wide
     longer = b.where("order_id > 0").withColumn("x", F.col("x").cast("long"))
     assert_lean(lambda: compare.key_summary(a, longer, "order_id"), [(ROWS - 2, 1, 1, 0)])
+
+
+def test_a_repair_shuffles_only_the_rows_of_outdated_keys(spark, wide, assert_lean):
+    mart = wide[0].selectExpr("*", "order_id AS customer_id", "nullif(order_id, 3) AS airplane_id", "1 AS size")
+    customers = spark.range(ROWS).selectExpr("id AS customer_id", "IF(id = 7, 2, 1) AS x")
+    airplanes = spark.range(1, ROWS).selectExpr("id AS airplane_id", "1 AS size")
+    shown = "order_id", "length(payload)", "x", "size"
+    expected = [(0, 512, 1, None), (3, 512, 1, None), (7, 512, 2, 1)]
+    assert_lean(lambda: marts.stale_rows_repaired(mart, customers, airplanes).selectExpr(*shown), expected)
