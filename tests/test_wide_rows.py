@@ -44,3 +44,8 @@ def test_a_repair_shuffles_only_the_rows_of_outdated_keys(spark, wide, assert_le
     shown = "order_id", "length(payload)", "x", "size"
     expected = [(0, 512, 1, None), (3, 512, 1, None), (7, 512, 2, 1)]
     assert_lean(lambda: marts.stale_rows_repaired(mart, customers, airplanes).selectExpr(*shown), expected)
+
+
+def test_columns_are_compared_only_in_rows_that_differ(wide, assert_lean):
+    expected = [("payload", ROWS, 0, 0, 0, 0), ("x", ROWS - 1, 0, 0, 1, 0), ("y", 0, ROWS - 1, 1, 0, 0)]
+    assert_lean(lambda: compare.column_summary(*wide, "order_id"), expected)
