@@ -49,3 +49,7 @@ def test_a_repair_shuffles_only_the_rows_of_outdated_keys(spark, wide, assert_le
 def test_columns_are_compared_only_in_rows_that_differ(wide, assert_lean):
     expected = [("payload", ROWS, 0, 0, 0, 0), ("x", ROWS - 1, 0, 0, 1, 0), ("y", 0, ROWS - 1, 1, 0, 0)]
     assert_lean(lambda: compare.column_summary(*wide, "order_id"), expected)
+
+
+def test_shared_rows_are_counted_without_their_values(wide, assert_lean):
+    assert_lean(lambda: compare.row_summary(*wide), [(True, True, ROWS - 1), (True, False, 1), (False, True, 1)])
