@@ -53,3 +53,10 @@ def test_columns_are_compared_only_in_rows_that_differ(wide, assert_lean):
 
 def test_shared_rows_are_counted_without_their_values(wide, assert_lean):
     assert_lean(lambda: compare.row_summary(*wide), [(True, True, ROWS - 1), (True, False, 1), (False, True, 1)])
+
+
+def test_checks_shuffle_no_rows_that_pass(wide, assert_lean):
+    tables = {"fact": wide[0], "mart": wide[1], "known": wide[0].where("order_id > 0")}.get
+    agrees, refers = checks.Agrees("mart", "order_id", "fact"), checks.Relationship("mart", "order_id", "known")
+    assert_lean(lambda: agrees.failing(tables).select("order_id", "expected.x", "found.x"), [(7, 1, None)])
+    assert_lean(lambda: refers.failing(tables).select("order_id", F.length("payload")), [(0, 512)])
