@@ -60,3 +60,10 @@ def test_checks_shuffle_no_rows_that_pass(wide, assert_lean):
     agrees, refers = checks.Agrees("mart", "order_id", "fact"), checks.Relationship("mart", "order_id", "known")
     assert_lean(lambda: agrees.failing(tables).select("order_id", "expected.x", "found.x"), [(7, 1, None)])
     assert_lean(lambda: refers.failing(tables).select("order_id", F.length("payload")), [(0, 512)])
+
+
+def test_a_layer_audit_shuffles_only_the_orders_that_differ(warehouse, wide, assert_lean):
+    for name, rows in zip(("curated.fct_orders", "marts.mart_orders"), wide):
+        warehouse.store(name, rows)
+    expected = [(7, 1, None, True, False), (7, None, 1, False, True)]
+    assert_lean(lambda: audits.audit_layers(warehouse, "fct_orders", "mart_orders").drop("payload"), expected)
