@@ -3,9 +3,10 @@
 from dataclasses import replace
 
 from seatlake.models.definitions import MODELS
+from seatlake.models.snapshots import SNAP_CUSTOMER, take_snapshot
 from seatlake.storage.layout import FINE
 from seatlake.storage.packing import rebalance_packed
-from tests.support import assert_rows, rows_of, shuffled_bytes
+from tests.support import assert_rows, at, rows_of, shuffled_bytes
 
 
 def test_packing_keeps_values_types_and_tags(spark, set_conf):
@@ -36,3 +37,35 @@ def test_a_model_reaches_its_daily_folders_in_under_half_the_bytes(spark, wareho
     assert (table.version().layout, table.version().file_count) == (layout, 4)
     assert_rows(table.read(), rows_of(rows))
     assert table.overwrite(rows.where("order_id < 0"), layout).row_count == 0
+
+
+def test_ids_and_what_the_orders_of_a_trip_share_take_few_bytes(spark, warehouse):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr(
+        "id + 5000000000 AS order_id",
+        "DATE '2025-01-01' AS order_trip_start_date",
+        "pmod(xxhash64(id), 2000) AS trip_id",
+        *[f"string(pmod(hash(trip_id, {number}), 200)) AS city_{number}" for number in range(8)],
+    )
+    table, layout = warehouse.table("curated.orders"), replace(MODELS["fct_orders"].layout(FINE), mark=None)
+    assert shuffled_bytes(spark, lambda: table.overwrite(rows, layout)) < 6 * 40_000
+    assert_rows(table.read(), rows_of(rows))
+
+
+def test_a_snapshot_reaches_its_folders_in_blocks(spark, warehouse):
+    # These travellers are made up.
+    customers = spark.range(0, 20_000, 1, 2).selectExpr(
+        "id AS customer_id",
+        "nullif(id % 50, 0) AS customer_group_id",
+        "'Traveller ' || pmod(hash(id), 500) AS customer_name",
+        "'user' || pmod(hash(id), 700) || '@post.example' AS email",
+        "string(id % 900) AS phone_number",
+    )
+
+    def taken(folder, slicing):
+        own = replace(warehouse, root=warehouse.path(folder), slicing=slicing)
+        size = shuffled_bytes(spark, lambda: take_snapshot(own, SNAP_CUSTOMER, customers, at("2025-05-01")))
+        return size, own.table(SNAP_CUSTOMER.table).read()
+
+    (by_row, expected), (in_blocks, found) = taken("rows", replace(FINE, packs_models=False)), taken("blocks", FINE)
+    assert in_blocks < by_row / 2
+    assert_rows(found, rows_of(expected))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatlake.models import marts
 from seatlake.operators import compare
 from seatlake.quality import audits, checks
-from tests.support import assert_rows, shuffled_bytes
+from tests.support import assert_rows, final_plan, shuffled_bytes
 
 ROWS = 5000
 
@@ -67,3 +67,17 @@ def test_a_layer_audit_shuffles_only_the_orders_that_differ(warehouse, wide, ass
         warehouse.store(name, rows)
     expected = [(7, 1, None, True, False), (7, None, 1, False, True)]
     assert_lean(lambda: audits.audit_layers(warehouse, "fct_orders", "mart_orders").drop("payload"), expected)
+
+
+def test_stale_orders_are_compared_before_they_meet_their_trips(spark, wide):
+    orders = wide[1].withColumn("trip_id", F.expr("nullif(order_id % 3, 2)")).repartition("order_id")
+    trips = spark.range(2).selectExpr("id AS trip_id", "timestamp_seconds(id * 86400) AS trip_start_ts")
+    stored = wide[0].where("order_id != 2").selectExpr(
+        "*",
+        "nullif(order_id % 3, 2) AS trip_id",
+        "timestamp_seconds(IF(order_id = 3, 5, trip_id * 86400)) AS order_trip_start_ts",
+    )
+    stale = audits.stale_orders_by_date(stored, orders, trips)
+    shown = stale.selectExpr("string(order_trip_start_date)", "missing_orders", "outdated_orders")
+    assert_rows(shown, [(None, 1, 0), ("1970-01-01", 0, 1), ("1970-01-02", 0, 1)])
+    assert final_plan(stale).count("Exchange hashpartitioning(order_id") == 2
