@@ -142,3 +142,16 @@ def test_a_backfill_of_the_fact_looks_up_no_orders_that_were_staged_after_it(spa
     bounds = Bounds(at("1970-01-01 00:00:01"), at("1970-01-01 00:00:02"))
     taken, _ = curated.fact_inputs_within(bounds, orders.where("order_id < 3"), trips)
     assert_rows(taken.select("order_id"), [(0,), (1,)])
+
+
+def test_the_mart_repeats_no_lookup_to_measure_the_next(spark, monkeypatch):
+    monkeypatch.setattr(packed_operators, "BROADCAST_BYTES", 0)
+    facts = spark.range(0, 50_000, 1, 2).selectExpr(
+        "xxhash64(id) AS order_id", "id % 70 AS customer_id", "id % 30 AS airplane_id"
+    )
+    customers = spark.range(0, 60, 1, 1).selectExpr("id AS customer_id", "string(id) AS customer_name")
+    airplanes = spark.range(0, 20, 1, 1).selectExpr("id AS airplane_id", "string(id) AS model")
+    derive = MODELS["mart_orders"].derive
+    assert shuffled_bytes(spark, lambda: derive(facts, customers, airplanes)) < 10_000
+    expected = facts.join(airplanes, "airplane_id", "left").join(customers, "customer_id", "left")
+    assert_rows(derive(facts, customers, airplanes).select(*expected.columns), rows_of(expected))
