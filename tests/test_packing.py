@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from seatlake.models.definitions import MODELS
 from seatlake.models.snapshots import SNAP_CUSTOMER, take_snapshot
-from seatlake.storage.layout import FINE
+from seatlake.storage.layout import FINE, Layout
 from seatlake.storage.packing import rebalance_packed
 from tests.support import assert_rows, at, rows_of, shuffled_bytes
 
@@ -69,3 +69,13 @@ def test_a_snapshot_reaches_its_folders_in_blocks(spark, warehouse):
     (by_row, expected), (in_blocks, found) = taken("rows", replace(FINE, packs_models=False)), taken("blocks", FINE)
     assert in_blocks < by_row / 2
     assert_rows(found, rows_of(expected))
+
+
+def test_days_that_fit_a_task_are_not_cut_into_small_files(spark, warehouse, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"})
+    rows = spark.range(0, 120_000, 1, 4).selectExpr("xxhash64(id) AS id", "date'2025-01-01' + int(id % 12) AS day")
+    table = warehouse.table("marts.days")
+    written = table.overwrite(rows, Layout("day", ("day", "id"), packed=True))
+    assert written.row_count == 120_000
+    # Two of these days happen to hash to the same partition, which is then split.
+    assert sorted(part.files for part in written.parts) == [1] * 10 + [2] * 2
