@@ -102,6 +102,12 @@ class Model:
         return enforce_schema(rows, self.schema, self.table)
 
 
+def _staged_orders(raw_order: DataFrame, stg_trip: DataFrame) -> DataFrame:
+    """The lookup is sized by the raw records, so that the newest are chosen only once."""
+    join = partial(lookup_packed, sized_by=staging.order_keys(raw_order))
+    return staging.orders_with_trip_start(raw_order, stg_trip, newest_packed, join)
+
+
 Models = Mapping[str, Model]
 
 _MODELS = (
@@ -164,7 +170,7 @@ _MODELS = (
         columns.STG_ORDER,
         key="order_id",
         inputs=("raw_order", "stg_trip"),
-        derive=partial(staging.orders_with_trip_start, pick=newest_packed),
+        derive=_staged_orders,
         view=staging.orders_with_trip_start,
         date_column="order_trip_start_date",
         stamped=True,

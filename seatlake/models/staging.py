@@ -16,7 +16,7 @@ from seatlake.functions.keys import natural_key
 from seatlake.functions.parsing import Reader, computed_once, read_id, read_time
 from seatlake.functions.text import blank_to_null, digits_only, lower_trimmed, title_trimmed, upper_trimmed
 from seatlake.operators.incremental import Bounds
-from seatlake.operators.joins import lookup, with_stored_keys_in
+from seatlake.operators.joins import Lookup, lookup, with_stored_keys_in
 from seatlake.operators.records import LANDING_ORDER, newest
 from seatlake.sources.raw import AIRPLANE, AIRPLANE_MODEL, CUSTOMER, CUSTOMER_GROUP, ORDER, TRIP, Feed
 
@@ -117,10 +117,17 @@ def with_order_trip_start(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_trip_start(raw_order: DataFrame, stg_trip: DataFrame, pick: Pick = newest) -> DataFrame:
+def order_keys(raw_order: DataFrame) -> DataFrame:
+    """The order and trip id of every record. They show how current orders are spread, without a shuffle."""
+    return raw_order.select(*(_cleaned(name, read_id).alias(name) for name in ("order_id", "trip_id")))
+
+
+def orders_with_trip_start(
+    raw_order: DataFrame, stg_trip: DataFrame, pick: Pick = newest, join: Lookup = lookup
+) -> DataFrame:
     """Current orders with their trip's start, null while the trip is not in `stg_trip`."""
     starts = stg_trip.select("trip_id", "trip_start_ts")
-    joined = lookup(current_orders(raw_order, pick), starts, "trip_id", spread_nulls_by="order_id")
+    joined = join(current_orders(raw_order, pick), starts, "trip_id", spread_nulls_by="order_id")
     return with_order_trip_start(joined).drop("trip_start_ts")
 
 
