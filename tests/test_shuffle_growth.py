@@ -2,7 +2,7 @@
 
 import pytest
 
-from seatlake.models import staging
+from seatlake.models import curated, staging
 from seatlake.models.definitions import MODELS
 from seatlake.storage import packed_operators
 from tests.support import assert_rows, rows_of, shuffled_rows
@@ -44,3 +44,12 @@ def test_staged_orders_meet_many_trips_in_blocks(spark, raw_order, assert_few_ro
     trips = spark.range(0, 3000, 1, 1).selectExpr("id AS trip_id", "timestamp_seconds(nullif(id, 8)) AS trip_start_ts")
     expected = rows_of(staging.orders_with_trip_start(raw_order, trips))
     assert_few_rows_move(lambda: MODELS["stg_order"].derive(raw_order, trips), expected)
+
+
+def test_customers_meet_many_groups_in_blocks(spark, assert_few_rows_move):
+    customers = spark.range(0, ROWS, 1, 2).selectExpr(
+        "id AS customer_id", "IF(id % 2 = 0, id % 999, NULL) AS customer_group_id", "string(id) AS customer_name"
+    )
+    groups = spark.range(0, 900, 1, 1).selectExpr("id AS customer_group_id", "'R' || nullif(id, 4) AS registry_number")
+    expected = rows_of(curated.customer_dimension(customers, groups))
+    assert_few_rows_move(lambda: MODELS["dim_customer"].derive(customers, groups), expected)
