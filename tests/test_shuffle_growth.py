@@ -5,7 +5,8 @@ import pytest
 from seatlake.models import curated, staging
 from seatlake.models.definitions import MODELS
 from seatlake.storage import packed_operators
-from tests.support import assert_rows, rows_of, shuffled_rows
+from seatlake.storage.packing import rebalance_packed
+from tests.support import assert_rows, rows_of, shuffled_bytes, shuffled_rows
 
 ROWS = 20_000
 
@@ -53,3 +54,11 @@ def test_customers_meet_many_groups_in_blocks(spark, assert_few_rows_move):
     groups = spark.range(0, 900, 1, 1).selectExpr("id AS customer_group_id", "'R' || nullif(id, 4) AS registry_number")
     expected = rows_of(curated.customer_dimension(customers, groups))
     assert_few_rows_move(lambda: MODELS["dim_customer"].derive(customers, groups), expected)
+
+
+def test_text_that_rarely_repeats_is_packed_without_a_dictionary(spark):
+    rows = spark.range(0, ROWS, 1, 1).selectExpr(
+        "id % 2 AS day", "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' ELSE string(pmod(hash(id), 1000000)) END AS account"
+    )
+    expected = rows_of(rows)
+    assert shuffled_bytes(spark, lambda: assert_rows(rebalance_packed(rows, ["day"]), expected)) < 4 * ROWS
