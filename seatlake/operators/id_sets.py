@@ -35,6 +35,12 @@ def _is_set(column: str) -> Column:
     return F.col("_bits").bitwiseAND(_bit(column)) != 0
 
 
+def _words_of(ids: DataFrame) -> DataFrame:
+    (column,) = ids.columns
+    words = ids.groupBy(_word(column).alias("_word"))
+    return words.agg(F.bit_or(_bit(column)).alias("_bits"), F.expr("count(1) AS _rows"))
+
+
 @dataclass(frozen=True)
 class IdSet:
     """An exact set of ids, null included, with one row for each word of 64 neighbouring ids that it has any of.
@@ -48,15 +54,22 @@ class IdSet:
     @classmethod
     def of(cls, ids: DataFrame, limit: int = BROADCAST_WORD_LIMIT, store: bool = True) -> IdSet:
         """The values of a frame's only column. Without `store`, every use reads them again."""
-        (column,) = ids.columns
-        words = ids.groupBy(_word(column).alias("_word")).agg(F.bit_or(_bit(column)).alias("_bits"))
+        return cls._counted(_words_of(ids).drop("_rows"), limit, store)
+
+    @classmethod
+    def around_repeats(cls, ids: DataFrame, limit: int = BROADCAST_WORD_LIMIT) -> IdSet:
+        """The values that come more than once, and their neighbours: all words with more rows than set bits."""
+        return cls._counted(_words_of(ids).where("_rows > bit_count(_bits)").drop("_rows"), limit, store=False)
+
+    @classmethod
+    def _counted(cls, words: DataFrame, limit: int, store: bool) -> IdSet:
         if store:
             size = Observation()
             words = materialize(words.observe(size, F.expr("count(1) AS words")))
             count = size.get["words"]
         else:
             count = words.count()
-        return cls(words.hint("broadcast" if count <= limit else "merge"))
+        return cls((words if count else words.limit(0)).hint("broadcast" if count <= limit else "merge"))
 
     def search(self, rows: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
         """The rows whose `column` is in the set, or with 'left_anti' the others."""

@@ -86,7 +86,10 @@ class Unique(Check):
     name: str = "unique"
 
     def failing(self, tables: Tables) -> DataFrame:
-        return repeated_keys(tables(self.table).where(F.isnotnull(self.column)), [*self.within, self.column])
+        rows = tables(self.table).where(F.isnotnull(self.column))
+        if not self.within and holds_ids(rows, self.column):
+            rows = IdSet.around_repeats(rows.select(self.column)).search(rows, self.column)
+        return repeated_keys(rows, [*self.within, self.column])
 
 
 @dataclass(frozen=True)

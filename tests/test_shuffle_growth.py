@@ -4,6 +4,7 @@ import pytest
 
 from seatlake.models import curated, staging
 from seatlake.models.definitions import MODELS
+from seatlake.quality.checks import Unique
 from seatlake.storage import packed_operators
 from seatlake.storage.packing import rebalance_packed
 from tests.support import assert_rows, rows_of, shuffled_bytes, shuffled_rows
@@ -62,3 +63,10 @@ def test_text_that_rarely_repeats_is_packed_without_a_dictionary(spark):
     )
     expected = rows_of(rows)
     assert shuffled_bytes(spark, lambda: assert_rows(rebalance_packed(rows, ["day"]), expected)) < 4 * ROWS
+
+
+@pytest.mark.parametrize("repeated", [[], [-(1 << 63), -1, 63, 64]])
+def test_a_key_check_shuffles_only_the_neighbours_of_repeated_ids(spark, assert_few_rows_move, repeated):
+    extra = spark.createDataFrame([(number,) for number in (None, None, -(1 << 63), *repeated, *repeated)], "id long")
+    rows = spark.range(-100, ROWS, 1, 2).union(extra.coalesce(1))
+    assert_few_rows_move(lambda: Unique("orders", "id").failing(lambda _: rows), [(number, 3) for number in repeated])
