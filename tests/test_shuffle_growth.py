@@ -4,7 +4,9 @@ import pytest
 
 from seatlake.models import curated, staging
 from seatlake.models.definitions import MODELS
+from seatlake.quality import audits
 from seatlake.quality.checks import Unique
+from seatlake.sources.raw import RawTables
 from seatlake.storage import packed_operators
 from seatlake.storage.packing import rebalance_packed
 from tests.support import assert_rows, rows_of, shuffled_bytes, shuffled_rows
@@ -70,3 +72,20 @@ def test_a_key_check_shuffles_only_the_neighbours_of_repeated_ids(spark, assert_
     extra = spark.createDataFrame([(number,) for number in (None, None, -(1 << 63), *repeated, *repeated)], "id long")
     rows = spark.range(-100, ROWS, 1, 2).union(extra.coalesce(1))
     assert_few_rows_move(lambda: Unique("orders", "id").failing(lambda _: rows), [(number, 3) for number in repeated])
+
+
+def test_the_backlog_of_staging_is_found_in_blocks(spark, raw_order, assert_few_rows_move):
+    raw_trip = spark.range(0, 4000, 1, 1).selectExpr(
+        "id AS record_id",
+        "timestamp_seconds(id % 7) AS loaded_at",
+        "string(id % 3000) AS trip_id",
+        "string(1735691700000 + nullif(id % 11, 0) * 86400000) AS start_timestamp",
+        *(f"'tbd' AS {name}" for name in ("origin_city", "destination_city", "airplane_id", "end_timestamp")),
+    )
+    early = "record_id % 7 < 5"
+    stored = staging.orders_with_trip_start(raw_order.where(early), staging.current_trips(raw_trip.where(early)))
+    stored, raw = stored.localCheckpoint(), RawTables({"raw_order": raw_order, "raw_trip": raw_trip}.get)
+    plain = audits.stale_orders_by_date(stored, staging.current_orders(raw_order), staging.current_trips(raw_trip))
+    expected = rows_of(plain)
+    assert len(expected) == 11 and all(missing and outdated for _, missing, outdated in expected)
+    assert_few_rows_move(lambda: audits.staging_backlog(stored, raw), expected)
