@@ -22,7 +22,8 @@ class Layout:
     the unit that a merge rewrites. `sort_by` orders the rows within files, so that Parquet
     statistics are selective. A slice is salted over `spread` writers. The greatest time in the
     column `mark` is kept with every version. The rows of a `packed` table travel to their writers
-    in compressed blocks, ordered by the column `alike` if they have it.
+    in compressed blocks, ordered by the column `alike` if they have it. Files are compressed with
+    `codec`, unless the session names one.
     """
 
     slice_by: str | None = None
@@ -31,6 +32,7 @@ class Layout:
     mark: str | None = None
     packed: bool = False
     alike: str | None = None
+    codec: str = "zstd"
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Bring each slice's rows together. Rebalancing splits large slices and packs small ones."""
@@ -58,7 +60,7 @@ class Layout:
         folders = [SLICE] if self.slice_by else []
         order = [*folders, *self.sort_by]
         ordered = distributed.sortWithinPartitions(*order) if order else distributed
-        codec = distributed.sparkSession.conf.get(CODEC_SETTING, "zstd")
+        codec = distributed.sparkSession.conf.get(CODEC_SETTING, self.codec)
         ordered.write.parquet(path, partitionBy=folders or None, compression=codec)
 
     def slices_of(self, rows: DataFrame) -> set[str | None]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,9 @@ from seatlake.storage.warehouse import Warehouse
 
 FOLD_AFTER = 32
 
+# Every batch reads these tables again, so they keep Spark's default codec, which favours speed over size.
+CODEC = "snappy"
+
 
 def without_repeats(rows: DataFrame) -> DataFrame:
     """The merge of a table whose rows are only ever added."""
@@ -44,7 +47,7 @@ class ChangeTable:
     def add(self, warehouse: Warehouse, changes: DataFrame, notes: Notes | None = None) -> Version:
         """Append changes in one step, then fold the slices that are due."""
         table = warehouse.table(self.name)
-        version = table.append(changes, self.layout(warehouse.slicing), notes)
+        version = table.append(changes, replace(self.layout(warehouse.slicing), codec=CODEC), notes)
         if due := _slices_with(version, FOLD_AFTER):
             return table.replace_slices(version, due, self.merge(table.read(version, due)), operation="fold")
         return version
