@@ -29,15 +29,12 @@ def airplane_dimension(stg_airplane: DataFrame, stg_airplane_model: DataFrame) -
 
 def order_fact(stg_order: DataFrame, stg_trip: DataFrame, join: Lookup = lookup) -> DataFrame:
     """Orders with their trip. A row counts as changed when its order or its trip has."""
-    trips = (
-        stg_trip.drop("trip_start_date")
-        .withColumn("trip_duration_minutes", minutes_between("trip_start_ts", "trip_end_ts"))
-        .withColumnRenamed("updated_at", "trip_updated_at")
-    )
+    duration = minutes_between("trip_start_ts", "trip_end_ts")
+    trips = stg_trip.withColumn("trip_duration_minutes", duration).withColumnRenamed("updated_at", "trip_updated_at")
     return (
         join(stg_order, trips, "trip_id", spread_nulls_by="order_id")
         .withColumn("updated_at", latest_stamp("updated_at", "trip_updated_at"))
-        .drop("trip_updated_at")
+        .drop("trip_updated_at", "trip_start_date")
     )
 
 

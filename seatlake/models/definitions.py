@@ -15,6 +15,7 @@ from seatlake.functions.times import timestamp
 from seatlake.models import columns, curated, marts, staging
 from seatlake.operators.incremental import upsert, upsert_keeping_known
 from seatlake.operators.schema import enforce_schema
+from seatlake.storage.daywise import lookup_by_day
 from seatlake.storage.layout import Layout, Slicing
 from seatlake.storage.merge import FAIL, SYNC_ALL_COLUMNS, Combine
 from seatlake.storage.packed_operators import lookup_all_packed, lookup_packed, newest_packed
@@ -208,7 +209,10 @@ _MODELS = (
         columns.FCT_ORDERS,
         key="order_id",
         inputs=("stg_order", "stg_trip"),
-        derive=partial(curated.order_fact, join=lookup_packed),
+        derive=partial(
+            curated.order_fact,
+            join=partial(lookup_by_day, date="order_trip_start_date", reference_date="trip_start_date"),
+        ),
         date_column="order_trip_start_date",
         increment=Increment(
             "updated_at",

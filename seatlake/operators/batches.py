@@ -37,6 +37,11 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return _union(frames[:half]).union(_union(frames[half:])) if half else frames[0]
 
 
+def batched_pieces(spark: SparkSession, sizes: Mapping[Hashable, int]) -> set[Hashable]:
+    """The pieces of one table that `in_batches` gives to single tasks."""
+    return set().union(*_batches(sizes, spark.sparkContext.defaultParallelism, TASK_BYTES))
+
+
 def in_batches(
     spark: SparkSession, sizes: Mapping[Hashable, int], work: Callable[[list, bool], DataFrame], tables: int = 1
 ) -> DataFrame:

@@ -40,6 +40,11 @@ def _size_in_memory(rows: DataFrame) -> Row:
     return rows.selectExpr(f"{' + '.join(widths)} AS width").selectExpr(*figures).first()
 
 
+def fits_broadcast(reference: DataFrame) -> bool:
+    """Whether a reference is small enough in memory to be sent to every executor."""
+    return _size_in_memory(reference).bytes <= BROADCAST_BYTES
+
+
 def _has_few_variants(reference: DataFrame, key: str, size: Row) -> bool:
     """Whether the ids fit a broadcast, and so do the distinct combinations of their texts and whole numbers."""
     values = reference.drop(key)

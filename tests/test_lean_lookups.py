@@ -2,9 +2,11 @@
 
 import pytest
 
-from seatlake.models import marts
+from seatlake.models import curated, marts
 from seatlake.models.definitions import MODELS
+from seatlake.operators import batches
 from seatlake.storage import packed_operators
+from seatlake.storage.layout import Layout
 from tests.support import assert_rows, rows_of, shuffled_bytes
 
 ROWS = 20_000
@@ -32,3 +34,38 @@ def test_many_airplanes_of_few_models_move_no_orders(spark, bytes_per_row):
     )
     expected = rows_of(marts.orders_mart(facts, customers, airplanes))
     assert bytes_per_row(lambda: MODELS["mart_orders"].derive(facts, customers, airplanes), expected) < 1
+
+
+@pytest.fixture
+def staged(spark, warehouse):
+    """Orders and trips in daily folders, half of them on one day. Some trips have moved, lack a date or are missing."""
+    day = "date'2025-01-01' + int(greatest(id % 8, 3))"
+    orders = spark.range(0, ROWS, 1, 2).selectExpr(
+        "xxhash64(id) AS order_id",
+        "nullif(id % 2000, 5) AS trip_id",
+        f"IF(id % 997 = 0, NULL, {day}) AS order_trip_start_date",
+        "timestamp_seconds(id % 3) AS updated_at",
+    )
+    trips = spark.range(2, 2000, 1, 1).selectExpr(
+        "nullif(id, 6) AS trip_id",
+        f"{day} + CASE id % 400 WHEN 7 THEN 1 WHEN 8 THEN 2 WHEN 9 THEN NULL ELSE 0 END AS trip_start_date",
+        "timestamp(trip_start_date) AS trip_start_ts",
+        "timestamp_seconds(nullif(id % 50, 0)) AS trip_end_ts",
+        "timestamp_seconds(IF(id % 100 = 0, 1, 0)) AS updated_at",
+    )
+    return [
+        warehouse.store("staging.orders", orders, Layout("order_trip_start_date")),
+        warehouse.store("staging.trips", trips, Layout("trip_start_date")),
+    ]
+
+
+def test_orders_meet_the_trips_of_their_day_in_place(staged, set_conf, bytes_per_row):
+    set_conf({"spark.sql.maxSinglePartitionBytes": "1"})
+    assert bytes_per_row(lambda: MODELS["fct_orders"].derive(*staged), rows_of(curated.order_fact(*staged))) < 1
+
+
+@pytest.mark.parametrize("task_bytes", [1, 200_000])
+def test_days_that_are_too_large_or_too_many_still_meet_their_trips(staged, monkeypatch, task_bytes):
+    monkeypatch.setattr(batches, "TASK_BYTES", task_bytes)
+    monkeypatch.setattr(batches, "MAX_BATCHES", 1)
+    assert_rows(MODELS["fct_orders"].derive(*staged), rows_of(curated.order_fact(*staged)))
