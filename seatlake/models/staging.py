@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from seatlake.functions.keys import natural_key
 from seatlake.functions.parsing import Reader, computed_once, read_id, read_time
 from seatlake.functions.text import blank_to_null, digits_only, lower_trimmed, title_trimmed, upper_trimmed
+from seatlake.operators.id_sets import IdSet
 from seatlake.operators.incremental import Bounds
-from seatlake.operators.joins import Lookup, lookup, with_stored_keys_in
+from seatlake.operators.joins import BROADCAST_KEY_LIMIT, Lookup, lookup, with_stored_keys_in
 from seatlake.operators.records import LANDING_ORDER, newest
 from seatlake.sources.raw import AIRPLANE, AIRPLANE_MODEL, CUSTOMER, CUSTOMER_GROUP, ORDER, TRIP, Feed
 
@@ -153,8 +154,11 @@ def order_inputs_within(bounds: Bounds, raw_order: DataFrame, stg_trip: DataFram
     """All records of the orders that have any on a trip that starts within `bounds` or at no known time.
 
     History is scanned for its two id columns, but all that it adds to a shuffle is its distinct trip ids.
+    Of the trips, only those that these records name go on to the lookup.
     """
-    settled = stg_trip.where(~bounds.hold(F.col("trip_start_ts"))).selectExpr("trip_id AS _id")
-    open_trips = raw_order.select(_ids("trip_id")).distinct().join(settled, "_id", "left_anti")
+    outside = stg_trip.where(~bounds.hold(F.col("trip_start_ts")))
+    settled = IdSet.of(outside.select("trip_id").dropna(), BROADCAST_KEY_LIMIT)
+    open_trips = settled.search(raw_order.select(_ids("trip_id")).distinct(), "_id", "left_anti")
     candidates = _records_with(raw_order, "trip_id", open_trips).select(_ids("order_id"))
-    return [_records_with(raw_order, "order_id", candidates.dropna()), stg_trip]
+    records = _records_with(raw_order, "order_id", candidates.dropna())
+    return [records, IdSet.of(records.select(_ids("trip_id")), BROADCAST_KEY_LIMIT).search(stg_trip, "trip_id")]

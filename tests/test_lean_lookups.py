@@ -2,12 +2,13 @@
 
 import pytest
 
-from seatlake.models import curated, marts
+from seatlake.models import curated, marts, staging
 from seatlake.models.definitions import MODELS
 from seatlake.operators import batches
+from seatlake.operators.incremental import Bounds, within
 from seatlake.storage import packed_operators
 from seatlake.storage.layout import Layout
-from tests.support import assert_rows, rows_of, shuffled_bytes
+from tests.support import assert_rows, at, rows_of, shuffled_bytes
 
 ROWS = 20_000
 
@@ -69,3 +70,25 @@ def test_days_that_are_too_large_or_too_many_still_meet_their_trips(staged, monk
     monkeypatch.setattr(batches, "TASK_BYTES", task_bytes)
     monkeypatch.setattr(batches, "MAX_BATCHES", 1)
     assert_rows(MODELS["fct_orders"].derive(*staged), rows_of(curated.order_fact(*staged)))
+
+
+def test_a_long_history_of_trips_costs_new_orders_no_further_shuffle(spark, bytes_per_row):
+    trips = spark.range(0, ROWS, 1, 2).selectExpr(
+        "id AS trip_id", "timestamp_micros(IF(id < 10, id, -1 - pmod(xxhash64(id), 1L << 45))) AS trip_start_ts"
+    )
+    # Order 0 is rebooked to an old trip, and so is not taken.
+    raw_order = spark.range(0, 41, 1, 1).selectExpr(
+        "id AS record_id",
+        "timestamp_seconds(id) AS loaded_at",
+        "string(id % 40) AS order_id",
+        "CASE id WHEN 38 THEN 'tbd' WHEN 39 THEN '99999' WHEN 40 THEN '500' ELSE string(id % 10) END AS trip_id",
+        *(f"'1' AS {name}" for name in ("customer_id", "price_eur", "seat_no", "status")),
+    )
+    model, bounds = MODELS["stg_order"], Bounds(at("1970-01-01"))
+
+    def taken(rows):
+        return within(rows, model.increment.column, bounds, keep_nulls=True)
+
+    expected = rows_of(taken(staging.orders_with_trip_start(raw_order, trips)))
+    assert len(expected) == 39
+    assert bytes_per_row(lambda: taken(model.derive(*model.increment.narrow(bounds, raw_order, trips))), expected) < 1
