@@ -18,7 +18,7 @@ from seatlake.operators.schema import enforce_schema
 from seatlake.storage.daywise import lookup_by_day
 from seatlake.storage.layout import Layout, Slicing
 from seatlake.storage.merge import FAIL, SYNC_ALL_COLUMNS, Combine
-from seatlake.storage.packed_operators import lookup_all_packed, lookup_packed, newest_packed
+from seatlake.storage.packed_operators import lookup_all_packed, lookup_packed, newest_packed, paired_packed
 
 
 @dataclass(frozen=True)
@@ -217,7 +217,7 @@ _MODELS = (
         increment=Increment(
             "updated_at",
             window="fact",
-            combine=partial(upsert_keeping_known, overwrite=["updated_at"]),
+            combine=partial(upsert_keeping_known, overwrite=["updated_at"], pair=paired_packed),
             narrow=curated.fact_inputs_within,
             one_row_per_key=True,
             taken=curated.changed_orders,

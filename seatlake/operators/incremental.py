@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seatlake.functions.text import quoted
 from seatlake.functions.times import EPOCH, from_micros, timestamp
-from seatlake.operators.joins import KeySearch
+from seatlake.operators.joins import KeySearch, Lookup, null_safe_join
 
 
 @dataclass(frozen=True)
@@ -73,27 +73,33 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], changed:
     return changed.others(stored).unionByName(changes)
 
 
+def paired(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join two sides that have the same values of `keys`, null matching null. Neither is taken to be small."""
+    return null_safe_join(left, right.hint("merge"), keys, "inner")
+
+
 def upsert_keeping_known(
     stored: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
     overwrite: Sequence[str] = (),
     changed: KeySearch | None = None,
+    pair: Lookup = paired,
 ) -> DataFrame:
     """Like `upsert`, but a null in a change keeps the stored value, except in `overwrite` columns.
 
-    Only the rows of keys that both sides have are joined.
+    Only the rows of keys that both sides have are joined, by `pair`.
     """
     changed = changed or KeySearch.of(changes.select(*keys))
     replaced = changed.matches(stored)
     common = KeySearch.stored(replaced.select(*keys))
-    old, new = replaced.alias("old"), common.matches(changes).alias("new")
-    match = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys)))
+    known = {name: f"_known_{index}" for index, name in enumerate(stored.columns) if name not in (*keys, *overwrite)}
+    old = replaced.select(*map(quoted, [*keys, *known])).withColumnsRenamed(known)
 
     def resolved(name: str) -> str:
         column = quoted(name)
-        return f"new.{column}" if name in overwrite else f"coalesce(new.{column}, old.{column}) AS {column}"
+        return f"coalesce({column}, {known[name]}) AS {column}" if name in known else column
 
-    updated = old.join(new.hint("merge"), match).selectExpr(*map(resolved, stored.columns))
+    updated = pair(common.matches(changes), old, keys).selectExpr(*map(resolved, stored.columns))
     added = common.others(changes).select(*map(quoted, stored.columns))
     return changed.others(stored).unionByName(updated).unionByName(added)

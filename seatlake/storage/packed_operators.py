@@ -16,6 +16,7 @@ from pyspark.sql.types import BinaryType, IntegralType, StringType, StructType
 
 from seatlake.functions.text import quoted
 from seatlake.operators.id_sets import holds_ids
+from seatlake.operators.incremental import paired
 from seatlake.operators.joins import BROADCAST_KEY_LIMIT, lookup, null_safe_join
 from seatlake.operators.records import LANDING_ORDER, newest
 from seatlake.session import materialize
@@ -27,6 +28,9 @@ BROADCAST_BYTES = 10 << 20
 # So few records are shuffled as they are, which saves the passes through Python.
 FEW_RECORDS = 100_000
 
+# Likewise for rows of this size in memory that are paired with their changes.
+FEW_PAIRED_BYTES = 4 << 20
+
 # What a bucket holds on average at most: so many rows, and so many bytes of their reference.
 BUCKET_ROWS = 250_000
 BUCKET_BYTES = 32 << 20
@@ -115,6 +119,24 @@ def lookup_all_packed(rows: DataFrame, references: Mapping[str, DataFrame], spre
     return joined
 
 
+def paired_packed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `paired`, for keys that come once on each side. Only `right` is measured."""
+    size = _size_in_memory(right)
+    if size.bytes <= FEW_PAIRED_BYTES:
+        return paired(left, right, keys)
+    keyed = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    bucket = F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(_bucket_count(right, size.rows, size.bytes)))
+    first, second = (packed(side.where(keyed), bucket).groupBy("_group") for side in (left, right))
+    read_left, read_right = block_reader(left), block_reader(right)
+
+    def join(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return read_left(ours["_block"]).join(read_right(theirs["_block"]), keys, join_type="inner", use_threads=False)
+
+    schema = StructType([*left.schema, *right.drop(*keys).schema]).toNullable()
+    joined = first.cogroup(second).applyInArrow(join, schema)
+    return joined.unionByName(paired(left.where(~keyed), right.where(~keyed), keys))
+
+
 def newest_packed(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `newest`. Tasks thin out their records before they pack them, so a hot key overfills no bucket."""
     count = records.count()

@@ -92,3 +92,14 @@ def test_a_long_history_of_trips_costs_new_orders_no_further_shuffle(spark, byte
     expected = rows_of(taken(staging.orders_with_trip_start(raw_order, trips)))
     assert len(expected) == 39
     assert bytes_per_row(lambda: taken(model.derive(*model.increment.narrow(bounds, raw_order, trips))), expected) < 1
+
+
+def test_stored_facts_meet_their_changes_in_blocks(spark, bytes_per_row):
+    def facts(value, stamp):
+        figures = [f"{value.format(f'pmod(hash(id, {n}), 4)')} AS figure_{n}" for n in range(30)]
+        return spark.range(0, ROWS, 1, 1).selectExpr("nullif(id, 3) AS order_id", *figures, f"{stamp} AS updated_at")
+
+    stamp = "timestamp_seconds(nullif(id % 2, 0))"
+    stored, changes = facts("{} + 10", "timestamp_seconds(0)"), facts("nullif({}, 0)", stamp)
+    combine, expected = MODELS["fct_orders"].increment.combine, rows_of(facts("coalesce(nullif({}, 0), 10)", stamp))
+    assert bytes_per_row(lambda: combine(stored, changes, ["order_id"]), expected) < 40
