@@ -38,23 +38,31 @@ def order_fact(stg_order: DataFrame, stg_trip: DataFrame, join: Lookup = lookup)
     )
 
 
-def changed_orders(bounds: Bounds, stg_order: DataFrame, stg_trip: DataFrame) -> DataFrame:
-    """The orders that changed, or whose trip did, since the start of `bounds`."""
+def _changes(bounds: Bounds, stg_order: DataFrame, stg_trip: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders that were staged since the start of `bounds`, and the earlier ones whose trip was."""
     changed = Bounds(bounds.start).hold(F.col("updated_at"))
     on_changed_trips = with_stored_keys_in(stg_order.where(~changed), stg_trip.where(changed).select("trip_id"))
-    return stg_order.where(changed).unionByName(on_changed_trips)
+    return stg_order.where(changed), on_changed_trips
+
+
+def changed_orders(bounds: Bounds, stg_order: DataFrame, stg_trip: DataFrame) -> DataFrame:
+    """The orders that changed, or whose trip did, since the start of `bounds`."""
+    recent, on_changed_trips = _changes(bounds, stg_order, stg_trip)
+    return recent.unionByName(on_changed_trips)
 
 
 def fact_inputs_within(bounds: Bounds, stg_order: DataFrame, stg_trip: DataFrame) -> list[DataFrame]:
     """The orders that changed, or whose trip did, since the start of `bounds`, and just their trips.
 
     The fact's stamp depends on both sides of its join, so Spark cannot push a lookback below
-    that join, and would shuffle every order and trip in every run. What has changed is stored once,
-    so that counting and broadcasting its keys does not scan both histories again.
+    that join, and would shuffle every order and trip in every run. The earlier orders of changed
+    trips are stored once, since finding them scans the history. Recent orders are read where they
+    lie: the files' statistics lead straight to them.
 
     A fact is never older than its order, so orders that were staged after the end of a backfill are left out.
     """
     if bounds.end is not None:
         stg_order = stg_order.where(F.col("updated_at") < timestamp(bounds.end))
-    orders = materialize(changed_orders(bounds, stg_order, stg_trip))
+    recent, on_changed_trips = _changes(bounds, stg_order, stg_trip)
+    orders = recent.unionByName(materialize(on_changed_trips))
     return [orders, with_stored_keys_in(stg_trip, orders.select("trip_id").distinct())]

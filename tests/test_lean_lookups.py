@@ -103,3 +103,11 @@ def test_stored_facts_meet_their_changes_in_blocks(spark, bytes_per_row):
     stored, changes = facts("{} + 10", "timestamp_seconds(0)"), facts("nullif({}, 0)", stamp)
     combine, expected = MODELS["fct_orders"].increment.combine, rows_of(facts("coalesce(nullif({}, 0), 10)", stamp))
     assert bytes_per_row(lambda: combine(stored, changes, ["order_id"]), expected) < 40
+
+
+def test_a_backfill_copies_only_the_earlier_orders_of_changed_trips(spark, staged):
+    orders, trips = staged
+    taken, _ = curated.fact_inputs_within(Bounds(at("1970-01-01 00:00:01"), at("1970-01-01 00:00:02")), orders, trips)
+    earlier = rows_of(orders.where("unix_seconds(updated_at) = 0 AND trip_id > 0 AND trip_id % 100 = 0"))
+    assert_rows(taken, earlier + rows_of(orders.where("unix_seconds(updated_at) = 1")))
+    assert_rows(spark.read.parquet(*set(taken.inputFiles()) - set(orders.inputFiles())), earlier)
