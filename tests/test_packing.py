@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from seatlake.models.definitions import MODELS
 from seatlake.models.snapshots import SNAP_CUSTOMER, take_snapshot
+from seatlake.operators.history import first_versions
 from seatlake.storage.layout import FINE, Layout
 from seatlake.storage.packing import rebalance_packed
 from tests.support import assert_rows, at, rows_of, shuffled_bytes
@@ -79,3 +80,13 @@ def test_days_that_fit_a_task_are_not_cut_into_small_files(spark, warehouse, set
     assert written.row_count == 120_000
     # Two of these days happen to hash to the same partition, which is then split.
     assert sorted(part.files for part in written.parts) == [1] * 10 + [2] * 2
+
+
+def test_a_first_snapshot_shuffles_no_version_hashes(spark, warehouse):
+    texts = [f"string(id % 3) AS {name}" for name in ("customer_name", "email", "phone_number")]
+    customers = spark.range(0, 20_000, 1, 2).selectExpr("id AS customer_id", "id % 5 AS customer_group_id", *texts)
+    daily, moment = replace(warehouse, slicing=FINE), at("2025-05-01")
+    assert shuffled_bytes(spark, lambda: take_snapshot(daily, SNAP_CUSTOMER, customers, moment)) < 4 * 20_000
+    history = daily.table(SNAP_CUSTOMER.table).read()
+    assert history.schema == SNAP_CUSTOMER.schema
+    assert_rows(history, rows_of(first_versions(customers, "customer_id", moment)))
